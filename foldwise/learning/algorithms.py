@@ -1,0 +1,288 @@
+"""The four classifiers, their default grids, and the cheapest exact way to try a grid of each."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import product
+from operator import add
+from typing import NamedTuple
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    NaiveBayes,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.concurrency import run_concurrently
+from foldwise.frames import union_all
+from foldwise.functions.literals import nested_literal
+from foldwise.learning.training_set import TrainingSet
+from foldwise.learning.trees import Counts, Node, read_trees
+from foldwise.learning.weights import classifier_weights, naive_bayes_weights
+from foldwise.operators.auc import positive_score
+from foldwise.operators.linear_scoring import LinearModel, score_linear
+from foldwise.operators.vocabulary import pinned_label
+from foldwise.spec import FeatureSpec
+
+# Hyperparameter values under Spark ML's parameter names.
+Params = Mapping[str, object]
+
+
+class Candidate(NamedTuple):
+    """An algorithm with one setting of its hyperparameters."""
+
+    algorithm: Algorithm
+    params: Params
+
+
+@dataclass(frozen=True, eq=False)
+class Algorithm(ABC):
+    """A Spark ML classifier with its presets.
+
+    Attributes:
+        axes: The values of each hyperparameter in the default grid.
+        untuned: The setting to use without tuning.
+        iterative: Whether a fit reads its rows many times, so that caching them pays.
+    """
+
+    name: str
+    classifier: type[Estimator]
+    axes: Mapping[str, Sequence]
+    untuned: Params
+    iterative: bool = True
+
+    def grid(self, **axes: Sequence) -> list[Candidate]:
+        """Every combination of the given or the default axes; the last axis varies fastest."""
+        axes = axes or self.axes
+        return [Candidate(self, dict(zip(axes, values))) for values in product(*axes.values())]
+
+    def candidate(self, **params: object) -> Candidate:
+        """The untuned setting, changed by ``params``."""
+        return Candidate(self, {**self.untuned, **params})
+
+    def estimator(self, params: Params, training: TrainingSet) -> Estimator:
+        """The classifier to fit on ``training``, seeded if it draws random numbers."""
+        seeded = {"seed": training.seed} if hasattr(self.classifier, "seed") else {}
+        return self.classifier(**{**seeded, **params})
+
+    @abstractmethod
+    def score_grid(
+        self, fitting: TrainingSet, points: Mapping[int, Params], rows: DataFrame
+    ) -> DataFrame:
+        """Fit the numbered points; score ``rows`` as ``(param_index, label, raw, probability)``."""
+
+    @abstractmethod
+    def score_model(self, fitting: TrainingSet, model: PipelineModel, rows: DataFrame) -> DataFrame:
+        """Score ``rows`` as ``(label, raw, probability)`` with a model of ``fitting``."""
+
+
+class _Linear(Algorithm):
+    """Scores from weights, all grid points in one pass and without building vectors."""
+
+    @abstractmethod
+    def _fit_weights(self, fitting: TrainingSet, points: Sequence[Params]) -> list[LinearModel]:
+        """One model per point."""
+
+    @abstractmethod
+    def _log_odds(self) -> Column:
+        """The log-odds of class 1, from ``raw_0`` and ``raw_1``."""
+
+    def score_grid(
+        self, fitting: TrainingSet, points: Mapping[int, Params], rows: DataFrame
+    ) -> DataFrame:
+        scored = self._score(fitting.spec, self._fit_weights(fitting, list(points.values())), rows)
+        param_index = nested_literal(list(points), "ARRAY<INT>")[F.col("model")]
+        return scored.withColumn("param_index", param_index).drop("model")
+
+    def score_model(self, fitting: TrainingSet, model: PipelineModel, rows: DataFrame) -> DataFrame:
+        weights = classifier_weights(model.stages[-1], fitting.slots)
+        return self._score(fitting.spec, [weights], rows).drop("model")
+
+    def _score(self, spec: FeatureSpec, models: list[LinearModel], rows: DataFrame) -> DataFrame:
+        labelled = rows.withColumn("label", pinned_label(spec.label, spec.classes))
+        return score_linear(labelled, spec, models, keep=["label"]).select(
+            "model",
+            "label",
+            F.col("raw_1").alias("raw"),
+            (1 / (1 + F.exp(-self._log_odds()))).alias("probability"),
+        )
+
+
+class _Logistic(_Linear):
+    def _fit_weights(self, fitting: TrainingSet, points: Sequence[Params]) -> list[LinearModel]:
+        def fit(params: Params) -> LinearModel:
+            return classifier_weights(self.estimator(params, fitting).fit(vectors), fitting.slots)
+
+        vectors = fitting.vectors
+        empty = [i for i, params in enumerate(points) if _zeroes_every_coefficient(params)]
+        fitted_as = [empty[0] if i in empty else i for i in range(len(points))]
+        tasks = {i: partial(fit, points[i]) for i in fitted_as}
+        models = dict(zip(tasks, run_concurrently(fitting.spark, tasks.values(), fitting.workers)))
+        return [models[i] for i in fitted_as]
+
+    def _log_odds(self) -> Column:
+        return F.col("raw_1")
+
+
+def _zeroes_every_coefficient(params: Params) -> bool:
+    """Whether the fit is sure to end with an intercept only, so that such points can share one.
+
+    At that model, the loss's slope in a standardized feature is its covariance with a 0/1
+    label, which is below one half. An L1 penalty of that strength leaves no way down.
+    """
+    is_plain = params.keys() <= {"regParam", "elasticNetParam", "maxIter", "tol"}
+    return is_plain and params.get("regParam", 0) * params.get("elasticNetParam", 0) >= 0.5
+
+
+class _NaiveBayes(_Linear):
+    def estimator(self, params: Params, training: TrainingSet) -> Estimator:
+        return self.classifier(smoothing=_smoothing(params, training.spec))
+
+    def _fit_weights(self, fitting: TrainingSet, points: Sequence[Params]) -> list[LinearModel]:
+        return [naive_bayes_weights(fitting, _smoothing(point, fitting.spec)) for point in points]
+
+    def _log_odds(self) -> Column:
+        return F.col("raw_1") - F.col("raw_0")
+
+
+def _smoothing(params: Params, spec: FeatureSpec) -> float:
+    if spec.numeric and not spec.non_negative:
+        raise ValueError("naive Bayes needs a feature spec with non_negative=True")
+    if params.keys() != {"smoothing"} or params["smoothing"] < 0:
+        raise ValueError(f"naive Bayes takes only a smoothing of 0 or more, not {dict(params)}")
+    return params["smoothing"]
+
+
+class _Trees(Algorithm):
+    """Grows only the largest of the points that differ in nothing but depth and tree count.
+
+    The smaller models are the tops of its first trees, so their scores are looked up from the
+    leaves that a row reaches in the large one.
+    """
+
+    @abstractmethod
+    def _raw_score(self, counts: Counts) -> float:
+        """What a leaf adds to the raw score of class 1."""
+
+    @abstractmethod
+    def _leaf_per_tree(self, leaves: Column) -> Column:
+        """The classifier's leaf column as an array."""
+
+    def score_grid(
+        self, fitting: TrainingSet, points: Mapping[int, Params], rows: DataFrame
+    ) -> DataFrame:
+        stock = self.classifier()
+        sizes = {n: stock.getOrDefault(n) for n in ("maxDepth", "numTrees") if stock.hasParam(n)}
+        families: dict[frozenset, dict[int, Params]] = defaultdict(dict)
+        for index, params in points.items():
+            # Spark grows a forest of one tree without sampling, unlike a larger forest's first.
+            unsampled = ("unsampled", params.get("numTrees") == 1)
+            shared = [(name, value) for name, value in params.items() if name not in sizes]
+            families[frozenset([*shared, unsampled])][index] = {**sizes, **params}
+        vectors, encoded = fitting.vectors, fitting.encoder.transform(rows)
+
+        def score_family(family: Mapping[int, Params]) -> DataFrame:
+            largest = {name: max(params[name] for params in family.values()) for name in sizes}
+            params = {**next(iter(family.values())), **largest, "leafCol": "_leaves"}
+            classifier = self.estimator(params, fitting).fit(vectors)
+            reached = classifier.transform(encoded.select("label", "features"))
+            return self._score_leaves(reached, read_trees(fitting.spark, classifier), family)
+
+        tasks = [partial(score_family, family) for family in families.values()]
+        return union_all(run_concurrently(fitting.spark, tasks, fitting.workers))
+
+    def _score_leaves(
+        self, reached: DataFrame, roots: list[Node], points: Mapping[int, Params]
+    ) -> DataFrame:
+        tables = []
+        for index, params in points.items():
+            used = roots[: params.get("numTrees")]
+            trees = [root.leaf_counts(params["maxDepth"]) for root in used]
+            raw = [[self._raw_score(leaf) for leaf in tree] for tree in trees]
+            share = [[_positive_share(leaf) for leaf in tree] for tree in trees]
+            tables.append({"param_index": index, "_raw": raw, "_share": share})
+
+        def over_trees(table: str) -> Column:
+            leaves = F.col("_leaves")
+            values = [F.get(table, i)[leaves[i].cast("int")] for i in range(len(roots))]
+            return reduce(add, (F.coalesce(value, F.lit(0.0)) for value in values))
+
+        by_leaf = "ARRAY<ARRAY<DOUBLE>>"
+        table_type = f"ARRAY<STRUCT<param_index: INT, _raw: {by_leaf}, _share: {by_leaf}>>"
+        return (
+            reached.select("label", self._leaf_per_tree(F.col("_leaves")).alias("_leaves"))
+            .select("*", F.inline(nested_literal(tables, table_type)))
+            .select(
+                "param_index",
+                "label",
+                over_trees("_raw").alias("raw"),
+                (over_trees("_share") / F.size("_share")).alias("probability"),
+            )
+        )
+
+    def score_model(self, fitting: TrainingSet, model: PipelineModel, rows: DataFrame) -> DataFrame:
+        predictions = model.transform(rows)
+        return predictions.select(
+            "label",
+            positive_score(predictions, "rawPrediction").alias("raw"),
+            positive_score(predictions, "probability").alias("probability"),
+        )
+
+
+def _positive_share(counts: Counts) -> float:
+    return counts[1] / sum(counts) if any(counts) else 0.0
+
+
+class _DecisionTree(_Trees):
+    def _raw_score(self, counts: Counts) -> float:
+        return counts[1]
+
+    def _leaf_per_tree(self, leaves: Column) -> Column:
+        return F.array(leaves)
+
+
+class _RandomForest(_Trees):
+    def _raw_score(self, counts: Counts) -> float:
+        return _positive_share(counts)
+
+    def _leaf_per_tree(self, leaves: Column) -> Column:
+        return vector_to_array(leaves)
+
+
+# The four algorithms with their default tuning grids and untuned settings.
+LOGISTIC_REGRESSION = _Logistic(
+    "Logistic Regression",
+    LogisticRegression,
+    axes={"regParam": (0.01, 0.5, 2.0), "elasticNetParam": (0.0, 0.5, 1.0), "maxIter": (1, 5, 10)},
+    untuned={"regParam": 0.01, "maxIter": 10},
+)
+DECISION_TREE = _DecisionTree(
+    "Decision Tree",
+    DecisionTreeClassifier,
+    axes={"maxDepth": (1, 2, 6, 10), "maxBins": (20, 40, 80)},
+    untuned={"maxDepth": 6},
+)
+NAIVE_BAYES = _NaiveBayes(
+    "Naive Bayes",
+    NaiveBayes,
+    axes={"smoothing": (0.0, 0.5, 1.0, 2.0, 5.0, 10.0, 20.0)},
+    untuned={"smoothing": 1.0},
+    iterative=False,
+)
+RANDOM_FOREST = _RandomForest(
+    "Random Forest",
+    RandomForestClassifier,
+    axes={"maxDepth": (2, 4, 6), "maxBins": (20, 60), "numTrees": (5, 20)},
+    untuned={"maxDepth": 6, "numTrees": 20},
+)
+
+ALGORITHMS = (LOGISTIC_REGRESSION, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST)

@@ -1,0 +1,107 @@
+"""Fitted trees as nodes with class counts, and the shallower trees contained in them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from foldwise.frames import local_frame
+from foldwise.learning.encoding import slots_of
+from foldwise.sources import filesystem
+from foldwise.spec import Slot
+from foldwise.workspace import new_folder
+
+TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
+Counts = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Node:
+    """A node with its training rows per class and, unless it is a leaf, its test and children.
+
+    A row goes to the first child if a numeric slot is at most ``left_value``, or if an
+    indicator slot equals it.
+    """
+
+    counts: Counts
+    slot: int | None = None
+    left_value: float | None = None
+    children: tuple[Node, ...] = ()
+
+    def leaf_counts(self, max_depth: int) -> list[Counts]:
+        """For each leaf, left to right, the counts its rows would get at ``max_depth``.
+
+        Trees grow greedily from the root, so a shallower tree is the top of a deeper one,
+        after merging, as Spark does, every subtree whose leaves all predict the same class.
+        """
+        below = [counts for child in self.children for counts in child.leaf_counts(max_depth - 1)]
+        predictions = {positives > negatives for negatives, positives in below}
+        if max_depth > 0 and len(predictions) == 2:
+            return below
+        return [self.counts] * max(len(below), 1)
+
+    def rules(self, slots: Sequence[Slot], node_no: int = 1) -> Iterator[tuple]:
+        """This subtree as ``(node_no, input_column, threshold, category, count_0, count_1)``."""
+        if not self.children:
+            yield node_no, None, None, None, *self.counts
+            return
+        column, category = slots[self.slot]
+        is_numeric = category is None
+        yield node_no, column, self.left_value if is_numeric else None, category, *self.counts
+        matches_go_left = not is_numeric and self.left_value == 1
+        failing, passing = reversed(self.children) if matches_go_left else self.children
+        yield from failing.rules(slots, 2 * node_no)
+        yield from passing.rules(slots, 2 * node_no + 1)
+
+
+def read_trees(spark: SparkSession, classifier: TreeModel) -> list[Node]:
+    """The root of each of a classifier's trees.
+
+    PySpark shows class counts only in a saved model, so the model is saved and read back. That
+    is as many rows as the model, which is already in memory, has nodes.
+    """
+    folder = new_folder(spark, "tree-nodes")
+    try:
+        classifier.write().session(spark).save(folder)
+        saved = spark.read.parquet(f"{folder}/data")
+        if isinstance(classifier, RandomForestClassificationModel):
+            saved = saved.select("treeID", "nodeData.*")
+        else:
+            saved = saved.withColumn("treeID", F.lit(0))
+        nodes = {(row.treeID, row.id): row for row in saved.collect()}
+    finally:
+        filesystem.remove(spark, folder)
+
+    def build(tree: int, node_id: int) -> Node:
+        row = nodes[tree, node_id]
+        counts = tuple(map(round, row.impurityStats))
+        if row.leftChild < 0:
+            return Node(counts)
+        split = row["split"]
+        children = build(tree, row.leftChild), build(tree, row.rightChild)
+        return Node(counts, split.featureIndex, split.leftCategoriesOrThreshold[0], children)
+
+    return [build(tree, 0) for tree in sorted({tree for tree, _ in nodes})]
+
+
+def node_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """A fitted tree or forest pipeline as readable rules over the unencoded columns.
+
+    With a ``run_id`` added, ``score_node_table`` scores from them. A forest's counts are those
+    of each tree's bootstrap sample.
+    """
+    slots, roots = slots_of(model), read_trees(spark, model.stages[-1])
+    return local_frame(
+        spark,
+        [(tree_no, *rule) for tree_no, root in enumerate(roots) for rule in root.rules(slots)],
+        """tree_no INT, node_no BIGINT, input_column STRING, threshold DOUBLE, category STRING,
+           count_0 BIGINT, count_1 BIGINT""",
+    )
