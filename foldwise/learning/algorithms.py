@@ -1,4 +1,4 @@
-"""The four classifiers, their default grids, and the cheapest exact way to try a grid of each."""
+"""The four classifiers, their default grids, and the cheapest way to try a whole grid of each."""
 
 from __future__ import annotations
 
@@ -6,35 +6,39 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import product
-from operator import add
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
-from foldwise.frames import union_all
+from foldwise.frames import local_frame, union_all
 from foldwise.functions.literals import nested_literal
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.trees import Counts, Node, read_trees
-from foldwise.learning.weights import classifier_weights, naive_bayes_weights
+from foldwise.learning.weights import class_sums, classifier_weights, naive_bayes_weights
 from foldwise.operators.auc import positive_score
 from foldwise.operators.linear_scoring import LinearModel, score_linear
 from foldwise.operators.vocabulary import pinned_label
 from foldwise.spec import FeatureSpec
 
-# Hyperparameter values under Spark ML's parameter names.
+# Hyperparameter values under Spark ML's parameter names, and several such settings by number.
 Params = Mapping[str, object]
+Points = Mapping[int, Params]
+
+# Up to this many rows, a logistic regression runs faster in one task than with the extra
+# shuffle stage that Spark adds to every iteration over several partitions.
+_SINGLE_TASK_ROWS = 150_000
 
 
 class Candidate(NamedTuple):
@@ -44,6 +48,11 @@ class Candidate(NamedTuple):
     params: Params
 
 
+def solver_runs(candidates: Sequence[Candidate]) -> int:
+    """How many of the candidates need an iterative solver, and so encoded rows."""
+    return sum(algorithm.iterative for algorithm, _ in candidates)
+
+
 @dataclass(frozen=True, eq=False)
 class Algorithm(ABC):
     """A Spark ML classifier with its presets.
@@ -51,7 +60,7 @@ class Algorithm(ABC):
     Attributes:
         axes: The values of each hyperparameter in the default grid.
         untuned: The setting to use without tuning.
-        iterative: Whether a fit reads its rows many times, so that caching them pays.
+        iterative: Whether a fit iterates over ``TrainingSet.vectors``; if not, it needs none.
     """
 
     name: str
@@ -69,45 +78,48 @@ class Algorithm(ABC):
         """The untuned setting, changed by ``params``."""
         return Candidate(self, {**self.untuned, **params})
 
-    def estimator(self, params: Params, training: TrainingSet) -> Estimator:
-        """The classifier to fit on ``training``, seeded if it draws random numbers."""
-        seeded = {"seed": training.seed} if hasattr(self.classifier, "seed") else {}
-        return self.classifier(**{**seeded, **params})
+    @abstractmethod
+    def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
+        """The stock classifier model for one setting."""
 
     @abstractmethod
     def score_grid(
-        self, fitting: TrainingSet, points: Mapping[int, Params], rows: DataFrame
+        self, points: Points, fitting: TrainingSet, vectors: DataFrame | None, rows: DataFrame
     ) -> DataFrame:
-        """Fit the numbered points; score ``rows`` as ``(param_index, label, raw, probability)``."""
+        """Fit all the points and score ``rows`` as ``(param_index, label, raw, probability)``."""
 
     @abstractmethod
-    def score_model(self, fitting: TrainingSet, model: PipelineModel, rows: DataFrame) -> DataFrame:
-        """Score ``rows`` as ``(label, raw, probability)`` with a model of ``fitting``."""
+    def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
+        """Score ``rows`` as ``(label, raw, probability)`` with a pipeline fitted on ``fitting``."""
 
 
 class _Linear(Algorithm):
-    """Scores from weights, all grid points in one pass and without building vectors."""
+    """Scores from weights: all grid points in one pass, and without building vectors."""
 
     @abstractmethod
-    def _fit_weights(self, fitting: TrainingSet, points: Sequence[Params]) -> list[LinearModel]:
+    def _fit_weights(
+        self, points: Sequence[Params], fitting: TrainingSet, vectors: DataFrame | None
+    ) -> list[LinearModel]:
         """One model per point."""
 
     @abstractmethod
     def _log_odds(self) -> Column:
         """The log-odds of class 1, from ``raw_0`` and ``raw_1``."""
 
-    def score_grid(
-        self, fitting: TrainingSet, points: Mapping[int, Params], rows: DataFrame
-    ) -> DataFrame:
-        scored = self._score(fitting.spec, self._fit_weights(fitting, list(points.values())), rows)
+    def score_grid(self, points, fitting, vectors, rows):
+        models = self._fit_weights(list(points.values()), fitting, vectors)
         param_index = nested_literal(list(points), "ARRAY<INT>")[F.col("model")]
+        scored = self.score_weights(models, fitting.spec, rows)
         return scored.withColumn("param_index", param_index).drop("model")
 
-    def score_model(self, fitting: TrainingSet, model: PipelineModel, rows: DataFrame) -> DataFrame:
+    def score_model(self, model, fitting, rows):
         weights = classifier_weights(model.stages[-1], fitting.slots)
-        return self._score(fitting.spec, [weights], rows).drop("model")
+        return self.score_weights([weights], fitting.spec, rows).drop("model")
 
-    def _score(self, spec: FeatureSpec, models: list[LinearModel], rows: DataFrame) -> DataFrame:
+    def score_weights(
+        self, models: Sequence[LinearModel], spec: FeatureSpec, rows: DataFrame
+    ) -> DataFrame:
+        """Score ``rows`` as ``(model, label, raw, probability)`` with each of the models."""
         labelled = rows.withColumn("label", pinned_label(spec.label, spec.classes))
         return score_linear(labelled, spec, models, keep=["label"]).select(
             "model",
@@ -118,23 +130,25 @@ class _Linear(Algorithm):
 
 
 class _Logistic(_Linear):
-    def _fit_weights(self, fitting: TrainingSet, points: Sequence[Params]) -> list[LinearModel]:
-        def fit(params: Params) -> LinearModel:
-            return classifier_weights(self.estimator(params, fitting).fit(vectors), fitting.slots)
+    """One solver run per point, but a single one for all points whose penalty leaves no feature."""
+
+    def fit(self, params, fitting, vectors):
+        is_small = fitting.profile.n_rows <= _SINGLE_TASK_ROWS
+        return self.classifier(**params).fit(vectors.coalesce(1) if is_small else vectors)
 
-        vectors = fitting.vectors
+    def _fit_weights(self, points, fitting, vectors):
         empty = [i for i, params in enumerate(points) if _zeroes_every_coefficient(params)]
         fitted_as = [empty[0] if i in empty else i for i in range(len(points))]
-        tasks = {i: partial(fit, points[i]) for i in fitted_as}
-        models = dict(zip(tasks, run_concurrently(fitting.spark, tasks.values(), fitting.workers)))
-        return [models[i] for i in fitted_as]
+        tasks = {i: partial(self.fit, points[i], fitting, vectors) for i in fitted_as}
+        fitted = dict(zip(tasks, run_concurrently(fitting.spark, tasks.values(), fitting.workers)))
+        return [classifier_weights(fitted[i], fitting.slots) for i in fitted_as]
 
-    def _log_odds(self) -> Column:
+    def _log_odds(self):
         return F.col("raw_1")
 
 
 def _zeroes_every_coefficient(params: Params) -> bool:
-    """Whether the fit is sure to end with an intercept only, so that such points can share one.
+    """Whether the fit is sure to end with an intercept only.
 
     At that model, the loss's slope in a standardized feature is its covariance with a 0/1
     label, which is below one half. An L1 penalty of that strength leaves no way down.
@@ -144,13 +158,21 @@ def _zeroes_every_coefficient(params: Params) -> bool:
 
 
 class _NaiveBayes(_Linear):
-    def estimator(self, params: Params, training: TrainingSet) -> Estimator:
-        return self.classifier(smoothing=_smoothing(params, training.spec))
-
-    def _fit_weights(self, fitting: TrainingSet, points: Sequence[Params]) -> list[LinearModel]:
+    """Depends on the rows only through sums per class, which the profile already holds."""
+
+    def fit(self, params, fitting, vectors):
+        means = [
+            (float(label), n_rows, [total / n_rows for total in sums])
+            for label, (n_rows, *sums) in enumerate(class_sums(fitting).tolist())
+        ]
+        classes = local_frame(fitting.spark, means, "label DOUBLE, n DOUBLE, mean ARRAY<DOUBLE>")
+        estimator = self.classifier(smoothing=_smoothing(params, fitting.spec), weightCol="n")
+        return estimator.fit(classes.withColumn("features", array_to_vector(F.col("mean"))))
+
+    def _fit_weights(self, points, fitting, vectors):
         return [naive_bayes_weights(fitting, _smoothing(point, fitting.spec)) for point in points]
 
-    def _log_odds(self) -> Column:
+    def _log_odds(self):
         return F.col("raw_1") - F.col("raw_0")
 
 
@@ -166,7 +188,8 @@ class _Trees(Algorithm):
     """Grows only the largest of the points that differ in nothing but depth and tree count.
 
     The smaller models are the tops of its first trees, so their scores are looked up from the
-    leaves that a row reaches in the large one.
+    leaves that a row reaches in the large one. For depth this equals a separate fit; for the
+    tree count it equals a separate fit with other random draws.
     """
 
     @abstractmethod
@@ -177,32 +200,31 @@ class _Trees(Algorithm):
     def _leaf_per_tree(self, leaves: Column) -> Column:
         """The classifier's leaf column as an array."""
 
-    def score_grid(
-        self, fitting: TrainingSet, points: Mapping[int, Params], rows: DataFrame
-    ) -> DataFrame:
+    def fit(self, params, fitting, vectors):
+        return self.classifier(**{"seed": fitting.seed, **params}).fit(vectors)
+
+    def score_grid(self, points, fitting, vectors, rows):
         stock = self.classifier()
         sizes = {n: stock.getOrDefault(n) for n in ("maxDepth", "numTrees") if stock.hasParam(n)}
         families: dict[frozenset, dict[int, Params]] = defaultdict(dict)
         for index, params in points.items():
-            # Spark grows a forest of one tree without sampling, unlike a larger forest's first.
-            unsampled = ("unsampled", params.get("numTrees") == 1)
+            # Spark offers a forest of one tree every feature, unlike a larger forest's first.
+            single = ("single", params.get("numTrees") == 1)
             shared = [(name, value) for name, value in params.items() if name not in sizes]
-            families[frozenset([*shared, unsampled])][index] = {**sizes, **params}
-        vectors, encoded = fitting.vectors, fitting.encoder.transform(rows)
+            families[frozenset([*shared, single])][index] = {**sizes, **params}
+        encoded = fitting.encoder.transform(rows).select("label", "features")
 
-        def score_family(family: Mapping[int, Params]) -> DataFrame:
+        def score_family(family: Points) -> DataFrame:
             largest = {name: max(params[name] for params in family.values()) for name in sizes}
             params = {**next(iter(family.values())), **largest, "leafCol": "_leaves"}
-            classifier = self.estimator(params, fitting).fit(vectors)
-            reached = classifier.transform(encoded.select("label", "features"))
-            return self._score_leaves(reached, read_trees(fitting.spark, classifier), family)
+            classifier = self.fit(params, fitting, vectors)
+            roots = read_trees(fitting.spark, classifier)
+            return self._score_leaves(classifier.transform(encoded), roots, family)
 
         tasks = [partial(score_family, family) for family in families.values()]
         return union_all(run_concurrently(fitting.spark, tasks, fitting.workers))
 
-    def _score_leaves(
-        self, reached: DataFrame, roots: list[Node], points: Mapping[int, Params]
-    ) -> DataFrame:
+    def _score_leaves(self, reached: DataFrame, roots: list[Node], points: Points) -> DataFrame:
         tables = []
         for index, params in points.items():
             used = roots[: params.get("numTrees")]
@@ -211,25 +233,24 @@ class _Trees(Algorithm):
             share = [[_positive_share(leaf) for leaf in tree] for tree in trees]
             tables.append({"param_index": index, "_raw": raw, "_share": share})
 
-        def over_trees(table: str) -> Column:
-            leaves = F.col("_leaves")
-            values = [F.get(table, i)[leaves[i].cast("int")] for i in range(len(roots))]
-            return reduce(add, (F.coalesce(value, F.lit(0.0)) for value in values))
+        def over_trees(table: str) -> str:
+            lookups = (f"coalesce(get({table}, {i})[int(_leaves[{i}])], 0)" for i in range(len(roots)))
+            return f"({' + '.join(lookups)})"
 
         by_leaf = "ARRAY<ARRAY<DOUBLE>>"
         table_type = f"ARRAY<STRUCT<param_index: INT, _raw: {by_leaf}, _share: {by_leaf}>>"
         return (
             reached.select("label", self._leaf_per_tree(F.col("_leaves")).alias("_leaves"))
             .select("*", F.inline(nested_literal(tables, table_type)))
-            .select(
+            .selectExpr(
                 "param_index",
                 "label",
-                over_trees("_raw").alias("raw"),
-                (over_trees("_share") / F.size("_share")).alias("probability"),
+                f"{over_trees('_raw')} AS raw",
+                f"{over_trees('_share')} / size(_share) AS probability",
             )
         )
 
-    def score_model(self, fitting: TrainingSet, model: PipelineModel, rows: DataFrame) -> DataFrame:
+    def score_model(self, model, fitting, rows):
         predictions = model.transform(rows)
         return predictions.select(
             "label",
@@ -243,18 +264,18 @@ def _positive_share(counts: Counts) -> float:
 
 
 class _DecisionTree(_Trees):
-    def _raw_score(self, counts: Counts) -> float:
+    def _raw_score(self, counts):
         return counts[1]
 
-    def _leaf_per_tree(self, leaves: Column) -> Column:
+    def _leaf_per_tree(self, leaves):
         return F.array(leaves)
 
 
 class _RandomForest(_Trees):
-    def _raw_score(self, counts: Counts) -> float:
+    def _raw_score(self, counts):
         return _positive_share(counts)
 
-    def _leaf_per_tree(self, leaves: Column) -> Column:
+    def _leaf_per_tree(self, leaves):
         return vector_to_array(leaves)
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
-from foldwise.learning.algorithms import Candidate
+from foldwise.learning.algorithms import Candidate, solver_runs
 from foldwise.learning.encoding import OnInvalid
 from foldwise.learning.fitting import fit
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
-from foldwise.learning.tuning import PROBABILITY, RAW, cross_validate, is_iterative, rank_candidates
+from foldwise.learning.tuning import PROBABILITY, RAW, cross_validate, rank_candidates
 from foldwise.operators.auc import COUNTS, auc_per_score
 from foldwise.operators.calls import ALGORITHM_PARAM
 from foldwise.operators.roc import roc_curve
@@ -92,9 +92,11 @@ def run_experiment(
         settings.experiment, algorithm=settings.algorithm, tags=settings.tags, run_id=run_id
     )
     try:
-        with opened as run, training.cached(is_iterative(settings.grid)) as cached:
-            _check_rows(run, cached, test, settings)
-            winner = _choose(run, cached, settings, max_folds)
+        with opened as run, training.cached(solver_runs(settings.grid) > 1) as cached:
+            check = partial(_check_rows, run, cached, test, settings)
+            choose = partial(_choose, run, cached, settings, max_folds)
+            check_first = training.on_invalid == OnInvalid.ERROR
+            _, winner = run_concurrently(training.spark, [check, choose], 1 if check_first else 2)
             if winner is None:
                 run.paused = True
             else:
@@ -113,7 +115,7 @@ def run_experiments(
 
     A run that fails because of the data is recorded as failed, and the others go on.
     """
-    with training.cached(any(is_iterative(settings.grid) for settings in runs)) as cached:
+    with training.cached(sum(solver_runs(settings.grid) for settings in runs) > 1) as cached:
         start = partial(run_experiment, store, cached.shared_by(len(runs)), test)
         tasks = [partial(start, settings, tolerate_bad_data=True) for settings in runs]
         return run_concurrently(training.spark, tasks, training.workers)
@@ -180,7 +182,7 @@ def _complete(
     if test is None:
         run.log_model(model)
     else:
-        scores = winner.algorithm.score_model(training, model, test.where(training.can_score()))
+        scores = winner.algorithm.score_model(model, training, test.where(training.can_score()))
         run.metrics |= _save_and_evaluate(run, model, scores, settings)
     if settings.auc_only:
         run.metrics = {"auc": run.metrics.get("auc")}

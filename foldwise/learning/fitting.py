@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -12,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
-from foldwise.learning.algorithms import Candidate
+from foldwise.learning.algorithms import Candidate, solver_runs
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
-from foldwise.workspace import persisted
 
 
 def fit(training: TrainingSet, candidate: Candidate) -> PipelineModel:
@@ -28,13 +26,8 @@ def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[Pip
     training.check_policy()
     if not training.has_both_classes:
         raise TrainingDataError(f"the usable training rows lack a class of {training.spec.label}")
-    iterative = any(algorithm.iterative for algorithm, _ in candidates)
-    if iterative:
-        training = training.arranged()
-    vectors = training.vectors
-    estimators = [algorithm.estimator(params, training) for algorithm, params in candidates]
-    with persisted(vectors) if iterative else nullcontext():
-        tasks = [partial(estimator.fit, vectors) for estimator in estimators]
+    with training.vectors(solver_runs(candidates)) as vectors:
+        tasks = [partial(c.algorithm.fit, c.params, training, vectors) for c in candidates]
         classifiers = run_concurrently(training.spark, tasks, training.workers)
     return [PipelineModel([*training.encoder.stages, classifier]) for classifier in classifiers]
 

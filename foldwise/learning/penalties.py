@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldwise.frames import local_frame
 from foldwise.learning.algorithms import LOGISTIC_REGRESSION, Candidate
@@ -13,8 +12,6 @@ from foldwise.learning.fitting import fit_each
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.weights import classifier_weights
 from foldwise.operators.auc import roc_auc
-from foldwise.operators.linear_scoring import score_linear
-from foldwise.operators.vocabulary import pinned_label
 
 PATH_SCHEMA = (
     "reg_param DOUBLE, elastic_net_param DOUBLE, objective DOUBLE, n_nonzero INT, auc DOUBLE"
@@ -35,16 +32,15 @@ def penalty_path(
 
     There are no rows if the training set lacks a class.
     """
-    spec = training.spec
     if not training.has_both_classes:
         return local_frame(training.spark, [], PATH_SCHEMA)
     models = fit_each(training, [converged(*penalty) for penalty in penalties])
     fitted = [model.stages[-1] for model in models]
     weights = [classifier_weights(classifier, training.slots) for classifier in fitted]
     holdout = test.where(training.can_score())
-    labelled = holdout.withColumn("label", pinned_label(spec.label, spec.classes))
-    scores = score_linear(labelled, spec, weights, ["label"]).withColumn("score", F.col("raw_1"))
-    one_auc_per_model = dict(roc_auc(scores, ["model"]).select("model", "auc").collect())
+    scores = LOGISTIC_REGRESSION.score_weights(weights, training.spec, holdout)
+    measured = roc_auc(scores.withColumnRenamed("raw", "score"), ["model"])
+    one_auc_per_model = dict(measured.select("model", "auc").collect())
     rows = [
         (
             *penalty,

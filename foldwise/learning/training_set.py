@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
@@ -22,7 +22,7 @@ from foldwise.workspace import materialize, persisted
 
 # Partitions grow with the square root of the row count, from the first size up to the second:
 # small sets should not pay for many tasks in every iteration, and large ones must fit in memory.
-_MIN_PARTITION_ROWS = 20_000
+_MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 _MAX_CONCURRENT_FITS = 12
@@ -103,11 +103,6 @@ class TrainingSet:
         """The preparation pipeline, fitted on these rows."""
         return build_encoder(self.rows, self.spec, self.vocabulary, self.on_invalid)
 
-    @cached_property
-    def vectors(self) -> DataFrame:
-        """These rows as ``(label, features)``."""
-        return self.encoder.transform(self.rows).select("label", "features")
-
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to tell apart."""
@@ -160,6 +155,21 @@ class TrainingSet:
         rows = self.rows.repartition(partitions, key).sortWithinPartitions(key)
         return replace(self, rows=rows, is_arranged=True)
 
+    @contextmanager
+    def vectors(self, fits: int) -> Iterator[DataFrame | None]:
+        """The arranged rows as ``(label, features)``, encoded once for ``fits`` solver runs.
+
+        They are checkpointed, so a solver's many jobs carry no lineage and a lost executor
+        costs only a read, and also cached if there are several runs. None are made for none.
+        """
+        if not fits:
+            yield None
+            return
+        encoded = self.encoder.transform(self.arranged().rows)
+        stored = materialize(encoded.select("label", "features"))
+        with persisted(stored) if fits > 1 else nullcontext():
+            yield stored
+
     @contextmanager
     def cached(self, worthwhile: bool = True) -> Iterator[TrainingSet]:
         """This set, arranged and cached for a ``with`` block. Nested blocks share the cache."""

@@ -8,8 +8,7 @@ grouped job gives their exact AUCs.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,12 +17,11 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import run_concurrently
 from foldwise.frames import local_frame, union_all
 from foldwise.functions.entries import text_entries
-from foldwise.learning.algorithms import Algorithm, Candidate, Params
+from foldwise.learning.algorithms import Algorithm, Candidate, Params, Points, solver_runs
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.auc import COUNTS, auc_per_score
 from foldwise.operators.trials import grid_points, standing
 from foldwise.sources.datasets import TEXT_ENTRIES
-from foldwise.workspace import persisted
 
 RAW = "raw"
 PROBABILITY = "probability"
@@ -65,7 +63,7 @@ def cross_validate(
             on_fold(trials)
         return trials
 
-    with training.cached(is_iterative(grid)) as cached:
+    with training.cached(solver_runs(grid) > 0) as cached:
         tasks = [partial(validate, cached.shared_by(len(folds)), fold) for fold in folds]
         return union_all(run_concurrently(training.spark, tasks, training.workers))
 
@@ -79,11 +77,6 @@ def rank_candidates(
     return [(grid[point.param_index], point.cv_auc) for point in one_per_point]
 
 
-def is_iterative(grid: Sequence[Candidate]) -> bool:
-    """Whether any candidate reads its rows many times."""
-    return any(algorithm.iterative for algorithm, _ in grid)
-
-
 def _fold_trials(
     training: TrainingSet, fold: int, grid: Sequence[Candidate], scores: Sequence[str]
 ) -> DataFrame:
@@ -91,8 +84,9 @@ def _fold_trials(
     by_algorithm: dict[Algorithm, dict[int, Params]] = defaultdict(dict)
     for index, (algorithm, params) in enumerate(grid):
         by_algorithm[algorithm][index] = params
-    tasks = [partial(_score, fitting, validation, *search) for search in by_algorithm.items()]
-    with persisted(fitting.vectors) if is_iterative(grid) else nullcontext():
+    with fitting.vectors(solver_runs(grid)) as vectors:
+        score = partial(_score, fitting=fitting, vectors=vectors, rows=validation)
+        tasks = [partial(score, *search) for search in by_algorithm.items()]
         scored = union_all(run_concurrently(training.spark, tasks, training.workers))
     one_row_per_point = auc_per_score(scored, scores, ["param_index"]).collect()
     measured = {index: figures for index, *figures in one_row_per_point}
@@ -110,10 +104,14 @@ def _fold_trials(
 
 
 def _score(
-    fitting: TrainingSet, rows: DataFrame, algorithm: Algorithm, points: Mapping[int, Params]
+    algorithm: Algorithm,
+    points: Points,
+    fitting: TrainingSet,
+    vectors: DataFrame | None,
+    rows: DataFrame,
 ) -> DataFrame:
     """The points' scores; all missing where a solver would have only one class to fit."""
     if fitting.has_both_classes or not algorithm.iterative:
-        return algorithm.score_grid(fitting, points, rows)
+        return algorithm.score_grid(points, fitting, vectors, rows)
     missing = [F.lit(None).cast("double").alias(name) for name in ("label", RAW, PROBABILITY)]
     return rows.select(F.explode(F.lit(list(points))).alias("param_index"), *missing)

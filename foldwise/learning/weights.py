@@ -28,18 +28,22 @@ def classifier_weights(
     return _named(per_class, slots)
 
 
+def class_sums(training: TrainingSet) -> np.ndarray:
+    """For class 0 and class 1: the number of rows, then the sum of every slot."""
+    inputs = [CONSTANT, *training.slots]
+    totals = [training.profile.totals(label) for label in training.spec.classes]
+    return np.array([[total[slot] for slot in inputs] for total in totals], float)
+
+
 def naive_bayes_weights(training: TrainingSet, smoothing: float) -> LinearModel:
     """Multinomial naive Bayes from the profile alone: log priors, then log likelihoods.
 
     The prior is smoothed too, as in Spark ML. Without smoothing, weights can be infinite.
     """
-    slots = training.slots
-    totals = [training.profile.totals(label) for label in training.spec.classes]
-    sums = np.array([[total[slot] for slot in [CONSTANT, *slots]] for total in totals], float)
-    rows, inputs = sums[:, :1] + smoothing, sums[:, 1:] + smoothing
+    rows, inputs = np.hsplit(class_sums(training) + smoothing, [1])
     with np.errstate(divide="ignore", invalid="ignore"):
         shares = np.hstack([rows / rows.sum(), inputs / inputs.sum(axis=1, keepdims=True)])
-        return _named(np.log(shares), slots)
+        return _named(np.log(shares), training.slots)
 
 
 def weight_table(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,7 @@ def _requirements(spec: FeatureSpec) -> dict[str, dict[str, Column]]:
     return rules
 
 
+@cache
 def is_usable(spec: FeatureSpec) -> Column:
     """Whether a row's label and features have no fault; never null."""
     return reduce(and_, (met for rules in _requirements(spec).values() for met in rules.values()))

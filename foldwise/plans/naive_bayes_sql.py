@@ -47,7 +47,7 @@ weights AS (
 ),
 held_inputs AS {inputs("held", "record_id, holdout, label")},
 unseen AS (
-    SELECT record_id FROM held_inputs AS i
+    SELECT record_id, holdout FROM held_inputs AS i
     ANTI JOIN sums AS l ON i.holdout = l.holdout AND {SAME_SLOT}
 ),
 scored AS (
@@ -120,7 +120,7 @@ WITH {_MODELS},
 facts AS (
     SELECT unnest(['error', 'skip']) AS policy,
            (SELECT count(*) FROM records) - (SELECT count(*) FROM usable)
-               + (SELECT count(DISTINCT record_id) FROM unseen) AS n_invalid,
+               + (SELECT count(DISTINCT record_id) FROM unseen WHERE holdout = 3) AS n_invalid,
            (SELECT count(DISTINCT label) = 2 FROM training) AS both_classes,
            EXISTS (SELECT 1 FROM sums WHERE holdout = 3
                    GROUP BY column_name HAVING count(category) = 1) AS constant_column

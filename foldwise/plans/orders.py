@@ -70,7 +70,7 @@ def order_size_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_test(materialize(order_features(spark, data_dir)), ORDERS.key)
     training = TrainingSet.from_rows(train, ORDERS, OnInvalid.SKIP, folds=None)
     model = fit(training, LOGISTIC_REGRESSION.candidate())
-    scores = LOGISTIC_REGRESSION.score_model(training, model, test.where(training.can_score()))
+    scores = LOGISTIC_REGRESSION.score_model(model, training, test.where(training.can_score()))
     return roc_auc(scores.withColumnRenamed(RAW, "score")).select(
         F.lit(LOGISTIC_REGRESSION.name).alias("algorithm"),
         F.lit(training.profile.n_rows).cast("bigint").alias("n_train"),

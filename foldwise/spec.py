@@ -39,6 +39,9 @@ class FeatureSpec:
     non_negative: bool = False
 
     def __post_init__(self) -> None:
+        for name in ("numeric", "categorical", "classes"):
+            if isinstance(getattr(self, name), list):
+                object.__setattr__(self, name, tuple(getattr(self, name)))
         if not self.features:
             raise ValueError("a feature spec needs at least one feature column")
         if len(set(self.columns)) < len(self.columns):

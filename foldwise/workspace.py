@@ -45,8 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a ``with`` block. Spark recomputes lost partitions."""
+    """Cache ``rows`` for the length of a ``with`` block. Spark recomputes lost partitions.
+
+    The cache is filled first, or concurrent readers would hold task slots waiting for it.
+    """
     try:
-        yield rows.persist()
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
