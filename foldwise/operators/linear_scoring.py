@@ -124,6 +124,9 @@ def _score_by_join(
     # Inside a struct, null equals null, so constants and numerics find their terms.
     slot = F.struct(*CATEGORY_KEY).alias("_slot")
     inputs = model_inputs(rows, spec, keep).select(*keep, slot, "value")
+    # A constant of weight 0 gives every model a score for rows that match none of its terms.
+    zeros = terms.selectExpr("run_id", "0D AS weight_0", "0D AS weight_1").distinct()
+    terms = terms.unionByName(zeros, allowMissingColumns=True)
     terms = terms.select("run_id", slot, "weight_0", "weight_1")
     raw_scores = [
         F.sum(_weighted(F.col("value"), F.col(f"weight_{label}"))).alias(f"raw_{label}")

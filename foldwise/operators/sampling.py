@@ -43,10 +43,12 @@ def assign_split(
         raise ValueError(f"split weights must be positive: {weights}")
     total = sum(weights.values())
     limits = [round(_HASH_BUCKETS * share / total) for share in accumulate(weights.values())]
-    bucket = F.col("_bucket")
-    name = F.coalesce(*(F.when(bucket < limit, name) for name, limit in zip(weights, limits)))
+    *earlier, (last, _) = zip(weights, limits)
+    split = F.lit(last)
+    for name, limit in reversed(earlier):
+        split = F.when(F.col("_bucket") < limit, name).otherwise(split)
     bucketed = rows.withColumn("_bucket", _bucket(key, "split", seed, _HASH_BUCKETS))
-    return bucketed.withColumn("split", name).drop("_bucket")
+    return bucketed.withColumn("split", split).drop("_bucket")
 
 
 def train_test(rows: DataFrame, key: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:

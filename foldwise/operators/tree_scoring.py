@@ -25,7 +25,7 @@ MAX_INLINE_NODES = 50_000
 # A probability is compared with one half at this many decimals, so that a tie stays a tie.
 _PROBABILITY_DECIMALS = 12
 
-_STEP = "STRUCT<input: INT, above: DOUBLE, up_to: DOUBLE, inside: INT, outside: INT>"
+_STEP = "STRUCT<input: INT, above: DOUBLE, up_to: DOUBLE, yes: INT, no: INT>"
 
 
 def score_node_table(
@@ -56,7 +56,7 @@ def score_node_table(
 
 
 def _walk_inline(rows: DataFrame, spec: FeatureSpec, nodes: list[Row]) -> DataFrame:
-    """Walk every tree through one constant array of steps, with one projection per level."""
+    """Walk every tree through one constant array of steps, level by level."""
     known = {
         column: sorted({node.category for node in nodes if node.input_column == column} - {None})
         for column in spec.categorical
@@ -70,31 +70,34 @@ def _walk_inline(rows: DataFrame, spec: FeatureSpec, nodes: list[Row]) -> DataFr
         .withColumn("_steps", F.explode(steps))
         .select("*", F.inline(nested_literal(roots, "ARRAY<STRUCT<run_id: STRING, _at: INT>>")))
     )
-    at, step = F.col("_at"), F.col("_steps")[F.col("_at")]
-    value = F.col("_inputs")[step["input"]]
-    inside = (value > step["above"]) & (value <= step["up_to"])
-    advance = F.when(at < 0, at).when(inside, step["inside"]).otherwise(step["outside"])
-    for _ in range(max((node.node_no.bit_length() for node in nodes), default=0)):
-        walk = walk.withColumn("_at", advance)
+    # Naming each lookup keeps the generated method short enough for the JIT compiler.
+    level = {
+        "_step": F.expr("_steps[_at]"),
+        "_value": F.expr("_inputs[_step.input]"),
+        "_at": F.expr("if(_value > _step.above AND _value <= _step.up_to, _step.yes, _step.no)"),
+    }
+    for _ in range(max((node.node_no.bit_length() - 1 for node in nodes), default=0)):
+        for name, value in level.items():
+            walk = walk.withColumn(name, value)
     shares = nested_literal([node.share for node in nodes], "ARRAY<DOUBLE>")
-    return walk.withColumn("share", shares[F.bitwise_not(at)])
+    return walk.withColumn("share", shares[F.col("_at")])
 
 
 def _steps(nodes: list[Row], spec: FeatureSpec, known: dict[str, list[str]]) -> list[dict]:
-    """Each node as a range test on one input and where to go next; ``~i`` stops at node ``i``."""
+    """Each node as a range test on one input and where to go next; to stop is to stay."""
     index = {(node.run_id, node.tree_no, node.node_no): i for i, node in enumerate(nodes)}
     codes = {(name, value): i for name in known for i, value in enumerate(known[name], start=1)}
     steps = []
     for i, node in enumerate(nodes):
         column = node.input_column
-        step = {"input": 0, "above": math.inf, "up_to": math.inf, "inside": ~i, "outside": ~i}
+        step = {"input": 0, "above": math.inf, "up_to": math.inf, "yes": i, "no": i}
         if column in spec.numeric and node.threshold is not None:
             step.update(input=spec.features.index(column), above=node.threshold)
         elif code := codes.get((column, node.category)):
             step.update(input=spec.features.index(column), above=code - 1, up_to=code)
         if column is not None:
-            step["outside"] = index.get((node.run_id, node.tree_no, 2 * node.node_no), ~i)
-            step["inside"] = index.get((node.run_id, node.tree_no, 2 * node.node_no + 1), ~i)
+            step["no"] = index.get((node.run_id, node.tree_no, 2 * node.node_no), i)
+            step["yes"] = index.get((node.run_id, node.tree_no, 2 * node.node_no + 1), i)
         steps.append(step)
     return steps
 

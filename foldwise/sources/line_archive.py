@@ -10,19 +10,24 @@ from foldwise.operators.joins import lookup_join
 # Finds the file id in the path of a restored file.
 FILE_ID_PATTERN = r"/file_id=(-?[0-9]+)/"
 
-LINES_PER_PART = 1_000_000
+_MIN_PART_LINES = 20_000
+_MAX_PART_LINES = 1_000_000
 
 # Spark's CSV reader skips lines made of these characters only.
 _BLANK_LINE = r"\A[\x00-\x20]*\z"
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write every archived file, lines in order, under ``folder/file_id=<id>``.
 
     One task writes one file, so a file of more than ``lines_per_part`` lines is dealt into
     parts of about that size. Each part starts with the file's first non-blank line, so a
-    reader that discards headers gets exactly the rows of the undivided file.
+    reader that discards headers gets exactly the rows of the undivided file. By default, a
+    part is about one core's share of all lines, within sensible file sizes.
     """
+    if lines_per_part is None:
+        share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(share, _MIN_PART_LINES), _MAX_PART_LINES)
     line_no = F.col("line_no")
     files = lines.groupBy("file_id").agg(
         F.ceil(F.count("*") / lines_per_part).alias("n_parts"),
