@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
-from foldwise.learning.algorithms import Candidate, solver_runs
+from foldwise.learning.algorithms.base import PROBABILITY, RAW, Candidate, solver_runs
 from foldwise.learning.encoding import OnInvalid
 from foldwise.learning.fitting import fit
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
-from foldwise.learning.tuning import PROBABILITY, RAW, cross_validate, rank_candidates
+from foldwise.learning.tuning import cross_validate, rank_candidates
 from foldwise.operators.auc import COUNTS, auc_per_score
 from foldwise.operators.calls import ALGORITHM_PARAM
 from foldwise.operators.roc import roc_curve

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
-from foldwise.learning.algorithms import Candidate, solver_runs
+from foldwise.learning.algorithms.base import Candidate, solver_runs
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 

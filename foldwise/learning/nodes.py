@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from foldwise.frames import local_frame
 from foldwise.learning.encoding import slots_of
-from foldwise.sources import filesystem
+from foldwise.sources.filesystem import GeneratedName
 from foldwise.spec import Slot
-from foldwise.workspace import new_folder
+from foldwise.workspace import shared_folder
 
 TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 Counts = tuple[int, int]
 
+NODE_SCHEMA = """tree_no INT, node_no BIGINT, input_column STRING, threshold DOUBLE,
+    category STRING, count_0 BIGINT, count_1 BIGINT"""
+
 
 @dataclass(frozen=True)
 class Node:
@@ -68,17 +71,17 @@ def read_trees(spark: SparkSession, classifier: TreeModel) -> list[Node]:
     PySpark shows class counts only in a saved model, so the model is saved and read back. That
     is as many rows as the model, which is already in memory, has nodes.
     """
-    folder = new_folder(spark, "tree-nodes")
+    shared, name = shared_folder(spark), GeneratedName("tree-nodes")
     try:
-        classifier.write().session(spark).save(folder)
-        saved = spark.read.parquet(f"{folder}/data")
+        classifier.write().session(spark).save(name.under(shared))
+        saved = spark.read.parquet(f"{name.under(shared)}/data")
         if isinstance(classifier, RandomForestClassificationModel):
             saved = saved.select("treeID", "nodeData.*")
         else:
             saved = saved.withColumn("treeID", F.lit(0))
         nodes = {(row.treeID, row.id): row for row in saved.collect()}
     finally:
-        filesystem.remove(spark, folder)
+        name.remove_from(spark, shared)
 
     def build(tree: int, node_id: int) -> Node:
         row = nodes[tree, node_id]
@@ -95,13 +98,8 @@ def read_trees(spark: SparkSession, classifier: TreeModel) -> list[Node]:
 def node_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A fitted tree or forest pipeline as readable rules over the unencoded columns.
 
-    With a ``run_id`` added, ``score_node_table`` scores from them. A forest's counts are those
-    of each tree's bootstrap sample.
+    A forest's counts are those of each tree's bootstrap sample.
     """
     slots, roots = slots_of(model), read_trees(spark, model.stages[-1])
-    return local_frame(
-        spark,
-        [(tree_no, *rule) for tree_no, root in enumerate(roots) for rule in root.rules(slots)],
-        """tree_no INT, node_no BIGINT, input_column STRING, threshold DOUBLE, category STRING,
-           count_0 BIGINT, count_1 BIGINT""",
-    )
+    rules = [(tree_no, *rule) for tree_no, root in enumerate(roots) for rule in root.rules(slots)]
+    return local_frame(spark, rules, NODE_SCHEMA)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from foldwise.frames import local_frame
-from foldwise.learning.algorithms import LOGISTIC_REGRESSION, Candidate
+from foldwise.learning.algorithms import LOGISTIC_REGRESSION
+from foldwise.learning.algorithms.base import RAW, Candidate
 from foldwise.learning.fitting import fit_each
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.weights import classifier_weights
@@ -39,7 +40,7 @@ def penalty_path(
     weights = [classifier_weights(classifier, training.slots) for classifier in fitted]
     holdout = test.where(training.can_score())
     scores = LOGISTIC_REGRESSION.score_weights(weights, training.spec, holdout)
-    measured = roc_auc(scores.withColumnRenamed("raw", "score"), ["model"])
+    measured = roc_auc(scores.withColumnRenamed(RAW, "score"), ["model"])
     one_auc_per_model = dict(measured.select("model", "auc").collect())
     rows = [
         (

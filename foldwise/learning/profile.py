@@ -30,12 +30,13 @@ class TrainingDataError(ValueError):
 
 
 class Cell(NamedTuple):
-    """The sum of one input over the usable rows of one fold and class."""
+    """The sum and the lowest value of one input over the usable rows of one fold and class."""
 
     fold: int
     label: str
     slot: Slot
     total: float
+    lowest: float
 
 
 def by_frequency(counts: Mapping[str, float]) -> list[str]:
@@ -80,11 +81,11 @@ class Profile:
             model_inputs(marked, spec, keep=["fold", "_class", "_hash"])
             .where(F.col("_class").isNotNull() | F.col("column_name").isNull())
             .groupBy("fold", "_class", *CATEGORY_KEY)
-            .agg(F.sum("value").alias("total"), F.bit_xor("_hash").alias("checksum"))
+            .agg(F.sum("value"), F.min("value"), F.bit_xor("_hash").alias("checksum"))
         )
         cells = [
-            Cell(fold, label, Slot(column, category), total)
-            for fold, label, column, category, total, _ in summary
+            Cell(fold, label, Slot(column, category), total, lowest)
+            for fold, label, column, category, total, lowest, _ in summary
         ]
         return cls(
             tuple(cell for cell in cells if cell.label is not None),
@@ -113,6 +114,11 @@ class Profile:
                 counts[cell.label] += int(cell.total)
         return counts
 
+    @property
+    def has_negative_values(self) -> bool:
+        """Whether any usable row has a numeric below zero."""
+        return any(cell.lowest < 0 for cell in self.cells)
+
     @property
     def n_rows(self) -> int:
         """The number of usable rows."""

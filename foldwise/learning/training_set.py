@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import category_code
 from foldwise.learning.encoding import OnInvalid, Vocabulary, build_encoder, slot_layout
 from foldwise.learning.profile import Profile, TrainingDataError, by_frequency, vocabulary_of
 from foldwise.operators.sampling import FOLDS, SEED, assign_folds, select_features
@@ -122,7 +123,7 @@ class TrainingSet:
         """Whether a labelled row is usable and has categories that a model of this set accepts."""
         if self.on_invalid == OnInvalid.KEEP:
             return is_usable(self.spec)
-        known = [F.col(name).isin(values) for name, values in self.vocabulary.items()]
+        known = [category_code(name, values) > 0 for name, values in self.vocabulary.items()]
         return reduce(and_, known, is_usable(self.spec))
 
     def split_fold(self, fold: int) -> tuple[TrainingSet, DataFrame]:

@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import run_concurrently
 from foldwise.frames import local_frame, union_all
 from foldwise.functions.entries import text_entries
-from foldwise.learning.algorithms import Algorithm, Candidate, Params, Points, solver_runs
+from foldwise.learning.algorithms.base import (
+    PROBABILITY,
+    RAW,
+    Algorithm,
+    Candidate,
+    Params,
+    Points,
+    solver_runs,
+)
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.auc import COUNTS, auc_per_score
 from foldwise.operators.trials import grid_points, standing
 from foldwise.sources.datasets import TEXT_ENTRIES
 
-RAW = "raw"
-PROBABILITY = "probability"
-
 _NOTHING_SCORED = {**dict.fromkeys(COUNTS, 0), "auc": None}
 
 

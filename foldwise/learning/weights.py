@@ -15,6 +15,8 @@ from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.linear_scoring import LinearModel
 from foldwise.spec import CONSTANT, Slot
 
+WEIGHT_SCHEMA = "input_column STRING, category STRING, weight_0 DOUBLE, weight_1 DOUBLE"
+
 
 def classifier_weights(
     classifier: LogisticRegressionModel | NaiveBayesModel, slots: Sequence[Slot]
@@ -47,16 +49,9 @@ def naive_bayes_weights(training: TrainingSet, smoothing: float) -> LinearModel:
 
 
 def weight_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """A fitted linear pipeline as ``(input_column, category, weight_0, weight_1)`` rows.
-
-    With a ``run_id`` added, ``score_weight_table`` scores from them.
-    """
+    """A fitted linear pipeline as one row per input; the constant has a null input column."""
     weights = classifier_weights(model.stages[-1], slots_of(model))
-    return local_frame(
-        spark,
-        [(*slot, *pair) for slot, pair in weights.items()],
-        "input_column STRING, category STRING, weight_0 DOUBLE, weight_1 DOUBLE",
-    )
+    return local_frame(spark, [(*slot, *pair) for slot, pair in weights.items()], WEIGHT_SCHEMA)
 
 
 def _named(per_class: np.ndarray, slots: Sequence[Slot]) -> LinearModel:

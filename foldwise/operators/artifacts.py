@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.operators.joins import Lookup
 from foldwise.operators.runs import FAILED, FINISHED
 
 # Where a run's model lies in the inventory, and the file that is written last.
@@ -46,8 +47,8 @@ def audit_models(runs: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count("*").alias("n_files"), F.bool_or(path == MODEL_COMPLETE).alias("complete"))
     )
-    shared_paths = runs.groupBy("model_path").count().where("count > 1")
-    sharing = runs.join(shared_paths, "model_path", "left_semi").select(
+    shared_paths = Lookup(runs.groupBy("model_path").count().where("count > 1"), ["model_path"])
+    sharing = shared_paths.join_to(runs, "left_semi", spread_by=["run_id"]).select(
         "run_id", F.lit(True).alias("shares_path")
     )
     status, has_files = F.col("status"), F.col("n_files").isNotNull()

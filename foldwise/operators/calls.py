@@ -42,7 +42,7 @@ def status_of(end: Column) -> Column:
 
 
 def logged_changes(calls: DataFrame) -> DataFrame:
-    """What the calls say about each run, in the columns of a run row; null where they are silent."""
+    """What the calls say about each run, as a run row that is null where they are silent."""
     kind, name, call = F.col("kind"), F.col("name"), F.col("call")
     is_named = kind.isin("tag", "param", "metric")
     first_counts = kind.isin("start", "param")

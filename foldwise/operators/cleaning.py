@@ -1,4 +1,4 @@
-"""Type lines of CSV text with cleaning switched on, keeping every malformed line for review."""
+"""Type lines of CSV text with cleaning switched on, and quarantine the malformed ones."""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Join a large table to a lookup table when one key may hold much of the large one."""
+"""Join a large table to a lookup table when one key may hold much of the large one.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+nothing later relies on its partitioning. That rarely holds when the lookup is an aggregate.
+"""
 
 from __future__ import annotations
 
@@ -9,26 +13,30 @@ from pyspark.sql import functions as F
 
 from foldwise.workspace import materialize
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS = 64
 
 _SALT = "_salt"
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join by broadcast if a count shows that ``lookup`` is small, otherwise by ``salted_join``."""
-    lookup = materialize(lookup)
-    if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+class Lookup:
+    """A table that is computed once and measured, to be broadcast only if it is small."""
+
+    def __init__(
+        self, table: DataFrame, on: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> None:
+        self.table = materialize(table)
+        self.on = list(on)
+        (size,) = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        self.is_small = (size or 0) <= max_broadcast_bytes
+
+    def join_to(
+        self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]
+    ) -> DataFrame:
+        """Join ``rows``, as the left side, by broadcast or else by ``salted_join``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        return salted_join(rows, self.table, self.on, how, spread_by=spread_by)
 
 
 def salted_join(
@@ -47,4 +55,5 @@ def salted_join(
         raise ValueError(f"a salted join cannot be of type {how!r}")
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+    # Spark's size estimate does not see the repetition, so rule out a broadcast.
+    return salted.join(repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)

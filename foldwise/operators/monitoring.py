@@ -1,4 +1,4 @@
-"""Judge recorded runs by the scores that their models gave later.
+"""Re-evaluate recorded runs by the scores that their models gave later.
 
 *Scores* are ``(run_id, record_id, label, score)`` rows, as ``auc.label_scores`` gives them.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.auc import auc_per_score, is_valid, roc_auc
-from foldwise.operators.joins import lookup_join
+from foldwise.operators.joins import Lookup
 from foldwise.operators.roc import roc_curve
 from foldwise.operators.runs import best_run_id, finished_runs, scored_runs
 from foldwise.operators.vocabulary import CATEGORY_KEY, categories
@@ -51,7 +51,7 @@ def leader_curves(scores: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("experiment")
         .agg(best_run_id().alias("run_id"))
     )
-    leading = lookup_join(valid, leaders, ["run_id"], spread_by=["record_id"])
+    leading = Lookup(leaders, ["run_id"]).join_to(valid, spread_by=["record_id"])
     return roc_curve(leading, ["run_id", "experiment"], drop_intermediate=False)
 
 

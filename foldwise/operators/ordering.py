@@ -20,6 +20,9 @@ SLICE = "_slice"
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# Up to this rank, Spark cuts every input partition's groups short before the shuffle.
+_MAX_PUSHED_TOP = 1_000
+
 
 def ordered_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a ``SLICE`` number that never falls along ``(by, order)``.
@@ -132,3 +135,20 @@ def scan_groups(
             ),
         )
     )
+
+
+def rank_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "place",
+    top: int | None = None,
+) -> DataFrame:
+    """Number each group's rows from 1 along ``order``; with ``top``, keep only that many."""
+    if top is not None and top <= _MAX_PUSHED_TOP:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        ranked = rows.withColumn(name, place)
+    else:
+        ranked = scan_groups(rows, by, order, **{name: position()})
+    kept = ranked if top is None else ranked.where(F.col(name) <= top)
+    return kept.withColumn(name, F.col(name).cast("bigint"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.entries import entry_value, has_entry
 from foldwise.functions.numbers import UNSIGNED_DECIMAL, finite_or_null, parse_number
-from foldwise.operators.ordering import earlier_max, position, scan_groups
+from foldwise.operators.ordering import earlier_max, position, rank_groups, scan_groups
 
 DEFAULT_EXPERIMENT = "default"
 
@@ -77,21 +77,8 @@ def leaderboard(runs: DataFrame, by: str = "auc", top: int | None = None) -> Dat
     """
     entries = finished_runs(runs, by).select("run_id", "experiment", "algorithm", by, "model_path")
     order = [F.desc_nulls_last(by), F.asc_nulls_first("algorithm"), F.asc("run_id")]
-    if top is None:
-        ranked = scan_groups(entries, ["experiment"], order, place=position())
-    else:
-        ranked = top_per_experiment(entries, order, top)
-    place = F.col("place").cast("bigint")
-    return ranked.select("run_id", "experiment", place, "algorithm", by, "model_path")
-
-
-def top_per_experiment(runs: DataFrame, order: Sequence[Column], top: int) -> DataFrame:
-    """The first ``top`` runs of each experiment, with their ``place``.
-
-    Spark applies a small limit inside every input partition, before the shuffle.
-    """
-    place = F.row_number().over(Window.partitionBy("experiment").orderBy(*order))
-    return runs.withColumn("place", place).where(F.col("place") <= top)
+    ranked = rank_groups(entries, ["experiment"], order, top=top)
+    return ranked.select("run_id", "experiment", "place", "algorithm", by, "model_path")
 
 
 def params_side_by_side(runs: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import key_hash
 from foldwise.spec import FeatureSpec
+from foldwise.workspace import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -51,9 +52,13 @@ def assign_split(
     return bucketed.withColumn("split", split).drop("_bucket")
 
 
-def train_test(rows: DataFrame, key: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """The training and the test rows of a 70/30 split by ``key``."""
+def train_test(
+    rows: DataFrame, key: str | None = None, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The training and test rows of a 70/30 split. A keyless draw is stored, so it holds."""
     assigned = assign_split(rows, key, seed=seed)
+    if key is None:
+        assigned = materialize(assigned)
     return split_rows(assigned, TRAIN), split_rows(assigned, TEST)
 
 

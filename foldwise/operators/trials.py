@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.literals import nested_literal
 from foldwise.functions.numbers import finite_or_null
-from foldwise.operators.ordering import position, scan_groups
+from foldwise.operators.joins import Lookup
+from foldwise.operators.ordering import rank_groups
 from foldwise.operators.runs import FAILED, RUNNING, scored_runs
 from foldwise.operators.sampling import FOLDS
 
@@ -124,8 +125,8 @@ def param_value_effects(trials: DataFrame, runs: DataFrame, folds: int = FOLDS)
         .join(runs.select("run_id", "algorithm"), "run_id", "left")
     )
     return (
-        _eligible_points_with_params(trials, folds)
-        .join(tuned_runs, "run_id")
+        Lookup(tuned_runs, ["run_id"])
+        .join_to(_eligible_points_with_params(trials, folds), spread_by=["param_index"])
         .withColumn("gap", F.round(F.col("top_auc") - F.col("cv_auc"), AUC_DECIMALS))
         .select("*", F.inline("params").alias("param_name", "param_value"))
         .groupBy("algorithm", "param_name", "param_value")
@@ -175,8 +176,6 @@ def rank_by_cv_and_holdout(trials: DataFrame, runs: DataFrame, folds: int = FOLD
         .select("run_id", "experiment", "cv_auc", "auc")
         .withColumn("_compared", F.round("cv_auc", AUC_DECIMALS))
     )
-    by = ["experiment"]
-    by_cv = scan_groups(tuned, by, [F.desc("_compared"), "run_id"], cv_place=position())
-    return scan_groups(
-        by_cv.drop("_compared"), by, [F.desc("auc"), "run_id"], holdout_place=position()
-    )
+    by_cv = rank_groups(tuned, ["experiment"], [F.desc("_compared"), "run_id"], "cv_place")
+    by_both = rank_groups(by_cv, ["experiment"], [F.desc("auc"), "run_id"], "holdout_place")
+    return by_both.drop("_compared")

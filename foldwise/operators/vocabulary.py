@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.operators.joins import lookup_join
-from foldwise.operators.ordering import position, scan_groups
+from foldwise.operators.joins import Lookup
+from foldwise.operators.ordering import rank_groups
 from foldwise.operators.sampling import TEST, TRAIN
 from foldwise.spec import FeatureSpec
 
@@ -54,7 +54,7 @@ def learn_vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy(CATEGORY_KEY)
         .agg(F.count("*").alias("n_rows"))
     )
-    ranked = scan_groups(counts, ["column_name"], [F.desc("n_rows"), "category"], place=position())
+    ranked = rank_groups(counts, ["column_name"], [F.desc("n_rows"), "category"])
     return ranked.select(*counts.columns, (F.col("place") - 1).cast("int").alias("category_index"))
 
 
@@ -66,13 +66,13 @@ def one_hot_positions(
     Returns the ``category_index``, the ``vector_size`` and the ``hot_slot`` that holds the 1.
     The last category and unseen values have an all-zero vector, and so no slot.
     """
-    one_row_per_column = vocabulary.groupBy("column_name").agg(
+    known = Lookup(vocabulary.drop("n_rows"), CATEGORY_KEY)
+    one_row_per_column = known.table.groupBy("column_name").agg(
         F.max("category_index").alias("vector_size")
     )
     index = F.col("category_index")
-    cells = categories(rows, columns, keep=[key])
     return (
-        lookup_join(cells, vocabulary.drop("n_rows"), CATEGORY_KEY, "left", spread_by=[key])
+        known.join_to(categories(rows, columns, keep=[key]), "left", spread_by=[key])
         .join(F.broadcast(one_row_per_column), "column_name", "left")
         .select(
             key,
@@ -89,7 +89,7 @@ def label_by_frequency(rows: DataFrame, training: DataFrame, column: str, key: s
     labels = learn_vocabulary(training, [column]).select(
         F.col("category").alias(column), F.col("category_index").cast("double").alias("label")
     )
-    return lookup_join(rows, labels, [column], "left", spread_by=[key])
+    return Lookup(labels, [column]).join_to(rows, "left", spread_by=[key])
 
 
 def pinned_label(column: str, classes: Sequence[str]) -> Column:
@@ -131,7 +131,8 @@ def unseen_by_models(arrivals: DataFrame, weights: DataFrame, columns: Sequence[
     )
     cells = categories(arrivals, columns, keep=["arrival_id", "person_id", "sent_at"])
     suspects = (
-        lookup_join(cells, known_to_all, CATEGORY_KEY, "left_anti", spread_by=["arrival_id"])
+        Lookup(known_to_all, CATEGORY_KEY)
+        .join_to(cells, "left_anti", spread_by=["arrival_id"])
         .distinct()
         .groupBy(CATEGORY_KEY)
         .agg(
@@ -142,7 +143,8 @@ def unseen_by_models(arrivals: DataFrame, weights: DataFrame, columns: Sequence[
     )
     model_columns = models.withColumn("column_name", F.explode(F.lit(list(columns))))
     return (
-        lookup_join(suspects, model_columns, ["column_name"], spread_by=["category"])
+        Lookup(model_columns, ["column_name"])
+        .join_to(suspects, spread_by=["category"])
         .join(known, ["run_id", *CATEGORY_KEY], "left_anti")
         .select("run_id", *suspects.columns)
     )

@@ -17,13 +17,12 @@ from foldwise.learning.algorithms import (
     LOGISTIC_REGRESSION,
     NAIVE_BAYES,
     RANDOM_FOREST,
-    Algorithm,
 )
+from foldwise.learning.algorithms.base import PROBABILITY, Algorithm
 from foldwise.learning.encoding import OnInvalid
 from foldwise.learning.experiment import RunSettings, run_experiment, run_experiments
 from foldwise.learning.fitting import predict
 from foldwise.learning.training_set import TrainingSet
-from foldwise.learning.tuning import PROBABILITY
 from foldwise.operators.arrivals import scorable_forms
 from foldwise.operators.runs import leaderboard, metric, tag
 from foldwise.operators.sampling import TEST, TRAIN, assign_split, split_counts, split_rows
@@ -95,17 +94,18 @@ def experiment_second_named(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_store(spark)
     training, test = census_sets(spark, data_dir)
     repeat = RunSettings(NAIVE_BAYES.grid(), experiment="training_experiments", auc_only=True)
-    for settings in (_default_run(NAIVE_BAYES), repeat):
-        run_experiments(store, training, test, [settings])
+    one_after_the_other = [
+        run_experiment(store, training, test, settings, tolerate_bad_data=True)
+        for settings in (_default_run(NAIVE_BAYES), repeat)
+    ]
 
     def inspect(run_id: str) -> tuple[str, bool, bool]:
         has_roc = not store.curves.read().where(F.col("run_id") == run_id).isEmpty()
         return run_id, has_roc, store.has_model(run_id) and bool(store.load_model(run_id).stages)
 
-    runs = materialize(store.runs.read())
-    checks = [partial(inspect, run.run_id) for run in runs.select("run_id").collect()]
-    schema = "run_id STRING, has_roc BOOLEAN, model_loads BOOLEAN"
-    return runs.join(local_frame(spark, run_concurrently(spark, checks), schema), "run_id").select(
+    found = run_concurrently(spark, [partial(inspect, run.run_id) for run in one_after_the_other])
+    artifacts = local_frame(spark, found, "run_id STRING, has_roc BOOLEAN, model_loads BOOLEAN")
+    return artifacts.join(store.runs.read(), "run_id").select(
         "experiment",
         "status",
         tag("version").alias("version"),
@@ -119,17 +119,16 @@ def experiment_second_named(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the naive Bayes experiment after two folds, then start it twice more.
 
-    The second start computes only the missing fold, and the third finds nothing to do. Returns
-    the stored trials with the ``attempt`` that computed each.
+    Each start knows only the store's folder and the input. The second computes just the missing
+    fold, and the third finds nothing to do. Returns the stored trials with the ``attempt`` that
+    computed each.
     """
     folder = new_folder(spark, "run-store")
-    training, test = census_sets(spark, data_dir)
     settings = replace(_default_run(NAIVE_BAYES), resumable=True)
-    run_experiment(RunStore(spark, folder), training, test, settings, max_folds=2)
-    for _restart in range(2):
-        run_experiments(RunStore(spark, folder), training, test, [settings])
+    for max_folds in (2, None, None):
+        store, (training, test) = RunStore(spark, folder), census_sets(spark, data_dir)
+        run_experiment(store, training, test, settings, max_folds=max_folds, tolerate_bad_data=True)
 
-    store = RunStore(spark, folder)
     trials = materialize(store.trials.read())
     winner = best_points(trials).select("param_index").scalar()
     return trials.select(
@@ -201,7 +200,7 @@ def compare_classifiers(census: DataFrame, store: RunStore, **settings: object)
             "algorithm",
             "status",
             F.lit(sizes.get(TRAIN, 0) + sizes.get(TEST, 0)).cast("bigint").alias("n_usable"),
-            F.lit(sizes.get(TRAIN, 0)).cast("bigint").alias("n_train"),
+            *_metrics("n_train"),
             F.coalesce("count", F.lit(0)).alias("n_trials"),
             *_metrics("auc"),
             F.col("place").cast("int"),

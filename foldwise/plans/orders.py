@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.learning.algorithms import LOGISTIC_REGRESSION
+from foldwise.learning.algorithms.base import RAW
 from foldwise.learning.encoding import OnInvalid
 from foldwise.learning.fitting import fit
 from foldwise.learning.training_set import TrainingSet
-from foldwise.learning.tuning import RAW
 from foldwise.operators.auc import roc_auc
 from foldwise.operators.sampling import train_test
 from foldwise.sources.datasets import load
@@ -30,12 +30,12 @@ LARGE_ORDER_CENTS = 300_000 * 100
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per order that has line items and a customer with a region."""
-    cents = F.rint(F.round("l_extendedprice", 2) * 100)
+    is_large = F.sum(F.rint(F.round("l_extendedprice", 2) * 100)) > LARGE_ORDER_CENTS
     lines = (
         load(spark, data_dir, "lineitem")
         .groupBy(F.col("l_orderkey").alias("order_id"))
         .agg(
-            F.when(F.sum(cents) > LARGE_ORDER_CENTS, "large").otherwise("small").alias("size_class"),
+            F.when(is_large, "large").otherwise("small").alias("size_class"),
             F.count("*").cast("double").alias("n_lines"),
             F.sum("l_quantity").alias("total_qty"),
             F.max("l_extendedprice").alias("max_price"),

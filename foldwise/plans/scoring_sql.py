@@ -23,7 +23,7 @@ linear_scores AS (
 _TREE_SCORES = f"""
 walk AS (
     SELECT arrival_id, root.run_id, root.tree_no, root.node_no
-    FROM (SELECT arrival_id, unnest((SELECT list(n) FROM model_nodes AS n WHERE node_no = 1)) AS root
+    FROM (SELECT *, unnest((SELECT list(n) FROM model_nodes AS n WHERE node_no = 1)) AS root
           FROM forms)
     UNION ALL
     SELECT arrival_id, run_id, tree_no,

@@ -20,16 +20,19 @@ from foldwise.learning.algorithms import (
     LOGISTIC_REGRESSION,
     NAIVE_BAYES,
     RANDOM_FOREST,
-    Algorithm,
-    Candidate,
 )
+from foldwise.learning.algorithms.base import Algorithm, Candidate
+from foldwise.learning.encoding import OnInvalid
 from foldwise.learning.fitting import fit, fit_each, predict
+from foldwise.learning.nodes import node_table
 from foldwise.learning.penalties import converged, penalty_path
-from foldwise.learning.trees import node_table
+from foldwise.learning.publishing import ModelTables
 from foldwise.learning.weights import classifier_weights, naive_bayes_weights
+from foldwise.operators.arrivals import scorable_forms
 from foldwise.plans.preparation import census_sets
 from foldwise.sources import filesystem
-from foldwise.sources.census import CENSUS
+from foldwise.sources.census import ARRIVALS, CENSUS
+from foldwise.sources.datasets import load
 from foldwise.sources.model_files import list_artifacts, load_model, save_model
 from foldwise.spec import CONSTANT
 from foldwise.workspace import new_folder
@@ -117,7 +120,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_reload_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a naive Bayes model, load it by absolute and by relative path, and score the test rows."""
+    """Save a naive Bayes model, load it by absolute and relative path, and score the test rows."""
     model, test = _fit_census(spark, data_dir, NAIVE_BAYES.candidate())
     base, relative = new_folder(spark, "models"), f"model/{NAIVE_BAYES.name}"
     absolute = filesystem.absolute(spark, relative, base)
@@ -158,3 +161,13 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tasks = [partial(compare, *fitted) for fitted in zip(ALGORITHMS, models)]
     return union_all(run_concurrently(spark, tasks))
+
+
+def published_model_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one model per algorithm as weight and node tables; classify new forms from those."""
+    training, _ = census_sets(spark, data_dir, OnInvalid.KEEP, folds=None)
+    models = fit_each(training, [algorithm.candidate() for algorithm in ALGORITHMS])
+    tables = ModelTables(spark, new_folder(spark, "model-tables"))
+    tables.publish({algorithm.name: model for algorithm, model in zip(ALGORITHMS, models)})
+    forms = scorable_forms(load(spark, data_dir, "census_arrivals"), ARRIVALS)
+    return tables.classify(forms, ARRIVALS).withColumnRenamed("run_id", "algorithm")

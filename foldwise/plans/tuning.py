@@ -13,9 +13,9 @@ from foldwise.learning.algorithms import (
     LOGISTIC_REGRESSION,
     NAIVE_BAYES,
     RANDOM_FOREST,
-    Algorithm,
 )
-from foldwise.learning.tuning import PROBABILITY, RAW, cross_validate
+from foldwise.learning.algorithms.base import PROBABILITY, RAW, Algorithm
+from foldwise.learning.tuning import cross_validate
 from foldwise.operators import trials
 from foldwise.operators.runs import param
 from foldwise.plans.preparation import census_sets

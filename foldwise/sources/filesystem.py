@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,7 +39,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(resolved, False).close()
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder. Only for paths that the caller has just generated and written."""
-    filesystem, resolved = _open(spark, path)
-    filesystem.delete(resolved, True)
+class GeneratedName:
+    """A file or folder name that was made unique in this process.
+
+    Nothing else can be removed through this library, so it never deletes what it did not write.
+    """
+
+    def __init__(self, prefix: str) -> None:
+        self._name = f"{prefix}-{uuid.uuid4().hex}"
+
+    def under(self, folder: str) -> str:
+        """The path of this name inside ``folder``."""
+        return f"{folder}/{self._name}"
+
+    def remove_from(self, spark: SparkSession, folder: str) -> None:
+        """Remove what was written under this name inside ``folder``, if anything."""
+        filesystem, resolved = _open(spark, self.under(folder))
+        filesystem.delete(resolved, True)

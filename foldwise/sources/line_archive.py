@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.joins import lookup_join
+from foldwise.operators.joins import Lookup
 
 # Finds the file id in the path of a restored file.
 FILE_ID_PATTERN = r"/file_id=(-?[0-9]+)/"
@@ -37,7 +37,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
     own_part = F.array(F.pmod(F.xxhash64(line_no), F.col("n_parts")))
     parts = F.when(line_no == F.col("header_no"), every_part).otherwise(own_part)
     (
-        lookup_join(lines, files, ["file_id"], spread_by=["line_no"])
+        Lookup(files, ["file_id"])
+        .join_to(lines, spread_by=["line_no"])
         .select("file_id", F.explode(parts).alias("part"), "line_no", "line_text")
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")

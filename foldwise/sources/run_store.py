@@ -21,7 +21,7 @@ from foldwise.concurrency import run_concurrently
 from foldwise.frames import local_frame
 from foldwise.functions.entries import text_entries
 from foldwise.operators.calls import ALGORITHM_PARAM, apply_changes, logged_changes
-from foldwise.operators.joins import lookup_join
+from foldwise.operators.joins import Lookup
 from foldwise.operators.runs import DEFAULT_EXPERIMENT, FAILED, FINISHED, LOGGED, RUNNING
 from foldwise.sources import filesystem, model_files
 from foldwise.sources.datasets import SCHEMAS
@@ -43,14 +43,15 @@ class RunStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = filesystem.absolute(spark, path)
-        self.experiments = self._table("experiments", EXPERIMENT_SCHEMA, "experiment")
-        self.runs = self._table("runs", SCHEMAS["runs"], "run_id")
-        self.trials = self._table("trials", TRIAL_SCHEMA, "run_id", "param_index", "fold")
-        self.curves = self._table("roc_points", CURVE_SCHEMA, "run_id")
-        self.unapplied_calls = self._table("unapplied_calls", SCHEMAS["tracking_calls"], "call_id")
 
-    def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, key)
+        def table(name: str, schema: str, *key: str, **options: object) -> VersionedTable:
+            return VersionedTable(spark, f"{self.path}/{name}", schema, key, **options)
+
+        self.experiments = table("experiments", EXPERIMENT_SCHEMA, "experiment")
+        self.runs = table("runs", SCHEMAS["runs"], "run_id")
+        self.trials = table("trials", TRIAL_SCHEMA, "run_id", "param_index", "fold")
+        self.curves = table("roc_points", CURVE_SCHEMA, "run_id", spread_by=("tp", "fp"))
+        self.unapplied_calls = table("unapplied_calls", SCHEMAS["tracking_calls"], "call_id")
 
     def model_path(self, run_id: str) -> str:
         """Where a run's model is saved."""
@@ -120,8 +121,8 @@ class RunStore:
         known = F.col("experiment").isNotNull()
 
         def set_aside() -> None:
-            unknown = merged.where(~known).select("run_id")
-            orphans = lookup_join(calls, unknown, ["run_id"], "left_semi", spread_by=["call_id"])
+            unknown = Lookup(merged.where(~known).select("run_id"), ["run_id"])
+            orphans = unknown.join_to(calls, "left_semi", spread_by=["call_id"])
             self.unapplied_calls.upsert(orphans.distinct())
 
         run_concurrently(self.spark, [partial(self.runs.upsert, merged.where(known)), set_aside])

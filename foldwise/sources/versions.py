@@ -7,22 +7,23 @@ leaves the previous state intact, and DataFrames that are still reading it keep
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.frames import local_frame
-from foldwise.operators.joins import lookup_join
+from foldwise.operators.joins import Lookup
 from foldwise.sources import filesystem
 
 FULL = "full"
 CHANGES = "changes"
 
 _COMMITS = "_commits"
-_VERSION_COLUMN = "_version"
+_VERSION = "_version"
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
@@ -41,10 +42,9 @@ class NewVersion:
     def __init__(self, spark: SparkSession, path: str, kind: str = FULL) -> None:
         earlier = committed_versions(spark, path)
         number = _number_and_kind(earlier[-1])[0] + 1 if earlier else 0
-        name = f"version={number:010d}-{kind}-{uuid.uuid4().hex}"
-        self._spark = spark
-        self._marker = f"{path}/{_COMMITS}/{name}"
-        self.folder = f"{path}/{name}"
+        self._spark, self._path = spark, path
+        self._name = filesystem.GeneratedName(f"version={number:010d}-{kind}")
+        self.folder = self._name.under(path)
 
     def write(self, fill: Callable[[str], None]) -> NewVersion:
         """Let ``fill`` write the folder, then publish it; clean up if it fails."""
@@ -53,13 +53,13 @@ class NewVersion:
         except Exception:
             self.discard()
             raise
-        filesystem.create_marker(self._spark, self._marker)
+        filesystem.create_marker(self._spark, self._name.under(f"{self._path}/{_COMMITS}"))
         return self
 
     def discard(self) -> None:
         """Take this write back."""
-        filesystem.remove(self._spark, self._marker)
-        filesystem.remove(self._spark, self.folder)
+        self._name.remove_from(self._spark, f"{self._path}/{_COMMITS}")
+        self._name.remove_from(self._spark, self._path)
 
 
 @dataclass(frozen=True)
@@ -68,16 +68,18 @@ class VersionedTable:
 
     Attributes:
         schema: The columns, as DDL. Reads never infer them.
-        key: Non-null columns by which ``upsert`` replaces rows. A key may have many rows.
-        max_changes: Rewrite the table as a whole once it has this many updates, which bounds
-            the cost of reading it. Leave it unset if several jobs write at the same time.
+        key: Non-null columns by which ``upsert`` replaces rows.
+        spread_by: If one key can have very many rows, columns that tell those rows apart.
+        max_changes: Compact the table whenever it has this many upserts.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    spread_by: Sequence[str] = ()
     max_changes: int | None = None
+    _written: list[NewVersion] = field(default_factory=list, init=False, repr=False)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> NewVersion:
         """Make ``rows`` the whole content of the table."""
@@ -88,30 +90,39 @@ class VersionedTable:
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         if self.max_changes and len(self._live_versions()) > self.max_changes:
-            self.replace(self.read())
+            self.compact()
         return self._write(rows, CHANGES)
 
+    def compact(self) -> None:
+        """Merge all upserts into one version, to keep reads cheap. No one else may be writing.
+
+        Versions that this very object wrote, and that were out of use already before this
+        call, are removed; readers thus have from one compaction to the next to finish.
+        """
+        live = self._live_versions()
+        for version in [version for version in self._written if version.folder not in live]:
+            version.discard()
+            self._written.remove(version)
+        self.replace(self.read())
+
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
-        folders = self._live_versions()
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        oldest = self._scan(folders[:1])
-        if len(folders) == 1:
-            return oldest
-        key = list(self.key)
-        changes = self._scan(folders[1:])
-        unchanged = oldest.join(changes.select(key).distinct(), key, "left_anti")
-        if len(folders) > 2:
-            changes = _newest_per_key(changes, key)
-        return unchanged.unionByName(changes).select(oldest.columns)
+        return self._merge(self._scan)
 
     def read_groups(self, written: NewVersion, by: Sequence[str]) -> DataFrame:
-        """The current rows of every group of ``by`` that an upsert has touched."""
+        """The current rows of every group of ``by``, part of the key, that an upsert touched."""
         if self._live_versions() == [written.folder]:
             return self.read()
-        touched = self._scan([written.folder]).select(*by).distinct()
-        return lookup_join(self.read(), touched, by, "left_semi", spread_by=self.key)
+        touched = Lookup(self._scan([written.folder]).select(*by).distinct(), by)
+        # The range of the touched values lets Parquet skip whole files, such as those of old days.
+        ranges = touched.table.agg(*(F.array(F.min(name), F.max(name)) for name in by)).first()
+        in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in zip(by, ranges)))
+
+        def scan_touched(folders: Sequence[str]) -> DataFrame:
+            rows = self._scan(folders).where(in_range)
+            return touched.join_to(rows, "left_semi", spread_by=self.key).select(rows.columns)
+
+        return self._merge(scan_touched)
 
     def _live_versions(self) -> list[str]:
         folders = committed_versions(self.spark, self.path)
@@ -119,18 +130,35 @@ class VersionedTable:
         return folders[max(full, default=0) :]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        below_table = F.substring_index("_metadata.file_path", "/version=", -1)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows.withColumn(_VERSION, F.substring_index(below_table, "/", 1))
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> NewVersion:
-        writer = rows.write.partitionBy(*partition_by)
-        return NewVersion(self.spark, self.path, kind).write(writer.parquet)
+    def _merge(self, scan: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+        """Take each key's rows from the newest live version that has the key."""
+        folders, key = self._live_versions(), list(self.key)
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        oldest = scan(folders[:1]).drop(_VERSION)
+        if len(folders) == 1:
+            return oldest
+        changes = scan(folders[1:])
+        unchanged = self._join(oldest, changes.select(key).distinct(), "left_anti")
+        if len(folders) > 2:
+            newest = changes.groupBy(key).agg(F.max(_VERSION).alias(_VERSION))
+            changes = self._join(changes, newest, "left_semi")
+        return unchanged.unionByName(changes.drop(_VERSION)).select(oldest.columns)
 
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if self.spread_by:
+            return Lookup(keys, keys.columns).join_to(rows, how, spread_by=self.spread_by)
+        return rows.join(keys, keys.columns, how)
 
-def _newest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
-    below_table = F.substring_index("_metadata.file_path", "/version=", -1)
-    stamped = changes.withColumn(_VERSION_COLUMN, F.substring_index(below_table, "/", 1))
-    newest = stamped.groupBy(key).agg(F.max(_VERSION_COLUMN).alias(_VERSION_COLUMN))
-    return stamped.join(newest, [*key, _VERSION_COLUMN], "left_semi").drop(_VERSION_COLUMN)
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> NewVersion:
+        writer = rows.write.partitionBy(*partition_by)
+        version = NewVersion(self.spark, self.path, kind).write(writer.parquet)
+        self._written.append(version)
+        return version
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

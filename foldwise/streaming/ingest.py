@@ -43,7 +43,7 @@ class CsvIngest(StreamJob):
         return reader.parquet(f"{self.folder}/rows")
 
     def file_report(self, spec: FeatureSpec) -> DataFrame:
-        """Per file: its rows, those with a null label or feature, and those of the positive class."""
+        """Per file: its rows, those with a null label or feature, and the positive ones."""
         incomplete = reduce(or_, (F.col(name).isNull() for name in [spec.label, *spec.features]))
         return (
             self.rows()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foldwise.sources.versions import VersionedTable
 
-# A streamed table is rewritten as a whole after this many micro-batches.
+# A streamed table is compacted after this many micro-batches.
 MAX_CHANGES = 32
 
 
@@ -26,7 +26,7 @@ class StreamJob(ABC):
         """The job's queries, ready to start."""
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start following ``stream`` with a Spark trigger, such as ``processingTime="1 minute"``."""
+        """Follow ``stream`` with a Spark trigger, such as ``processingTime="1 minute"``."""
         return [sink.trigger(**trigger).start() for sink in self._sinks(stream)]
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -40,7 +40,8 @@ class StreamJob(ABC):
                 query.stop()
 
     def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, MAX_CHANGES)
+        path = f"{self.folder}/{name}"
+        return VersionedTable(self.spark, path, schema, key, max_changes=MAX_CHANGES)
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.functions.numbers import is_finite
 from foldwise.operators.calls import experiment_of, first_call, last_call, status_of
-from foldwise.operators.runs import FINISHED, RUNNING, top_per_experiment
+from foldwise.operators.ordering import rank_groups
+from foldwise.operators.runs import FINISHED, RUNNING
 from foldwise.streaming.job import StreamJob
 
 
@@ -41,5 +42,5 @@ class LiveLeaderboard(StreamJob):
         """The leading finished runs of each experiment as ``(experiment, place, run_id, auc)``."""
         started, finished = F.col("experiment").isNotNull(), F.col("status") == FINISHED
         qualified = self.runs.read().where(started & finished & is_finite(F.col("auc")))
-        leaders = top_per_experiment(qualified, [F.desc("auc"), F.asc("run_id")], places)
-        return leaders.select("experiment", "place", "run_id", "auc")
+        leaders = rank_groups(qualified, ["experiment"], [F.desc("auc"), "run_id"], top=places)
+        return leaders.select("experiment", F.col("place").cast("int"), "run_id", "auc")

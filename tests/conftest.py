@@ -18,8 +18,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -37,7 +39,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def larger_data_dir():
-    """Sample tables with enough rows to judge a model's quality."""
+    """Sample tables with enough rows to measure a model's quality."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -20,6 +20,7 @@ from foldwise.sources.datasets import SCHEMAS
 
 # The last two sort one way by code point and the other way in UTF-16.
 TEXTS = ["a", "a", "a", "b", "b", "A", " a", "", "?", "it's", "__unknown", "￮", "\U0001f600"]
+ODD_LINES = ["", "   ", "age,x", " age ,x", "# 1,2", "," * 14, ",", '"age",']
 AUCS = [0.5, 0.5, 0.71, 0.8, 0.8, 0.8 + 1e-14, 0.9, 0.0, -0.0, None, nan, inf]
 RUN_IDS = [f"{number:032x}" for number in range(40)]
 ALGORITHMS = ["Logistic Regression", "Decision Tree", "Naive Bayes", "Random Forest", "x", None]
@@ -42,8 +43,8 @@ class _Maker(random.Random):
     def person(self) -> list:
         def value(is_number: bool) -> object:
             if self.random() < 0.02:
-                rare = f"rare {self.randrange(50)}"
-                return self.choice([None, nan, inf, -inf, -1.0, -0.0] if is_number else [None, rare])
+                rare = [None, f"rare {self.randrange(50)}"]
+                return self.choice([None, nan, inf, -inf, -1.0, -0.0] if is_number else rare)
             return self.choice([0.0, 1.0, self.uniform(0, 9)] if is_number else TEXTS)
 
         return [value("DOUBLE" in column) for column in PERSON_SCHEMA.split(",")]
@@ -51,11 +52,11 @@ class _Maker(random.Random):
     def census_lines(self) -> list:
         def line() -> str:
             if self.random() < 0.2:
-                return self.choice(["", "   ", "age,x", " age ,x", "# 1,2", "," * 14, ",", '"age",'])
+                return self.choice(ODD_LINES)
             odd = ["", " ", "?", " ? ", "4O", "1 2", '"7"', '"x, y"', '""', "a\\b", "é", "--"]
             sound = ["1", " 2.5", "-3 ", "+4e1", ".5", "6."]
-            count = self.choice([15, 15, 15, 15, 3, 14, 16])
-            return ",".join(self.choice(odd if self.random() < 0.1 else sound) for _ in range(count))
+            fields = range(self.choice([15, 15, 15, 15, 3, 14, 16]))
+            return ",".join(self.choice(odd if self.random() < 0.1 else sound) for _ in fields)
 
         sizes = {-1: 60, 0: 1, 7: 90, 2**40: 2}
         lines = [(file, 3 * n - 5, line()) for file, size in sizes.items() for n in range(size)]

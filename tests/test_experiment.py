@@ -103,7 +103,8 @@ def test_a_late_failure_leaves_no_result_and_a_restart_reuses_the_trials(
     assert store.curves.read().isEmpty() and not list(tmp_path.glob("models/*/version=*"))
 
     run = run_experiment(store, training, holdout, settings)
-    assert (run.run_id, run.status, run.start_time) == (failed.run_id, "FINISHED", failed.start_time)
+    assert (run.run_id, run.start_time) == (failed.run_id, failed.start_time)
+    assert run.status == "FINISHED"
     assert [trial.attempt for trial in store.trials.read().collect()] == [1] * 6
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import ordering
-from foldwise.operators.joins import lookup_join, salted_join
+from foldwise.operators.joins import Lookup, salted_join
 from tests.support import assert_rows
 
 
@@ -49,11 +49,20 @@ def test_sliced_scans_equal_plain_windows(skewed, many_slices, by):
     assert_rows(scanned, plain.collect())
 
 
+@pytest.mark.parametrize("top", [3, 1_500, None])
+def test_ranks_are_the_same_for_short_long_and_whole_lists(skewed, many_slices, top):
+    place = F.row_number().over(Window.partitionBy("grp").orderBy("value", "id"))
+    plain = skewed.withColumn("place", place).where(F.col("place") <= (top or 4_000))
+    assert_rows(ordering.rank_groups(skewed, ["grp"], ["value", "id"], top=top), plain.collect())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limit", [0, 100])
+@pytest.mark.parametrize("limit", [10, 1_000])
 def test_lookup_joins_equal_plain_joins_on_both_sides_of_the_limit(frame, skewed, how, limit):
     lookup = frame([(50, "a"), (50, "b"), (3, "c"), (None, "d"), (-1, "e")], "grp LONG, tag STRING")
-    joined = lookup_join(skewed, lookup, ["grp"], how, spread_by=["id"], max_broadcast_rows=limit)
+    measured = Lookup(lookup, ["grp"], max_broadcast_bytes=limit)
+    joined = measured.join_to(skewed, how, spread_by=["id"])
+    assert measured.is_small == (limit == 1_000)
     assert_rows(joined, skewed.join(lookup, "grp", how).collect())
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from foldwise.plans import experiments, loading, loading_sql, orders, training, tuning
 from foldwise.plans.common_sql import CATEGORICALS, NUMERICS, RECORDS
+from foldwise.plans.preparation_sql import SCORABLE_FORMS
 from tests.support import assert_rows, pairwise_auc, run_sql
 
 
@@ -31,6 +32,12 @@ def holdout(usable, train):
     return without_unseen(usable[usable.split == "test"], train)
 
 
+@pytest.fixture(scope="module")
+def forms(larger_data_dir):
+    sql = f"WITH {SCORABLE_FORMS} SELECT * FROM forms ORDER BY arrival_id"
+    return run_sql(sql, larger_data_dir).to_pandas()
+
+
 def without_unseen(rows, fitting):
     return rows[np.all([rows[name].isin(fitting[name]) for name in CATEGORICALS], axis=0)]
 
@@ -162,6 +169,16 @@ def test_the_model_listing_has_only_real_files(run):
     assert len(files) > 5 and (files.size_bytes > 0).all()
 
 
+def test_published_models_classify_every_form_like_a_converged_regression(run, train, forms):
+    classes = run(training.published_model_classes).pivot(index="arrival_id", columns="algorithm")
+    inputs = inputs_of(train)
+    intercept, coefficients = minimize(design(train, inputs), train.label.to_numpy(), 0.01, 0)
+    expected = intercept + design(forms, inputs) @ coefficients > 0
+    agreement = classes.prediction.eq(expected, axis=0).mean()
+    assert list(classes.dropna().index) == list(forms.arrival_id) and len(agreement) == 4
+    assert agreement["Logistic Regression"] > 0.99 and agreement.drop("Naive Bayes").min() > 0.85
+
+
 def test_large_orders_are_predictable(run):
     (result,) = run(orders.order_size_baseline).itertuples()
     assert (result.n_train, result.n_test) == (10_331, 4_412) and result.auc > 0.95
@@ -217,9 +234,8 @@ def test_the_suite_ranks_four_finished_runs(run, larger_data_dir):
 
 
 @pytest.mark.slow
-def test_the_selected_model_ranks_forms_like_a_converged_regression(run, usable, larger_data_dir):
-    forms = run_sql("SELECT DISTINCT * FROM census_arrivals ORDER BY 1", larger_data_dir).to_pandas()
-    forms = forms[(np.isfinite(forms[NUMERICS]) & (forms[NUMERICS] >= 0)).all(axis=1)]
+def test_the_selected_model_ranks_forms_like_a_converged_regression(run, usable, forms):
+    forms = forms[(forms[NUMERICS] >= 0).all(axis=1)]
     scores = run(experiments.select_model_and_score).sort_values("arrival_id")
     inputs = inputs_of(usable)
     _, coefficients = minimize(design(usable, inputs), usable.label.to_numpy(), 0.01, 0)

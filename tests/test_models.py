@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from foldwise.learning.algorithms import ALGORITHMS, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST
 from foldwise.learning.fitting import fit, fit_each, predict
+from foldwise.learning.nodes import node_table
 from foldwise.learning.profile import TrainingDataError
+from foldwise.learning.publishing import ModelTables
 from foldwise.learning.training_set import TrainingSet
-from foldwise.learning.trees import node_table
 from foldwise.learning.weights import classifier_weights, naive_bayes_weights, weight_table
 from foldwise.operators.auc import auc_per_score
 from foldwise.operators.linear_scoring import score_weight_table
@@ -63,9 +64,10 @@ def test_naive_bayes_from_sums_equals_a_stock_fit_on_the_rows(training, models):
         np.testing.assert_allclose(list(weights.values()), list(stock.values()), rtol=1e-12)
 
 
-def test_naive_bayes_refuses_numerics_that_may_be_negative(training):
-    signed = replace(training, spec=replace(SPEC, non_negative=False))
-    with pytest.raises(ValueError, match="non_negative"):
+def test_naive_bayes_refuses_negative_values(spark):
+    rows = toy_frame(spark, extra=UNUSABLE)
+    signed = TrainingSet.from_rows(rows, replace(SPEC, non_negative=False), "skip")
+    with pytest.raises(TrainingDataError, match="negative values"):
         fit(signed, NAIVE_BAYES.candidate())
 
 
@@ -106,6 +108,19 @@ def test_exported_nodes_score_like_the_model(spark, models, new_rows, name):
     assert_rows(score_node_table(new_rows, SPEC, nodes).drop("run_id"), expected)
 
 
+def test_publishing_a_run_again_replaces_its_rows(spark, models, new_rows, tmp_path):
+    tables = ModelTables(spark, str(tmp_path))
+    tables.publish({"linear": models["Naive Bayes"], "trees": models["Random Forest"]})
+    latest = {"linear": models["Logistic Regression"], "trees": models["Decision Tree"]}
+    tables.publish(latest)
+    expected = [
+        (run_id, row.id, row.prediction)
+        for run_id, model in latest.items()
+        for row in predict(model, new_rows, ["id"]).collect()
+    ]
+    assert_rows(tables.classify(new_rows, SPEC), expected)
+
+
 def test_a_saved_model_is_replaced_only_on_request(spark, models, tmp_path):
     first, second, path = models["Naive Bayes"], models["Decision Tree"], str(tmp_path / "m")
     save_model(spark, first, path)

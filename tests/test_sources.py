@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.operators.cleaning import load_clean
 from foldwise.sources.csv_tables import drop_table, read_table, register_csv
 from foldwise.sources.line_archive import restore_files
-from foldwise.sources.versions import VersionedTable, committed_versions
+from foldwise.sources.versions import VersionedTable, committed_versions, replace_table
 from foldwise.workspace import new_folder, shared_folder
 from tests.support import assert_rows
 
@@ -84,9 +84,10 @@ def test_a_clean_load_quarantines_bad_lines_and_replaces_the_last_load(frame, tm
     )
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "a table"), "k INT, v STRING", key=["k"])
+@pytest.fixture(params=[(), ("v",)], ids=["plain", "hot keys"])
+def table(spark, tmp_path, request):
+    path = str(tmp_path / "a table")
+    return VersionedTable(spark, path, "k INT, v STRING", key=["k"], spread_by=request.param)
 
 
 def test_an_unwritten_table_is_empty(table):
@@ -114,17 +115,20 @@ def test_failed_and_half_written_versions_do_not_count(spark, frame, table):
     table.replace(frame([(1, "kept")], table.schema))
     with pytest.raises(Exception, match="broken"):
         table.upsert(table.read().withColumn("v", F.raise_error("broken").cast("string")))
-    frame([(1, "unfinished")], table.schema).write.parquet(f"{table.path}/version=0000000001-full-0")
+    frame([(1, "half")], table.schema).write.parquet(f"{table.path}/version=0000000001-full-0")
     assert_rows(table.read(), [(1, "kept")])
     assert len(committed_versions(spark, table.path)) == 1
 
 
-def test_many_upserts_are_compacted(spark, frame, tmp_path):
+def test_compaction_bounds_reads_and_removes_only_the_writers_own_versions(spark, frame, tmp_path):
+    foreign = replace_table(frame([(0, -1)], "k INT, v INT"), str(tmp_path))
     table = VersionedTable(spark, str(tmp_path), "k INT, v INT", ["k"], max_changes=2)
     for step in range(7):
         table.upsert(frame([(step % 4, step)], table.schema))
     assert_rows(table.read(), [(0, 4), (1, 5), (2, 6), (3, 3)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert len(list(tmp_path.glob("version=*"))) == 6
+    assert_rows(foreign, [(0, -1)])
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):

@@ -12,10 +12,11 @@ from foldwise.learning.algorithms import (
     NAIVE_BAYES,
     RANDOM_FOREST,
 )
+from foldwise.learning.algorithms.base import PROBABILITY, RAW
 from foldwise.learning.fitting import fit, fit_each, predict
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
-from foldwise.learning.tuning import PROBABILITY, RAW, cross_validate, rank_candidates
+from foldwise.learning.tuning import cross_validate, rank_candidates
 from tests.support import assert_rows, pairwise_auc
 from tests.toy_problem import SPEC, UNUSABLE, toy_frame
 
@@ -59,7 +60,7 @@ def test_a_smaller_forest_is_measured_as_the_first_trees_of_the_largest(training
     fitting, validation = training.split_fold(0)
     trees = fit(fitting, RANDOM_FOREST.candidate(maxDepth=3, numTrees=7)).stages[-1].trees
     rows = fitting.encoder.transform(validation).collect()
-    shares = np.array([[tree.predictProbability(r.features)[1] for r in rows] for tree in trees[:2]])
+    shares = np.array([[t.predictProbability(row.features)[1] for row in rows] for t in trees[:2]])
     grid = RANDOM_FOREST.grid(maxDepth=[3], numTrees=[2, 7])
     trial = cross_validate(training, grid, only_folds=[0]).where("param_index = 0").first()
     assert trial.auc == pytest.approx(pairwise_auc([row.label for row in rows], shares.sum(axis=0)))
