@@ -59,6 +59,10 @@ class Algorithm(ABC):
         """The untuned setting, changed by ``params``."""
         return Candidate(self, {**self.untuned, **params})
 
+    def can_fit(self, fitting: TrainingSet) -> bool:
+        """Whether the rows are enough for a model."""
+        return fitting.profile.n_rows > 0
+
     @abstractmethod
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
         """The stock classifier model for one setting."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from abc import abstractmethod
 from collections.abc import Sequence
 from functools import partial
@@ -68,6 +69,10 @@ class LinearAlgorithm(Algorithm):
 class LogisticAlgorithm(LinearAlgorithm):
     """One solver run per point, but a single one for all points whose penalty leaves no feature."""
 
+    def can_fit(self, fitting: TrainingSet) -> bool:
+        # With one class the loss has no minimum, and Spark's stand-in always predicts class 1.
+        return fitting.has_both_classes
+
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
         is_small = fitting.profile.n_rows <= _SINGLE_TASK_ROWS
         return self.classifier(**params).fit(vectors.coalesce(1) if is_small else vectors)
@@ -105,8 +110,9 @@ class NaiveBayesAlgorithm(LinearAlgorithm):
 
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
         estimator = self.classifier(smoothing=_checked_smoothing(params, fitting), weightCol="n")
+        # Spark wants a positive weight, so a class without rows gets the smallest there is.
         means = [
-            (float(label), n_rows, [total / n_rows for total in sums])
+            (float(label), n_rows or sys.float_info.min, [total / (n_rows or 1) for total in sums])
             for label, (n_rows, *sums) in enumerate(class_sums(fitting).tolist())
         ]
         classes = local_frame(fitting.spark, means, "label DOUBLE, n DOUBLE, mean ARRAY<DOUBLE>")

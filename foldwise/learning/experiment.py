@@ -95,8 +95,8 @@ def run_experiment(
         with opened as run, training.cached(solver_runs(settings.grid) > 1) as cached:
             check = partial(_check_rows, run, cached, test, settings)
             choose = partial(_choose, run, cached, settings, max_folds)
-            check_first = training.on_invalid == OnInvalid.ERROR
-            _, winner = run_concurrently(training.spark, [check, choose], 1 if check_first else 2)
+            may_fail = training.on_invalid == OnInvalid.ERROR or not training.has_both_classes
+            _, winner = run_concurrently(training.spark, [check, choose], 1 if may_fail else 2)
             if winner is None:
                 run.paused = True
             else:
@@ -133,11 +133,13 @@ def _fingerprint(training: TrainingSet, settings: RunSettings) -> str:
 def _check_rows(
     run: Run, training: TrainingSet, test: DataFrame | None, settings: RunSettings
 ) -> None:
-    """Count the rows that will be left out, and fail before any fit if that is not allowed."""
+    """Count the rows that will be left out, and fail if the rows do not allow a run."""
     n_unscorable = 0 if test is None else test.where(~training.can_score()).count()
     if not settings.auc_only:
         run.tags["n_invalid"] = training.profile.n_unusable + n_unscorable
     training.check_policy()
+    if not training.has_both_classes:
+        raise TrainingDataError(f"the usable training rows lack a class of {training.spec.label}")
     if n_unscorable and training.on_invalid == OnInvalid.ERROR:
         raise TrainingDataError(f"{n_unscorable} test rows are unusable or have unseen categories")
 

@@ -24,8 +24,10 @@ def fit(training: TrainingSet, candidate: Candidate) -> PipelineModel:
 def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[PipelineModel]:
     """Fit several candidates side by side on rows that are encoded only once."""
     training.check_policy()
-    if not training.has_both_classes:
-        raise TrainingDataError(f"the usable training rows lack a class of {training.spec.label}")
+    for algorithm, _ in candidates:
+        if not algorithm.can_fit(training):
+            counts = dict(training.profile.class_counts)
+            raise TrainingDataError(f"{algorithm.name} cannot be fitted on the classes {counts}")
     with training.vectors(solver_runs(candidates)) as vectors:
         tasks = [partial(c.algorithm.fit, c.params, training, vectors) for c in candidates]
         classifiers = run_concurrently(training.spark, tasks, training.workers)

@@ -115,8 +115,8 @@ def _score(
     vectors: DataFrame | None,
     rows: DataFrame,
 ) -> DataFrame:
-    """The points' scores; all missing where a solver would have only one class to fit."""
-    if fitting.has_both_classes or not algorithm.iterative:
+    """The points' scores; all missing if the fitting rows are too few for a model."""
+    if algorithm.can_fit(fitting):
         return algorithm.score_grid(points, fitting, vectors, rows)
     missing = [F.lit(None).cast("double").alias(name) for name in ("label", RAW, PROBABILITY)]
     return rows.select(F.explode(F.lit(list(points))).alias("param_index"), *missing)

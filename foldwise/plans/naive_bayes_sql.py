@@ -32,9 +32,10 @@ slots AS (
     ) > 1
 ),
 classes AS (
-    SELECT holdout, count(*) AS n_fit, unnest([0, 1])::DOUBLE AS label,
+    SELECT holdout, count(record_id) AS n_fit, unnest([0, 1])::DOUBLE AS label,
            unnest([count(*) FILTER (fitting.label = 0), count(*) FILTER (fitting.label = 1)]) AS n
-    FROM fitting GROUP BY holdout
+    FROM (SELECT unnest([0, 1, 2, 3]) AS holdout) LEFT JOIN fitting USING (holdout)
+    GROUP BY holdout
 ),
 priors AS (
     SELECT *, {_ln("n + smoothing", "n_fit + 2 * smoothing")} AS log_prior
@@ -63,8 +64,11 @@ scored AS (
     GROUP BY ALL
 ),
 measured AS (
-    SELECT *, n_positive + n_negative + n_dropped AS n_scored
-    FROM {auc("scored", "holdout, param_index, smoothing, n_fit", "raw_1")}
+    SELECT holdout, param_index, smoothing, n_fit, coalesce(a.n_dropped, 0) AS n_dropped, auc,
+           coalesce(n_positive + n_negative + a.n_dropped, 0) AS n_scored
+    FROM priors
+    LEFT JOIN {auc("scored", "holdout, param_index", "raw_1")} AS a USING (holdout, param_index)
+    WHERE label = 1
 ),
 winner AS (
     SELECT param_index, avg(auc) AS cv_auc FROM measured WHERE holdout < 3

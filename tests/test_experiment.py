@@ -87,6 +87,12 @@ def test_a_strict_run_fails_on_an_unseen_test_category(spark, store, training):
     assert leaderboard(store.runs.read()).isEmpty() and store.trials.read().isEmpty()
 
 
+def test_a_run_without_both_classes_fails(spark, store, holdout):
+    training = TrainingSet.from_rows(toy_frame(spark).where("y = 'no'"), SPEC, "skip")
+    run = run_experiment(store, training, holdout, BAYES, tolerate_bad_data=True)
+    assert store.find_run(run.run_id).status == "FAILED" and not store.has_model(run.run_id)
+
+
 def test_a_late_failure_leaves_no_result_and_a_restart_reuses_the_trials(
     store, training, holdout, monkeypatch, tmp_path
 ):

@@ -80,12 +80,28 @@ def test_a_trees_raw_score_is_a_count_and_can_misrank(frame):
     assert (raw.auc, probability.auc) == pytest.approx((0.3, 0.7))
 
 
-def test_fitting_refuses_unusable_rows_by_default_and_a_missing_class_always(spark):
+def test_fitting_refuses_unusable_rows_by_default_and_no_rows_always(spark):
     with pytest.raises(TrainingDataError, match="5 training rows"):
         fit(TrainingSet.from_rows(toy_frame(spark, extra=UNUSABLE), SPEC), NAIVE_BAYES.candidate())
-    one_class = TrainingSet.from_rows(toy_frame(spark).where("y = 'no'"), SPEC, "skip")
-    with pytest.raises(TrainingDataError, match="lack a class"):
-        fit(one_class, DECISION_TREE.candidate())
+    nothing = TrainingSet.from_rows(toy_frame(spark, ids=(), extra=UNUSABLE), SPEC, "skip")
+    with pytest.raises(TrainingDataError, match="cannot be fitted"):
+        fit(nothing, DECISION_TREE.candidate())
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_pinned_class_is_enough_for_all_but_logistic_regression(spark, new_rows, label):
+    rows = toy_frame(spark).where(F.col("y") == SPEC.classes[label])
+    training = TrainingSet.from_rows(rows, SPEC)
+    logistic, *others = (algorithm.candidate() for algorithm in ALGORITHMS)
+    with pytest.raises(TrainingDataError, match="Logistic Regression cannot be fitted"):
+        fit(training, logistic)
+    tree, bayes, forest = fit_each(training, others)
+    for model in (tree, forest):
+        assert_rows(predict(model, new_rows, []).select("prediction").distinct(), [(float(label),)])
+    np.testing.assert_allclose(
+        list(classifier_weights(bayes.stages[-1], training.slots).values()),
+        list(naive_bayes_weights(training, smoothing=1).values()),
+    )
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark, models):
