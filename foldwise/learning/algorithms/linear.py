@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from abc import abstractmethod
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.weights import class_sums, classifier_weights, naive_bayes_weights
 from foldwise.operators.linear_scoring import LinearModel, score_linear
 from foldwise.operators.vocabulary import pinned_label
-from foldwise.spec import FeatureSpec
+from foldwise.spec import CONSTANT, FeatureSpec
 
 # Up to this many rows, a logistic regression runs faster in one task than with the extra
 # shuffle stage that Spark adds to every iteration over several partitions.
@@ -67,7 +68,7 @@ class LinearAlgorithm(Algorithm):
 
 
 class LogisticAlgorithm(LinearAlgorithm):
-    """One solver run per point, but a single one for all points whose penalty leaves no feature."""
+    """One solver run per grid point, except where the penalty is sure to leave no feature."""
 
     def can_fit(self, fitting: TrainingSet) -> bool:
         # With one class the loss has no minimum, and Spark's stand-in always predicts class 1.
@@ -80,11 +81,15 @@ class LogisticAlgorithm(LinearAlgorithm):
     def _fit_weights(
         self, points: Sequence[Params], fitting: TrainingSet, vectors: DataFrame | None
     ) -> list[LinearModel]:
-        empty = [i for i, params in enumerate(points) if _zeroes_every_coefficient(params)]
-        fitted_as = [empty[0] if i in empty else i for i in range(len(points))]
-        tasks = {i: partial(self.fit, points[i], fitting, vectors) for i in fitted_as}
-        fitted = dict(zip(tasks, run_concurrently(fitting.spark, tasks.values(), fitting.workers)))
-        return [classifier_weights(fitted[i], fitting.slots) for i in fitted_as]
+        def fit_point(params: Params) -> LinearModel:
+            if _zeroes_every_coefficient(params):
+                negatives, positives = class_sums(fitting)[:, 0]
+                log_odds = math.log(positives / negatives)
+                return {CONSTANT: (-log_odds, log_odds)}
+            return classifier_weights(self.fit(params, fitting, vectors), fitting.slots)
+
+        tasks = [partial(fit_point, params) for params in points]
+        return run_concurrently(fitting.spark, tasks, fitting.workers)
 
     def _log_odds(self) -> Column:
         return F.col("raw_1")

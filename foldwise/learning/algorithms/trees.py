@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -21,9 +21,8 @@ from foldwise.operators.auc import positive_score
 
 _SIZES = ("maxDepth", "numTrees")
 
-# For one grid point: where its trees start among all grown trees, and two values per leaf.
-_LEAF_TABLE = """STRUCT<param_index: INT, _first: INT,
-    _raw: ARRAY<ARRAY<DOUBLE>>, _share: ARRAY<ARRAY<DOUBLE>>>"""
+# One grid point's model: the counts of every leaf, by the tree's number among all grown trees.
+_LeafCounts = Mapping[int, Sequence[Counts]]
 
 
 class TreeAlgorithm(Algorithm):
@@ -53,15 +52,26 @@ class TreeAlgorithm(Algorithm):
         grown = run_concurrently(fitting.spark, tasks, fitting.workers)
 
         reached = fitting.encoder.transform(rows).withColumn("_leaves", F.array())
-        leaves = F.concat("_leaves", self._leaf_per_tree(F.col("_leaf"))).alias("_leaves")
-        tables, first_tree = [], 0
+        new_leaves = self._leaf_per_tree(F.col("_leaf")).cast("array<int>")
+        leaves = F.concat("_leaves", new_leaves).alias("_leaves")
+        models: dict[int, _LeafCounts] = {}
+        first_tree = 0
         for family, (classifier, roots) in zip(families, grown):
             reached = classifier.transform(reached).select("label", "features", leaves)
             for index, params in family.items():
-                values = self._leaf_values(roots[: params.get("numTrees")], params["maxDepth"])
-                tables.append({"param_index": index, "_first": first_tree, **values})
+                used = enumerate(roots[: params.get("numTrees")], start=first_tree)
+                models[index] = {no: root.leaf_counts(params["maxDepth"]) for no, root in used}
             first_tree += len(roots)
-        return _look_up_scores(reached, tables)
+
+        each_point = F.posexplode(nested_literal(list(models), "ARRAY<INT>"))
+        raw_scores = _leaf_values(models.values(), self._raw_score)[F.col("_point")]
+        shares = _leaf_values(models.values(), _positive_share)[F.col("_point")]
+        return reached.select("label", "_leaves", each_point.alias("_point", "param_index")).select(
+            "param_index",
+            "label",
+            _sum_of_reached(raw_scores).alias(RAW),
+            (_sum_of_reached(shares) / F.size(shares)).alias(PROBABILITY),
+        )
 
     def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
         predictions = model.transform(rows)
@@ -90,28 +100,20 @@ class TreeAlgorithm(Algorithm):
         classifier = self.fit({**first, **largest, "leafCol": "_leaf"}, fitting, vectors)
         return classifier, read_trees(fitting.spark, classifier)
 
-    def _leaf_values(self, roots: Sequence[Node], max_depth: int) -> dict[str, list[list[float]]]:
-        trees = [root.leaf_counts(max_depth) for root in roots]
-        return {
-            "_raw": [list(map(self._raw_score, leaves)) for leaves in trees],
-            "_share": [list(map(_positive_share, leaves)) for leaves in trees],
-        }
-
 
-def _look_up_scores(reached: DataFrame, tables: Sequence[dict]) -> DataFrame:
-    """Repeat each row for every grid point, and add up the values of the leaves it reached."""
-    most_trees = max(len(table["_raw"]) for table in tables)
+def _leaf_values(models: Iterable[_LeafCounts], value: Callable[[Counts], float]) -> Column:
+    """A constant with one array of trees per model, and one value per leaf in each tree."""
+    trees = [
+        [{"no": no, "by_leaf": list(map(value, leaves))} for no, leaves in model.items()]
+        for model in models
+    ]
+    return nested_literal(trees, "ARRAY<ARRAY<STRUCT<no: INT, by_leaf: ARRAY<DOUBLE>>>>")
 
-    def total(values: str) -> Column:
-        per_tree = (f"get({values}, {i})[int(_leaves[_first + {i}])]" for i in range(most_trees))
-        return F.expr(" + ".join(f"coalesce({value}, 0)" for value in per_tree))
 
-    each_point = F.inline(nested_literal(tables, f"ARRAY<{_LEAF_TABLE}>"))
-    return reached.select("label", "_leaves", each_point).select(
-        "param_index",
-        "label",
-        total("_raw").alias(RAW),
-        (total("_share") / F.size("_share")).alias(PROBABILITY),
+def _sum_of_reached(trees: Column) -> Column:
+    leaves = F.col("_leaves")
+    return F.aggregate(
+        trees, F.lit(0.0), lambda total, tree: total + tree["by_leaf"][leaves[tree["no"]]]
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.operators.auc import auc_per_score, is_valid, roc_auc
@@ -15,6 +15,7 @@ from foldwise.operators.joins import Lookup
 from foldwise.operators.roc import roc_curve
 from foldwise.operators.runs import best_run_id, finished_runs, scored_runs
 from foldwise.operators.vocabulary import CATEGORY_KEY, categories
+from foldwise.workspace import materialize
 
 # A loss of AUC is compared with the tolerance at this many decimals.
 _LOSS_DECIMALS = 9
@@ -56,10 +57,28 @@ def leader_curves(scores: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def most_used_run(scores: DataFrame) -> str | None:
-    """The run that has scored the most distinct records, the smallest id on ties."""
-    usage = scores.groupBy("run_id").agg(F.count_distinct("record_id").alias("n_records"))
-    busiest = usage.orderBy(F.desc("n_records"), "run_id").first()
-    return busiest["run_id"] if busiest else None
+    """The run that has scored the most distinct records, the smallest id on ties.
+
+    Counting distinct records shuffles them, so it is done first for the run with the most rows,
+    and then only for runs that have enough rows to match it.
+    """
+
+    def first_by(counts: DataFrame) -> Row | None:
+        return counts.orderBy(F.desc("count"), "run_id").first()
+
+    def record_counts(rows: DataFrame) -> DataFrame:
+        return rows.select("run_id", "record_id").distinct().groupBy("run_id").count()
+
+    row_counts = materialize(scores.groupBy("run_id").count())
+    largest = first_by(row_counts)
+    if largest is None:
+        return None
+    to_match = record_counts(scores.where(F.col("run_id") == largest.run_id)).first()["count"]
+    contenders = row_counts.where(F.col("count") >= to_match)
+    if contenders.count() == 1:
+        return largest.run_id
+    rows = Lookup(contenders, ["run_id"]).join_to(scores, "left_semi", spread_by=["record_id"])
+    return first_by(record_counts(rows)).run_id
 
 
 def challenge_incumbent(scores: DataFrame, incumbent_id: str | None) -> DataFrame:

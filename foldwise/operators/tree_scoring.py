@@ -22,8 +22,8 @@ from foldwise.spec import FeatureSpec
 
 MAX_INLINE_NODES = 50_000
 
-# A probability is compared with one half at this many decimals, so that a tie stays a tie.
-_PROBABILITY_DECIMALS = 12
+# The least probability that exceeds one half at 12 decimals; summation order never breaks a tie.
+_LEAST_POSITIVE = 0.500_000_000_000_5
 
 _STEP = "STRUCT<input: INT, above: DOUBLE, up_to: DOUBLE, yes: INT, no: INT>"
 
@@ -46,16 +46,17 @@ def score_node_table(
     share = F.coalesce(F.try_divide(positives, positives + F.col("count_0")), F.lit(0.0))
     nodes = nodes.where("node_no > 0").withColumn("share", share).drop("count_0", "count_1")
     few = collect_at_most(nodes, max_inline)
-    stops = _walk_by_join(rows, spec, nodes) if few is None else _walk_inline(rows, spec, few)
-    positive = F.round("probability", _PROBABILITY_DECIMALS) > 0.5
+    stops = _walk_by_join(rows, spec, nodes) if few is None else _walk_inline(rows, spec, few, keep)
     return (
         stops.groupBy("run_id", *keep)
         .agg(F.avg("share").alias("probability"))
-        .withColumn("prediction", positive.cast("double"))
+        .withColumn("prediction", (F.col("probability") >= _LEAST_POSITIVE).cast("double"))
     )
 
 
-def _walk_inline(rows: DataFrame, spec: FeatureSpec, nodes: list[Row]) -> DataFrame:
+def _walk_inline(
+    rows: DataFrame, spec: FeatureSpec, nodes: list[Row], keep: Sequence[str]
+) -> DataFrame:
     """Walk every tree through one constant array of steps, level by level."""
     known = {
         column: sorted({node.category for node in nodes if node.input_column == column} - {None})
@@ -63,41 +64,38 @@ def _walk_inline(rows: DataFrame, spec: FeatureSpec, nodes: list[Row]) -> DataFr
     }
     inputs = [*map(F.col, spec.numeric), *(category_code(name, known[name]) for name in known)]
     roots = [{"run_id": n.run_id, "_at": i} for i, n in enumerate(nodes) if n.node_no == 1]
-    steps = nested_literal([_steps(nodes, spec, known)], f"ARRAY<ARRAY<{_STEP}>>")
+    steps = [[step] for step in _steps(nodes, spec, known)]
     walk = (
-        rows.withColumn("_inputs", F.array(*inputs).cast("array<double>"))
-        # As a generated column the constant is in the plan once, not once for every use.
-        .withColumn("_steps", F.explode(steps))
+        rows.select(*keep, F.array(*inputs).cast("array<double>").alias("_inputs"))
+        # As a generated column the constant is in the plan once, not once for every level.
+        .withColumn("_steps", F.explode(nested_literal([steps], f"ARRAY<ARRAY<ARRAY<{_STEP}>>>")))
         .select("*", F.inline(nested_literal(roots, "ARRAY<STRUCT<run_id: STRING, _at: INT>>")))
     )
-    # Naming each lookup keeps the generated method short enough for the JIT compiler.
-    level = {
-        "_step": F.expr("_steps[_at]"),
-        "_value": F.expr("_inputs[_step.input]"),
-        "_at": F.expr("if(_value > _step.above AND _value <= _step.up_to, _step.yes, _step.no)"),
-    }
-    for _ in range(max((node.node_no.bit_length() - 1 for node in nodes), default=0)):
-        for name, value in level.items():
-            walk = walk.withColumn(name, value)
+    passes = "_inputs[input] > above AND _inputs[input] <= up_to"
+    advanced = [*keep, "run_id", "_inputs", "_steps", f"nvl(if({passes}, yes, no), _at) AS _at"]
+    for _ in range(max((node.node_no.bit_length() for node in nodes), default=0)):
+        # A generator gets a method of its own. Plain projections would be fused into one that
+        # is too long for the JIT compiler from about ten levels, and ten times slower.
+        walk = walk.selectExpr("*", "inline_outer(get(_steps, _at))").selectExpr(*advanced)
     shares = nested_literal([node.share for node in nodes], "ARRAY<DOUBLE>")
-    return walk.withColumn("share", shares[F.col("_at")])
+    return walk.withColumn("share", shares[F.bitwise_not("_at")])
 
 
 def _steps(nodes: list[Row], spec: FeatureSpec, known: dict[str, list[str]]) -> list[dict]:
-    """Each node as a range test on one input and where to go next; to stop is to stay."""
+    """Each node as a range test on one input and where to go next; ``~i`` stops at node ``i``."""
     index = {(node.run_id, node.tree_no, node.node_no): i for i, node in enumerate(nodes)}
     codes = {(name, value): i for name in known for i, value in enumerate(known[name], start=1)}
     steps = []
     for i, node in enumerate(nodes):
         column = node.input_column
-        step = {"input": 0, "above": math.inf, "up_to": math.inf, "yes": i, "no": i}
+        step = {"input": 0, "above": math.inf, "up_to": math.inf, "yes": ~i, "no": ~i}
         if column in spec.numeric and node.threshold is not None:
             step.update(input=spec.features.index(column), above=node.threshold)
         elif code := codes.get((column, node.category)):
             step.update(input=spec.features.index(column), above=code - 1, up_to=code)
         if column is not None:
-            step["no"] = index.get((node.run_id, node.tree_no, 2 * node.node_no), i)
-            step["yes"] = index.get((node.run_id, node.tree_no, 2 * node.node_no + 1), i)
+            step["no"] = index.get((node.run_id, node.tree_no, 2 * node.node_no), ~i)
+            step["yes"] = index.get((node.run_id, node.tree_no, 2 * node.node_no + 1), ~i)
         steps.append(step)
     return steps
 

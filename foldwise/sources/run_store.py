@@ -11,13 +11,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.concurrency import run_concurrently
 from foldwise.frames import local_frame
 from foldwise.functions.entries import text_entries
 from foldwise.operators.calls import ALGORITHM_PARAM, apply_changes, logged_changes
@@ -51,7 +49,7 @@ class RunStore:
         self.runs = table("runs", SCHEMAS["runs"], "run_id")
         self.trials = table("trials", TRIAL_SCHEMA, "run_id", "param_index", "fold")
         self.curves = table("roc_points", CURVE_SCHEMA, "run_id", spread_by=("tp", "fp"))
-        self.unapplied_calls = table("unapplied_calls", SCHEMAS["tracking_calls"], "call_id")
+        self.unapplied_calls = table("unapplied_calls", SCHEMAS["tracking_calls"])
 
     def model_path(self, run_id: str) -> str:
         """Where a run's model is saved."""
@@ -104,10 +102,12 @@ class RunStore:
         if algorithm:
             run.params[ALGORITHM_PARAM] = algorithm
         run.record(RUNNING)
+        earlier_results = dict(run.metrics), run.model_path
         try:
             yield run
         except BaseException:
-            run.withdraw_results()
+            run.withdraw_artifacts()
+            run.metrics, run.model_path = earlier_results
             run.record(FAILED)
             raise
         run.record(RUNNING if run.paused else FINISHED)
@@ -115,17 +115,17 @@ class RunStore:
     def apply_calls(self, calls: DataFrame) -> None:
         """Merge tracking calls into the run table, writing only the runs that they touch.
 
-        Calls of runs that are neither stored nor started go to ``unapplied_calls``.
+        Calls of runs that are neither stored nor started wait in ``unapplied_calls``, and are
+        applied with a later batch if that brings their start.
         """
+        waiting = self.unapplied_calls.read()
+        calls = calls.select(waiting.columns).union(waiting)
         merged = materialize(apply_changes(logged_changes(calls), self.runs.read()))
         known = F.col("experiment").isNotNull()
-
-        def set_aside() -> None:
-            unknown = Lookup(merged.where(~known).select("run_id"), ["run_id"])
-            orphans = unknown.join_to(calls, "left_semi", spread_by=["call_id"])
-            self.unapplied_calls.upsert(orphans.distinct())
-
-        run_concurrently(self.spark, [partial(self.runs.upsert, merged.where(known)), set_aside])
+        self.runs.upsert(merged.where(known))
+        unknown = Lookup(merged.where(~known).select("run_id"), ["run_id"])
+        orphans = unknown.join_to(calls, "left_semi", spread_by=["call_id"])
+        self.unapplied_calls.replace(orphans.distinct())
 
 
 @dataclass
@@ -173,12 +173,10 @@ class Run:
         self._written.append(model_files.save_model(self.store.spark, model, path, overwrite=True))
         self.model_path = path
 
-    def withdraw_results(self) -> None:
-        """Forget the metrics and take back the curves and models that this object wrote."""
+    def withdraw_artifacts(self) -> None:
+        """Take back the curves and models that this object wrote."""
         while self._written:
             self._written.pop().discard()
-        self.metrics.clear()
-        self.model_path = None
 
     def record(self, status: str) -> None:
         """Write the run's row with the given status."""

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from foldwise.operators.auc import auc_per_score, histogram_auc, label_scores, roc_auc
+from foldwise.operators.monitoring import most_used_run
 from foldwise.operators.roc import best_operating_point, roc_curve
 from foldwise.operators.sketches import approximate_auc, sketch_curve
 from foldwise.plans import evaluation
@@ -66,6 +67,20 @@ def test_scores_are_taken_from_vectors_as_from_arrays(frame):
         assert_rows(label_scores(predictions, "raw"), [(1.0, 3.0)])
 
 
+@pytest.mark.parametrize(
+    ("records", "expected"),
+    [
+        ({"a": [1], "b": [1, 2, 3]}, "b"),
+        ({"a": [1] * 9, "b": [1, 2], "c": [1, 2, 2]}, "b"),
+        ({"a": [1, 2], "b": [1, 2, 2]}, "a"),
+        ({}, None),
+    ],
+)
+def test_repeats_do_not_make_a_run_the_most_used(frame, records, expected):
+    rows = [(run_id, record) for run_id in records for record in records[run_id]]
+    assert most_used_run(frame(rows, "run_id STRING, record_id BIGINT")) == expected
+
+
 def test_known_curve(frame, many_slices):
     points = [(None, 0, 0), (0.9, 0, 1), (0.7, 1, 2), (0.4, 1, 3), (0.3, 2, 3), (0.1, 3, 3)]
     columns, scores = ["threshold", "fp", "tp"], frame(TIED, SCORES)

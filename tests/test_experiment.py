@@ -13,6 +13,7 @@ from foldwise.learning.experiment import RunSettings, run_experiment
 from foldwise.learning.fitting import predict
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
+from foldwise.operators.roc import roc_curve
 from foldwise.operators.runs import finite_metric, leaderboard, param, search_runs, tag
 from foldwise.sources.datasets import SCHEMAS
 from foldwise.sources.run_store import RunStore
@@ -151,7 +152,28 @@ def test_runs_logged_by_hand_can_be_searched_and_ranked(store):
     assert_rows(store.experiments.read().select("experiment"), [("study",)])
 
 
-def test_applying_calls_twice_changes_nothing_and_keeps_orphans_aside(frame, store):
+def test_a_failure_in_a_reopened_run_keeps_its_earlier_metrics(store):
+    with store.start_run() as run:
+        run.metrics["auc"] = 0.8
+    with pytest.raises(OSError), store.start_run(run_id=run.run_id) as reopened:
+        reopened.metrics.update(auc=0.1, extra=1.0)
+        raise OSError("made-up failure")
+    assert store.find_run(run.run_id).metrics == {"auc": 0.8}
+
+
+def test_storing_a_runs_curve_again_replaces_only_that_curve(frame, store):
+    def curves(rows):
+        return roc_curve(frame(rows, "run_id STRING, label DOUBLE, score DOUBLE"), ["run_id"])
+
+    kept, rerun = [("a", 1.0, 0.9), ("a", 0.0, 0.1)], [("b", 1.0, 0.5), ("b", 0.0, 0.5)]
+    store.curves.upsert(curves([*kept, ("b", 0.0, 0.8), ("b", 1.0, 0.2)]))
+    for _ in range(2):
+        store.curves.upsert(curves(rerun))
+    stored = store.curves.read()
+    assert_rows(stored, curves(kept + rerun).select(stored.columns).collect())
+
+
+def test_applying_calls_twice_changes_nothing_and_orphans_wait_for_their_start(frame, store):
     with store.start_run() as stored:
         stored.params["depth"], stored.metrics["auc"] = None, 0.5
     now = datetime(2025, 1, 1)
@@ -173,3 +195,7 @@ def test_applying_calls_twice_changes_nothing_and_keeps_orphans_aside(frame, sto
     assert (updated.params, updated.metrics) == ({"depth": None}, {"auc": None})
     assert store.find_run("new").status == "RUNNING" and store.find_run("orphan") is None
     assert_rows(store.unapplied_calls.read().select("call_id"), [(4,)])
+
+    late_start = (5, "orphan", now, "start", None, None, None)
+    store.apply_calls(frame([late_start], SCHEMAS["tracking_calls"]))
+    assert store.find_run("orphan").status == "FINISHED" and store.unapplied_calls.read().isEmpty()

@@ -94,8 +94,7 @@ def leaf_counts(nodes, rows):
 
 
 def assert_scores_the_holdout(scores, holdout, floor):
-    pairs = ["record_id", "label"]
-    assert_rows(scores[pairs].to_numpy().tolist(), holdout[pairs].to_numpy().tolist())
+    assert_rows(zip(scores.record_id, scores.label), zip(holdout.record_id, holdout.label))
     assert (scores.prediction == (scores.probability > 0.5)).all()
     assert pairwise_auc(scores.label, scores.probability) > floor
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from foldwise.learning.algorithms import NAIVE_BAYES, RANDOM_FOREST
 from foldwise.operators.arrivals import scorable_forms
 from foldwise.operators.linear_scoring import score_weight_table
 from foldwise.operators.runs import leaderboard
@@ -12,16 +13,31 @@ from foldwise.plans import evaluation, preparation, scoring, tracking, tuning
 from foldwise.sources.census import ARRIVALS
 from foldwise.sources.datasets import load
 
+# The JVM never compiles a method with more bytecode than this.
+JIT_LIMIT = 8_000
+
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
+    def explain(rows, mode="formatted"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
 
 
+@pytest.fixture
+def static_session(spark):
+    """Without adaptive execution, which generates code only as a query runs."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield spark
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def longest_method(code):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -75,3 +91,23 @@ def test_columns_and_filters_reach_the_scan(spark, data_dir, plan_of):
 def test_a_top_list_is_cut_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(leaderboard(load(spark, data_dir, "runs"), top=3))
     assert re.search(r"row_number\(\), 3, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("score", "table"), [(score_weight_table, "model_weights"), (score_node_table, "model_nodes")]
+)
+def test_scoring_code_can_be_compiled(static_session, data_dir, plan_of, score, table):
+    arrivals, models = (load(static_session, data_dir, name) for name in ("census_arrivals", table))
+    assert longest_method(plan_of(score(arrivals, ARRIVALS, models), "codegen")) < JIT_LIMIT
+
+
+@pytest.mark.parametrize(
+    "candidate",
+    [NAIVE_BAYES.candidate(), RANDOM_FOREST.candidate(), RANDOM_FOREST.candidate(numTrees=150)],
+    ids=["linear", "forest", "large forest"],
+)
+def test_grid_scoring_code_can_be_compiled(static_session, data_dir, plan_of, candidate):
+    training, test = preparation.census_sets(static_session, data_dir)
+    with training.vectors(fits=1) as vectors:
+        scores = candidate.algorithm.score_grid({0: candidate.params}, training, vectors, test)
+    assert longest_method(plan_of(scores, "codegen")) < JIT_LIMIT

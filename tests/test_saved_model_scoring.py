@@ -7,8 +7,9 @@ from foldwise.operators.linear_scoring import score_weight_table
 from foldwise.operators.tree_scoring import score_node_table
 from foldwise.plans import scoring_sql
 from foldwise.sources.census import ARRIVALS
-from foldwise.sources.datasets import load
+from foldwise.sources.datasets import SCHEMAS, load
 from foldwise.sources.versions import VersionedTable
+from foldwise.spec import FeatureSpec
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, assert_same_rows, run_sql
 
@@ -33,6 +34,14 @@ def test_both_ways_of_scoring_agree_with_sql(spark, odd_dir, score, table, sql,
     assert_same_rows(scored.toArrow(), run_sql(sql, odd_dir))
 
 
+def test_the_deepest_tree_that_node_numbers_allow(frame):
+    chain = [("m", 0, 2**n - 1, "x", float(n), None, 63 - n, n) for n in range(64)]
+    rows = frame([(1, 5.0), (2, 40.5), (3, 99.0)], "id INT, x DOUBLE")
+    spec, nodes = FeatureSpec(None, ("x",), (), "id"), frame(chain, SCHEMAS["model_nodes"])
+    scored = score_node_table(rows, spec, nodes).select("id", "probability")
+    assert_rows(scored, [(1, 5 / 63), (2, 41 / 63), (3, 1.0)])
+
+
 def test_every_form_is_either_scored_or_set_aside_once(spark, odd_dir, tmp_path):
     arrivals = load(spark, odd_dir, "census_arrivals")
     scored = score_to_table(arrivals, ARRIVALS, lambda forms, _: forms, str(tmp_path))
