@@ -32,8 +32,9 @@ class OnInvalid(str, Enum):
     """What to do with unusable rows and with categories that the fitting rows lack.
 
     ``ERROR`` fails on either. ``SKIP`` leaves such rows out. ``KEEP`` leaves out unusable
-    training rows, but scores null and unseen categories with all their indicators at zero; the
-    rarest known category, which is otherwise the all-zero one, then gets a slot too.
+    training rows, but scores every row whose numbers are finite. A null or unseen category then
+    sets no indicator, so the rarest known one, otherwise the all-zero one, gets a slot too.
+    A saved model keeps its policy.
     """
 
     ERROR = "error"
@@ -55,12 +56,10 @@ def build_encoder(
 
     Only the schema of ``rows`` is used: with a known vocabulary no stage needs a Spark job.
     """
-    stages: list[Transformer] = []
+    stages: list[Transformer] = [_screen_and_mark(spec, on_invalid)]
     with_slots = {slot.column for slot in slot_layout(vocabulary, (), on_invalid)}
     blocks = {f"{name}_index": f"{name}_onehot" for name in vocabulary if name in with_slots}
     if vocabulary:
-        marks = ", ".join(f"'{_MARK}' || `{name}` AS `{name}{_MARKED}`" for name in vocabulary)
-        stages.append(SQLTransformer(statement=f"SELECT *, {marks} FROM __THIS__"))
         stages.append(_category_indexer(rows.sparkSession, vocabulary, on_invalid))
     if blocks:
         one_hot = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
@@ -71,6 +70,18 @@ def build_encoder(
     return PipelineModel(stages)
 
 
+def _screen_and_mark(spec: FeatureSpec, on_invalid: OnInvalid) -> SQLTransformer:
+    """The stage that marks the categories and drops the numbers that the policy leaves out."""
+    columns = ["*", *(f"'{_MARK}' || `{name}` AS `{name}{_MARKED}`" for name in spec.categorical)]
+    conditions = ["true"]
+    if on_invalid != OnInvalid.ERROR:
+        conditions += [f"abs(double(`{name}`)) < double('inf')" for name in spec.numeric]
+    if on_invalid == OnInvalid.SKIP and spec.non_negative:
+        conditions += [f"`{name}` >= 0" for name in spec.numeric]
+    statement = f"SELECT {', '.join(columns)} FROM __THIS__ WHERE {' AND '.join(conditions)}"
+    return SQLTransformer(statement=statement)
+
+
 def _category_indexer(
     spark: SparkSession, vocabulary: Vocabulary, on_invalid: OnInvalid
 ) -> StringIndexerModel:
@@ -92,9 +103,9 @@ def _category_indexer(
 def slots_of(model: PipelineModel) -> list[Slot]:
     """The slot layout of a pipeline that starts with ``build_encoder``'s stages, even if loaded."""
     assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
-    if not isinstance(model.stages[0], SQLTransformer):
-        return slot_layout({}, assembler.getInputCols(), OnInvalid.ERROR)
     indexer = model.stages[1]
+    if not isinstance(indexer, StringIndexerModel):
+        return list(map(Slot, assembler.getInputCols()))
     vocabulary = {
         marked.removesuffix(_MARKED): [value.removeprefix(_MARK) for value in values]
         for marked, values in zip(indexer.getInputCols(), indexer.labelsArray)

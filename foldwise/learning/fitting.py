@@ -37,7 +37,8 @@ def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[Pip
 def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Score unencoded rows as ``(*keep, raw_0, raw_1, probability, prediction)``; no shuffle.
 
-    ``keep`` may name ``label`` if the rows have the model's label column.
+    Invalid rows raise or are left out, as in the model's training. ``keep`` may name ``label``
+    if the rows have the model's label column.
     """
     raw = vector_to_array(F.col("rawPrediction"))
     return model.transform(rows).select(

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-SALTS = 64
+
+# A key is hot if it has more than this share of the rows, so at most 1,000 keys are.
+_HOT_SHARE = 0.001
 
 _SALT = "_salt"
 
@@ -33,10 +35,19 @@ class Lookup:
     def join_to(
         self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]
     ) -> DataFrame:
-        """Join ``rows``, as the left side, by broadcast or else by ``salted_join``."""
+        """Join ``rows``, as the left side: by broadcast, or else with its hot keys salted."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        return salted_join(rows, self.table, self.on, how, spread_by=spread_by)
+        is_hot = has_hot_key(rows, self.on)
+        return salted_join(rows, self.table, self.on, how, spread_by=spread_by, only=is_hot)
+
+
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A condition that holds for every hot key of ``rows``, and perhaps for a few other keys."""
+    # The casts give a key the same hash in a table that stores it as another integer type.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    (frequent,) = rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    return key.isin(frequent)
 
 
 def salted_join(
@@ -46,14 +57,19 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    only: Column | None = None,
 ) -> DataFrame:
-    """A shuffle join that deals each key's rows over ``SALTS`` tasks by a hash of ``spread_by``.
+    """A shuffle join that deals a key's rows over all tasks by a hash of ``spread_by``.
 
-    ``lookup`` is repeated for every salt, so ``how`` must not keep its unmatched rows.
+    The key's ``lookup`` rows are repeated for every task, so ``how`` must not keep unmatched
+    ones. ``only`` is a condition on the key columns that limits this to some keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if only is not None:
+        salts = F.when(only, salts).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark's size estimate does not see the repetition, so rule out a broadcast.
     return salted.join(repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)

@@ -11,10 +11,12 @@ from foldwise.learning.encoding import OnInvalid
 from foldwise.learning.fitting import fit
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.auc import roc_auc
-from foldwise.operators.sampling import train_test
+from foldwise.operators.joins import Lookup
+from foldwise.operators.sampling import TEST, TRAIN, assign_split, split_rows
 from foldwise.sources.datasets import load
+from foldwise.sources.versions import replace_table
 from foldwise.spec import FeatureSpec
-from foldwise.workspace import materialize
+from foldwise.workspace import new_folder
 
 ORDERS = FeatureSpec(
     label="size_class",
@@ -43,31 +45,39 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("l_linestatus").alias("line_status"),
         )
     )
-    customers = (
-        load(spark, data_dir, "customer")
-        .join(load(spark, data_dir, "nation"), F.col("c_nationkey") == F.col("n_nationkey"))
-        .join(load(spark, data_dir, "region"), F.col("n_regionkey") == F.col("r_regionkey"))
+    orders = load(spark, data_dir, "orders").select(
+        F.col("o_orderkey").alias("order_id"),
+        F.col("o_custkey").alias("customer_id"),
+        F.col("o_totalprice").alias("total_price"),
+        F.col("o_orderstatus").alias("status"),
+        F.col("o_orderpriority").alias("priority"),
     )
-    described = {
-        "total_price": F.col("o_totalprice"),
-        "balance": F.greatest("c_acctbal", F.lit(0.0)),
-        "status": F.col("o_orderstatus"),
-        "priority": F.col("o_orderpriority"),
-        "segment": F.col("c_mktsegment"),
-        "region_name": F.col("r_name"),
-    }
+    customers = Lookup(_customers(spark, data_dir), ["customer_id"])
+    described = customers.join_to(orders, spread_by=["order_id"])
+    return described.join(lines, "order_id").select(ORDERS.columns)
+
+
+def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Nations and regions are fixed lists of 25 and 5 rows.
+    nations, regions = (F.broadcast(load(spark, data_dir, name)) for name in ("nation", "region"))
     return (
-        load(spark, data_dir, "orders")
-        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
-        .join(lines, F.col("o_orderkey") == F.col("order_id"))
-        .withColumns(described)
-        .select(ORDERS.columns)
+        load(spark, data_dir, "customer")
+        .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
+        .join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
+        .select(
+            F.col("c_custkey").alias("customer_id"),
+            F.greatest("c_acctbal", F.lit(0.0)).alias("balance"),
+            F.col("c_mktsegment").alias("segment"),
+            F.col("r_name").alias("region_name"),
+        )
     )
 
 
 def order_size_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout AUC of an untuned logistic regression that predicts large orders."""
-    train, test = train_test(materialize(order_features(spark, data_dir)), ORDERS.key)
+    assigned = assign_split(order_features(spark, data_dir), ORDERS.key)
+    stored = replace_table(assigned, new_folder(spark, "order-features"))
+    train, test = split_rows(stored, TRAIN), split_rows(stored, TEST)
     training = TrainingSet.from_rows(train, ORDERS, OnInvalid.SKIP, folds=None)
     model = fit(training, LOGISTIC_REGRESSION.candidate())
     scores = LOGISTIC_REGRESSION.score_model(model, training, test.where(training.can_score()))

@@ -59,7 +59,8 @@ def register_csv(
     )
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a catalog table, including files that were added since it was last read."""
-    spark.catalog.refreshTable(name)
+def read_table(spark: SparkSession, name: str, *, refresh: bool = False) -> DataFrame:
+    """Scan a catalog table. ``refresh`` lists its files anew, to find ones added meanwhile."""
+    if refresh:
+        spark.catalog.refreshTable(name)
     return spark.table(name)

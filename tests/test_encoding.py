@@ -1,6 +1,7 @@
 """The preparation pipeline and the policies for invalid values."""
 
 from dataclasses import replace
+from math import inf, nan
 
 import pytest
 from pyspark.ml import Pipeline
@@ -48,6 +49,13 @@ def test_skip_leaves_out_unseen_categories(rows_of):
     assert vectors(encoder, rows_of(["z", None, "b"])) == [[0, 1, 9]]
 
 
+@pytest.mark.parametrize(("policy", "kept"), [("skip", [2.0]), ("keep", [-1.0, 2.0])])
+def test_lenient_encoders_leave_out_numbers_that_cannot_be_scored(frame, rows_of, policy, kept):
+    encoder = TrainingSet.from_rows(rows_of("ab"), replace(SPEC, non_negative=True), policy).encoder
+    rows = frame(enumerate([None, nan, inf, -inf, -1.0, 2.0]), "id INT, x DOUBLE")
+    assert [vector[-1] for vector in vectors(encoder, rows.selectExpr("*", "'a' AS c"))] == kept
+
+
 def test_keep_gives_every_known_category_a_slot(rows_of):
     training = TrainingSet.from_rows(rows_of("bbaac"), SPEC, "keep")
     encoded = vectors(training.encoder, rows_of(["c", "z", None]))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import ordering
-from foldwise.operators.joins import Lookup, salted_join
+from foldwise.operators.joins import Lookup, has_hot_key, salted_join
 from tests.support import assert_rows
 
 
@@ -59,13 +59,22 @@ def test_ranks_are_the_same_for_short_long_and_whole_lists(skewed, many_slices,
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", [10, 1_000])
 def test_lookup_joins_equal_plain_joins_on_both_sides_of_the_limit(frame, skewed, how, limit):
-    lookup = frame([(50, "a"), (50, "b"), (3, "c"), (None, "d"), (-1, "e")], "grp LONG, tag STRING")
+    lookup = frame([(50, "a"), (50, "b"), (3, "c"), (None, "d"), (-1, "e")], "grp INT, tag STRING")
     measured = Lookup(lookup, ["grp"], max_broadcast_bytes=limit)
     joined = measured.join_to(skewed, how, spread_by=["id"])
     assert measured.is_small == (limit == 1_000)
     assert_rows(joined, skewed.join(lookup, "grp", how).collect())
 
 
+def test_a_hot_key_is_joined_by_several_tasks_beyond_the_limit(spark, many_slices):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    lookup = Lookup(spark.range(30_000).toDF("key"), ["key"], max_broadcast_bytes=0)
+    joined = lookup.join_to(rows, spread_by=["id"]).withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in joined.groupBy("task").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 7_500
+    assert lookup.table.where(has_hot_key(rows, ["key"])).count() <= 1_000
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, ["grp"], "full", spread_by=["id"])

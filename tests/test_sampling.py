@@ -5,7 +5,13 @@ from collections import Counter
 
 import pytest
 
-from foldwise.operators.sampling import assign_folds, assign_split, select_features, split_counts
+from foldwise.operators.sampling import (
+    assign_folds,
+    assign_split,
+    select_features,
+    split_counts,
+    train_test,
+)
 from foldwise.spec import FeatureSpec
 
 
@@ -49,6 +55,13 @@ def test_a_keyless_split_is_complete_repeatable_and_independent_of_the_folds(spa
         assert cells["test", fold] == pytest.approx(900, abs=100)
 
 
+@pytest.mark.parametrize("key", ["id", None])
+def test_training_and_test_rows_are_disjoint_and_complete(spark, key):
+    train, test = train_test(spark.range(2_000).repartition(4), key)
+    assert train.count() == pytest.approx(1_400, abs=90)
+    assert sorted(row.id for row in train.union(test).collect()) == list(range(2_000))
+
+
 def test_senseless_weights_and_fold_counts_are_refused(spark):
     with pytest.raises(ValueError):
         assign_split(spark.range(1), weights={"a": 1, "b": 0})

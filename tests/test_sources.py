@@ -41,6 +41,16 @@ def test_csv_cleaning_is_opt_in(spark, csv_folder):
     assert texts == ["a", None, "b", "c", "x, y", None]
 
 
+def test_a_table_sees_new_files_after_a_refresh_or_a_new_declaration(spark, csv_folder):
+    register_csv(spark, "growing", csv_folder, SCHEMA, header=False)
+    assert read_table(spark, "growing").count() == 6
+    Path(csv_folder, "more.csv").write_text("8,d,8\n")
+    assert read_table(spark, "growing", refresh=True).count() == 7
+    Path(csv_folder, "most.csv").write_text("9,e,9\n")
+    register_csv(spark, "growing", csv_folder, SCHEMA, header=False)
+    assert read_table(spark, "growing").count() == 8
+
+
 def test_dropping_a_table_keeps_its_files(spark, csv_folder):
     register_csv(spark, "dropped", csv_folder, SCHEMA, header=True)
     drop_table(spark, "dropped")
