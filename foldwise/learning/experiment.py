@@ -20,9 +20,8 @@ from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.tuning import cross_validate, rank_candidates
 from foldwise.operators.auc import COUNTS, auc_per_score
-from foldwise.operators.calls import ALGORITHM_PARAM
 from foldwise.operators.roc import roc_curve
-from foldwise.operators.runs import DEFAULT_EXPERIMENT, FINISHED
+from foldwise.operators.runs import ALGORITHM_PARAM, DEFAULT_EXPERIMENT, FINISHED
 from foldwise.sources.run_store import Run, RunStore
 from foldwise.workspace import persisted
 

@@ -28,6 +28,7 @@ from foldwise.learning.algorithms.base import (
 )
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.auc import COUNTS, auc_per_score
+from foldwise.operators.runs import ALGORITHM_PARAM
 from foldwise.operators.trials import grid_points, standing
 from foldwise.sources.datasets import TEXT_ENTRIES
 
@@ -100,7 +101,9 @@ def _fold_trials(
         main, *others = measured.get(index, [_NOTHING_SCORED] * len(scores))
         counts = fitting.profile.n_rows, sum(main[name] for name in COUNTS), main["n_dropped"]
         aucs = [figures["auc"] for figures in (main, *others)]
-        return index, fold, text_entries(grid[index].params), *counts, *aucs
+        algorithm, params = grid[index]
+        named = {ALGORITHM_PARAM: algorithm.name, **params} if len(by_algorithm) > 1 else params
+        return index, fold, text_entries(named), *counts, *aucs
 
     schema = f"""param_index INT, fold INT, params {TEXT_ENTRIES},
         n_fit BIGINT, n_scored BIGINT, n_dropped BIGINT, auc DOUBLE"""

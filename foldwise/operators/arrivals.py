@@ -5,19 +5,15 @@ A form has an ``arrival_id``, a ``person_id`` and a ``sent_at`` time, and may be
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.concurrency import run_concurrently
 from foldwise.operators.linear_scoring import score_weight_table
 from foldwise.operators.runs import scored_runs
 from foldwise.operators.tree_scoring import score_node_table
 from foldwise.operators.validation import is_usable
-from foldwise.sources.versions import replace_table
 from foldwise.spec import FeatureSpec
 
 
@@ -42,28 +38,6 @@ def latest_forms(arrivals: DataFrame, spec: FeatureSpec) -> DataFrame:
     return latest.select("person_id", "form.*")
 
 
-def score_to_table(
-    arrivals: DataFrame,
-    spec: FeatureSpec,
-    score: Callable[[DataFrame, FeatureSpec], DataFrame],
-    folder: str,
-) -> DataFrame:
-    """Apply ``score`` to every scorable form once and return the scores as written.
-
-    They go to ``folder/scores``; the other forms are set aside in ``folder/unscorable``.
-    """
-    forms = scorable_forms(arrivals, spec)
-    unscorable = arrivals.where(~is_scorable(spec)).dropDuplicates([spec.key])
-    scores, _ = run_concurrently(
-        arrivals.sparkSession,
-        [
-            lambda: replace_table(score(forms, spec), f"{folder}/scores"),
-            partial(replace_table, unscorable, f"{folder}/unscorable"),
-        ],
-    )
-    return scores
-
-
 def find_champion(runs: DataFrame, weights: DataFrame, nodes: DataFrame) -> str | None:
     """The finished run with the highest AUC among those whose model is in either table."""
     saved = weights.select("run_id").union(nodes.select("run_id")).distinct()

@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.entries import merge_entries
-from foldwise.operators.runs import DEFAULT_EXPERIMENT, FINISHED, RUNNING, param
-
-ALGORITHM_PARAM = "Algorithm"
+from foldwise.operators.runs import ALGORITHM_PARAM, DEFAULT_EXPERIMENT, FINISHED, RUNNING, param
 
 
 def _call() -> Column:

@@ -1,4 +1,4 @@
-"""Type lines of CSV text with cleaning switched on, and quarantine the malformed ones."""
+"""Type lines of CSV text with cleaning switched on, and say why a line is malformed."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ from pyspark.sql.types import NumericType, StructType
 
 from foldwise.functions.csv_fields import csv_fields
 from foldwise.functions.numbers import parse_number
-from foldwise.sources.versions import replace_table
-
-ACCEPTED = "accepted"
-QUARANTINED = "quarantined"
 
 
 def parse_lines(lines: DataFrame, schema: str, null_value: str = "?") -> DataFrame:
@@ -54,19 +50,3 @@ def parse_lines(lines: DataFrame, schema: str, null_value: str = "?") -> DataFra
             ),
         )
     )
-
-
-def load_clean(lines: DataFrame, schema: str, path: str) -> DataFrame:
-    """Parse the lines once and store both outcomes at ``path``, replacing an earlier load.
-
-    The typed table is the partition ``outcome=accepted``. The quarantine, which keeps each
-    rejected line's text and reason, is ``outcome=quarantined``. Returns both, as read back.
-    """
-    rejected = F.col("reason").isNotNull()
-    routed = parse_lines(lines, schema).withColumns(
-        {
-            "line_text": F.when(rejected, F.col("line_text")),
-            "outcome": F.when(rejected, QUARANTINED).otherwise(ACCEPTED),
-        }
-    )
-    return replace_table(routed, path, partition_by=["outcome"])

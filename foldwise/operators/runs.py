@@ -14,6 +14,9 @@ from foldwise.operators.ordering import earlier_max, position, rank_groups, scan
 
 DEFAULT_EXPERIMENT = "default"
 
+# The parameter that names a run's algorithm.
+ALGORITHM_PARAM = "Algorithm"
+
 RUNNING = "RUNNING"
 FINISHED = "FINISHED"
 FAILED = "FAILED"

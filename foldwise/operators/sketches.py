@@ -1,4 +1,4 @@
-"""Approximate AUC and drawable ROC curves from fixed-size summaries, without sorting the rows.
+"""Approximate AUC and drawable ROC curves from fixed-size summaries, without ranking the rows.
 
 Each class of each group is summarized by ``QUANTILES`` weighted scores. The summary's
 distribution is within ``1 / QUANTILES + 1 / ACCURACY`` of the true one at every threshold,

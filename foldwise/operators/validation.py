@@ -1,17 +1,15 @@
-"""Find the values that would abort training or scoring, and set their rows aside."""
+"""Find the values that would abort training or scoring."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, partial, reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.concurrency import run_concurrently
 from foldwise.functions.numbers import is_finite
-from foldwise.sources.versions import replace_table
 from foldwise.spec import FeatureSpec
 
 
@@ -56,17 +54,6 @@ def faulty_rows(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return rows.where(~is_usable(spec)).withColumn("faults", faults)
 
 
-def quarantine_rows(rows: DataFrame, spec: FeatureSpec, folder: str) -> list[DataFrame]:
-    """Write every row to either ``folder/usable`` or ``folder/quarantine``; return both tables."""
-    return run_concurrently(
-        rows.sparkSession,
-        [
-            partial(replace_table, usable_rows(rows, spec), f"{folder}/usable"),
-            partial(replace_table, faulty_rows(rows, spec), f"{folder}/quarantine"),
-        ],
-    )
-
-
 def drop_non_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of ``columns`` is null, NaN or infinite."""
     return rows.where(reduce(and_, (is_finite(F.col(name)) for name in columns)))

@@ -7,12 +7,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators.cleaning import load_clean
 from foldwise.operators.sampling import assign_split, select_features, split_counts
 from foldwise.sources.census import CENSUS, CENSUS_SCHEMA
 from foldwise.sources.csv_tables import read_table, register_csv
 from foldwise.sources.datasets import load
 from foldwise.sources.line_archive import restore_files
+from foldwise.sources.quarantine import load_clean
 from foldwise.sources.versions import replace_table
 from foldwise.workspace import new_folder
 

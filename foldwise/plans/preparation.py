@@ -18,9 +18,10 @@ from foldwise.operators.sampling import (
     class_balance,
     split_rows,
 )
-from foldwise.operators.validation import quarantine_rows, usable_rows
+from foldwise.operators.validation import usable_rows
 from foldwise.sources.census import ARRIVALS, CENSUS
 from foldwise.sources.datasets import load
+from foldwise.sources.quarantine import quarantine_rows
 from foldwise.workspace import new_folder
 
 

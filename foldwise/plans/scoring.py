@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators.arrivals import classify_persons, find_champion, score_to_table
+from foldwise.operators.arrivals import classify_persons, find_champion
 from foldwise.operators.linear_scoring import score_weight_table
 from foldwise.operators.tree_scoring import score_node_table
 from foldwise.sources.census import ARRIVALS
 from foldwise.sources.datasets import load
+from foldwise.sources.quarantine import score_to_table
 from foldwise.workspace import new_folder
 
 

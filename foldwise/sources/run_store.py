@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 
 from foldwise.frames import local_frame
 from foldwise.functions.entries import text_entries
-from foldwise.operators.calls import ALGORITHM_PARAM, apply_changes, logged_changes
+from foldwise.operators.calls import apply_changes, logged_changes
 from foldwise.operators.joins import Lookup
-from foldwise.operators.runs import DEFAULT_EXPERIMENT, FAILED, FINISHED, LOGGED, RUNNING
+from foldwise.operators.runs import (
+    ALGORITHM_PARAM,
+    DEFAULT_EXPERIMENT,
+    FAILED,
+    FINISHED,
+    LOGGED,
+    RUNNING,
+)
 from foldwise.sources import filesystem, model_files
 from foldwise.sources.datasets import SCHEMAS
 from foldwise.sources.versions import NewVersion, VersionedTable

@@ -2,12 +2,13 @@
 
 import pytest
 
-from foldwise.operators.arrivals import classify_persons, scorable_forms, score_to_table
+from foldwise.operators.arrivals import classify_persons, scorable_forms
 from foldwise.operators.linear_scoring import score_weight_table
 from foldwise.operators.tree_scoring import score_node_table
 from foldwise.plans import scoring_sql
-from foldwise.sources.census import ARRIVALS
+from foldwise.sources.census import ARRIVALS, CENSUS
 from foldwise.sources.datasets import SCHEMAS, load
+from foldwise.sources.quarantine import quarantine_rows, score_to_table
 from foldwise.sources.versions import VersionedTable
 from foldwise.spec import FeatureSpec
 from tests.odd_tables import write_odd_tables
@@ -51,6 +52,13 @@ def test_every_form_is_either_scored_or_set_aside_once(spark, odd_dir, tmp_path)
     assert_rows(scored.select("arrival_id").union(aside), every_id)
 
 
+def test_every_record_is_either_usable_or_quarantined_once(spark, odd_dir, tmp_path):
+    records = load(spark, odd_dir, "census_records")
+    usable, quarantined = quarantine_rows(records, CENSUS, str(tmp_path))
+    assert not usable.isEmpty() and quarantined.where("size(faults) = 0").isEmpty()
+    assert_rows(usable.union(quarantined.drop("faults")), records.collect())
+
+
 def test_without_models_nothing_is_scored(spark, odd_dir):
     tables = ("census_arrivals", "model_weights", "model_nodes")
     arrivals, weights, nodes = (load(spark, odd_dir, name) for name in tables)

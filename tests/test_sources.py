@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.operators.cleaning import load_clean
 from foldwise.sources.csv_tables import drop_table, read_table, register_csv
 from foldwise.sources.line_archive import restore_files
+from foldwise.sources.quarantine import load_clean
 from foldwise.sources.versions import VersionedTable, committed_versions, replace_table
 from foldwise.workspace import new_folder, shared_folder
 from tests.support import assert_rows
