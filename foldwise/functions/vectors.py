@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,11 +10,30 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.literals import nested_literal
 
+_MAX_SCANNED_VALUES = 64
+_VALUES_PER_BUCKET = 4
+
 
 def category_code(column: str, known: Sequence[str]) -> Column:
     """The value's position in ``known``, from 1; 0 for null and for unknown values."""
-    position = F.array_position(nested_literal(list(known), "ARRAY<STRING>"), F.col(column))
-    return F.coalesce(position.cast("int"), F.lit(0))
+    value = F.col(column)
+    if len(known) <= _MAX_SCANNED_VALUES:
+        code = F.array_position(nested_literal(list(known), "ARRAY<STRING>"), value).cast("int")
+    else:
+        code = _hashed_code(value, known)
+    return F.coalesce(code, F.lit(0))
+
+
+def _hashed_code(value: Column, known: Sequence[str]) -> Column:
+    """Spark searches arrays and maps linearly, so a long list is cut into buckets by checksum."""
+    buckets = [{"values": [], "codes": []} for _ in range(len(known) // _VALUES_PER_BUCKET)]
+    for code, text in enumerate(known, start=1):
+        bucket = buckets[zlib.crc32(text.encode()) % len(buckets)]
+        bucket["values"].append(text)
+        bucket["codes"].append(code)
+    table = nested_literal(buckets, "ARRAY<STRUCT<values: ARRAY<STRING>, codes: ARRAY<INT>>>")
+    own = table[(F.crc32(value) % len(buckets)).cast("int")]
+    return F.get(own["codes"], F.array_position(own["values"], value).cast("int") - 1)
 
 
 def stored_slots(vector: Column) -> Column:

@@ -45,9 +45,10 @@ class Lookup:
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """A condition that holds for every hot key of ``rows``, and perhaps for a few other keys."""
     # The casts give a key the same hash in a table that stores it as another integer type.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    (frequent,) = rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()
-    return key.isin(frequent)
+    typed = (f"try_cast(`{name}` AS {data_type})" for name, data_type in rows.select(*on).dtypes)
+    key = f"xxhash64({', '.join(typed)})"
+    (frequent,) = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()
+    return F.expr(f"{key} IN ({', '.join(map(str, frequent))})") if frequent else F.lit(False)
 
 
 def salted_join(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
+from foldwise.functions.vectors import category_code
 from foldwise.learning import profile
 from foldwise.learning.encoding import describe_slots, slots_of
 from foldwise.learning.profile import TrainingDataError
@@ -97,6 +98,13 @@ def test_unpinned_labels_must_have_two_classes(rows_of, labels):
         TrainingSet.from_rows(rows_of("aab", labels=labels), replace(SPEC, classes=None))
 
 
+@pytest.mark.parametrize("size", [0, 500])
+def test_category_codes_in_short_and_long_vocabularies(rows_of, size):
+    known = ["", "é", "\U0001f600", *map(str, range(size))]
+    coded = rows_of([*known, "unknown", None]).sort("id").select(category_code("c", known))
+    assert [code for (code,) in coded.collect()] == [*range(1, len(known) + 1), 0, 0]
+
+
 def test_an_identifier_is_refused_as_a_categorical(rows_of, monkeypatch):
     monkeypatch.setattr(profile, "MAX_PROFILE_ROWS", 50)
     with pytest.raises(TrainingDataError, match="too many distinct values"):
