@@ -56,3 +56,8 @@ class GeneratedName:
         """Remove what was written under this name inside ``folder``, if anything."""
         filesystem, resolved = _open(spark, self.under(folder))
         filesystem.delete(resolved, True)
+
+    def remove_at_exit(self, spark: SparkSession, folder: str) -> None:
+        """Remove what was written under this name inside ``folder`` when the application ends."""
+        filesystem, resolved = _open(spark, self.under(folder))
+        filesystem.deleteOnExit(resolved)

@@ -13,6 +13,8 @@ from foldwise.sources.filesystem import GeneratedName
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _setup_lock = threading.Lock()
 
 
@@ -44,6 +46,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet that lasts until the application ends.
+
+    That suits bulky rows: they take less room, and readers skip the columns they do not need.
+    """
+    spark, name = rows.sparkSession, GeneratedName("table")
+    try:
+        return _write_and_scan(rows, name)
+    finally:
+        name.remove_at_exit(spark, shared_folder(spark))
+
+
+@contextmanager
+def stored_for_block(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stored``, but the files are removed when the ``with`` block ends."""
+    spark, name = rows.sparkSession, GeneratedName("table")
+    try:
+        yield _write_and_scan(rows, name)
+    finally:
+        name.remove_from(spark, shared_folder(spark))
+
+
+def _write_and_scan(rows: DataFrame, name: GeneratedName) -> DataFrame:
+    path = name.under(shared_folder(rows.sparkSession))
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Spark recomputes lost partitions.
