@@ -1,4 +1,4 @@
-"""Decision trees and random forests, whose smaller grid points are read off the largest one."""
+"""Decision trees and random forests, whose shallower grid points are read off the deepest."""
 
 from __future__ import annotations
 
@@ -19,18 +19,15 @@ from foldwise.learning.nodes import Counts, Node, TreeModel, read_trees
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.auc import positive_score
 
-_SIZES = ("maxDepth", "numTrees")
-
 # One grid point's model: the counts of every leaf, by the tree's number among all grown trees.
 _LeafCounts = Mapping[int, Sequence[Counts]]
 
 
 class TreeAlgorithm(Algorithm):
-    """Grows one model per *family*: the points that differ in nothing but depth and tree count.
+    """Grows one model per *family*: the points that differ in nothing but depth.
 
-    The family's smaller models are the tops of its largest model's first trees, so their scores
-    are looked up from the leaves that a row reaches there. For depth this equals a separate
-    fit; for the tree count it equals a separate fit with other random draws.
+    Trees grow greedily, so a shallower model is exactly the top of the family's deepest, and its
+    scores are looked up from the leaves that a row reaches there.
     """
 
     @abstractmethod
@@ -48,7 +45,7 @@ class TreeAlgorithm(Algorithm):
         self, points: Points, fitting: TrainingSet, vectors: DataFrame | None, rows: DataFrame
     ) -> DataFrame:
         families = self._families(points)
-        tasks = [partial(self._grow_largest, family, fitting, vectors) for family in families]
+        tasks = [partial(self._grow_deepest, family, fitting, vectors) for family in families]
         grown = run_concurrently(fitting.spark, tasks, fitting.workers)
 
         reached = fitting.encoder.transform(rows).withColumn("_leaves", F.array())
@@ -59,7 +56,7 @@ class TreeAlgorithm(Algorithm):
         for family, (classifier, roots) in zip(families, grown):
             reached = classifier.transform(reached).select("label", "features", leaves)
             for index, params in family.items():
-                used = enumerate(roots[: params.get("numTrees")], start=first_tree)
+                used = enumerate(roots, start=first_tree)
                 models[index] = {no: root.leaf_counts(params["maxDepth"]) for no, root in used}
             first_tree += len(roots)
 
@@ -82,22 +79,18 @@ class TreeAlgorithm(Algorithm):
         )
 
     def _families(self, points: Points) -> list[Points]:
-        stock = self.classifier()
-        default_sizes = {name: stock.getOrDefault(name) for name in _SIZES if stock.hasParam(name)}
-        families: dict[tuple, dict[int, Params]] = defaultdict(dict)
+        default_depth = self.classifier().getMaxDepth()
+        families: dict[str, dict[int, Params]] = defaultdict(dict)
         for index, params in points.items():
-            shared = sorted(item for item in params.items() if item[0] not in _SIZES)
-            # Spark offers a forest of one tree every feature, unlike a larger forest's first.
-            is_single = params.get("numTrees") == 1
-            families[repr(shared), is_single][index] = {**default_sizes, **params}
+            shared = sorted(item for item in params.items() if item[0] != "maxDepth")
+            families[repr(shared)][index] = {"maxDepth": default_depth, **params}
         return list(families.values())
 
-    def _grow_largest(
+    def _grow_deepest(
         self, family: Points, fitting: TrainingSet, vectors: DataFrame
     ) -> tuple[TreeModel, list[Node]]:
-        first, *_ = members = list(family.values())
-        largest = {name: max(params[name] for params in members) for name in first.keys() & _SIZES}
-        classifier = self.fit({**first, **largest, "leafCol": "_leaf"}, fitting, vectors)
+        deepest = max(family.values(), key=lambda params: params["maxDepth"])
+        classifier = self.fit({**deepest, "leafCol": "_leaf"}, fitting, vectors)
         return classifier, read_trees(fitting.spark, classifier)
 
 

@@ -1,6 +1,5 @@
 """Cross-validation, compared with fitting every grid point on its own."""
 
-import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
@@ -40,7 +39,7 @@ def test_the_default_grids_vary_their_last_axis_fastest():
         LOGISTIC_REGRESSION.grid(regParam=[0.05, 0.5, 2], elasticNetParam=[0, 1], maxIter=[1, 5]),
         DECISION_TREE.grid(maxDepth=[0, 1, 2, 3, 6, 10], maxBins=[4, 40]),
         NAIVE_BAYES.grid(smoothing=[0.5, 20]),
-        RANDOM_FOREST.grid(maxDepth=[1, 2, 4], numTrees=[1, 6]),
+        RANDOM_FOREST.grid(maxDepth=[1, 2, 4], numTrees=[1, 5, 20]),
         [algorithm.candidate() for algorithm in ALGORITHMS],
     ],
     ids=["logistic", "tree", "bayes", "forest", "mixed"],
@@ -56,14 +55,10 @@ def test_shared_work_gives_the_trials_of_separate_fits(training, grid):
     assert_rows(trials.drop("params"), expected)
 
 
-def test_a_smaller_forest_is_measured_as_the_first_trees_of_the_largest(training):
-    fitting, validation = training.split_fold(0)
-    trees = fit(fitting, RANDOM_FOREST.candidate(maxDepth=3, numTrees=7)).stages[-1].trees
-    rows = fitting.encoder.transform(validation).collect()
-    shares = np.array([[t.predictProbability(row.features)[1] for row in rows] for t in trees[:2]])
-    grid = RANDOM_FOREST.grid(maxDepth=[3], numTrees=[2, 7])
-    trial = cross_validate(training, grid, only_folds=[0]).where("param_index = 0").first()
-    assert trial.auc == pytest.approx(pairwise_auc([row.label for row in rows], shares.sum(axis=0)))
+def test_a_points_auc_does_not_depend_on_the_rest_of_the_grid(training):
+    grid = RANDOM_FOREST.grid(maxDepth=[3, 6], numTrees=[5, 20])
+    alone, among_others = (cross_validate(training, g, only_folds=[0]) for g in (grid[:1], grid))
+    assert_rows(among_others.where("param_index = 0"), alone.collect())
 
 
 def test_the_ranking_equals_sparks_cross_validator(spark):
