@@ -8,7 +8,8 @@ from foldwise.learning.algorithms import (
     RANDOM_FOREST,
 )
 from foldwise.learning.experiment import RunSettings, run_experiment, run_experiments
-from foldwise.learning.fitting import fit, predict
+from foldwise.learning.fitting import fit
+from foldwise.learning.prediction import class_column, predict
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.tuning import cross_validate, rank_candidates
@@ -32,6 +33,7 @@ __all__ = [
     "RunStore",
     "TrainingDataError",
     "TrainingSet",
+    "class_column",
     "cross_validate",
     "drop_table",
     "fit",

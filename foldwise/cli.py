@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from foldwise.learning.algorithms.base import PROBABILITY, RAW
-from foldwise.learning.fitting import predict
+from foldwise.learning.prediction import predict
 from foldwise.operators.runs import DEFAULT_EXPERIMENT, leaderboard, search_runs
 from foldwise.plans.experiments import compare_classifiers
 from foldwise.plans.loading import declare_census_table

@@ -16,7 +16,7 @@ _VALUES_PER_BUCKET = 4
 
 def category_code(column: str, known: Sequence[str]) -> Column:
     """The value's position in ``known``, from 1; 0 for null and for unknown values."""
-    value = F.col(column)
+    value = F.col(column).cast("string")
     if len(known) <= _MAX_SCANNED_VALUES:
         code = F.array_position(nested_literal(list(known), "ARRAY<STRING>"), value).cast("int")
     else:

@@ -6,11 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
-from typing import ClassVar, NamedTuple
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame
 
+from foldwise.learning.prediction import predict
 from foldwise.learning.training_set import TrainingSet
 
 # The two scores that a model gives class 1, and the columns that hold them.
@@ -30,8 +31,8 @@ class Candidate(NamedTuple):
 
 
 def solver_runs(candidates: Sequence[Candidate]) -> int:
-    """How many of the candidates need an iterative solver, and so encoded rows."""
-    return sum(algorithm.iterative for algorithm, _ in candidates)
+    """How many of the candidates need one of Spark's solvers, and so encoded rows."""
+    return sum(algorithm.needs_vectors(params) for algorithm, params in candidates)
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,14 +42,12 @@ class Algorithm(ABC):
     Attributes:
         axes: The values of each hyperparameter in the default grid.
         untuned: The setting to use without tuning.
-        iterative: Whether a fit iterates over ``TrainingSet.vectors``; if not, it needs none.
     """
 
     name: str
     classifier: type[Estimator]
     axes: Mapping[str, Sequence]
     untuned: Params
-    iterative: ClassVar[bool] = True
 
     def grid(self, **axes: Sequence) -> list[Candidate]:
         """Every combination of the given or the default axes; the last axis varies fastest."""
@@ -59,6 +58,10 @@ class Algorithm(ABC):
         """The untuned setting, changed by ``params``."""
         return Candidate(self, {**self.untuned, **params})
 
+    def needs_vectors(self, params: Params) -> bool:
+        """Whether fitting this setting reads ``TrainingSet.vectors``."""
+        return True
+
     def can_fit(self, fitting: TrainingSet) -> bool:
         """Whether the rows are enough for a model."""
         return fitting.profile.n_rows > 0
@@ -73,6 +76,13 @@ class Algorithm(ABC):
     ) -> DataFrame:
         """Fit all the points and score ``rows`` as ``(param_index, label, raw, probability)``."""
 
-    @abstractmethod
     def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
-        """Score ``rows`` as ``(label, raw, probability)`` with a pipeline fitted on ``fitting``."""
+        """Score labelled ``rows`` with a pipeline fitted on ``fitting``.
+
+        Returns ``(label, raw_0, raw, probability)``, after the ``key`` if the rows have one.
+        """
+        spec = fitting.spec
+        keys = [spec.key] if spec.key in rows.columns else []
+        rows = rows.select(*keys, spec.label, *spec.features)
+        scored = predict(model, rows, [*keys, spec.output_name("label")]).drop("prediction")
+        return scored.toDF(*["key"] * len(keys), "label", "raw_0", RAW, PROBABILITY)

@@ -14,20 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
-from foldwise.frames import local_frame
+from foldwise.frames import local_frame, union_all
 from foldwise.functions.literals import nested_literal
 from foldwise.learning.algorithms.base import PROBABILITY, RAW, Algorithm, Params, Points
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.weights import class_sums, classifier_weights, naive_bayes_weights
+from foldwise.operators.auc import positive_score
 from foldwise.operators.linear_scoring import LinearModel, score_linear
 from foldwise.operators.vocabulary import pinned_label
 from foldwise.spec import CONSTANT, FeatureSpec
 
-# Up to this many rows, a logistic regression runs faster in one task than with the extra
-# shuffle stage that Spark adds to every iteration over several partitions.
-_SINGLE_TASK_ROWS = 150_000
-
 
 class LinearAlgorithm(Algorithm):
     """An algorithm whose models score unencoded rows through ``score_linear``."""
@@ -48,7 +45,7 @@ class LinearAlgorithm(Algorithm):
         models = self._fit_weights(list(points.values()), fitting, vectors)
         param_index = nested_literal(list(points), "ARRAY<INT>")[F.col("model")]
         scored = self.score_weights(models, fitting.spec, rows)
-        return scored.withColumn("param_index", param_index).drop("model")
+        return scored.select(param_index.alias("param_index"), "label", RAW, PROBABILITY)
 
     def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
         weights = classifier_weights(model.stages[-1], fitting.slots)
@@ -57,11 +54,13 @@ class LinearAlgorithm(Algorithm):
     def score_weights(
         self, models: Sequence[LinearModel], spec: FeatureSpec, rows: DataFrame
     ) -> DataFrame:
-        """Score ``rows`` as ``(model, label, raw, probability)`` with each of the models."""
-        labelled = rows.withColumn("label", pinned_label(spec.label, spec.classes))
-        return score_linear(labelled, spec, models, keep=["label"]).select(
+        """The columns of ``score_model`` for each ``model``, by its position."""
+        kept = {"_key": F.col(spec.key)} if spec.key in rows.columns else {}
+        kept["_label"] = pinned_label(spec.label, spec.classes)
+        return score_linear(rows.withColumns(kept), spec, models, keep=list(kept)).select(
             "model",
-            "label",
+            *(F.col(name).alias(name.lstrip("_")) for name in kept),
+            "raw_0",
             F.col("raw_1").alias(RAW),
             (1 / (1 + F.exp(-self._log_odds()))).alias(PROBABILITY),
         )
@@ -75,8 +74,7 @@ class LogisticAlgorithm(LinearAlgorithm):
         return fitting.has_both_classes
 
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
-        is_small = fitting.profile.n_rows <= _SINGLE_TASK_ROWS
-        return self.classifier(**params).fit(vectors.coalesce(1) if is_small else vectors)
+        return self.classifier(**params).fit(vectors)
 
     def _fit_weights(
         self, points: Sequence[Params], fitting: TrainingSet, vectors: DataFrame | None
@@ -106,14 +104,42 @@ def _zeroes_every_coefficient(params: Params) -> bool:
 
 
 class NaiveBayesAlgorithm(LinearAlgorithm):
-    """Depends on the rows only through sums per class, which the profile already holds.
+    """The multinomial model depends only on sums per class, which the profile already holds.
 
-    Spark's estimator is fitted on each class's mean row, weighted by the class's size.
+    Spark's estimator is then fitted on each class's mean row, weighted by the class's size. A
+    setting with any other parameter, such as another ``modelType``, is fitted on the rows.
     """
 
-    iterative = False
+    def needs_vectors(self, params: Params) -> bool:
+        others = {name: value for name, value in params.items() if name != "smoothing"}
+        return others not in ({}, {"modelType": "multinomial"})
+
+    def score_grid(
+        self, points: Points, fitting: TrainingSet, vectors: DataFrame | None, rows: DataFrame
+    ) -> DataFrame:
+        def score_stock_fit(index: int) -> DataFrame:
+            scored = self.fit(points[index], fitting, vectors).transform(fitting.encode(rows))
+            return scored.select(
+                F.lit(index).alias("param_index"),
+                "label",
+                positive_score(scored, "rawPrediction").alias(RAW),
+                positive_score(scored, "probability").alias(PROBABILITY),
+            )
+
+        summed = {index: p for index, p in points.items() if not self.needs_vectors(p)}
+        tasks = [partial(score_stock_fit, index) for index in points if index not in summed]
+        if summed:
+            tasks.append(partial(super().score_grid, summed, fitting, vectors, rows))
+        return union_all(run_concurrently(fitting.spark, tasks, fitting.workers))
+
+    def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
+        is_linear = model.stages[-1].getModelType() == "multinomial"
+        scorer = LinearAlgorithm if is_linear else Algorithm
+        return scorer.score_model(self, model, fitting, rows)
 
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
+        if self.needs_vectors(params):
+            return self.classifier(**params).fit(vectors)
         estimator = self.classifier(smoothing=_checked_smoothing(params, fitting), weightCol="n")
         # Spark wants a positive weight, so a class without rows gets the smallest there is.
         means = [
@@ -133,8 +159,9 @@ class NaiveBayesAlgorithm(LinearAlgorithm):
 
 
 def _checked_smoothing(params: Params, fitting: TrainingSet) -> float:
-    if params.keys() != {"smoothing"} or params["smoothing"] < 0:
-        raise ValueError(f"naive Bayes takes only a smoothing of 0 or more, not {dict(params)}")
-    if fitting.profile.has_negative_values:
+    smoothing = params.get("smoothing", 1.0)
+    if smoothing < 0:
+        raise ValueError(f"naive Bayes needs a smoothing of 0 or more, not {smoothing}")
+    if fitting.spec.numeric and fitting.profile.has_negative_values:
         raise TrainingDataError("naive Bayes cannot be fitted on negative values")
-    return params["smoothing"]
+    return smoothing

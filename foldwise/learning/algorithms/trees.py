@@ -7,7 +7,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from foldwise.functions.literals import nested_literal
 from foldwise.learning.algorithms.base import PROBABILITY, RAW, Algorithm, Params, Points
 from foldwise.learning.nodes import Counts, Node, TreeModel, read_trees
 from foldwise.learning.training_set import TrainingSet
-from foldwise.operators.auc import positive_score
 
 # One grid point's model: the counts of every leaf, by the tree's number among all grown trees.
 _LeafCounts = Mapping[int, Sequence[Counts]]
@@ -48,7 +46,7 @@ class TreeAlgorithm(Algorithm):
         tasks = [partial(self._grow_deepest, family, fitting, vectors) for family in families]
         grown = run_concurrently(fitting.spark, tasks, fitting.workers)
 
-        reached = fitting.encoder.transform(rows).withColumn("_leaves", F.array())
+        reached = fitting.encode(rows).withColumn("_leaves", F.array())
         new_leaves = self._leaf_per_tree(F.col("_leaf")).cast("array<int>")
         leaves = F.concat("_leaves", new_leaves).alias("_leaves")
         models: dict[int, _LeafCounts] = {}
@@ -70,14 +68,6 @@ class TreeAlgorithm(Algorithm):
             (_sum_of_reached(shares) / F.size(shares)).alias(PROBABILITY),
         )
 
-    def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
-        predictions = model.transform(rows)
-        return predictions.select(
-            "label",
-            positive_score(predictions, "rawPrediction").alias(RAW),
-            positive_score(predictions, "probability").alias(PROBABILITY),
-        )
-
     def _families(self, points: Points) -> list[Points]:
         default_depth = self.classifier().getMaxDepth()
         families: dict[str, dict[int, Params]] = defaultdict(dict)

@@ -5,9 +5,10 @@ The feature vector holds one block of indicators per categorical, then the unsca
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Mapping, Sequence
 from enum import Enum
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
@@ -15,17 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.frames import local_frame
+from foldwise.functions.literals import nested_literal
 from foldwise.functions.vectors import stored_slots
-from foldwise.learning.profile import collect_per_input, vocabulary_of
-from foldwise.operators.vocabulary import CATEGORY_KEY, model_inputs
-from foldwise.spec import CONSTANT, FeatureSpec, Slot
+from foldwise.operators.vocabulary import CATEGORY_KEY, learn_vocabulary
+from foldwise.spec import FeatureSpec, Slot
 
 Vocabulary = Mapping[str, Sequence[str]]
 
 # Spark ML names slots after their categories and refuses an empty name, so the pipeline puts
 # this mark in front of every value. Empty text is then a category like any other.
 _MARK = "="
-_MARKED = "_marked"
+
+# What the pipeline's working columns for a categorical have in front of its name.
+_MARKED = "_marked_"
+_INDEX = "_index_"
+_ONE_HOT = "_onehot_"
+
+_SLOT_SCHEMA = """slot INT, column_name STRING, category STRING,
+    n_nonzero BIGINT, mean_value DOUBLE, std_value DOUBLE"""
 
 
 class OnInvalid(str, Enum):
@@ -52,33 +60,40 @@ def slot_layout(vocabulary: Vocabulary, numeric: Sequence[str], on_invalid: str)
 def build_encoder(
     rows: DataFrame, spec: FeatureSpec, vocabulary: Vocabulary, on_invalid: OnInvalid
 ) -> PipelineModel:
-    """The pipeline that adds ``features`` and, where the label column is present, ``label``.
+    """The pipeline that adds ``features`` and ``label``, which is null for unlabelled rows.
 
-    Only the schema of ``rows`` is used: with a known vocabulary no stage needs a Spark job.
+    A name that the spec uses itself gets an underscore after it. Only the schema of ``rows`` is
+    used: with a known vocabulary no stage needs a Spark job.
     """
     stages: list[Transformer] = [_screen_and_mark(spec, on_invalid)]
     with_slots = {slot.column for slot in slot_layout(vocabulary, (), on_invalid)}
-    blocks = {f"{name}_index": f"{name}_onehot" for name in vocabulary if name in with_slots}
+    blocks = {_INDEX + name: _ONE_HOT + name for name in vocabulary if name in with_slots}
     if vocabulary:
         stages.append(_category_indexer(rows.sparkSession, vocabulary, on_invalid))
     if blocks:
         one_hot = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
         stages.append(one_hot.fit(PipelineModel(stages).transform(rows)))
     assembled = [*blocks.values(), *spec.numeric]
-    stages.append(VectorAssembler(inputCols=assembled, outputCol="features"))
-    stages.append(StringIndexerModel.from_labels(list(spec.classes), spec.label, "label"))
+    stages.append(VectorAssembler(inputCols=assembled, outputCol=spec.output_name("features")))
     return PipelineModel(stages)
 
 
 def _screen_and_mark(spec: FeatureSpec, on_invalid: OnInvalid) -> SQLTransformer:
-    """The stage that marks the categories and drops the numbers that the policy leaves out."""
-    columns = ["*", *(f"'{_MARK}' || `{name}` AS `{name}{_MARKED}`" for name in spec.categorical)]
+    """The stage that indexes the label, marks the categories and drops unwanted numbers."""
+    marked = [f"'{_MARK}' || string(_row.`{c}`) AS `{_MARKED}{c}`" for c in spec.categorical]
     conditions = ["true"]
     if on_invalid != OnInvalid.ERROR:
         conditions += [f"abs(double(`{name}`)) < double('inf')" for name in spec.numeric]
     if on_invalid == OnInvalid.SKIP and spec.non_negative:
         conditions += [f"`{name}` >= 0" for name in spec.numeric]
-    statement = f"SELECT {', '.join(columns)} FROM __THIS__ WHERE {' AND '.join(conditions)}"
+    negative, positive = (c.replace("\\", "\\\\").replace("'", "\\'") for c in spec.classes)
+    label = f"CASE _class WHEN '{negative}' THEN 0D WHEN '{positive}' THEN 1D END"
+    # A table's own column goes before an alias of that name, so the null is only a stand-in.
+    statement = f"""
+        SELECT {", ".join(["_row.*", *marked])}, {label} AS `{spec.output_name("label")}`
+        FROM (SELECT struct(*) AS _row, NULL AS `{spec.label}`, string(`{spec.label}`) AS _class
+              FROM __THIS__ WHERE {" AND ".join(conditions)})
+    """
     return SQLTransformer(statement=statement)
 
 
@@ -86,16 +101,17 @@ def _category_indexer(
     spark: SparkSession, vocabulary: Vocabulary, on_invalid: OnInvalid
 ) -> StringIndexerModel:
     # ``from_arrays_of_labels`` pads vocabularies of different lengths with nulls, which would
-    # become categories, so the label arrays are handed to the JVM's constructor one by one.
-    new_array, text = spark.sparkContext._gateway.new_array, spark._jvm.java.lang.String
-    labels = new_array(text, len(vocabulary), 0)
+    # become categories, and calls the JVM for every value. Here each one crosses as one text.
+    separator = uuid.uuid4().hex
+    splitter = spark._jvm.java.util.regex.Pattern.compile(separator)
+    labels = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.String, len(vocabulary), 0)
     for column, values in enumerate(vocabulary.values()):
-        labels[column] = new_array(text, len(values))
-        labels[column][:] = [_MARK + value for value in values]
+        if values:
+            labels[column] = splitter.split(separator.join(_MARK + value for value in values))
     return (
         StringIndexerModel(spark._jvm.org.apache.spark.ml.feature.StringIndexerModel(labels))
-        .setInputCols([name + _MARKED for name in vocabulary])
-        .setOutputCols([f"{name}_index" for name in vocabulary])
+        .setInputCols([_MARKED + name for name in vocabulary])
+        .setOutputCols([_INDEX + name for name in vocabulary])
         .setHandleInvalid(on_invalid.value)
     )
 
@@ -107,10 +123,10 @@ def slots_of(model: PipelineModel) -> list[Slot]:
     if not isinstance(indexer, StringIndexerModel):
         return list(map(Slot, assembler.getInputCols()))
     vocabulary = {
-        marked.removesuffix(_MARKED): [value.removeprefix(_MARK) for value in values]
+        marked.removeprefix(_MARKED): [value.removeprefix(_MARK) for value in values]
         for marked, values in zip(indexer.getInputCols(), indexer.labelsArray)
     }
-    blocks = {f"{name}_onehot" for name in vocabulary}
+    blocks = {_ONE_HOT + name for name in vocabulary}
     numeric = [name for name in assembler.getInputCols() if name not in blocks]
     return slot_layout(vocabulary, numeric, indexer.getHandleInvalid())
 
@@ -121,29 +137,32 @@ def nonzero_slots(encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def describe_slots(training: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Name every slot and give its non-zero count, mean and sample deviation, in one pass.
+    """Name every slot and give its non-zero count, mean and sample deviation.
 
-    No vector is built, because an indicator's statistics follow from its category's count.
+    No vector is built and no category is fetched: an indicator's statistics follow from its count.
     """
-    summary = collect_per_input(
-        model_inputs(training, spec)
-        .groupBy(CATEGORY_KEY)
-        .agg(F.count_if(F.col("value") != 0), F.avg("value"), F.stddev_samp("value"))
-    )
-    measured = {Slot(column, category): figures for column, category, *figures in summary}
-    counts = {slot: figures[0] for slot, figures in measured.items()}
-    n = counts.get(CONSTANT, 0)
-
-    def statistics(slot: Slot) -> Sequence[float | None]:
-        if slot.category is None:
-            return measured.get(slot, (0, None, None))
-        ones = counts[slot]
-        return ones, ones / n, math.sqrt(ones * (n - ones) / (n * (n - 1))) if n > 1 else None
-
-    layout = slot_layout(vocabulary_of(counts, spec), spec.numeric, OnInvalid.ERROR)
-    return local_frame(
-        training.sparkSession,
-        [(position, *slot, *statistics(slot)) for position, slot in enumerate(layout)],
-        """slot INT, column_name STRING, category STRING,
-           n_nonzero BIGINT, mean_value DOUBLE, std_value DOUBLE""",
-    )
+    statistics = [
+        F.struct(F.count_if(F.col(name) != 0), F.avg(F.col(name).cast("double")), F.stddev(name))
+        for name in spec.numeric
+    ]
+    n, *figures = training.agg(F.count("*"), *statistics).first()
+    indicators, n_indicators = _describe_indicators(training, spec.categorical, n)
+    numerics = [
+        (slot, name, None, *measured)
+        for slot, (name, measured) in enumerate(zip(spec.numeric, figures), start=n_indicators)
+    ]
+    return local_frame(training.sparkSession, numerics, _SLOT_SCHEMA).union(indicators)
+
+
+def _describe_indicators(rows: DataFrame, columns: Sequence[str], n: int) -> tuple[DataFrame, int]:
+    if not columns:
+        return local_frame(rows.sparkSession, [], _SLOT_SCHEMA), 0
+    known = learn_vocabulary(rows, columns)
+    last_index = dict(known.groupBy("column_name").max("category_index").collect())
+    edges = list(accumulate((last_index.get(name, 0) for name in columns), initial=0))
+    blocks = {name: edges[position : position + 2] for position, name in enumerate(columns)}
+    block = nested_literal(blocks, "MAP<STRING, ARRAY<INT>>")[F.col("column_name")]
+    slot, ones = block[0] + F.col("category_index"), F.col("n_rows")
+    deviation = F.sqrt(F.try_divide(ones / n * (n - ones), F.lit(n - 1)))
+    described = known.where(slot < block[1]).select(slot, *CATEGORY_KEY, ones, ones / n, deviation)
+    return described, edges[-1]

@@ -1,17 +1,15 @@
-"""Fit one classifier with its encoders, and score rows with it."""
+"""Fit classifiers together with their encoders."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml import Model, PipelineModel
 
 from foldwise.concurrency import run_concurrently
 from foldwise.learning.algorithms.base import Candidate, solver_runs
+from foldwise.learning.prediction import PIPELINE_OUTPUTS
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 
@@ -31,20 +29,10 @@ def fit_each(training: TrainingSet, candidates: Sequence[Candidate]) -> list[Pip
     with training.vectors(solver_runs(candidates)) as vectors:
         tasks = [partial(c.algorithm.fit, c.params, training, vectors) for c in candidates]
         classifiers = run_concurrently(training.spark, tasks, training.workers)
-    return [PipelineModel([*training.encoder.stages, classifier]) for classifier in classifiers]
-
-
-def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Score unencoded rows as ``(*keep, raw_0, raw_1, probability, prediction)``; no shuffle.
-
-    Invalid rows raise or are left out, as in the model's training. ``keep`` may name ``label``
-    if the rows have the model's label column.
-    """
-    raw = vector_to_array(F.col("rawPrediction"))
-    return model.transform(rows).select(
-        *keep,
-        raw[0].alias("raw_0"),
-        raw[1].alias("raw_1"),
-        vector_to_array(F.col("probability"))[1].alias("probability"),
-        "prediction",
-    )
+    return [_after_encoder(training, classifier) for classifier in classifiers]
+
+
+def _after_encoder(training: TrainingSet, classifier: Model) -> PipelineModel:
+    for name in PIPELINE_OUTPUTS:
+        classifier.set(classifier.getParam(f"{name}Col"), training.spec.output_name(name))
+    return PipelineModel([*training.encoder.stages, classifier])

@@ -9,34 +9,32 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
 from functools import reduce
 from operator import xor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.frames import collect_at_most
+from foldwise.concurrency import Memo
 from foldwise.operators.validation import is_usable
 from foldwise.operators.vocabulary import CATEGORY_KEY, model_inputs
 from foldwise.spec import CONSTANT, FeatureSpec, Slot
-
-MAX_PROFILE_ROWS = 1_000_000
+from foldwise.workspace import materialize
 
 
 class TrainingDataError(ValueError):
     """The rows cannot give a model under the chosen settings."""
 
 
-class Cell(NamedTuple):
-    """The sum and the lowest value of one input over the usable rows of one fold and class."""
+class InputSum(NamedTuple):
+    """One input over the usable rows of one class, or the constant over the unusable rows."""
 
-    fold: int
-    label: str
+    label: str | None
     slot: Slot
     total: float
     lowest: float
+    checksum: int
 
 
 def by_frequency(counts: Mapping[str, float]) -> list[str]:
@@ -52,55 +50,46 @@ def vocabulary_of(counts: Mapping[Slot, float], spec: FeatureSpec) -> dict[str,
     }
 
 
-def collect_per_input(summary: DataFrame) -> list[Row]:
-    """Fetch a summary with a few rows per model input. A model has to fit on one machine."""
-    rows = collect_at_most(summary, MAX_PROFILE_ROWS)
-    if rows is None:
-        raise TrainingDataError("the label and categorical columns have too many distinct values")
-    return rows
-
-
-@dataclass(frozen=True)
 class Profile:
-    """The cells of a set of rows, how many were unusable, and a checksum of their content."""
+    """A table of ``cells``, one per fold, class and input, for any number of categories.
 
-    cells: tuple[Cell, ...]
-    n_unusable: int
-    checksum: int
+    Only its sums over the folds are ever fetched: a row per class and input, as in a fitted model.
+    """
+
+    def __init__(self, cells: DataFrame) -> None:
+        self.cells = cells
+        self._memo = Memo()
 
     @classmethod
-    def measure(cls, rows: DataFrame, spec: FeatureSpec) -> Profile:
-        """Profile rows that have a ``fold`` column."""
-        marked = rows.withColumns(
-            {
-                "_class": F.when(is_usable(spec), F.col(spec.label)),
-                "_hash": F.xxhash64(*spec.columns),
-            }
+    def measure(cls, rows: DataFrame, spec: FeatureSpec, fold_column: str) -> Profile:
+        """Profile rows in one pass."""
+        marked = rows.select(
+            *spec.features,
+            F.col(fold_column).alias("_fold"),
+            F.when(is_usable(spec), F.col(spec.label).cast("string")).alias("_class"),
+            F.xxhash64(*spec.columns).alias("_hash"),
         )
-        summary = collect_per_input(
-            model_inputs(marked, spec, keep=["fold", "_class", "_hash"])
+        cells = (
+            model_inputs(marked, spec, keep=["_fold", "_class", "_hash"])
             .where(F.col("_class").isNotNull() | F.col("column_name").isNull())
-            .groupBy("fold", "_class", *CATEGORY_KEY)
-            .agg(F.sum("value"), F.min("value"), F.bit_xor("_hash").alias("checksum"))
-        )
-        cells = [
-            Cell(fold, label, Slot(column, category), total, lowest)
-            for fold, label, column, category, total, lowest, _ in summary
-        ]
-        return cls(
-            tuple(cell for cell in cells if cell.label is not None),
-            n_unusable=int(sum(cell.total for cell in cells if cell.label is None)),
-            checksum=reduce(xor, (row.checksum for row in summary if row.column_name is None), 0),
+            .groupBy("_fold", "_class", *CATEGORY_KEY)
+            .agg(F.sum("value"), F.min("value"), F.bit_xor("_hash"))
+            .toDF("fold", "label", *CATEGORY_KEY, "total", "lowest", "checksum")
         )
+        return cls(materialize(cells))
 
     def without_fold(self, fold: int) -> Profile:
         """The profile of the rows that are fitted on when ``fold`` is validated."""
-        return replace(self, cells=tuple(cell for cell in self.cells if cell.fold != fold))
+        return self._memo.get(fold, lambda: Profile(self.cells.where(F.col("fold") != fold)))
+
+    def count_classes(self) -> int:
+        """The number of distinct labels among the usable rows, without fetching them."""
+        return self.cells.agg(F.count_distinct("label")).first()[0]
 
     def totals(self, label: str | None = None) -> Counter[Slot]:
         """Each input's sum over one class or all rows. For a category, that is its count."""
         sums: Counter[Slot] = Counter()
-        for cell in self.cells:
+        for cell in self._usable:
             if label in (None, cell.label):
                 sums[cell.slot] += cell.total
         return sums
@@ -108,18 +97,41 @@ class Profile:
     @property
     def class_counts(self) -> Counter[str]:
         """The number of usable rows of each class."""
-        counts: Counter[str] = Counter()
-        for cell in self.cells:
-            if cell.slot == CONSTANT:
-                counts[cell.label] += int(cell.total)
-        return counts
+        return Counter({c.label: int(c.total) for c in self._usable if c.slot == CONSTANT})
 
     @property
     def has_negative_values(self) -> bool:
         """Whether any usable row has a numeric below zero."""
-        return any(cell.lowest < 0 for cell in self.cells)
+        return any(cell.lowest < 0 for cell in self._usable)
 
     @property
     def n_rows(self) -> int:
         """The number of usable rows."""
         return self.class_counts.total()
+
+    @property
+    def n_unusable(self) -> int:
+        """The number of the other rows."""
+        return int(sum(cell.total for cell in self._sums if cell.label is None))
+
+    @property
+    def checksum(self) -> int:
+        """A hash of the rows' content that ignores their order."""
+        return reduce(xor, (cell.checksum for cell in self._sums if cell.slot == CONSTANT), 0)
+
+    @property
+    def _usable(self) -> list[InputSum]:
+        return [cell for cell in self._sums if cell.label is not None]
+
+    @property
+    def _sums(self) -> list[InputSum]:
+        return self._memo.get("sums", self._fetch_sums)
+
+    def _fetch_sums(self) -> list[InputSum]:
+        sums = self.cells.groupBy("label", *CATEGORY_KEY).agg(
+            F.sum("total"), F.min("lowest"), F.bit_xor("checksum")
+        )
+        return [
+            InputSum(label, Slot(column, category), *figures)
+            for label, column, category, *figures in sums.collect()
+        ]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from operator import and_
 
@@ -13,13 +13,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.concurrency import Memo, T
 from foldwise.functions.vectors import category_code
 from foldwise.learning.encoding import OnInvalid, Vocabulary, build_encoder, slot_layout
 from foldwise.learning.profile import Profile, TrainingDataError, by_frequency, vocabulary_of
 from foldwise.operators.sampling import FOLDS, SEED, assign_folds, select_features
 from foldwise.operators.validation import is_usable, usable_rows
 from foldwise.spec import FeatureSpec, Slot
-from foldwise.workspace import materialize, persisted
+from foldwise.workspace import materialize, materialized_for_block, persisted
 
 # Partitions grow with the square root of the row count, from the first size up to the second:
 # small sets should not pay for many tasks in every iteration, and large ones must fit in memory.
@@ -28,16 +29,20 @@ _MAX_PARTITION_ROWS = 2_000_000
 
 _MAX_CONCURRENT_FITS = 12
 
+# Tells Spark ML that there are two classes, even if the rows at hand have only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The usable training rows, each with its ``fold``, and their profile.
+    """The usable training rows, each with its fold, and their profile.
 
     Attributes:
         spec: The column roles, with the key and both classes settled.
         folds: The number of validation folds, or ``None`` if the set is not to be tuned on.
         workers: How many fits may run at the same time.
-        is_arranged: Whether the rows are already laid out as ``arranged`` lays them out.
+        block: Inside ``cached``, what is to be released at its end.
+        memo: The encoders and vectors that this set shares with those derived from it.
     """
 
     rows: DataFrame
@@ -47,7 +52,8 @@ class TrainingSet:
     folds: int | None
     seed: int
     workers: int
-    is_arranged: bool = False
+    block: ExitStack | None = None
+    memo: Memo = field(default_factory=Memo)
 
     @classmethod
     def from_rows(
@@ -69,16 +75,16 @@ class TrainingSet:
         if spec.key is None:
             spec = replace(spec, key="_row_id")
             rows = materialize(rows.withColumn(spec.key, F.monotonically_increasing_id()))
+        fold = spec.output_name("fold")
         if folds is None:
-            rows = rows.withColumn("fold", F.lit(0))
+            rows = rows.withColumn(fold, F.lit(0))
         else:
-            rows = assign_folds(rows, spec.key, folds, seed)
-        profile = Profile.measure(rows, spec)
+            rows = assign_folds(rows, spec.key, folds, seed, fold)
+        profile = Profile.measure(rows, spec, fold)
         if spec.classes is None:
-            classes = tuple(by_frequency(profile.class_counts))
-            if len(classes) != 2:
-                raise TrainingDataError(f"{spec.label} has {len(classes)} classes instead of two")
-            spec = replace(spec, classes=classes)
+            if (n_classes := profile.count_classes()) != 2:
+                raise TrainingDataError(f"{spec.label} has {n_classes} classes instead of two")
+            spec = replace(spec, classes=tuple(by_frequency(profile.class_counts)))
         if workers is None:
             waves = 4 * rows.sparkSession.sparkContext.defaultParallelism
             workers = max(1, min(_MAX_CONCURRENT_FITS, waves // _partitions_for(profile.n_rows)))
@@ -99,10 +105,19 @@ class TrainingSet:
         """What each slot of the feature vector stands for."""
         return slot_layout(self.vocabulary, self.spec.numeric, self.on_invalid)
 
-    @cached_property
+    @property
     def encoder(self) -> PipelineModel:
         """The preparation pipeline, fitted on these rows."""
-        return build_encoder(self.rows, self.spec, self.vocabulary, self.on_invalid)
+        return self._once(
+            "encoder", lambda: build_encoder(self.rows, self.spec, self.vocabulary, self.on_invalid)
+        )
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Labelled rows as the ``(label, features)`` that Spark's classifiers expect."""
+        return self.encoder.transform(rows.select(self.spec.label, *self.spec.features)).select(
+            F.col(self.spec.output_name("label")).alias("label", metadata=_TWO_CLASSES),
+            F.col(self.spec.output_name("features")).alias("features"),
+        )
 
     @property
     def has_both_classes(self) -> bool:
@@ -128,7 +143,7 @@ class TrainingSet:
 
     def split_fold(self, fold: int) -> tuple[TrainingSet, DataFrame]:
         """The set to fit on when ``fold`` is validated, and the fold's rows that it can score."""
-        in_fold = F.col("fold") == fold
+        in_fold = F.col(self.spec.output_name("fold")) == fold
         profile = self.profile.without_fold(fold)
         fitting = replace(self, rows=self.rows.where(~in_fold), profile=profile)
         validation = self.rows.where(in_fold)
@@ -137,49 +152,60 @@ class TrainingSet:
             if unseen and self.on_invalid == OnInvalid.ERROR:
                 raise TrainingDataError(f"only fold {fold} has the {name} {unseen[0]!r}")
             if unseen and self.on_invalid == OnInvalid.SKIP:
-                validation = validation.where(~F.col(name).isin(unseen))
+                validation = validation.where(~F.col(name).cast("string").isin(unseen))
         return fitting, validation
 
     def shared_by(self, jobs: int) -> TrainingSet:
         """This set for one of several concurrent jobs, with its share of the workers."""
         return replace(self, workers=math.ceil(self.workers / jobs))
 
-    def arranged(self) -> TrainingSet:
-        """This set in even partitions whose content and order depend only on the rows' keys.
-
-        Spark ML draws its bootstrap and split samples by position. With a fixed layout, a
-        seeded fit is the same for any input files and cluster, and after a lost executor.
-        """
-        if self.is_arranged:
-            return self
-        key, partitions = self.spec.key, _partitions_for(self.profile.n_rows)
-        rows = self.rows.repartition(partitions, key).sortWithinPartitions(key)
-        return replace(self, rows=rows, is_arranged=True)
-
     @contextmanager
     def vectors(self, fits: int) -> Iterator[DataFrame | None]:
         """The arranged rows as ``(label, features)``, encoded once for ``fits`` solver runs.
 
-        They are checkpointed, so a solver's many jobs carry no lineage and a lost executor
-        costs only a read, and also cached if there are several runs. None are made for none.
+        They are checkpointed, so a solver's many jobs carry no lineage and a lost executor costs
+        only a read, and they are removed after use. Inside ``cached``, everyone who asks for the
+        same rows gets the same vectors, which last until its end. None are made for no fits.
         """
         if not fits:
             yield None
-            return
-        encoded = self.encoder.transform(self.arranged().rows)
-        stored = materialize(encoded.select("label", "features"))
-        with persisted(stored) if fits > 1 else nullcontext():
-            yield stored
+        elif self.block:
+            yield self._once("vectors", lambda: self.block.enter_context(self._stored_vectors()))
+        else:
+            with self._stored_vectors(reused=fits > 1) as vectors:
+                yield vectors
 
     @contextmanager
     def cached(self, worthwhile: bool = True) -> Iterator[TrainingSet]:
         """This set, arranged and cached for a ``with`` block. Nested blocks share the cache."""
-        if self.is_arranged or not worthwhile:
+        if self.block or not worthwhile:
             yield self
             return
-        arranged = self.arranged()
-        with persisted(arranged.rows):
-            yield arranged
+        with ExitStack() as block:
+            rows = block.enter_context(persisted(self._arranged_rows()))
+            yield replace(self, rows=rows, block=block, memo=Memo())
+
+    def _arranged_rows(self) -> DataFrame:
+        """The rows in even partitions whose content and order depend only on the rows' keys.
+
+        Spark ML draws its bootstrap and split samples by position. With a fixed layout, a
+        seeded fit is the same for any input files and cluster, and after a lost executor.
+        """
+        if self.block:
+            return self.rows
+        key, partitions = self.spec.key, _partitions_for(self.profile.n_rows)
+        return self.rows.repartition(partitions, key).sortWithinPartitions(key)
+
+    @contextmanager
+    def _stored_vectors(self, reused: bool = True) -> Iterator[DataFrame]:
+        with (
+            materialized_for_block(self.encode(self._arranged_rows())) as vectors,
+            persisted(vectors) if reused else nullcontext(),
+        ):
+            yield vectors
+
+    def _once(self, what: str, make: Callable[[], T]) -> T:
+        return self.memo.get((what, self.profile, self.spec, self.on_invalid), make)
 
 
 def _partitions_for(n_rows: int) -> int:

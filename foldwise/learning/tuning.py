@@ -48,8 +48,8 @@ def cross_validate(
     Args:
         grid: The candidates, of one or several algorithms; ``param_index`` is their position.
         scores: What to rank rows by: ``RAW``, ``PROBABILITY`` or both. The first gives ``auc``
-            and ``n_dropped``, a second ``auc_<score>``. A decision tree's or naive Bayes's raw
-            score does not order rows as its probability does.
+            and ``n_dropped``, a second the same with ``_<score>`` appended. A decision tree's or
+            naive Bayes's raw score does not order rows as its probability does.
         only_folds: Validate just these folds.
         on_fold: Called with a fold's trials as soon as they are known.
 
@@ -99,15 +99,15 @@ def _fold_trials(
 
     def trial(index: int) -> tuple:
         main, *others = measured.get(index, [_NOTHING_SCORED] * len(scores))
-        counts = fitting.profile.n_rows, sum(main[name] for name in COUNTS), main["n_dropped"]
-        aucs = [figures["auc"] for figures in (main, *others)]
+        counts = fitting.profile.n_rows, sum(main[name] for name in COUNTS)
+        results = [figures[name] for figures in (main, *others) for name in ("n_dropped", "auc")]
         algorithm, params = grid[index]
         named = {ALGORITHM_PARAM: algorithm.name, **params} if len(by_algorithm) > 1 else params
-        return index, fold, text_entries(named), *counts, *aucs
+        return index, fold, text_entries(named), *counts, *results
 
     schema = f"""param_index INT, fold INT, params {TEXT_ENTRIES},
         n_fit BIGINT, n_scored BIGINT, n_dropped BIGINT, auc DOUBLE"""
-    schema += "".join(f", auc_{score} DOUBLE" for score in scores[1:])
+    schema += "".join(f", n_dropped_{score} BIGINT, auc_{score} DOUBLE" for score in scores[1:])
     return local_frame(training.spark, map(trial, range(len(grid))), schema)
 
 

@@ -23,6 +23,8 @@ def classifier_weights(
 ) -> LinearModel:
     """The weights that reproduce a fitted classifier's raw scores from unscaled inputs."""
     if isinstance(classifier, NaiveBayesModel):
+        if classifier.getModelType() != "multinomial":
+            raise ValueError(f"{classifier.getModelType()} naive Bayes is not a table of weights")
         per_class = np.column_stack([classifier.pi.toArray(), classifier.theta.toArray()])
     else:
         log_odds = np.append(classifier.intercept, classifier.coefficients.toArray())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import key_hash
+from foldwise.names import require_unused, unused_name
 from foldwise.spec import FeatureSpec
 from foldwise.workspace import materialize
 
@@ -33,8 +34,9 @@ def assign_split(
     key: str | None = None,
     weights: Mapping[str, float] = SPLIT_WEIGHTS,
     seed: int = SEED,
+    column: str = "split",
 ) -> DataFrame:
-    """Add a ``split`` column that names each row's set. Nothing is shuffled or stratified.
+    """Add a new ``column`` that names each row's set. Nothing is shuffled or stratified.
 
     With a ``key``, the set is a hash of it, so it never changes as the table grows or is
     rewritten. Without one it is a seeded draw that depends on the rows' layout; store the
@@ -42,38 +44,45 @@ def assign_split(
     """
     if not weights or min(weights.values()) <= 0:
         raise ValueError(f"split weights must be positive: {weights}")
+    require_unused([column], rows.columns)
     total = sum(weights.values())
     limits = [round(_HASH_BUCKETS * share / total) for share in accumulate(weights.values())]
     *earlier, (last, _) = zip(weights, limits)
     split = F.lit(last)
     for name, limit in reversed(earlier):
-        split = F.when(F.col("_bucket") < limit, name).otherwise(split)
-    bucketed = rows.withColumn("_bucket", _bucket(key, "split", seed, _HASH_BUCKETS))
-    return bucketed.withColumn("split", split).drop("_bucket")
+        split = F.when(F.col(column) < limit, name).otherwise(split)
+    bucketed = rows.withColumn(column, _bucket(key, "split", seed, _HASH_BUCKETS))
+    return bucketed.withColumn(column, split)
 
 
 def train_test(
     rows: DataFrame, key: str | None = None, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
     """The training and test rows of a 70/30 split. A keyless draw is stored, so it holds."""
-    assigned = assign_split(rows, key, seed=seed)
+    column = unused_name("split", rows.columns)
+    assigned = assign_split(rows, key, seed=seed, column=column)
     if key is None:
         assigned = materialize(assigned)
-    return split_rows(assigned, TRAIN), split_rows(assigned, TEST)
+    return split_rows(assigned, TRAIN, column), split_rows(assigned, TEST, column)
 
 
-def split_rows(assigned: DataFrame, name: str) -> DataFrame:
+def split_rows(assigned: DataFrame, name: str, column: str = "split") -> DataFrame:
     """The rows that ``assign_split`` put into the set ``name``."""
-    return assigned.where(F.col("split") == name).drop("split")
+    return assigned.where(F.col(column) == name).drop(column)
 
 
 def assign_folds(
-    rows: DataFrame, key: str | None = None, folds: int = FOLDS, seed: int = SEED
+    rows: DataFrame,
+    key: str | None = None,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    column: str = "fold",
 ) -> DataFrame:
-    """Add the ``fold`` in which each row is validated, independently of its split."""
+    """Add a new ``column``: the fold in which each row is validated, whatever its split."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    return rows.withColumn("fold", _bucket(key, "fold", seed, folds))
+    require_unused([column], rows.columns)
+    return rows.withColumn(column, _bucket(key, "fold", seed, folds))
 
 
 def _bucket(key: str | None, purpose: str, seed: int, buckets: int) -> Column:

@@ -22,7 +22,7 @@ def _requirements(spec: FeatureSpec) -> dict[str, dict[str, Column]]:
         if spec.non_negative:
             rules[name]["negative"] = F.col(name) >= 0
     if spec.label and spec.classes:
-        rules[spec.label]["unknown_label"] = F.col(spec.label).isin(*spec.classes)
+        rules[spec.label]["unknown_label"] = F.col(spec.label).cast("string").isin(*spec.classes)
     return rules
 
 

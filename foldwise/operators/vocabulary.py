@@ -17,7 +17,8 @@ CATEGORY_KEY = ["column_name", "category"]
 
 def categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, column_name, category)`` row for each row and column, nulls included."""
-    return rows.unpivot(list(keep), list(columns), *CATEGORY_KEY)
+    texts = [F.col(name).cast("string").alias(name) for name in columns]
+    return rows.unpivot(list(keep), texts, *CATEGORY_KEY)
 
 
 def model_inputs(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +31,7 @@ def model_inputs(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -
     def cell(column: str | None, category: Column, value: Column) -> Column:
         return F.struct(
             F.lit(column).cast("string").alias("column_name"),
-            category.alias("category"),
+            category.cast("string").alias("category"),
             value.cast("double").alias("value"),
         )
 
@@ -95,7 +96,8 @@ def label_by_frequency(rows: DataFrame, training: DataFrame, column: str, key: s
 def pinned_label(column: str, classes: Sequence[str]) -> Column:
     """0 for the first class, 1 for the second and null for anything else."""
     negative, positive = classes
-    return F.when(F.col(column) == negative, 0.0).when(F.col(column) == positive, 1.0)
+    text = F.col(column).cast("string")
+    return F.when(text == negative, 0.0).when(text == positive, 1.0)
 
 
 def unseen_in_holdouts(assigned: DataFrame, columns: Sequence[str], key: str) -> DataFrame:

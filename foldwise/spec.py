@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from foldwise.names import unused_name
+
 
 class Slot(NamedTuple):
     """One model input: a numeric column, or the indicator of one category of a column."""
@@ -22,9 +24,10 @@ class FeatureSpec:
     """Names the label, the features and the row key of a table.
 
     Attributes:
-        label: Text column that holds the class; ``None`` for unlabelled rows.
+        label: The column that holds the class; ``None`` for unlabelled rows.
         numeric: Numeric feature columns, in slot order.
-        categorical: Text feature columns, in slot order. Values are compared exactly.
+        categorical: Categorical feature columns, in slot order. Like the label they may be text,
+            numbers or booleans, and their values are compared and sorted as exact text.
         key: Unique, non-null integer or text column. Splits and folds are hashes of it.
         classes: The negative and the positive class. If ``None``, the rarer of the two
             classes in the training rows is the positive one.
@@ -39,9 +42,12 @@ class FeatureSpec:
     non_negative: bool = False
 
     def __post_init__(self) -> None:
-        for name in ("numeric", "categorical", "classes"):
+        for name in ("numeric", "categorical"):
             if isinstance(getattr(self, name), list):
                 object.__setattr__(self, name, tuple(getattr(self, name)))
+        if self.classes is not None:
+            texts = (str(c).lower() if isinstance(c, bool) else str(c) for c in self.classes)
+            object.__setattr__(self, "classes", tuple(texts))
         if not self.features:
             raise ValueError("a feature spec needs at least one feature column")
         if len(set(self.columns)) < len(self.columns):
@@ -59,6 +65,10 @@ class FeatureSpec:
         """Every column with a role: key, label, numerics, categoricals."""
         return [name for name in (self.key, self.label) if name] + self.features
 
+    def output_name(self, usual: str) -> str:
+        """What a column that the library adds is called beside the columns with a role."""
+        return unused_name(usual, self.columns)
+
     def unlabelled(self, key: str, *, non_negative: bool = False) -> FeatureSpec:
         """The spec of new rows to score: the same features under another key, without a label."""
         return replace(self, label=None, classes=None, key=key, non_negative=non_negative)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.sources.filesystem import GeneratedName
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,12 +43,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return GeneratedName(purpose).under(shared_folder(spark))
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Where a job writes: the caller's folder, or else a new one, whose path is logged."""
+    folder = chosen or new_folder(spark, purpose)
+    logger.info("writing %s to %s", purpose, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, durably, so that every later reader sees the same result."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def materialized_for_block(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but Spark drops that checkpoint when the ``with`` block ends."""
+    spark, result = rows.sparkSession, materialize(rows)
+    try:
+        yield result
+    finally:
+        checkpoints = getattr(spark._jvm, "org.apache.spark.rdd.ReliableRDDCheckpointData")
+        checkpoints.cleanCheckpoint(spark._jsc.sc(), result._jdf.logicalPlan().rdd().id())
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as compressed Parquet that lasts until the application ends.
 

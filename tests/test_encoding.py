@@ -6,9 +6,9 @@ from math import inf, nan
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import category_code
-from foldwise.learning import profile
 from foldwise.learning.encoding import describe_slots, slots_of
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
@@ -105,10 +105,10 @@ def test_category_codes_in_short_and_long_vocabularies(rows_of, size):
     assert [code for (code,) in coded.collect()] == [*range(1, len(known) + 1), 0, 0]
 
 
-def test_an_identifier_is_refused_as_a_categorical(rows_of, monkeypatch):
-    monkeypatch.setattr(profile, "MAX_PROFILE_ROWS", 50)
-    with pytest.raises(TrainingDataError, match="too many distinct values"):
-        TrainingSet.from_rows(rows_of(map(str, range(60))), SPEC)
+def test_a_vocabulary_may_have_any_size(spark):
+    rows = spark.range(200_000).selectExpr("id", "if(id < 9, 'yes', 'no') y", "1D x", "-id c")
+    assert len(TrainingSet.from_rows(rows, SPEC).vocabulary["c"]) == 200_000
+    assert describe_slots(rows, SPEC).agg(F.count_distinct("slot")).first()[0] == 200_000
 
 
 def test_keyless_rows_get_stable_folds_even_if_they_are_equal(rows_of):

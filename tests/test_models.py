@@ -10,9 +10,17 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
-from foldwise.learning.algorithms import ALGORITHMS, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST
-from foldwise.learning.fitting import fit, fit_each, predict
+from foldwise.learning import training_set
+from foldwise.learning.algorithms import (
+    ALGORITHMS,
+    DECISION_TREE,
+    LOGISTIC_REGRESSION,
+    NAIVE_BAYES,
+    RANDOM_FOREST,
+)
+from foldwise.learning.fitting import fit, fit_each
 from foldwise.learning.nodes import node_table
+from foldwise.learning.prediction import predict
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.publishing import ModelTables
 from foldwise.learning.training_set import TrainingSet
@@ -104,6 +112,14 @@ def test_one_pinned_class_is_enough_for_all_but_logistic_regression(spark, new_r
     )
 
 
+def test_a_logistic_regression_is_fitted_on_all_partitions(training, models, monkeypatch):
+    monkeypatch.setattr(training_set, "_MIN_PARTITION_ROWS", 25)
+    spread = fit(training, LOGISTIC_REGRESSION.candidate()).stages[-1]
+    assert spread.summary.predictions.rdd.getNumPartitions() == 4
+    whole = models["Logistic Regression"].stages[-1]
+    np.testing.assert_allclose(spread.coefficients, whole.coefficients, rtol=1e-6)
+
+
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark, models):
     shuffled = toy_frame(spark).repartition(7).sortWithinPartitions("u")
     again = fit(TrainingSet.from_rows(shuffled, SPEC), RANDOM_FOREST.candidate())

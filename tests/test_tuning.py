@@ -12,7 +12,8 @@ from foldwise.learning.algorithms import (
     RANDOM_FOREST,
 )
 from foldwise.learning.algorithms.base import PROBABILITY, RAW
-from foldwise.learning.fitting import fit, fit_each, predict
+from foldwise.learning.fitting import fit, fit_each
+from foldwise.learning.prediction import predict
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.tuning import cross_validate, rank_candidates
@@ -38,7 +39,7 @@ def test_the_default_grids_vary_their_last_axis_fastest():
     [
         LOGISTIC_REGRESSION.grid(regParam=[0.05, 0.5, 2], elasticNetParam=[0, 1], maxIter=[1, 5]),
         DECISION_TREE.grid(maxDepth=[0, 1, 2, 3, 6, 10], maxBins=[4, 40]),
-        NAIVE_BAYES.grid(smoothing=[0.5, 20]),
+        NAIVE_BAYES.grid(smoothing=[0.5, 20], modelType=["multinomial", "complement", "gaussian"]),
         RANDOM_FOREST.grid(maxDepth=[1, 2, 4], numTrees=[1, 5, 20]),
         [algorithm.candidate() for algorithm in ALGORITHMS],
     ],
@@ -49,8 +50,11 @@ def test_shared_work_gives_the_trials_of_separate_fits(training, grid):
     expected = []
     for index, model in enumerate(fit_each(fitting, grid)):
         scored = predict(model, training.rows.where("fold = 2"), ["label"]).toPandas()
-        aucs = [pairwise_auc(scored.label, scored[c].round(12)) for c in ("raw_1", "probability")]
-        expected.append((index, 2, fitting.profile.n_rows, len(scored), 0, *aucs))
+        # Rounding restores ties, but a Gaussian model's probabilities really differ by that little.
+        if grid[index].params.get("modelType") != "gaussian":
+            scored = scored.round(12)
+        aucs = [pairwise_auc(scored.label, scored[name]) for name in ("raw_1", "probability")]
+        expected.append((index, 2, fitting.profile.n_rows, len(scored), 0, aucs[0], 0, aucs[1]))
     trials = cross_validate(training, grid, [RAW, PROBABILITY], only_folds=[2])
     assert_rows(trials.drop("params"), expected)
 
