@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from foldwise.frames import collect_at_most
 from foldwise.functions.literals import nested_literal
 from foldwise.functions.vectors import category_code
+from foldwise.operators.copies import IDENTITY, fold_copies, unfold_copies
 from foldwise.operators.joins import salted_join
 from foldwise.operators.vocabulary import CATEGORY_KEY, model_inputs
 from foldwise.spec import CONSTANT, FeatureSpec, Slot
@@ -57,8 +58,8 @@ def score_linear(
     each_model = F.posexplode(nested_literal(table, "ARRAY<ARRAY<ARRAY<DOUBLE>>>"))
     return (
         rows.withColumns(positions)
-        .select("*", each_model.alias("model", "_weights"))
-        .select(*keep, "model", raw_score(0), raw_score(1))
+        .select("*", each_model.alias("_model", "_weights"))
+        .select(*keep, F.col("_model").alias("model"), raw_score(0), raw_score(1))
     )
 
 
@@ -71,8 +72,9 @@ def score_weight_table(
 ) -> DataFrame:
     """Score rows with every model of a ``(run_id, input_column, category, weight_0/1)`` table.
 
-    Returns ``(run_id, <key>, *keep, raw_0, raw_1, prediction)``. Up to ``max_inline`` weights
-    travel with the plan; a larger table is joined to the rows instead.
+    Returns ``(run_id, <key>, *keep, raw_0, raw_1, prediction)`` per row and model, also for rows
+    that share a key. Up to ``max_inline`` weights travel with the plan; a larger table is joined
+    to the rows instead.
     """
     keep = [spec.key, *keep]
     terms = _terms(weights, spec)
@@ -123,6 +125,7 @@ def _score_by_join(
 ) -> DataFrame:
     # Inside a struct, null equals null, so constants and numerics find their terms.
     slot = F.struct(*CATEGORY_KEY).alias("_slot")
+    rows, keep = fold_copies(rows, keep, spec.features), [*keep, *IDENTITY]
     inputs = model_inputs(rows, spec, keep).select(*keep, slot, "value")
     # A constant of weight 0 gives every model a score for rows that match none of its terms.
     zeros = terms.selectExpr("run_id", "0D AS weight_0", "0D AS weight_1").distinct()
@@ -132,5 +135,5 @@ def _score_by_join(
         F.sum(_weighted(F.col("value"), F.col(f"weight_{label}"))).alias(f"raw_{label}")
         for label in (0, 1)
     ]
-    weighted = salted_join(inputs, terms, ["_slot"], spread_by=[spec.key])
-    return weighted.groupBy("run_id", *keep).agg(*raw_scores)
+    weighted = salted_join(inputs, terms, ["_slot"], spread_by=keep)
+    return unfold_copies(weighted.groupBy("run_id", *keep).agg(*raw_scores))

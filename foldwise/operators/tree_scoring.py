@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from foldwise.frames import collect_at_most
 from foldwise.functions.literals import nested_literal
 from foldwise.functions.vectors import category_code
+from foldwise.operators.copies import IDENTITY, fold_copies, unfold_copies
 from foldwise.operators.joins import salted_join
 from foldwise.spec import FeatureSpec
 
@@ -39,19 +40,19 @@ def score_node_table(
 
     The probability is the mean over the model's trees of the positive share where the row
     stops. Up to ``max_inline`` nodes travel with the plan; a larger table is joined to the
-    rows level by level instead.
+    rows level by level instead. Rows that share a key are scored apart.
     """
-    keep = [spec.key, *keep]
+    rows, keep = fold_copies(rows, [spec.key, *keep], spec.features), [spec.key, *keep, *IDENTITY]
     positives = F.col("count_1").cast("double")
     share = F.coalesce(F.try_divide(positives, positives + F.col("count_0")), F.lit(0.0))
     nodes = nodes.where("node_no > 0").withColumn("share", share).drop("count_0", "count_1")
     few = collect_at_most(nodes, max_inline)
-    stops = _walk_by_join(rows, spec, nodes) if few is None else _walk_inline(rows, spec, few, keep)
-    return (
-        stops.groupBy("run_id", *keep)
-        .agg(F.avg("share").alias("probability"))
-        .withColumn("prediction", (F.col("probability") >= _LEAST_POSITIVE).cast("double"))
-    )
+    if few is None:
+        stops = _walk_by_join(rows, spec, nodes, keep)
+    else:
+        stops = _walk_inline(rows, spec, few, keep)
+    scores = unfold_copies(stops.groupBy("run_id", *keep).agg(F.avg("share").alias("probability")))
+    return scores.withColumn("prediction", (F.col("probability") >= _LEAST_POSITIVE).cast("double"))
 
 
 def _walk_inline(
@@ -100,16 +101,19 @@ def _steps(nodes: list[Row], spec: FeatureSpec, known: dict[str, list[str]]) ->
     return steps
 
 
-def _walk_by_join(rows: DataFrame, spec: FeatureSpec, nodes: DataFrame) -> DataFrame:
+def _walk_by_join(
+    rows: DataFrame, spec: FeatureSpec, nodes: DataFrame, keep: Sequence[str]
+) -> DataFrame:
     """Walk every tree with one salted join per level; every row of a tree meets its root."""
-    column, node_no = F.col("input_column"), F.col("node_no")
-    tests = {name: F.col(name) > F.col("threshold") for name in spec.numeric}
-    tests |= {name: F.col(name) == F.col("category") for name in spec.categorical}
+    rows = rows.select(*keep, F.struct(*spec.features).alias("_inputs"))
+    column, node_no, inputs = F.col("input_column"), F.col("node_no"), F.col("_inputs")
+    tests = {name: inputs[name] > F.col("threshold") for name in spec.numeric}
+    tests |= {name: inputs[name].cast("string") == F.col("category") for name in spec.categorical}
     passed = F.coalesce(*(F.when(column == name, test) for name, test in tests.items()))
     child = F.try_multiply(node_no, F.lit(2)) + F.when(passed, 1).otherwise(0)
 
     roots = nodes.where(node_no == 1).select("run_id", "tree_no", "node_no", "share")
-    walk = salted_join(rows, roots, [], spread_by=[spec.key])
+    walk = salted_join(rows, roots, [], spread_by=keep)
     nodes = nodes.withColumnRenamed("share", "_node_share")
     for level in range(nodes.agg(F.max(node_no)).first()[0].bit_length()):
         at_level = nodes.where(node_no.between(2**level, 2 ** (level + 1) - 1))
@@ -118,6 +122,6 @@ def _walk_by_join(rows: DataFrame, spec: FeatureSpec, nodes: DataFrame) -> DataF
             "share": F.coalesce("_node_share", "share"),
             "node_no": F.when(column.isNotNull(), child),
         }
-        met = salted_join(walk, at_level, on, "left", spread_by=[spec.key])
+        met = salted_join(walk, at_level, on, "left", spread_by=keep)
         walk = met.withColumns(moves).select(walk.columns)
     return walk

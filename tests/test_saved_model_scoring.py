@@ -9,7 +9,7 @@ from foldwise.plans import scoring_sql
 from foldwise.sources.census import ARRIVALS, CENSUS
 from foldwise.sources.datasets import SCHEMAS, load
 from foldwise.sources.quarantine import quarantine_rows, score_to_table
-from foldwise.sources.versions import VersionedTable
+from foldwise.sources.tables import VersionedTable
 from foldwise.spec import FeatureSpec
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, assert_same_rows, run_sql
@@ -35,6 +35,20 @@ def test_both_ways_of_scoring_agree_with_sql(spark, odd_dir, score, table, sql,
     assert_same_rows(scored.toArrow(), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize("max_inline", [0, 10_000])
+def test_rows_that_share_a_key_are_scored_apart_either_way(frame, max_inline):
+    rows = frame([(1, 3.0), (1, 3.0), (1, 9.0)], "id INT, threshold DOUBLE")
+    spec = FeatureSpec(None, ("threshold",), (), "id")
+    terms = [(1, "m", None, None, 0.0, 1.0), (2, "m", "threshold", None, 0.0, 2.0)]
+    tree = [("m", 0, 1, "threshold", 5.0, None, 4, 4)]
+    tree += [("m", 0, 2, None, None, None, 3, 1), ("m", 0, 3, None, None, None, 1, 3)]
+    weights, nodes = frame(terms, SCHEMAS["model_weights"]), frame(tree, SCHEMAS["model_nodes"])
+    linear = score_weight_table(rows, spec, weights, max_inline=max_inline)
+    assert_rows(linear.select("raw_1"), [(7.0,), (7.0,), (19.0,)])
+    trees = score_node_table(rows, spec, nodes, max_inline=max_inline)
+    assert_rows(trees.select("probability"), [(0.25,), (0.25,), (0.75,)])
+
+
 def test_the_deepest_tree_that_node_numbers_allow(frame):
     chain = [("m", 0, 2**n - 1, "x", float(n), None, 63 - n, n) for n in range(64)]
     rows = frame([(1, 5.0), (2, 40.5), (3, 99.0)], "id INT, x DOUBLE")
