@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numbers import is_finite
-from foldwise.operators.ordering import EARLIER_ROWS, SLICE, ordered_slices
+from foldwise.operators.ordering import EARLIER_ROWS, SLICE, one_task_per_slice, ordered_slices
 
 COUNTS = ["n_positive", "n_negative", "n_dropped"]
 
@@ -62,8 +62,8 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     within even slices of the sorted scores and then between the slices, so a huge group is
     shared by many tasks.
     """
-    steps = _with_tied_pairs(ordered_slices(score_counts(scores, by), by, ["score"]))
-    slices = _merge_steps(steps, [*by, SLICE], "score")
+    steps = one_task_per_slice(ordered_slices(score_counts(scores, by), by, ["score"]))
+    slices = _merge_steps(_with_tied_pairs(steps), [*by, SLICE], "score")
     return _share_of_pairs(_merge_steps(slices, by, SLICE), by)
 
 

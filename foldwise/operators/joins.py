@@ -51,6 +51,17 @@ def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.expr(f"{key} IN ({', '.join(map(str, frequent))})") if frequent else F.lit(False)
 
 
+def in_large_group(rows: DataFrame, by: Sequence[str], min_rows: int) -> Column | None:
+    """A condition for the groups of at least ``min_rows``, counted exactly; ``None`` without any.
+
+    It names the 1,000 largest at most, because any further group is too small to be hot.
+    """
+    key = F.xxhash64(*by) if by else F.lit(0)
+    sizes = rows.select(key.alias("key")).groupBy("key").count().where(F.col("count") >= min_rows)
+    largest = sizes.orderBy(F.desc("count"), "key").take(round(1 / _HOT_SHARE))
+    return key.isin([row.key for row in largest]) if largest else None
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -39,7 +39,9 @@ def auc_against_logged(scores: DataFrame, runs: DataFrame, tolerance: float = 0.
     """Each finished run's current AUC, ``degraded`` if it lost more than ``tolerance``."""
     logged = finished_runs(runs).select("run_id", "experiment", F.col("auc").alias("logged_auc"))
     loss = F.round(F.col("logged_auc") - F.col("auc"), _LOSS_DECIMALS)
-    return logged.join(roc_auc(scores, ["run_id"]), "run_id").select(
+    finished = Lookup(logged.select("run_id"), ["run_id"])
+    current = roc_auc(finished.join_to(scores, "left_semi", spread_by=["record_id"]), ["run_id"])
+    return logged.join(current, "run_id").select(
         *logged.columns,
         (F.col("n_positive") + F.col("n_negative")).alias("n_valid"),
         F.col("auc").alias("current_auc"),
@@ -95,7 +97,13 @@ def challenge_incumbent(scores: DataFrame, incumbent_id: str | None) -> DataFram
     defended = valid.where(F.col("run_id") == incumbent).select(
         "record_id", "label", F.col("score").alias("incumbent")
     )
-    shared = valid.where(F.col("run_id") != incumbent).join(defended, ["record_id", "label"])
+    shared = salted_join(
+        valid.where(F.col("run_id") != incumbent),
+        defended,
+        ["record_id", "label"],
+        spread_by=["run_id"],
+        only=has_hot_key(scores, ["record_id"]),
+    )
     return auc_per_score(shared, ["score", "incumbent"], ["run_id"]).select(
         "run_id",
         incumbent.alias("incumbent_id"),

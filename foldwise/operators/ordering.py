@@ -33,6 +33,12 @@ def ordered_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Lay slices out for a window over them. Hashing them instead would make some collide."""
+    n_tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(n_tasks, SLICE)
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window computation that can be done slice by slice.
@@ -87,11 +93,11 @@ def earlier_max(value: Column) -> Scan:
     )
 
 
-def next_value(value: Column, falling: Column) -> Scan:
-    """A non-null column's value in the next row, for rows ordered by ``falling`` descending."""
+def next_value(value: Column, falling: Column | None = None, rising: Column | None = None) -> Scan:
+    """A non-null column's value in the next row, in the order of ``falling`` or of ``rising``."""
     return Scan(
         value,
-        F.max_by(value, falling),
+        F.min_by(value, rising) if falling is None else F.max_by(value, falling),
         lambda column, window: F.lead(column).over(window),
         F.coalesce,
     )
@@ -125,7 +131,8 @@ def scan_groups(
         .where(F.col("_n_slices") > 1)
     )
     return (
-        sliced.withColumns({name: scan.window(scan.value, within) for name, scan in scans.items()})
+        one_task_per_slice(sliced)
+        .withColumns({name: scan.window(scan.value, within) for name, scan in scans.items()})
         .join(F.broadcast(carried), group_slice == F.col("_group_slice"), "left")
         .select(
             *rows.columns,

@@ -1,6 +1,6 @@
 """Approximate AUC and drawable ROC curves from fixed-size summaries, without ranking the rows.
 
-Each class of each group is summarized by ``QUANTILES`` weighted scores. The summary's
+Each class of each group is summarized by up to ``QUANTILES`` weighted scores. The summary's
 distribution is within ``1 / QUANTILES + 1 / ACCURACY`` of the true one at every threshold,
 whatever the range, skew or ties of the scores, and the AUC is within twice that.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.literals import nested_literal
 from foldwise.operators.auc import histogram_auc, is_valid
+from foldwise.operators.joins import in_large_group
 from foldwise.operators.ordering import ALL_ROWS
 from foldwise.operators.roc import with_origin
 
@@ -21,6 +22,7 @@ QUANTILES = 2_000
 ACCURACY = 5_000
 
 # A huge group's partial sketches are merged by up to ``_SHARDS`` tasks instead of one.
+_HUGE_GROUP_ROWS = 2_000_000
 _SHARDS = 64
 _PARTITIONS_PER_SHARD = 32
 
@@ -28,7 +30,9 @@ _PARTITIONS_PER_SHARD = 32
 def score_summary(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows like those of ``score_counts``, with exact totals but a bounded number per group."""
     valid, label = is_valid(), F.col("label")
-    shard = F.floor(F.spark_partition_id() / _PARTITIONS_PER_SHARD) % _SHARDS
+    shard, is_huge = F.lit(0), in_large_group(scores, by, _HUGE_GROUP_ROWS)
+    if is_huge is not None:
+        shard = F.when(is_huge, F.floor(F.spark_partition_id() / _PARTITIONS_PER_SHARD) % _SHARDS)
     midpoints = nested_literal([(i + 0.5) / QUANTILES for i in range(QUANTILES)], "ARRAY<DOUBLE>")
     sketches = (
         scores.select(
@@ -43,21 +47,26 @@ def score_summary(scores: DataFrame, by: Sequence[str]) -> DataFrame:
             F.percentile_approx("score", midpoints, ACCURACY).alias("quantiles"),
         )
     )
+
+    # With fewer rows than quantiles, every row is some quantile, and one of each is enough.
+    n_points = F.least("n_rows", F.lit(QUANTILES)).cast("int")
+    points = F.transform(
+        F.sequence(F.lit(0), n_points - 1),
+        lambda point: F.col("quantiles")[((point + 0.5) * QUANTILES / n_points).cast("int")],
+    )
+    sketches = sketches.withColumn("quantiles", points)
     if by:
         sketches = sketches.repartition(*by)
 
-    def rows_below(quantile: Column) -> Column:
-        return F.floor(quantile * F.col("n_rows") / QUANTILES + 0.5)
+    def rows_below(point: Column) -> Column:
+        return F.floor(point * F.col("n_rows") / n_points + 0.5)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("weight")).otherwise(0))
 
-    quantile = F.col("quantile")
-    weight = F.coalesce(rows_below(quantile + 1) - rows_below(quantile), "n_rows")
     return (
-        sketches.select("*", F.posexplode_outer("quantiles").alias("quantile", "score"))
-        .withColumn("weight", weight)
-        .where("weight > 0")
+        sketches.select("*", F.posexplode_outer("quantiles").alias("point", "score"))
+        .withColumn("weight", rows_below(F.col("point") + 1) - rows_below(F.col("point")))
         .groupBy(*by, "score")
         .agg(
             rows_where(label == 1).alias("n_positive"),

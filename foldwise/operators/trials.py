@@ -18,6 +18,7 @@ from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import rank_groups
 from foldwise.operators.runs import FAILED, RUNNING, scored_runs
 from foldwise.operators.sampling import FOLDS
+from foldwise.workspace import materialize
 
 # Mean AUCs are compared at this many decimals, so that summation order never decides a tie.
 AUC_DECIMALS = 12
@@ -118,15 +119,15 @@ def winning_params(trials: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 def param_value_effects(trials: DataFrame, runs: DataFrame, folds: int = FOLDS) -> DataFrame:
     """How far the points with each hyperparameter value fall short of their run's best point."""
+    points = materialize(_eligible_points_with_params(trials, folds))
     tuned_runs = (
-        grid_points(trials, folds=folds)
-        .groupBy("run_id")
+        points.groupBy("run_id")
         .agg(F.max("cv_auc").alias("top_auc"))
         .join(runs.select("run_id", "algorithm"), "run_id", "left")
     )
     return (
         Lookup(tuned_runs, ["run_id"])
-        .join_to(_eligible_points_with_params(trials, folds), spread_by=["param_index"])
+        .join_to(points, spread_by=["param_index"])
         .withColumn("gap", F.round(F.col("top_auc") - F.col("cv_auc"), AUC_DECIMALS))
         .select("*", F.inline("params").alias("param_name", "param_value"))
         .groupBy("algorithm", "param_name", "param_value")

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from foldwise.operators import sketches
 from foldwise.operators.auc import auc_per_score, histogram_auc, label_scores, roc_auc
 from foldwise.operators.monitoring import most_used_run
 from foldwise.operators.roc import best_operating_point, roc_curve
@@ -101,9 +102,10 @@ def test_a_thinned_curve_keeps_the_exact_area(noisy, many_slices):
     assert np.trapezoid(tpr, fpr) == pytest.approx(roc_auc(noisy).first().auc, abs=1e-12)
 
 
-@pytest.fixture(scope="module")
-def hard_scores(spark):
+@pytest.fixture
+def hard_scores(spark, monkeypatch):
     """Distributions that defeat fixed bins, in enough partitions to shard the sketches."""
+    monkeypatch.setattr(sketches, "_HUGE_GROUP_ROWS", 10_000)
     rows = spark.range(0, 60_000, 1, 70).selectExpr(
         "id", "double(id % 5 = 0) AS label", "pmod(hash(id), 1000000) / 1e6 + label / 3 AS x"
     )
@@ -128,10 +130,10 @@ def assert_close_to_exact(estimates, exact):
         assert estimate[-1] == pytest.approx(truth[-1], abs=0.0014)
 
 
-def assert_sketches_follow_the_curves(sketches, scores):
+def assert_sketches_follow_the_curves(curves, scores):
     scores = scores.toPandas().replace([inf, -inf], nan).dropna().query("label in (0, 1)")
     runs = {name: rows for name, rows in scores.groupby("run_id") if rows.label.nunique() == 2}
-    drawn = dict(list(sketches.toPandas().sort_values("point_no").groupby("run_id")))
+    drawn = dict(list(curves.toPandas().sort_values("point_no").groupby("run_id")))
     assert drawn.keys() == runs.keys()
     for name, points in drawn.items():
         rates = points[["fpr", "tpr"]].to_numpy()
@@ -168,3 +170,9 @@ def test_the_sketch_jobs_on_the_stored_predictions(spark, larger_data_dir):
         evaluation.roc_curve_sketch(spark, larger_data_dir),
         evaluation.label_scores(spark, larger_data_dir),
     )
+
+
+def test_stored_curves_lie_in_files_of_disjoint_run_ranges(spark, larger_data_dir, many_slices):
+    by_file = evaluation.roc_curve_store(spark, larger_data_dir).groupBy(F.input_file_name())
+    ranges = sorted(ends for _, *ends in by_file.agg(F.min("run_id"), F.max("run_id")).collect())
+    assert len(ranges) > 4 and all(one[1] <= other[0] for one, other in zip(ranges, ranges[1:]))

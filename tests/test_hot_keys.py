@@ -1,11 +1,13 @@
 """The building blocks that keep a huge group out of a single task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foldwise.operators import ordering
-from foldwise.operators.joins import Lookup, has_hot_key, salted_join
+from foldwise.operators.joins import Lookup, has_hot_key, in_large_group, salted_join
 from tests.support import assert_rows
 
 
@@ -19,9 +21,16 @@ def skewed(spark):
     )
 
 
-def test_slices_are_even_despite_hot_groups(skewed, many_slices):
-    sizes = ordering.ordered_slices(skewed, ["grp"], ["id"]).groupBy(ordering.SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 4_000 / 8 * 1.5
+def test_the_tasks_of_the_window_stage_are_even_despite_hot_groups(skewed, many_slices):
+    scanned = ordering.scan_groups(skewed, ["grp"], ["id"], place=ordering.position())
+    sizes = Counter(task for _, task in scanned.select("place", F.spark_partition_id()).collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 4_000 / 8 * 1.5
+
+
+def test_large_groups_are_found_exactly(skewed):
+    large = skewed.where(in_large_group(skewed, ["grp"], 500)).select("grp").distinct()
+    assert_rows(large, [(None,), (50,)])
+    assert in_large_group(skewed, ["grp"], 2_001) is None
 
 
 @pytest.mark.parametrize("by", [["grp"], []])
