@@ -27,6 +27,9 @@ from foldwise.workspace import persisted
 
 logger = logging.getLogger(__name__)
 
+# A resumable run's id starts with this many digits for its tuning, and has as many for the rest.
+_ID_DIGITS = 16
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -36,8 +39,10 @@ class RunSettings:
         grid: The candidates. A single one is fitted without tuning.
         score: What tuning, the ``auc`` metric and the ROC curve rank rows by.
         auc_only: Record no parameters, curve or other metrics. The model is still saved.
-        resumable: Derive the run's id from its settings and training rows. Starting the same
-            run again then reuses its stored trials, or does nothing if it has finished.
+        keep_predictions: Store the scored test rows, which must then have an integer key.
+        resumable: Derive the run's id from its settings and rows. Starting the same run again
+            then reuses its stored trials, or does nothing if it has finished. Other test rows
+            make a new run, which takes over the trials and is evaluated afresh.
     """
 
     grid: Sequence[Candidate]
@@ -45,6 +50,7 @@ class RunSettings:
     tags: Mapping[str, str] = field(default_factory=dict)
     score: str = RAW
     auc_only: bool = False
+    keep_predictions: bool = False
     resumable: bool = False
 
     def __post_init__(self) -> None:
@@ -83,7 +89,10 @@ def run_experiment(
     """
     if max_folds is not None and not settings.resumable:
         raise ValueError("only a resumable run can stop after some folds")
-    run_id = _fingerprint(training, settings) if settings.resumable else None
+    key_type = None if test is None else dict(test.dtypes).get(training.spec.key)
+    if settings.keep_predictions and key_type not in ("tinyint", "smallint", "int", "bigint"):
+        raise ValueError("keeping predictions needs test rows with an integer key")
+    run_id = _resumable_id(training, test, settings) if settings.resumable else None
     stored = store.find_run(run_id) if run_id else None
     if stored and stored.status == FINISHED:
         return stored
@@ -120,13 +129,27 @@ def run_experiments(
         return run_concurrently(training.spark, tasks, training.workers)
 
 
-def _fingerprint(training: TrainingSet, settings: RunSettings) -> str:
-    """An id that changes with anything that would make stored trials wrong to reuse."""
+def _resumable_id(training: TrainingSet, test: DataFrame | None, settings: RunSettings) -> str:
+    """A digest of all that decides the trials, and then one of all that decides the rest."""
+    spec = training.spec
     grid = [(algorithm.name, sorted(params.items())) for algorithm, params in settings.grid]
     job = settings.experiment, sorted(settings.tags.items()), settings.score, grid
     folding = training.on_invalid.value, training.folds, training.seed
-    content = training.spec, training.profile.n_rows, training.profile.checksum
-    return hashlib.blake2b(repr((job, folding, content)).encode(), digest_size=16).hexdigest()
+    tuning = job, folding, spec, training.profile.n_rows, training.profile.checksum
+    outputs = settings.auc_only, settings.keep_predictions
+    if test is not None:
+        row = F.to_json(F.struct(*(name for name in spec.columns if name in test.columns)))
+        outputs += tuple(test.agg(F.count("*"), F.sum(F.xxhash64(row).cast("decimal(20)"))).first())
+    digests = (hashlib.sha256(repr(part).encode()).hexdigest() for part in (tuning, outputs))
+    return "".join(digest[:_ID_DIGITS] for digest in digests)
+
+
+def _take_over_trials(run: Run) -> None:
+    """Copy the trials that only other runs of the same tuning have stored."""
+    same_tuning = run.store.trials.read().where(F.col("run_id").startswith(run.run_id[:_ID_DIGITS]))
+    lacking = same_tuning.join(run.stored_trials(), "fold", "left_anti")
+    if not lacking.isEmpty():
+        run.log_trials(lacking.dropDuplicates(["param_index", "fold"]), F.col("attempt"))
 
 
 def _check_rows(
@@ -149,6 +172,8 @@ def _choose(
     """The winner, or ``None`` while folds remain to be validated."""
     if len(settings.grid) == 1:
         return settings.grid[0]
+    if settings.resumable:
+        _take_over_trials(run)
     trials = run.stored_trials()
     attempt_by_fold = dict(trials.groupBy("fold").agg(F.max("attempt")).collect())
     missing = [fold for fold in range(training.folds) if fold not in attempt_by_fold]
@@ -164,10 +189,10 @@ def _choose(
     ranking = rank_candidates(trials, settings.grid, training.folds)
     if not ranking:
         raise TrainingDataError("no grid point has an AUC in every fold")
-    best_by_algorithm = {c.algorithm.name: cv_auc for c, cv_auc in reversed(ranking)}
-    if len(best_by_algorithm) > 1:
-        run.metrics.update({f"cv_auc {name}": auc for name, auc in best_by_algorithm.items()})
-    winner, run.metrics["cv_auc"] = ranking[0]
+    winner, cv_auc = ranking[0]
+    best = {f"cv_auc {c.algorithm.name}": auc for c, auc in reversed(ranking)}
+    if not settings.auc_only:
+        run.metrics.update(best if len(best) > 1 else {}, cv_auc=cv_auc)
     return winner
 
 
@@ -179,23 +204,31 @@ def _complete(
     winner: Candidate,
 ) -> None:
     model = fit(training, winner)
-    run.metrics["n_train"] = training.profile.n_rows
+    metrics = {"n_train": training.profile.n_rows}
     if test is None:
         run.log_model(model)
     else:
         scores = winner.algorithm.score_model(model, training, test.where(training.can_score()))
-        run.metrics |= _save_and_evaluate(run, model, scores, settings)
+        metrics |= _save_and_evaluate(run, model, scores, settings)
     if settings.auc_only:
-        run.metrics = {"auc": run.metrics.get("auc")}
+        run.metrics["auc"] = metrics.get("auc")
     else:
-        run.algorithm = winner.algorithm.name
-        run.params.update({ALGORITHM_PARAM: run.algorithm, **winner.params})
+        run.log(params={ALGORITHM_PARAM: winner.algorithm.name, **winner.params}, metrics=metrics)
+
+
+def _as_predictions(scores: DataFrame) -> DataFrame:
+    return scores.select(
+        F.col("key").cast("bigint").alias("record_id"),
+        "label",
+        F.array("raw_0", RAW).alias("raw_prediction"),
+        F.array(1 - F.col(PROBABILITY), PROBABILITY).alias("probability"),
+    )
 
 
 def _save_and_evaluate(
     run: Run, model: PipelineModel, scores: DataFrame, settings: RunSettings
 ) -> dict[str, float | None]:
-    """Save the model, store the curve and measure the holdout, side by side."""
+    """Save the model, store the curve and predictions and measure the holdout, side by side."""
 
     def log_curve() -> None:
         run.log_curve(roc_curve(scores.withColumnRenamed(settings.score, "score")))
@@ -203,6 +236,8 @@ def _save_and_evaluate(
     tasks = [auc_per_score(scores, [RAW, PROBABILITY]).first, partial(run.log_model, model)]
     if not settings.auc_only:
         tasks.append(log_curve)
+    if settings.keep_predictions:
+        tasks.append(partial(run.log_predictions, _as_predictions(scores)))
     with persisted(scores):
         measured, *_ = run_concurrently(scores.sparkSession, tasks)
     main = measured[settings.score]

@@ -4,6 +4,9 @@ A call is a ``start``, ``tag``, ``param``, ``metric`` or ``end``. A run's calls
 ``called_at`` and then ``call_id``. The first start and the first value of a parameter count;
 for the rest, the last call does. Only minima and maxima are taken, so repeated, late and
 shuffled calls change nothing, and a very busy run shrinks before the shuffle.
+
+The library's own runs send three more kinds: ``reopen`` undoes an end, ``retract_metric`` undoes
+a metric, and ``model_path`` says where the run's model is.
 """
 
 from __future__ import annotations
@@ -14,19 +17,23 @@ from pyspark.sql import functions as F
 from foldwise.functions.entries import merge_entries
 from foldwise.operators.runs import ALGORITHM_PARAM, DEFAULT_EXPERIMENT, FINISHED, RUNNING, param
 
+REOPEN = "reopen"
+RETRACT_METRIC = "retract_metric"
+MODEL_PATH = "model_path"
+
 
-def _call() -> Column:
-    return F.struct("called_at", "call_id", "text_value", "number_value")
+def _call(*first_by: Column) -> Column:
+    return F.struct(*first_by, "called_at", "call_id", "kind", "text_value", "number_value")
 
 
-def first_call(condition: Column) -> Column:
+def first_call(condition: Column, *first_by: Column) -> Column:
     """Aggregate: the earliest call that meets the condition, as a struct."""
-    return F.min(F.when(condition, _call()))
+    return F.min(F.when(condition, _call(*first_by)))
 
 
-def last_call(condition: Column) -> Column:
+def last_call(condition: Column, *first_by: Column) -> Column:
     """Aggregate: the latest call that meets the condition, as a struct."""
-    return F.max(F.when(condition, _call()))
+    return F.max(F.when(condition, _call(*first_by)))
 
 
 def experiment_of(start: Column) -> Column:
@@ -35,43 +42,51 @@ def experiment_of(start: Column) -> Column:
 
 
 def status_of(end: Column) -> Column:
-    """The status that an end call gives; null without a call."""
-    return F.when(end.isNotNull(), F.coalesce(end["text_value"], F.lit(FINISHED)))
+    """The status that an end or reopen call gives; null without a call."""
+    return F.when(end["kind"] == REOPEN, RUNNING).when(
+        end.isNotNull(), F.coalesce(end["text_value"], F.lit(FINISHED))
+    )
+
 
+def logged_changes(calls: DataFrame, batch: Column | None = None) -> DataFrame:
+    """What the calls say about each run; null where they are silent.
 
-def logged_changes(calls: DataFrame) -> DataFrame:
-    """What the calls say about each run, as a run row that is null where they are silent."""
-    kind, name, call = F.col("kind"), F.col("name"), F.col("call")
-    is_named = kind.isin("tag", "param", "metric")
+    Calls of a higher ``batch`` count as later, whatever their times.
+    """
+    kind, name, topic, call = F.col("kind"), F.col("name"), F.col("topic"), F.col("call")
+    subject = F.when(kind == REOPEN, "end").when(kind == RETRACT_METRIC, "metric").otherwise(kind)
+    is_named = subject.isin("tag", "param", "metric")
     first_counts = kind.isin("start", "param")
+    order = [] if batch is None else [batch]
+    decisive = F.coalesce(first_call(first_counts, *order), last_call(~first_counts, *order))
+
+    def only(of_topic: str) -> Column:
+        return F.max(F.when(topic == of_topic, call)).alias(of_topic)
 
     def entries(of_kind: str, value: str) -> Column:
-        entry = F.struct(name, call[value].alias("val"))
-        return F.sort_array(F.collect_list(F.when((kind == of_kind) & name.isNotNull(), entry)))
+        entry, is_wanted = F.struct(name, call[value].alias("val")), call["kind"] == of_kind
+        return F.sort_array(F.collect_list(F.when(is_wanted & name.isNotNull(), entry)))
 
-    start, end = F.max(F.when(kind == "start", call)), F.max(F.when(kind == "end", call))
     return (
-        calls.groupBy("run_id", "kind", F.when(is_named, name).alias("name"))
-        .agg(F.coalesce(first_call(first_counts), last_call(~first_counts)).alias("call"))
+        calls.groupBy("run_id", subject.alias("topic"), F.when(is_named, name).alias("name"))
+        .agg(decisive.alias("call"))
         .groupBy("run_id")
         .agg(
-            experiment_of(start).alias("experiment"),
-            status_of(end).alias("status"),
-            start["called_at"].alias("start_time"),
-            end["called_at"].alias("end_time"),
+            *map(only, ("start", "end", MODEL_PATH)),
             entries("tag", "text_value").alias("tags"),
             entries("param", "text_value").alias("params"),
             entries("metric", "number_value").alias("metrics"),
+            entries(RETRACT_METRIC, "number_value")["name"].alias("retracted"),
         )
     )
 
 
-def apply_changes(changes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The new row of every run that ``changes`` starts or touches.
+def apply_changes(changes: DataFrame, runs: DataFrame, how: str = "left") -> DataFrame:
+    """The new row of every run that ``changes`` touches; with a ``full`` join, the others too.
 
     Changes count as newer than ``runs``: they replace the status, tags and metrics, but never
-    a stored parameter, experiment or start time. A run that is neither stored nor started gets
-    a null experiment.
+    a stored parameter, experiment or start time. The added column ``is_known`` is false for a
+    run that is neither stored nor started.
     """
 
     def stored(column: str) -> Column:
@@ -80,20 +95,28 @@ def apply_changes(changes: DataFrame, runs: DataFrame) -> DataFrame:
     def logged(column: str) -> Column:
         return F.col(f"logged.{column}")
 
+    def is_standing(metric: Column) -> Column:
+        return ~F.array_contains(F.coalesce(logged("retracted"), F.array()), metric["name"])
+
+    start, end, model = logged("start"), logged("end"), logged(MODEL_PATH)
+    end_time = F.when(end.isNull(), stored("end_time")).when(end["kind"] == "end", end["called_at"])
+    model_path = F.when(model.isNull(), stored("model_path")).otherwise(model["text_value"])
+    metrics = merge_entries(logged("metrics"), F.filter(stored("metrics"), is_standing))
     return (
         changes.alias("logged")
-        .join(runs.alias("stored"), "run_id", "left")
+        .join(runs.withColumn("is_stored", F.lit(True)).alias("stored"), "run_id", how)
         .select(
             "run_id",
-            F.coalesce(stored("experiment"), logged("experiment")).alias("experiment"),
+            F.coalesce(stored("experiment"), experiment_of(start)).alias("experiment"),
             "algorithm",
-            F.coalesce(logged("status"), stored("status"), F.lit(RUNNING)).alias("status"),
-            F.coalesce(stored("start_time"), logged("start_time")).alias("start_time"),
-            F.coalesce(logged("end_time"), stored("end_time")).alias("end_time"),
+            F.coalesce(status_of(end), stored("status"), F.lit(RUNNING)).alias("status"),
+            F.coalesce(stored("start_time"), start["called_at"]).alias("start_time"),
+            end_time.alias("end_time"),
             merge_entries(logged("tags"), stored("tags")).alias("tags"),
             merge_entries(stored("params"), logged("params")).alias("params"),
-            merge_entries(logged("metrics"), stored("metrics")).alias("metrics"),
-            "model_path",
+            metrics.alias("metrics"),
+            model_path.alias("model_path"),
+            (stored("is_stored").isNotNull() | start.isNotNull()).alias("is_known"),
         )
         .withColumn("algorithm", F.coalesce("algorithm", param(ALGORITHM_PARAM)))
     )

@@ -7,8 +7,12 @@ from pyspark.sql.types import StructType
 
 from foldwise.sources import filesystem
 
+MAX_FIELDS = 250_000
 
-def csv_options(*, header: bool, trim: bool = False, null_value: str = "") -> dict[str, str]:
+
+def csv_options(
+    *, header: bool, trim: bool = False, null_value: str = "", max_fields: int = MAX_FIELDS
+) -> dict[str, str]:
     """Reader options shared by tables and streams.
 
     Args:
@@ -16,12 +20,15 @@ def csv_options(*, header: bool, trim: bool = False, null_value: str = "") -> di
             file without a header that line is a record.
         trim: Remove white space around fields.
         null_value: Text to read as null, besides the empty field.
+        max_fields: The most fields in a line. Spark's parser reserves room for that many, and
+            fails on a longer line.
     """
     return {
         "header": str(header).lower(),
         "ignoreLeadingWhiteSpace": str(trim).lower(),
         "ignoreTrailingWhiteSpace": str(trim).lower(),
         "nullValue": null_value,
+        "maxColumns": str(max_fields),
         "escape": '"',
         "mode": "PERMISSIVE",
         "recursiveFileLookup": "true",
@@ -38,21 +45,15 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def register_csv(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    schema: str,
-    *,
-    header: bool,
-    trim: bool = False,
-    null_value: str = "",
+    spark: SparkSession, name: str, path: str, schema: str, *, header: bool, **settings: object
 ) -> None:
     """Declare the table ``name`` over the CSV files at ``path``, replacing an earlier one.
 
     Fields fill the columns by position. Missing fields and unreadable numbers become null and
-    surplus fields are ignored, so no line is lost. See ``csv_options`` for the settings.
+    surplus fields are ignored. Spark skips a line of nothing but spaces and control characters,
+    such as a lone tab; no other line is lost. See ``csv_options`` for the settings.
     """
-    options = csv_options(header=header, trim=trim, null_value=null_value)
+    options = csv_options(header=header, **settings)
     drop_table(spark, name)
     spark.catalog.createTable(
         name, filesystem.absolute(spark, path), "csv", StructType.fromDDL(schema), **options

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,10 +34,41 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(resolved))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if one is already there."""
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    filesystem, resolved = _open(spark, folder)
+    return filesystem.getContentSummary(resolved).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     filesystem, resolved = _open(spark, path)
-    filesystem.create(resolved, False).close()
+    with closing(filesystem.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new name that nothing has yet."""
+    filesystem, resolved = _open(spark, target)
+    if filesystem.exists(resolved) or not filesystem.rename(_open(spark, source)[1], resolved):
+        raise FileExistsError(f"cannot create {target}")
+
+
+def claim(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Create ``folder`` with one file in it, in one step. False if another writer was first."""
+    parent, draft = folder.rpartition("/")[0], GeneratedName("draft")
+    filesystem, file = _open(spark, f"{draft.under(parent)}/{name}")
+    with closing(filesystem.create(file, False)) as stream:
+        stream.write(text.encode())
+    try:
+        # Renaming onto an existing folder either fails or moves the draft inside it.
+        is_renamed = filesystem.rename(file.getParent(), _open(spark, folder)[1])
+        if not exists(spark, folder):
+            raise OSError(f"cannot create {folder}")
+        return is_renamed and not exists(spark, draft.under(folder))
+    finally:
+        for place in (parent, folder):
+            draft.remove_from(spark, place)
 
 
 class GeneratedName:

@@ -3,46 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldwise.operators.joins import Lookup
+from foldwise.sources import filesystem
 
 # Finds the file id in the path of a restored file.
-FILE_ID_PATTERN = r"/file_id=(-?[0-9]+)/"
+FILE_ID_PATTERN = r"/(-?[0-9]+)\.csv$"
 
-_MIN_PART_LINES = 20_000
-_MAX_PART_LINES = 1_000_000
 
-# Spark's CSV reader skips lines made of these characters only.
-_BLANK_LINE = r"\A[\x00-\x20]*\z"
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Write every archived file, whole and with its lines in order, as ``folder/<file_id>.csv``.
 
-
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
-    """Write every archived file, lines in order, under ``folder/file_id=<id>``.
-
-    One task writes one file, so a file of more than ``lines_per_part`` lines is dealt into
-    parts of about that size. Each part starts with the file's first non-blank line, so a
-    reader that discards headers gets exactly the rows of the undivided file. By default, a
-    part is about one core's share of all lines, within sensible file sizes.
+    Tasks take ranges of files with about equal numbers of lines. Spark cannot name what it
+    writes, so each finished file is then renamed into place, where it appears all at once.
     """
-    if lines_per_part is None:
-        share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_part = min(max(share, _MIN_PART_LINES), _MAX_PART_LINES)
-    line_no = F.col("line_no")
-    files = lines.groupBy("file_id").agg(
-        F.ceil(F.count("*") / lines_per_part).alias("n_parts"),
-        F.min(F.when(~F.col("line_text").rlike(_BLANK_LINE), line_no)).alias("header_no"),
-    )
-    every_part = F.sequence(F.lit(0), F.col("n_parts") - 1)
-    own_part = F.array(F.pmod(F.xxhash64(line_no), F.col("n_parts")))
-    parts = F.when(line_no == F.col("header_no"), every_part).otherwise(own_part)
-    (
-        Lookup(files, ["file_id"])
-        .join_to(lines, spread_by=["line_no"])
-        .select("file_id", F.explode(parts).alias("part"), "line_no", "line_text")
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_id", "part")
-        .text(folder)
-    )
+    spark, staging = lines.sparkSession, filesystem.GeneratedName("_restoring")
+    ordered = lines.repartitionByRange("file_id").sortWithinPartitions("file_id", "line_no")
+    try:
+        written = staging.under(folder)
+        writer = ordered.select("file_id", "line_text").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file_id").text(written)
+        for name in filesystem.list_names(spark, written):
+            if name.startswith("file_id="):
+                part = filesystem.list_names(spark, f"{written}/{name}")[-1]
+                target = f"{folder}/{name.removeprefix('file_id=')}.csv"
+                filesystem.rename(spark, f"{written}/{name}/{part}", target)
+    finally:
+        staging.remove_from(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.sources import filesystem
-from foldwise.sources.versions import NewVersion, committed_versions
+from foldwise.sources.versions import NewVersion, VersionLog
 
 
 def save_model(
@@ -21,7 +21,7 @@ def save_model(
     """
     if not overwrite and model_folder(spark, path):
         raise FileExistsError(f"a model is already saved at {path}; pass overwrite=True")
-    return NewVersion(spark, path).write(model.write().session(spark).save)
+    return NewVersion(VersionLog(spark, path), model.write().session(spark).save).publish()
 
 
 def model_folder(spark: SparkSession, path: str) -> str | None:
@@ -29,7 +29,7 @@ def model_folder(spark: SparkSession, path: str) -> str | None:
 
     A pipeline that was saved straight to ``path`` with Spark's own writer is found too.
     """
-    versions = committed_versions(spark, path)
+    versions = VersionLog(spark, path).live()
     if versions:
         return versions[-1]
     return path if filesystem.exists(spark, f"{path}/metadata") else None

@@ -12,7 +12,7 @@ from foldwise.concurrency import run_concurrently
 from foldwise.operators.arrivals import is_scorable, scorable_forms
 from foldwise.operators.cleaning import parse_lines
 from foldwise.operators.validation import faulty_rows, usable_rows
-from foldwise.sources.versions import replace_table
+from foldwise.sources.tables import replace_table
 from foldwise.spec import FeatureSpec
 
 

@@ -1,24 +1,25 @@
-"""The run store: experiments, runs, trials, ROC curves and models under one folder.
+"""The run store: experiments, runs, trials, ROC curves, predictions and models under one folder.
 
-Everything in it is a Parquet table or a Spark ML model. Runs write to folders of their own, so
-any number of them can share a store.
+Everything in it is a Parquet table or a Spark ML model, and any number of runs can share it.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.frames import local_frame
 from foldwise.functions.entries import text_entries
-from foldwise.operators.calls import apply_changes, logged_changes
+from foldwise.operators.calls import MODEL_PATH, REOPEN, RETRACT_METRIC
 from foldwise.operators.joins import Lookup
 from foldwise.operators.runs import (
     ALGORITHM_PARAM,
@@ -30,18 +31,25 @@ from foldwise.operators.runs import (
 )
 from foldwise.sources import filesystem, model_files
 from foldwise.sources.datasets import SCHEMAS
-from foldwise.sources.versions import NewVersion, VersionedTable
-from foldwise.workspace import materialize
+from foldwise.sources.inventory import list_model_files
+from foldwise.sources.run_table import CALL_SCHEMA, RunTable
+from foldwise.sources.tables import VersionedTable
+from foldwise.sources.versions import NewVersion
 
 EXPERIMENT_SCHEMA = "experiment STRING, created_at TIMESTAMP_NTZ"
 TRIAL_SCHEMA = f"{SCHEMAS['trials']}, n_fit BIGINT, n_scored BIGINT, attempt INT"
 CURVE_SCHEMA = "run_id STRING, tp BIGINT, fp BIGINT, threshold DOUBLE, fpr DOUBLE, tpr DOUBLE"
+CHAMPION_SCHEMA = "model_id STRING, auc DOUBLE"
 
 
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _utc_now_column() -> Column:
+    return F.lit(_utc_now().isoformat()).cast("timestamp_ntz")
+
+
 class RunStore:
     """The tables of a store. Query them with ``store.runs.read()`` and so on."""
 
@@ -53,10 +61,14 @@ class RunStore:
             return VersionedTable(spark, f"{self.path}/{name}", schema, key, **options)
 
         self.experiments = table("experiments", EXPERIMENT_SCHEMA, "experiment")
-        self.runs = table("runs", SCHEMAS["runs"], "run_id")
+        self.runs = RunTable(spark, f"{self.path}/runs")
         self.trials = table("trials", TRIAL_SCHEMA, "run_id", "param_index", "fold")
         self.curves = table("roc_points", CURVE_SCHEMA, "run_id", spread_by=("tp", "fp"))
-        self.unapplied_calls = table("unapplied_calls", SCHEMAS["tracking_calls"])
+        self.predictions = table(
+            "predictions", SCHEMAS["predictions"], "run_id", spread_by=("record_id",)
+        )
+        self.champion = table("champion", CHAMPION_SCHEMA)
+        self.unapplied_calls = table("unapplied_calls", CALL_SCHEMA)
 
     def model_path(self, run_id: str) -> str:
         """Where a run's model is saved."""
@@ -70,13 +82,14 @@ class RunStore:
         """The run's fitted pipeline, which scores unencoded rows."""
         return model_files.load_model(self.spark, self.model_path(run_id))
 
+    def artifact_files(self) -> DataFrame:
+        """Every run's real files, in the shape that ``operators.artifacts`` reports on."""
+        return list_model_files(self.runs.read().select("run_id"), f"{self.path}/models")
+
     def find_run(self, run_id: str) -> Run | None:
-        """The run as it is stored, if it is."""
+        """The run as it is stored, if it is. Anyone may log to it."""
         row = self.runs.read().where(F.col("run_id") == run_id).first()
-        if row is None:
-            return None
-        logged = {column: dict(row[column] or ()) for column in LOGGED.values()}
-        return Run(self, **{**row.asDict(), **logged})
+        return None if row is None else Run(self, row.asDict())
 
     def create_experiment(self, name: str) -> None:
         """Register an experiment unless it exists. The default one always does."""
@@ -86,38 +99,44 @@ class RunStore:
             created = local_frame(self.spark, [(name, _utc_now())], EXPERIMENT_SCHEMA)
             self.experiments.upsert(created)
 
-    @contextmanager
-    def start_run(
+    def open_run(
         self,
         experiment: str = DEFAULT_EXPERIMENT,
         *,
         algorithm: str | None = None,
         tags: Mapping[str, object] | None = None,
         run_id: str | None = None,
-    ) -> Iterator[Run]:
-        """Open a run for a ``with`` block, or reopen the stored run ``run_id``.
-
-        The run is ``RUNNING`` inside the block and becomes ``FINISHED`` as the very last write.
-        If the block raises, the run becomes ``FAILED``, keeps no metric, model or curve from
-        the block, and the error is passed on.
-        """
-        run = self.find_run(run_id) if run_id else None
+    ) -> Run:
+        """Start a run, or reopen the stored run ``run_id``. It is ``RUNNING`` until its ``end``."""
+        run, opening = self.find_run(run_id) if run_id else None, Call(REOPEN)
         if run is None:
             self.create_experiment(experiment)
-            run = Run(self, run_id or uuid.uuid4().hex, experiment, algorithm)
-        run.tags.update(tags or {})
-        if algorithm:
-            run.params[ALGORITHM_PARAM] = algorithm
-        run.record(RUNNING)
-        earlier_results = dict(run.metrics), run.model_path
+            run = Run(self, {"run_id": run_id or uuid.uuid4().hex, "experiment": experiment})
+            opening = Call("start", text=experiment)
+        params = {ALGORITHM_PARAM: algorithm} if algorithm else {}
+        opened_at = run.log(opening, tags=tags, params=params)
+        run.status, run.start_time, run.end_time = RUNNING, run.start_time or opened_at, None
+        return run
+
+    @contextmanager
+    def start_run(self, experiment: str = DEFAULT_EXPERIMENT, **options: object) -> Iterator[Run]:
+        """Open a run, as ``open_run`` does, for a ``with`` block.
+
+        The run becomes ``FINISHED`` as the very last write. If the block raises, the run becomes
+        ``FAILED``, keeps no metric, model, curve or predictions from the block, and the error is
+        passed on. If the process dies, the run stays ``RUNNING`` with all that it had logged.
+        """
+        run = self.open_run(experiment, **options)
+        earlier = partial(run.withdraw_results, dict(run.metrics), run.model_path)
         try:
             yield run
         except BaseException:
-            run.withdraw_artifacts()
-            run.metrics, run.model_path = earlier_results
-            run.record(FAILED)
+            earlier()
+            run.end(FAILED)
             raise
-        run.record(RUNNING if run.paused else FINISHED)
+        run.publish_outputs()
+        if not run.paused:
+            run.end()
 
     def apply_calls(self, calls: DataFrame) -> None:
         """Merge tracking calls into the run table, writing only the runs that they touch.
@@ -127,77 +146,149 @@ class RunStore:
         """
         waiting = self.unapplied_calls.read()
         calls = calls.select(waiting.columns).union(waiting)
-        merged = materialize(apply_changes(logged_changes(calls), self.runs.read()))
-        known = F.col("experiment").isNotNull()
-        self.runs.upsert(merged.where(known))
-        unknown = Lookup(merged.where(~known).select("run_id"), ["run_id"])
+        started = calls.where(F.col("kind") == "start").select("run_id")
+        known = started.union(self.runs.read().select("run_id"))
+        unknown = Lookup(calls.select("run_id").subtract(known), ["run_id"])
+        self.runs.append_calls(unknown.join_to(calls, "left_anti", spread_by=["call_id"]))
+        self.runs.settle()
         orphans = unknown.join_to(calls, "left_semi", spread_by=["call_id"])
         self.unapplied_calls.replace(orphans.distinct())
 
 
-@dataclass
+class Call(NamedTuple):
+    """What a tracking call says."""
+
+    kind: str
+    name: str | None = None
+    text: str | None = None
+    number: float | None = None
+
+
+class LoggedValues(Mapping):
+    """A run's tags, parameters or metrics. Setting one stores it before the statement ends."""
+
+    def __init__(self, run: Run, column: str, known: Mapping[str, object]) -> None:
+        self._run, self._column, self._known = run, column, known
+
+    def update(self, values: Mapping[str, object] = (), **named: object) -> None:
+        """Store several values in one write."""
+        self._run.log(**{self._column: dict(values, **named)})
+
+    def __setitem__(self, name: str, value: object) -> None:
+        self.update({name: value})
+
+    def __getitem__(self, name: str) -> object:
+        return self._known[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._known)
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def __repr__(self) -> str:
+        return repr(self._known)
+
+
 class Run:
-    """A run. While it is open, fill ``tags``, ``params`` and ``metrics``; closing stores them.
+    """A run as it was read, plus what this object has logged since.
 
-    Set ``paused`` to leave the block without finishing, and reopen the run later.
+    Tags and parameters are stored as text, and a parameter cannot be changed. Set ``paused`` to
+    leave a ``start_run`` block without finishing, and reopen the run later.
     """
 
-    store: RunStore
-    run_id: str
-    experiment: str
-    algorithm: str | None
-    status: str = RUNNING
-    start_time: datetime = field(default_factory=_utc_now)
-    end_time: datetime | None = None
-    tags: dict[str, object] = field(default_factory=dict)
-    params: dict[str, object] = field(default_factory=dict)
-    metrics: dict[str, float | None] = field(default_factory=dict)
-    model_path: str | None = None
-    paused: bool = False
-    _written: list[NewVersion] = field(default_factory=list, init=False, repr=False)
+    def __init__(self, store: RunStore, row: Mapping[str, object]) -> None:
+        self.store, self.run_id, self.experiment = store, row["run_id"], row["experiment"]
+        self.algorithm, self.status = row.get("algorithm"), row.get("status")
+        self.start_time, self.end_time = row.get("start_time"), row.get("end_time")
+        self.model_path, self.paused = row.get("model_path"), False
+        self._values = {column: dict(row.get(column) or ()) for column in LOGGED.values()}
+        self.tags, self.params, self.metrics = (
+            LoggedValues(self, column, known) for column, known in self._values.items()
+        )
+        self._models: list[NewVersion] = []
+        self._staged: list[tuple[VersionedTable, NewVersion]] = []
+
+    def log(
+        self,
+        *calls: Call,
+        tags: Mapping[str, object] | None = None,
+        params: Mapping[str, object] | None = None,
+        metrics: Mapping[str, float | None] | None = None,
+    ) -> datetime:
+        """Store calls and values durably, all or none, and return the time that they carry."""
+        tags, params = dict(text_entries(tags or {})), dict(text_entries(params or {}))
+        metrics = {n: None if v is None else float(v) for n, v in (metrics or {}).items()}
+        for name, value in params.items():
+            if self.params.get(name, value) != value:
+                raise ValueError(f"the parameter {name} is already {self.params[name]!r}")
+        called_at = self._send(
+            [
+                *calls,
+                *(Call("tag", *entry) for entry in tags.items()),
+                *(Call("param", *entry) for entry in params.items()),
+                *(Call("metric", name, number=value) for name, value in metrics.items()),
+            ]
+        )
+        for known, new in zip(self._values.values(), (tags, params, metrics)):
+            known.update(new)
+        self.algorithm = self.algorithm or self.params.get(ALGORITHM_PARAM)
+        return called_at
 
     def stored_trials(self) -> DataFrame:
         """The trials that this run has logged so far, in any attempt."""
         return self.store.trials.read().where(F.col("run_id") == self.run_id)
 
-    def log_trials(self, trials: DataFrame, attempt: int = 1) -> None:
+    def log_trials(self, trials: DataFrame, attempt: int | Column = 1) -> None:
         """Store a grid's fold results, all or none. They are kept even if the run fails."""
-        stamps = {
-            "run_id": F.lit(self.run_id),
-            "attempt": F.lit(attempt),
-            "logged_at": F.lit(_utc_now().isoformat()).cast("timestamp_ntz"),
-        }
-        self.store.trials.upsert(trials.withColumns(stamps).coalesce(1))
+        stamps = {"attempt": F.lit(attempt), "logged_at": _utc_now_column()}
+        self.store.trials.upsert(self._own(trials).withColumns(stamps).coalesce(1))
 
     def log_curve(self, points: DataFrame) -> None:
-        """Store the run's ROC curve in place of any earlier one."""
-        curve = points.withColumn("run_id", F.lit(self.run_id))
-        self._written.append(self.store.curves.upsert(curve))
+        """Write the run's ROC curve, to take the place of any earlier one when the run ends."""
+        self._staged.append((self.store.curves, self.store.curves.stage(self._own(points))))
+
+    def log_predictions(self, predictions: DataFrame) -> None:
+        """Like ``log_curve``, for ``(record_id, label, raw_prediction, probability)`` rows."""
+        rows = self._own(predictions).withColumn("scored_at", _utc_now_column())
+        self._staged.append((self.store.predictions, self.store.predictions.stage(rows)))
 
     def log_model(self, model: PipelineModel) -> None:
         """Save the run's model in place of any earlier one."""
         path = self.store.model_path(self.run_id)
-        self._written.append(model_files.save_model(self.store.spark, model, path, overwrite=True))
+        self._models.append(model_files.save_model(self.store.spark, model, path, overwrite=True))
+        self.log(Call(MODEL_PATH, text=path))
         self.model_path = path
 
-    def withdraw_artifacts(self) -> None:
-        """Take back the curves and models that this object wrote."""
-        while self._written:
-            self._written.pop().discard()
-
-    def record(self, status: str) -> None:
-        """Write the run's row with the given status."""
-        self.status, self.end_time = status, None if status == RUNNING else _utc_now()
-        row = (
-            self.run_id,
-            self.experiment,
-            self.algorithm,
-            self.status,
-            self.start_time,
-            self.end_time,
-            text_entries(self.tags),
-            text_entries(self.params),
-            list(self.metrics.items()),
-            self.model_path,
-        )
-        self.store.runs.upsert(local_frame(self.store.spark, [row], self.store.runs.schema))
+    def publish_outputs(self) -> None:
+        """Let readers see the curve and the predictions that were logged."""
+        while self._staged:
+            table, version = self._staged.pop(0)
+            table.commit(version)
+
+    def withdraw_results(self, metrics: Mapping[str, float | None], model_path: str | None) -> None:
+        """Go back to earlier metrics and an earlier model, and drop the unpublished outputs."""
+        added = self.metrics.keys() - metrics.keys()
+        retractions = [Call(RETRACT_METRIC, name) for name in added]
+        self.log(*retractions, Call(MODEL_PATH, text=model_path), metrics=metrics)
+        for name in added:
+            del self._values["metrics"][name]
+        for version in [*self._models, *(version for _, version in self._staged)]:
+            version.discard()
+        self.model_path, self._models, self._staged = model_path, [], []
+
+    def end(self, status: str = FINISHED) -> None:
+        """Publish the run's outputs, and then give it its final status."""
+        self.publish_outputs()
+        self.status, self.end_time = status, self.log(Call("end", text=status))
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_id", F.lit(self.run_id))
+
+    def _send(self, calls: Sequence[Call]) -> datetime:
+        now = _utc_now()
+        rows = [(n, self.run_id, now, *call) for n, call in enumerate(calls, start=time.time_ns())]
+        if rows:
+            batch = local_frame(self.store.spark, rows, CALL_SCHEMA)
+            self.store.runs.append_calls(batch.coalesce(1))
+        return now

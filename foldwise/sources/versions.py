@@ -1,169 +1,111 @@
 """Outputs that are replaced or updated by adding a folder, never by overwriting one.
 
-Each write goes to a new ``version=<number>-<kind>-<id>`` subfolder and counts once a marker
-of that name is in ``_commits``. Readers therefore never see half-written output, a failed job
-leaves the previous state intact, and DataFrames that are still reading it keep working.
+Each write goes to a new subfolder, which counts once a commit lists it. Readers therefore never
+see half-written output, a failed job leaves the previous state intact, and DataFrames that are
+still reading it keep working.
+
+A commit is a numbered folder with the list of all live versions. Only the newest is read, and it
+is found by bisection, so neither reads nor writes slow down as the history grows. Writers race
+for the next number by renaming a folder. Any number of them may share a path on a file system
+where that is atomic, such as HDFS or a mounted one; on other stores, one process may write.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from foldwise.frames import local_frame
-from foldwise.operators.joins import Lookup
 from foldwise.sources import filesystem
 
-FULL = "full"
-CHANGES = "changes"
+COMMITS = "_commits"
+VERSION_LIST = "versions"
 
-_COMMITS = "_commits"
-_VERSION = "_version"
+_commit_lock = threading.Lock()
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the completed writes under ``path``, oldest first."""
-    return [f"{path}/{name}" for name in filesystem.list_names(spark, f"{path}/{_COMMITS}")]
+class VersionLog:
+    """The commits under ``path``."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._known = 0
 
-def _number_and_kind(folder: str) -> tuple[int, str]:
-    number, kind, _ = folder.rpartition("=")[2].split("-")
-    return int(number), kind
+    def live(self) -> list[str]:
+        """The folders of the live versions, oldest first."""
+        return self._folders_of(self._newest())
 
+    def commit(self, change: Callable[[list[str]], list[str] | None]) -> bool:
+        """Make ``change(live)`` the live folders, unless it is ``None``. Retries a lost race."""
+        with _commit_lock:
+            while True:
+                newest = self._newest()
+                folders = change(self._folders_of(newest))
+                if folders is None:
+                    return False
+                names = "\n".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+                if filesystem.claim(self.spark, self._commit(newest + 1), VERSION_LIST, names):
+                    return True
 
-class NewVersion:
-    """One write under ``path``, in a folder whose name is generated here."""
+    def _commit(self, number: int) -> str:
+        return f"{self.path}/{COMMITS}/{number:010d}"
+
+    def _folders_of(self, number: int) -> list[str]:
+        if not number:
+            return []
+        names = filesystem.read_text(self.spark, f"{self._commit(number)}/{VERSION_LIST}")
+        return [f"{self.path}/{name}" for name in names.split()]
 
-    def __init__(self, spark: SparkSession, path: str, kind: str = FULL) -> None:
-        earlier = committed_versions(spark, path)
-        number = _number_and_kind(earlier[-1])[0] + 1 if earlier else 0
-        self._spark, self._path = spark, path
-        self._name = filesystem.GeneratedName(f"version={number:010d}-{kind}")
-        self.folder = self._name.under(path)
+    def _newest(self) -> int:
+        newest, step = self._known, 1
+        while filesystem.exists(self.spark, self._commit(newest + step)):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            if filesystem.exists(self.spark, self._commit(newest + step)):
+                newest += step
+        self._known = newest
+        return newest
 
-    def write(self, fill: Callable[[str], None]) -> NewVersion:
-        """Let ``fill`` write the folder, then publish it; clean up if it fails."""
+
+class NewVersion:
+    """One write, in a folder whose name is generated here. It counts once it is published."""
+
+    def __init__(
+        self, log: VersionLog, fill: Callable[[str], None], prefix: str = "version=data"
+    ) -> None:
+        self._log, self._name = log, filesystem.GeneratedName(prefix)
+        self.folder = self._name.under(log.path)
         try:
             fill(self.folder)
         except Exception:
             self.discard()
             raise
-        filesystem.create_marker(self._spark, self._name.under(f"{self._path}/{_COMMITS}"))
+
+    def publish(self, *, alone: bool = False) -> NewVersion:
+        """Put this version after the live ones, or ``alone`` in their place."""
+        self._log.commit(lambda live: [self.folder] if alone else [*live, self.folder])
         return self
 
-    def discard(self) -> None:
-        """Take this write back."""
-        self._name.remove_from(self._spark, f"{self._path}/{_COMMITS}")
-        self._name.remove_from(self._spark, self._path)
-
-
-@dataclass(frozen=True)
-class VersionedTable:
-    """A Parquet table that can be replaced as a whole or updated by key.
-
-    Attributes:
-        schema: The columns, as DDL. Reads never infer them.
-        key: Non-null columns by which ``upsert`` replaces rows.
-        spread_by: If one key can have very many rows, columns that tell those rows apart.
-        max_changes: Compact the table whenever it has this many upserts.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str] = ()
-    spread_by: Sequence[str] = ()
-    max_changes: int | None = None
-    _written: list[NewVersion] = field(default_factory=list, init=False, repr=False)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> NewVersion:
-        """Make ``rows`` the whole content of the table."""
-        return self._write(rows, FULL, partition_by)
-
-    def upsert(self, rows: DataFrame) -> NewVersion:
-        """Replace the stored rows of every key in ``rows``. Only ``rows`` are written."""
-        if not self.key:
-            raise ValueError(f"the table at {self.path} has no key to upsert by")
-        if self.max_changes and len(self._live_versions()) > self.max_changes:
-            self.compact()
-        return self._write(rows, CHANGES)
-
-    def compact(self) -> None:
-        """Merge all upserts into one version, to keep reads cheap. No one else may be writing.
-
-        Versions that this very object wrote, and that were out of use already before this
-        call, are removed; readers thus have from one compaction to the next to finish.
+    def publish_instead_of(self, merged: Sequence[str]) -> bool:
+        """Replace exactly these consecutive versions, and keep all that came meanwhile.
+
+        If another writer has replaced any of them first, this version is discarded.
         """
-        live = self._live_versions()
-        for version in [version for version in self._written if version.folder not in live]:
-            version.discard()
-            self._written.remove(version)
-        self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been written."""
-        return self._merge(self._scan)
-
-    def read_groups(self, written: NewVersion, by: Sequence[str]) -> DataFrame:
-        """The current rows of every group of ``by``, part of the key, that an upsert touched."""
-        if self._live_versions() == [written.folder]:
-            return self.read()
-        touched = Lookup(self._scan([written.folder]).select(*by).distinct(), by)
-        # The range of the touched values lets Parquet skip whole files, such as those of old days.
-        ranges = touched.table.agg(*(F.array(F.min(name), F.max(name)) for name in by)).first()
-        in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in zip(by, ranges)))
-
-        def scan_touched(folders: Sequence[str]) -> DataFrame:
-            rows = self._scan(folders).where(in_range)
-            return touched.join_to(rows, "left_semi", spread_by=self.key).select(rows.columns)
-
-        return self._merge(scan_touched)
-
-    def _live_versions(self) -> list[str]:
-        folders = committed_versions(self.spark, self.path)
-        full = [i for i, folder in enumerate(folders) if _number_and_kind(folder)[1] == FULL]
-        return folders[max(full, default=0) :]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        below_table = F.substring_index("_metadata.file_path", "/version=", -1)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows.withColumn(_VERSION, F.substring_index(below_table, "/", 1))
-
-    def _merge(self, scan: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
-        """Take each key's rows from the newest live version that has the key."""
-        folders, key = self._live_versions(), list(self.key)
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        oldest = scan(folders[:1]).drop(_VERSION)
-        if len(folders) == 1:
-            return oldest
-        changes = scan(folders[1:])
-        unchanged = self._join(oldest, changes.select(key).distinct(), "left_anti")
-        if len(folders) > 2:
-            newest = changes.groupBy(key).agg(F.max(_VERSION).alias(_VERSION))
-            changes = self._join(changes, newest, "left_semi")
-        return unchanged.unionByName(changes.drop(_VERSION)).select(oldest.columns)
-
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        if self.spread_by:
-            return Lookup(keys, keys.columns).join_to(rows, how, spread_by=self.spread_by)
-        return rows.join(keys, keys.columns, how)
-
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> NewVersion:
-        writer = rows.write.partitionBy(*partition_by)
-        version = NewVersion(self.spark, self.path, kind).write(writer.parquet)
-        self._written.append(version)
-        return version
-
-
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` at ``path`` in place of any earlier content, and return them as read back."""
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-    table = VersionedTable(rows.sparkSession, path, schema)
-    table.replace(rows, partition_by)
-    return table.read()
+
+        def swap(live: list[str]) -> list[str] | None:
+            if not set(merged) <= set(live):
+                return None
+            return [self.folder if f == merged[0] else f for f in live if f not in merged[1:]]
+
+        is_published = self._log.commit(swap)
+        if not is_published:
+            self.discard()
+        return is_published
+
+    def discard(self) -> None:
+        """Take this write back, and remove its files."""
+        self._log.commit(
+            lambda live: [f for f in live if f != self.folder] if self.folder in live else None
+        )
+        self._name.remove_from(self._log.spark, self._log.path)

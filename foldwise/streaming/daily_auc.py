@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.operators.auc import COUNTS, histogram_auc, positive_score, score_counts
 from foldwise.streaming.job import StreamJob
+from foldwise.workspace import materialized_for_block
 
 BINS = 1_000
 
-_DAY = ["run_id", "scored_on"]
+_DAY = ["scored_on", "run_id"]
 _DAY_COUNTS = """run_id STRING, scored_on DATE,
     n_positive BIGINT, n_negative BIGINT, n_dropped BIGINT"""
 
@@ -19,15 +20,16 @@ _DAY_COUNTS = """run_id STRING, scored_on DATE,
 class DailyAuc(StreamJob):
     """Keeps the AUC of every run and day over ``BINS`` probability bins.
 
-    There is no streaming state, so a row may be any number of days late. Each micro-batch
-    stores its own histograms under its id, which makes repeating it harmless, and then adds up
-    the histograms of the days that it touched.
+    There is no streaming state, so a row may be any number of days late. The table holds one
+    histogram per day and run, ordered by day, and a micro-batch reads and rewrites only those
+    that it touches. Each one remembers the last batch that it counts, so a repeated batch adds
+    nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         histograms = f"{_DAY_COUNTS}, score DOUBLE, batch_id BIGINT"
-        self.histograms = self._table("histograms", histograms, *_DAY, "batch_id")
+        self.histograms = self._table("histograms", histograms, *_DAY)
         self.days = self._table("days", f"{_DAY_COUNTS}, auc DOUBLE", *_DAY)
 
     def _sinks(self, stream: DataFrame) -> list[DataStreamWriter]:
@@ -42,11 +44,18 @@ class DailyAuc(StreamJob):
         return [self._on_update(binned, "days", self._update)]
 
     def _update(self, binned: DataFrame, batch_id: int) -> None:
-        counts = score_counts(binned, _DAY).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        written = self.histograms.upsert(counts)
-        totals = (
-            self.histograms.read_groups(written, _DAY)
-            .groupBy(*_DAY, "score")
-            .agg(*(F.sum(name).alias(name) for name in COUNTS))
-        )
-        self.days.upsert(histogram_auc(totals, _DAY))
+        with materialized_for_block(score_counts(binned, _DAY)) as counts:
+            earlier = self.histograms.read_groups(counts.select(_DAY))
+            is_repeat = F.max("batch_id").eqNullSafe(batch_id)
+
+            def total(name: str) -> Column:
+                stored = F.sum(F.when(F.isnotnull("batch_id"), F.col(name)))
+                return F.when(is_repeat, stored).otherwise(F.sum(name)).alias(name)
+
+            totals = (
+                earlier.unionByName(counts, allowMissingColumns=True)
+                .groupBy(*_DAY, "score")
+                .agg(*map(total, COUNTS), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            )
+            written = self.histograms.upsert(totals.sortWithinPartitions(_DAY))
+        self.days.upsert(histogram_auc(self.histograms.read_version(written), _DAY))

@@ -8,10 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from foldwise.sources.versions import VersionedTable
-
-# A streamed table is compacted after this many micro-batches.
-MAX_CHANGES = 32
+from foldwise.sources.tables import VersionedTable
 
 
 class StreamJob(ABC):
@@ -40,8 +37,7 @@ class StreamJob(ABC):
                 query.stop()
 
     def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        path = f"{self.folder}/{name}"
-        return VersionedTable(self.spark, path, schema, key, max_changes=MAX_CHANGES)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")

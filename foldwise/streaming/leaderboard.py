@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.functions.numbers import is_finite
-from foldwise.operators.calls import experiment_of, first_call, last_call, status_of
+from foldwise.operators.calls import (
+    REOPEN,
+    RETRACT_METRIC,
+    experiment_of,
+    first_call,
+    last_call,
+    status_of,
+)
 from foldwise.operators.ordering import rank_groups
 from foldwise.operators.runs import FINISHED, RUNNING
 from foldwise.streaming.job import StreamJob
@@ -26,13 +33,14 @@ class LiveLeaderboard(StreamJob):
 
     def _sinks(self, stream: DataFrame) -> list[DataStreamWriter]:
         kind = F.col("kind")
-        is_auc = (kind == "metric") & (F.col("name") == "auc")
+        is_auc = kind.isin("metric", RETRACT_METRIC) & (F.col("name") == "auc")
+        sets_status = kind.isin("end", REOPEN)
         states = (
-            stream.where(kind.isin("start", "end") | is_auc)
+            stream.where((kind == "start") | sets_status | is_auc)
             .groupBy("run_id")
             .agg(
                 experiment_of(first_call(kind == "start")).alias("experiment"),
-                F.coalesce(status_of(last_call(kind == "end")), F.lit(RUNNING)).alias("status"),
+                F.coalesce(status_of(last_call(sets_status)), F.lit(RUNNING)).alias("status"),
                 last_call(is_auc)["number_value"].alias("auc"),
             )
         )

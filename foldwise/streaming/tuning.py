@@ -34,10 +34,10 @@ class TuningProgress(StreamJob):
         return [self._on_update(points, "progress", self._update)]
 
     def _update(self, changed: DataFrame, _batch_id: int) -> None:
-        written = self.points.upsert(changed)
+        written = self.points.read_version(self.points.upsert(changed))
         best = winning_point()
         self.progress.upsert(
-            self.points.read_groups(written, ["run_id"])
+            self.points.read_groups(written.select("run_id"))
             .groupBy("run_id")
             .agg(
                 F.sum("n_trials").alias("n_trials"),

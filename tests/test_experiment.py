@@ -1,22 +1,28 @@
 """Whole runs and the run store: finishing, failing, resuming and applying tracking calls."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.learning import experiment
-from foldwise.learning.algorithms import DECISION_TREE, NAIVE_BAYES
-from foldwise.learning.experiment import RunSettings, run_experiment
-from foldwise.learning.fitting import predict
+from foldwise.concurrency import run_concurrently
+from foldwise.learning import experiment, training_set
+from foldwise.learning.algorithms import DECISION_TREE, LOGISTIC_REGRESSION, NAIVE_BAYES
+from foldwise.learning.experiment import RunSettings, run_experiment, run_experiments
+from foldwise.learning.prediction import predict
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
+from foldwise.operators.artifacts import audit_models
 from foldwise.operators.roc import roc_curve
 from foldwise.operators.runs import finite_metric, leaderboard, param, search_runs, tag
 from foldwise.sources.datasets import SCHEMAS
 from foldwise.sources.run_store import RunStore
+from foldwise.workspace import materialized_for_block
 from tests.support import assert_rows, pairwise_auc
 from tests.toy_problem import SPEC, UNUSABLE, toy_frame
 
@@ -54,8 +60,9 @@ def test_a_finished_run_has_all_its_outputs(spark, store):
     winner = grid[means["mean"].idxmax()]
     assert list(means["count"]) == [3, 3, 3]
     assert (run.status, run.experiment, run.tags) == ("FINISHED", "default", {"n_invalid": "6"})
-    assert run.algorithm == run.params.pop("Algorithm") == winner.algorithm.name
-    assert run.params == {name: str(value) for name, value in winner.params.items()}
+    params = dict(run.params)
+    assert run.algorithm == params.pop("Algorithm") == winner.algorithm.name
+    assert params == {name: str(value) for name, value in winner.params.items()}
     assert run.metrics["cv_auc"] == pytest.approx(means["mean"].max())
     assert run.metrics["cv_auc Decision Tree"] == pytest.approx(means["mean"][1:].max())
     assert (run.metrics["n_train"], run.metrics["n_test"]) == (400, 200)
@@ -140,6 +147,84 @@ def test_trials_are_not_reused_for_changed_rows(spark, store, training):
     assert start(training) != start(TrainingSet.from_rows(changed, SPEC))
 
 
+def test_another_holdout_is_evaluated_afresh_on_the_same_trials(
+    store, training, holdout, monkeypatch
+):
+    settings, smaller = replace(BAYES, resumable=True), holdout.where("id < 1050")
+    first = run_experiment(store, training, holdout, settings)
+    expected = run_experiment(store, training, smaller, BAYES).metrics
+    monkeypatch.delattr(experiment, "cross_validate")
+    second = run_experiment(store, training, smaller, settings)
+    assert second.metrics == expected and second.metrics["n_test"] == 50
+    assert second.stored_trials().count() == 6
+    assert store.find_run(first.run_id).metrics["n_test"] == 200
+
+
+def test_runs_share_four_sets_of_vectors_and_leave_none_behind(store, training, monkeypatch):
+    @contextmanager
+    def watched(rows):
+        with materialized_for_block(rows) as vectors:
+            folders.append(vectors._jdf.logicalPlan().rdd().getCheckpointFile().get())
+            yield vectors
+
+    folders = []
+    monkeypatch.setattr(training_set, "materialized_for_block", watched)
+    grids = DECISION_TREE.grid(maxDepth=[1, 2]), LOGISTIC_REGRESSION.grid(maxIter=[1, 2])
+    run_experiments(store, training, None, [RunSettings(grid) for grid in grids])
+    assert len(folders) == 4 and not any(Path(f.removeprefix("file:")).exists() for f in folders)
+
+
+def test_a_run_keeps_its_predictions_and_its_files_pass_the_audit(
+    store, training, holdout, tmp_path
+):
+    settings = RunSettings([DECISION_TREE.candidate()], keep_predictions=True)
+    run = run_experiment(store, training, holdout, settings)
+    stored = store.predictions.read().selectExpr(
+        "record_id", "label", "raw_prediction[0]", "raw_prediction[1]", "probability[1]"
+    )
+    scored = predict(store.load_model(run.run_id), holdout, ["id", "label"])
+    assert_rows(stored, scored.drop("prediction").collect())
+    with pytest.raises(ValueError, match="integer key"):
+        run_experiment(store, training, holdout.drop("id"), settings)
+
+    files = store.artifact_files()
+    sizes = [(path.stat().st_size,) for path in tmp_path.glob("models/**/*") if path.is_file()]
+    assert_rows(files.where(F.col("modified_at") > "2020-01-01").select("size_bytes"), sizes)
+    assert audit_models(store.runs.read(), files).isEmpty()
+    next(tmp_path.glob("models/*/version=*/metadata/_SUCCESS")).unlink()
+    assert_rows(audit_models(store.runs.read(), files).select("problem"), [("incomplete",)])
+
+
+def test_values_are_readable_at_once_and_another_clients_survive_the_end(spark, frame, store):
+    other = RunStore(spark, store.path)
+    with store.start_run() as run:
+        run.params["depth"], run.metrics["auc"] = 3, 0.5
+        seen = other.find_run(run.run_id)
+        assert (seen.status, seen.params, seen.metrics) == ("RUNNING", {"depth": "3"}, {"auc": 0.5})
+        seen.tags["reviewed"] = "yes"
+        call = (1, run.run_id, datetime(2025, 1, 1), "tag", "merged", "yes", None)
+        other.apply_calls(frame([call], SCHEMAS["tracking_calls"]))
+        run.metrics["auc"] = 0.6
+        with pytest.raises(ValueError, match="already '3'"):
+            run.params["depth"] = 4
+    ended = other.find_run(run.run_id)
+    assert (ended.status, ended.metrics) == ("FINISHED", {"auc": 0.6})
+    assert ended.tags == {"reviewed": "yes", "merged": "yes"}
+    assert store.runs.calls().count() == 7
+
+
+def test_concurrent_runs_settle_into_few_versions(spark, store):
+    def log_one(number):
+        with store.start_run() as run:
+            run.metrics["number"] = number
+
+    store.runs.max_versions = 6
+    run_concurrently(spark, [partial(log_one, number) for number in range(9)], workers=3)
+    stored = store.runs.read().select("status", finite_metric("number"))
+    assert_rows(stored, [("FINISHED", float(number)) for number in range(9)])
+    assert len(store.runs.log.live()) <= 6 + 3
+
+
 def test_runs_logged_by_hand_can_be_searched_and_ranked(store):
     for name, auc in (("a", 0.7), ("b", 0.9), ("c", float("nan"))):
         with store.start_run("study", algorithm=name, tags={"team": "x"}) as run:

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.sources import filesystem
 from foldwise.sources.csv_tables import drop_table, read_table, register_csv
 from foldwise.sources.line_archive import restore_files
 from foldwise.sources.quarantine import load_clean
-from foldwise.sources.versions import VersionedTable, committed_versions, replace_table
-from foldwise.workspace import new_folder, shared_folder
+from foldwise.sources.tables import VersionedTable, replace_table
+from foldwise.sources.versions import VersionLog
+from foldwise.workspace import materialized_for_block, new_folder, shared_folder, stored_for_block
 from tests.support import assert_rows
 
 SCHEMA = "a DOUBLE, b STRING, c DOUBLE"
@@ -69,16 +71,21 @@ def test_a_managed_table_is_never_replaced(spark, csv_folder):
 def test_a_restored_file_has_its_lines_in_order(frame, tmp_path):
     lines = frame([(1, 30, 'z,"q"'), (1, -2, "head"), (1, 7, ""), (2, 1, "other")], LINES)
     restore_files(lines, str(tmp_path / "csv"))
-    (restored,) = tmp_path.glob("csv/file_id=1/*/part-*")
-    assert restored.read_text() == 'head\n\nz,"q"\n'
+    restored = {path.name: path.read_text() for path in tmp_path.glob("csv/[!.]*")}
+    assert restored == {"1.csv": 'head\n\nz,"q"\n', "2.csv": "other\n"}
 
 
-def test_a_long_file_is_dealt_into_parts_without_losing_a_row(spark, frame, tmp_path):
-    texts = ["", "  ", *(f"{n},x,0" for n in range(100))]
-    restore_files(frame([(1, *line) for line in enumerate(texts)], LINES), f"{tmp_path}/csv", 20)
-    register_csv(spark, "parts", f"{tmp_path}/csv", SCHEMA, header=True)
-    assert len(list(tmp_path.glob("csv/*/*/part-*"))) == 6
-    assert_rows(read_table(spark, "parts"), [(float(n), "x", 0.0) for n in range(1, 100)])
+def test_a_long_file_comes_back_as_one_file(spark, tmp_path, many_slices):
+    lines = spark.range(50_000).selectExpr("7L AS file_id", "id line_no", "string(id) line_text")
+    restore_files(lines, str(tmp_path))
+    (restored,) = tmp_path.glob("[!.]*")
+    assert restored.read_text().split() == list(map(str, range(50_000)))
+
+
+def test_a_line_with_very_many_fields_loads(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("1,a,2" + ",x" * 21_000)
+    register_csv(spark, "wide", str(tmp_path), SCHEMA, header=False)
+    assert_rows(read_table(spark, "wide"), [(1.0, "a", 2.0)])
 
 
 def test_a_clean_load_quarantines_bad_lines_and_replaces_the_last_load(frame, tmp_path):
@@ -110,7 +117,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(frame, table):
     assert_rows(table.read(), [(1, "e"), (2, "f"), (2, "g"), (3, "d")])
     written = table.upsert(frame([(2, "h"), (4, None)], table.schema))
     assert_rows(table.read(), [(1, "e"), (2, "h"), (3, "d"), (4, None)])
-    assert_rows(table.read_groups(written, ["k"]), [(2, "h"), (4, None)])
+    assert_rows(table.read_groups(table.read_version(written).select("k")), [(2, "h"), (4, None)])
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(frame, table):
@@ -121,26 +128,77 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(frame, table):
     assert_rows(table.read(), [(2, "old")])
 
 
-def test_failed_and_half_written_versions_do_not_count(spark, frame, table):
+def test_failed_and_half_written_versions_do_not_count(frame, table):
     table.replace(frame([(1, "kept")], table.schema))
     with pytest.raises(Exception, match="broken"):
         table.upsert(table.read().withColumn("v", F.raise_error("broken").cast("string")))
     frame([(1, "half")], table.schema).write.parquet(f"{table.path}/version=0000000001-full-0")
     assert_rows(table.read(), [(1, "kept")])
-    assert len(committed_versions(spark, table.path)) == 1
+    assert len(table.log.live()) == 1
 
 
-def test_compaction_bounds_reads_and_removes_only_the_writers_own_versions(spark, frame, tmp_path):
+def test_merging_bounds_reads_and_removes_only_the_writers_own_versions(spark, frame, tmp_path):
     foreign = replace_table(frame([(0, -1)], "k INT, v INT"), str(tmp_path))
-    table = VersionedTable(spark, str(tmp_path), "k INT, v INT", ["k"], max_changes=2)
+    table = VersionedTable(
+        spark, str(tmp_path), "k INT, v INT", ["k"], max_versions=2, retention_seconds=0
+    )
     for step in range(7):
         table.upsert(frame([(step % 4, step)], table.schema))
     assert_rows(table.read(), [(0, 4), (1, 5), (2, 6), (3, 3)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    assert len(list(tmp_path.glob("version=*"))) == 6
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert len(list(tmp_path.glob("version=*"))) <= 6
     assert_rows(foreign, [(0, -1)])
 
 
+def test_small_upserts_never_rewrite_a_large_version(spark, frame, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "k BIGINT", ["k"], max_versions=2)
+    large = table.replace(spark.range(50_000).toDF("k"))
+    for step in range(-3, 2):
+        table.upsert(frame([(step,)], table.schema))
+    assert table.log.live()[0] == large.folder and len(table.log.live()) <= 3
+    assert table.read().count() == 50_003
+
+
+@pytest.mark.parametrize("rival", ["upsert", "replace"])
+def test_a_write_during_a_compaction_is_kept(spark, frame, table, monkeypatch, rival):
+    def stage_slowly(rows):
+        other = VersionedTable(spark, table.path, table.schema, table.key)
+        getattr(other, rival)(frame([(1, "late"), (2, "b")], table.schema))
+        return VersionedTable.stage(table, rows)
+
+    for row in [(1, "a"), (2, "b")]:
+        table.upsert(frame([row], table.schema))
+    monkeypatch.setattr(table, "stage", stage_slowly)
+    table.compact()
+    assert_rows(table.read(), [(1, "late"), (2, "b")])
+
+
+def test_the_newest_of_thousands_of_commits_takes_few_lookups(spark, tmp_path, monkeypatch):
+    for number in range(1, 5_001):
+        (commit := tmp_path / "_commits" / f"{number:010d}").mkdir(parents=True)
+        (commit / "versions").write_text(f"version={number}")
+    asked, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda *args: asked.append(args) or exists(*args))
+    monkeypatch.delattr(filesystem, "list_names")
+    assert VersionLog(spark, str(tmp_path)).live() == [f"{tmp_path}/version=5000"]
+    assert len(asked) < 30
+
+
+def test_only_the_first_writer_gets_a_commit_number(spark, tmp_path):
+    wins = [filesystem.claim(spark, f"{tmp_path}/1", "file", text) for text in ("one", "two")]
+    assert wins == [True, False] and (tmp_path / "1" / "file").read_text() == "one"
+    assert not list(tmp_path.rglob("draft*"))
+
+
+@pytest.mark.parametrize("for_block", [materialized_for_block, stored_for_block])
+def test_a_blocks_intermediate_rows_are_removed_after_it(spark, for_block):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    with for_block(spark.range(10)) as rows:
+        assert rows.count() == 10 and set(shared.rglob("part-*")) - before
+    assert set(shared.rglob("part-*")) <= before
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert new_folder(spark, "x") != new_folder(spark, "x")

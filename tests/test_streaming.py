@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from foldwise.sources.datasets import SCHEMAS
+from foldwise.sources.run_store import RunStore
 from foldwise.spec import FeatureSpec
 from foldwise.streaming.daily_auc import DailyAuc
 from foldwise.streaming.ingest import CsvIngest
@@ -116,3 +117,21 @@ def test_a_late_prediction_counts_once_on_its_own_day(deliver):
         job.days.read(),
         [("r", date(2025, 1, 1), 1, 2, 0, 0.75), ("r", date(2025, 1, 30), 0, 0, 1, None)],
     )
+    assert job.histograms.read().count() == 3
+    rewritten = job.spark.read.parquet(job.histograms.log.live()[-1])
+    assert_rows(rewritten.select("scored_on").distinct(), [(date(2025, 1, 1),)])
+
+
+def test_the_leaderboard_follows_a_stores_own_runs(spark, tmp_path):
+    store, board = RunStore(spark, f"{tmp_path}/store"), LiveLeaderboard(spark, f"{tmp_path}/job")
+
+    def leaders():
+        board.catch_up(store.runs.call_stream())
+        return board.top().select("run_id", "auc")
+
+    assert leaders().isEmpty() and store.runs.calls().isEmpty()
+    with store.start_run() as run:
+        run.metrics["auc"] = 0.7
+    assert_rows(leaders(), [(run.run_id, 0.7)])
+    store.open_run(run_id=run.run_id)
+    assert leaders().isEmpty()
