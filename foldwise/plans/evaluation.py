@@ -13,7 +13,7 @@ from foldwise.operators.validation import drop_non_finite
 from foldwise.sources.census import CENSUS
 from foldwise.sources.datasets import load
 from foldwise.sources.run_store import RunStore
-from foldwise.workspace import new_folder
+from foldwise.workspace import output_folder
 
 _BY_RUN = ["run_id"]
 
@@ -53,9 +53,9 @@ def auc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.auc_by_group(_scores(spark, data_dir), records, CENSUS.categorical)
 
 
-def roc_curve_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store every run's ROC curve, without redundant points, and read the curves back."""
-    store = RunStore(spark, new_folder(spark, "run-store"))
+    store = RunStore(spark, output_folder(spark, output, "run-store"))
     store.curves.upsert(roc.roc_curve(_scores(spark, data_dir), _BY_RUN))
     return store.curves.read()
 

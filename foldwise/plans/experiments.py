@@ -1,8 +1,11 @@
-"""Whole experiments on the census data. Every result is read back from the run store."""
+"""Whole experiments on the census data. Every result is read back from the run store.
+
+``output`` is the store's folder. A job adds its runs to those that are already there.
+"""
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -21,82 +24,99 @@ from foldwise.learning.algorithms import (
 from foldwise.learning.algorithms.base import PROBABILITY, Algorithm
 from foldwise.learning.encoding import OnInvalid
 from foldwise.learning.experiment import RunSettings, run_experiment, run_experiments
-from foldwise.learning.fitting import predict
+from foldwise.learning.prediction import predict
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.arrivals import scorable_forms
 from foldwise.operators.runs import leaderboard, metric, tag
-from foldwise.operators.sampling import TEST, TRAIN, assign_split, split_counts, split_rows
+from foldwise.operators.sampling import TEST, TRAIN, assign_split, split_rows
 from foldwise.operators.trials import best_points
 from foldwise.operators.validation import is_usable
-from foldwise.plans.loading import census_table_load
+from foldwise.plans.loading import census_table_load, store_set_sizes
 from foldwise.plans.preparation import census_sets
 from foldwise.plans.tuning import typed_params
 from foldwise.sources.census import ARRIVALS, CENSUS
 from foldwise.sources.datasets import load
-from foldwise.sources.run_store import RunStore
-from foldwise.sources.versions import replace_table
-from foldwise.workspace import materialize, new_folder
-
-logger = logging.getLogger(__name__)
+from foldwise.sources.run_store import Run, RunStore
+from foldwise.sources.tables import replace_table
+from foldwise.workspace import materialize, output_folder
 
 VERSION_TAG = {"version": "0.0.1"}
 UNUSABLE = "unusable"
 
 
-def _new_store(spark: SparkSession) -> RunStore:
-    return RunStore(spark, new_folder(spark, "run-store"))
+def open_store(spark: SparkSession, output: str | None) -> RunStore:
+    """The run store in ``output``, or a new one in the shared folder."""
+    return RunStore(spark, output_folder(spark, output, "run-store"))
 
 
-def _default_run(algorithm: Algorithm) -> RunSettings:
+def default_run(algorithm: Algorithm) -> RunSettings:
+    """A tagged run over the algorithm's default grid."""
     return RunSettings(algorithm.grid(), tags=VERSION_TAG)
 
 
+def of_runs(runs: Sequence[Run]) -> Column:
+    """Whether a row belongs to one of these runs."""
+    return F.col("run_id").isin([run.run_id for run in runs])
+
+
 def _metrics(*names: str) -> list[Column]:
     """Metrics as columns; those named ``n_...`` are counts."""
     return [metric(n).cast("bigint" if n.startswith("n_") else "double").alias(n) for n in names]
 
 
 def _single_experiment(
-    spark: SparkSession, data_dir: str, algorithm: Algorithm, *figures: str
+    spark: SparkSession, data_dir: str, output: str | None, algorithm: Algorithm, *figures: str
 ) -> DataFrame:
-    store = _new_store(spark)
-    run_experiments(store, *census_sets(spark, data_dir), [_default_run(algorithm)])
-    return store.runs.read().select(
+    store = open_store(spark, output)
+    runs = run_experiments(store, *census_sets(spark, data_dir), [default_run(algorithm)])
+    stored = store.runs.read().where(of_runs(runs))
+    return stored.select(
         "algorithm", "status", *typed_params(algorithm), *_metrics("n_train", "n_test", *figures)
     )
 
 
-def experiment_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_logistic_regression(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Tune 27 settings, refit the best, score the holdout, save the model and record the run."""
-    return _single_experiment(spark, data_dir, LOGISTIC_REGRESSION, "cv_auc", "auc")
+    return _single_experiment(spark, data_dir, output, LOGISTIC_REGRESSION, "cv_auc", "auc")
 
 
-def experiment_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_decision_tree(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Tune 12 settings, refit the best, score the holdout, save the model and record the run."""
-    return _single_experiment(spark, data_dir, DECISION_TREE, "cv_auc", "auc", "auc_probability")
+    figures = "cv_auc", "auc", "auc_probability"
+    return _single_experiment(spark, data_dir, output, DECISION_TREE, *figures)
 
 
-def experiment_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_naive_bayes(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Tune the smoothing, refit the best, score the holdout, save the model and record the run."""
-    return _single_experiment(spark, data_dir, NAIVE_BAYES, "n_dropped", "cv_auc", "auc")
+    return _single_experiment(spark, data_dir, output, NAIVE_BAYES, "n_dropped", "cv_auc", "auc")
 
 
-def experiment_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_random_forest(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Tune 12 settings, refit the best, score the holdout, save the model and record the run."""
-    return _single_experiment(spark, data_dir, RANDOM_FOREST, "cv_auc", "auc")
+    return _single_experiment(spark, data_dir, output, RANDOM_FOREST, "cv_auc", "auc")
 
 
-def experiment_second_named(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_second_named(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Run naive Bayes in full, then again in a named experiment that logs only its AUC.
 
     Shows what the store holds for both runs afterwards, and that each one's model loads.
     """
-    store = _new_store(spark)
+    store = open_store(spark, output)
     training, test = census_sets(spark, data_dir)
     repeat = RunSettings(NAIVE_BAYES.grid(), experiment="training_experiments", auc_only=True)
     one_after_the_other = [
         run_experiment(store, training, test, settings, tolerate_bad_data=True)
-        for settings in (_default_run(NAIVE_BAYES), repeat)
+        for settings in (default_run(NAIVE_BAYES), repeat)
     ]
 
     def inspect(run_id: str) -> tuple[str, bool, bool]:
@@ -116,20 +136,23 @@ def experiment_second_named(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def experiment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_resume(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Stop the naive Bayes experiment after two folds, then start it twice more.
 
     Each start knows only the store's folder and the input. The second computes just the missing
     fold, and the third finds nothing to do. Returns the stored trials with the ``attempt`` that
     computed each.
     """
-    folder = new_folder(spark, "run-store")
-    settings = replace(_default_run(NAIVE_BAYES), resumable=True)
+    folder = output_folder(spark, output, "run-store")
+    settings = replace(default_run(NAIVE_BAYES), resumable=True)
     for max_folds in (2, None, None):
         store, (training, test) = RunStore(spark, folder), census_sets(spark, data_dir)
-        run_experiment(store, training, test, settings, max_folds=max_folds, tolerate_bad_data=True)
+        start = partial(run_experiment, max_folds=max_folds, tolerate_bad_data=True)
+        run = start(store, training, test, settings)
 
-    trials = materialize(store.trials.read())
+    trials = materialize(run.stored_trials())
     winner = best_points(trials).select("param_index").scalar()
     return trials.select(
         "param_index",
@@ -143,14 +166,18 @@ def experiment_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def experiment_strict_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_strict_failure(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Fit naive Bayes twice: a strict run that fails on invalid rows, and one that skips them."""
-    store = _new_store(spark)
+    store = open_store(spark, output)
     training, test = census_sets(spark, data_dir, folds=None)
+    runs = []
     for policy in (OnInvalid.ERROR, OnInvalid.SKIP):
         settings = RunSettings([NAIVE_BAYES.candidate()], tags={"policy": policy.value})
-        run_experiments(store, replace(training, on_invalid=policy), test, [settings])
-    return store.runs.read().select(
+        runs += run_experiments(store, replace(training, on_invalid=policy), test, [settings])
+    stored = store.runs.read().where(of_runs(runs))
+    return stored.select(
         tag("policy").alias("policy"),
         "status",
         tag("n_invalid").cast("bigint").alias("n_invalid"),
@@ -159,17 +186,19 @@ def experiment_strict_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def experiment_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_suite(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """From CSV files to a verdict: load, split once, tune all four classifiers and rank them."""
-    return compare_classifiers(census_table_load(spark, data_dir), _new_store(spark))
+    store = open_store(spark, output)
+    census = census_table_load(spark, data_dir, output=f"{store.path}/csv")
+    return compare_classifiers(census, store)
 
 
 def compare_classifiers(census: DataFrame, store: RunStore, **settings: object) -> DataFrame:
     """Run all four default experiments on one random split of keyless census rows.
 
     The split is stored in the store's ``datasets`` folder, with the unusable rows set aside as
-    a third set. ``settings`` change the ``RunSettings`` of all four runs. Returns one row per
-    run, with its ``place`` among them by holdout AUC.
+    a third set, and all three are counted in ``set_sizes``. ``settings`` change the
+    ``RunSettings`` of all four runs. Returns one row per run, with its ``place`` by holdout AUC.
     """
     rows = assign_split(census.withColumn(CENSUS.label, F.trim(CENSUS.label))).withColumns(
         {
@@ -181,18 +210,16 @@ def compare_classifiers(census: DataFrame, store: RunStore, **settings: object)
     sizes, training = run_concurrently(
         store.spark,
         [
-            partial(split_counts, dataset),
+            partial(store_set_sizes, dataset, store.path),
             partial(TrainingSet.from_rows, split_rows(dataset, TRAIN), CENSUS, OnInvalid.SKIP),
         ],
     )
-    logger.info("rows per set: %s", sizes)
-    plans = [replace(_default_run(algorithm), **settings) for algorithm in ALGORITHMS]
+    plans = [replace(default_run(algorithm), **settings) for algorithm in ALGORITHMS]
     ended = run_experiments(store, training, split_rows(dataset, TEST), plans)
 
-    of_these_runs = F.col("run_id").isin([run.run_id for run in ended])
-    runs = store.runs.read().where(of_these_runs)
+    runs = materialize(store.runs.read().where(of_runs(ended)))
     places = leaderboard(runs, top=len(ended)).select("run_id", "place")
-    trial_counts = store.trials.read().where(of_these_runs).groupBy("run_id").count()
+    trial_counts = store.trials.read().where(of_runs(ended)).groupBy("run_id").count()
     return (
         runs.join(places, "run_id", "left")
         .join(trial_counts, "run_id", "left")
@@ -208,13 +235,15 @@ def compare_classifiers(census: DataFrame, store: RunStore, **settings: object)
     )
 
 
-def select_model_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_model_and_score(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Pick the best of the four untuned algorithms by cross-validation and score the new forms.
 
     The winner is refitted on all usable records and saved. The run's metrics include each
     algorithm's mean AUC of probability.
     """
-    store = _new_store(spark)
+    store = open_store(spark, output)
     records = load(spark, data_dir, "census_records")
     training = TrainingSet.from_rows(records, CENSUS, OnInvalid.KEEP)
     grid = [algorithm.candidate() for algorithm in ALGORITHMS]

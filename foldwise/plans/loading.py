@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.frames import local_frame
 from foldwise.operators.sampling import assign_split, select_features, split_counts
 from foldwise.sources.census import CENSUS, CENSUS_SCHEMA
 from foldwise.sources.csv_tables import read_table, register_csv
 from foldwise.sources.datasets import load
 from foldwise.sources.line_archive import restore_files
 from foldwise.sources.quarantine import load_clean
-from foldwise.sources.versions import replace_table
-from foldwise.workspace import new_folder
-
-logger = logging.getLogger(__name__)
+from foldwise.sources.tables import replace_table
+from foldwise.sources.versions import NewVersion, VersionLog
+from foldwise.workspace import output_folder
 
 CENSUS_TABLE = "census"
 
@@ -27,27 +27,43 @@ def declare_census_table(spark: SparkSession, csv_folder: str, *, header: bool =
     return read_table(spark, CENSUS_TABLE)
 
 
-def census_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_table_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Restore the CSV files and read them, uncleaned, through a typed external table.
 
     The first non-blank line of every file is taken for a header, whatever it holds.
     """
-    csv_folder = new_folder(spark, "census-csv")
-    restore_files(load(spark, data_dir, "census_lines"), csv_folder)
-    return declare_census_table(spark, csv_folder)
+    log = VersionLog(spark, output_folder(spark, output, "census-csv"))
+    restored = NewVersion(log, partial(restore_files, load(spark, data_dir, "census_lines")))
+    return declare_census_table(spark, restored.publish(alone=True).folder)
+
+
+def store_set_sizes(assigned: DataFrame, folder: str) -> dict[str, int]:
+    """Count the rows of each ``split``, and keep the counts in the table ``folder/set_sizes``."""
+    sizes = split_counts(assigned)
+    table = local_frame(assigned.sparkSession, sizes.items(), "split STRING, n_rows BIGINT")
+    replace_table(table.coalesce(1), f"{folder}/set_sizes")
+    return sizes
 
 
-def census_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the keyless CSV rows 70/30 by a seeded draw, store them and log both sets' sizes."""
-    features = select_features(census_table_load(spark, data_dir), replace(CENSUS, key=None))
+def census_train_test_split(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Split the keyless CSV rows 70/30 by a seeded draw; store the ``rows`` and ``set_sizes``."""
+    folder = output_folder(spark, output, "census-split")
+    census = census_table_load(spark, data_dir, output=f"{folder}/csv")
+    features = select_features(census, replace(CENSUS, key=None))
     assigned = assign_split(features).select("split", *features.columns)
-    stored = replace_table(assigned, new_folder(spark, "census-split"))
-    logger.info("rows per set: %s", split_counts(stored))
+    stored = replace_table(assigned, f"{folder}/rows")
+    store_set_sizes(stored, folder)
     return stored
 
 
-def census_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_clean_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Load the lines with cleaning, losing no record; malformed lines show their ``reason``."""
     lines = load(spark, data_dir, "census_lines")
-    loaded = load_clean(lines, CENSUS_SCHEMA, new_folder(spark, "census-clean"))
+    loaded = load_clean(lines, CENSUS_SCHEMA, output_folder(spark, output, "census-clean"))
     return loaded.drop("line_text", "outcome")

@@ -22,7 +22,7 @@ from foldwise.operators.validation import usable_rows
 from foldwise.sources.census import ARRIVALS, CENSUS
 from foldwise.sources.datasets import load
 from foldwise.sources.quarantine import quarantine_rows
-from foldwise.workspace import new_folder
+from foldwise.workspace import output_folder
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +58,13 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_folds(training, CENSUS.key).select(CENSUS.key, "fold")
 
 
-def training_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_row_validation(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write the usable records and a quarantine of the others; list each fault found."""
     records = load(spark, data_dir, "census_records")
-    _, quarantined = quarantine_rows(records, CENSUS, new_folder(spark, "validated-records"))
+    folder = output_folder(spark, output, "validated-records")
+    _, quarantined = quarantine_rows(records, CENSUS, folder)
     return quarantined.select(CENSUS.key, F.inline("faults"))
 
 

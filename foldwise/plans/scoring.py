@@ -12,21 +12,25 @@ from foldwise.operators.tree_scoring import score_node_table
 from foldwise.sources.census import ARRIVALS
 from foldwise.sources.datasets import load
 from foldwise.sources.quarantine import score_to_table
-from foldwise.workspace import new_folder
+from foldwise.workspace import output_folder
 
 
-def score_saved_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_linear(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Every saved logistic regression's and naive Bayes model's raw scores for every form."""
     score = partial(score_weight_table, weights=load(spark, data_dir, "model_weights"))
     arrivals = load(spark, data_dir, "census_arrivals")
-    return score_to_table(arrivals, ARRIVALS, score, new_folder(spark, "linear-scores"))
+    return score_to_table(arrivals, ARRIVALS, score, output_folder(spark, output, "linear-scores"))
 
 
-def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_trees(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Every saved decision tree's and random forest's probability for every form."""
     score = partial(score_node_table, nodes=load(spark, data_dir, "model_nodes"))
     arrivals = load(spark, data_dir, "census_arrivals")
-    return score_to_table(arrivals, ARRIVALS, score, new_folder(spark, "tree-scores"))
+    return score_to_table(arrivals, ARRIVALS, score, output_folder(spark, output, "tree-scores"))
 
 
 def score_with_champion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from foldwise.operators import artifacts, runs
 from foldwise.plans.tuning import column_name
 from foldwise.sources.datasets import load
 from foldwise.sources.run_store import RunStore
-from foldwise.workspace import new_folder
+from foldwise.workspace import output_folder
 
 
-def runs_from_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def runs_from_calls(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build a run table from the raw tracking calls and summarize each run as stored."""
-    store = RunStore(spark, new_folder(spark, "run-store"))
+    store = RunStore(spark, output_folder(spark, output, "run-store"))
     store.apply_calls(load(spark, data_dir, "tracking_calls"))
     return store.runs.read().select(
         "run_id",
@@ -31,9 +31,9 @@ def runs_from_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_store_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge new tracking calls into the existing runs and list every entry of the result."""
-    store = RunStore(spark, new_folder(spark, "run-store"))
+    store = RunStore(spark, output_folder(spark, output, "run-store"))
     store.runs.replace(load(spark, data_dir, "runs"))
     store.apply_calls(load(spark, data_dir, "tracking_calls"))
     return runs.run_entries(store.runs.read())

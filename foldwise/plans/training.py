@@ -23,9 +23,10 @@ from foldwise.learning.algorithms import (
 )
 from foldwise.learning.algorithms.base import Algorithm, Candidate
 from foldwise.learning.encoding import OnInvalid
-from foldwise.learning.fitting import fit, fit_each, predict
+from foldwise.learning.fitting import fit, fit_each
 from foldwise.learning.nodes import node_table
 from foldwise.learning.penalties import converged, penalty_path
+from foldwise.learning.prediction import predict
 from foldwise.learning.publishing import ModelTables
 from foldwise.learning.weights import classifier_weights, naive_bayes_weights
 from foldwise.operators.arrivals import scorable_forms
@@ -35,7 +36,7 @@ from foldwise.sources.census import ARRIVALS, CENSUS
 from foldwise.sources.datasets import load
 from foldwise.sources.model_files import list_artifacts, load_model, save_model
 from foldwise.spec import CONSTANT
-from foldwise.workspace import new_folder
+from foldwise.workspace import output_folder
 
 TREE = DECISION_TREE.candidate(maxBins=40)
 FOREST = RANDOM_FOREST.candidate(maxBins=60)
@@ -119,12 +120,14 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _positive_scores(spark, data_dir, FOREST)
 
 
-def naive_bayes_reload_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_reload_scores(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Save a naive Bayes model, load it by absolute and relative path, and score the test rows."""
     model, test = _fit_census(spark, data_dir, NAIVE_BAYES.candidate())
-    base, relative = new_folder(spark, "models"), f"model/{NAIVE_BAYES.name}"
+    base, relative = output_folder(spark, output, "models"), f"model/{NAIVE_BAYES.name}"
     absolute = filesystem.absolute(spark, relative, base)
-    save_model(spark, model, absolute)
+    save_model(spark, model, absolute, overwrite=True)
     by_absolute, by_relative = run_concurrently(
         spark, [partial(load_model, spark, absolute), partial(load_model, spark, relative, base)]
     )
@@ -133,21 +136,24 @@ def naive_bayes_reload_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(by_relative, test, keep=_SCORED).drop("probability")
 
 
-def saved_model_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_listing(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Fit and save a naive Bayes model, and list its files with relative paths and sizes."""
     model, _ = _fit_census(spark, data_dir, NAIVE_BAYES.candidate())
-    return list_artifacts(spark, save_model(spark, model, new_folder(spark, "model")).folder)
+    saved = save_model(spark, model, output_folder(spark, output, "model"), overwrite=True)
+    return list_artifacts(spark, saved.folder)
 
 
-def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_round_trip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each algorithm's test probabilities before saving its model and after loading it."""
     training, test = census_sets(spark, data_dir, folds=None)
     test = test.where(training.can_score())
     models = fit_each(training, [algorithm.candidate() for algorithm in ALGORITHMS])
-    folder = new_folder(spark, "models")
+    folder = output_folder(spark, output, "models")
 
     def compare(algorithm: Algorithm, model: PipelineModel) -> DataFrame:
-        save_model(spark, model, f"{folder}/{algorithm.name}")
+        save_model(spark, model, f"{folder}/{algorithm.name}", overwrite=True)
         loaded = load_model(spark, algorithm.name, base=folder)
         before = predict(model, test, keep=test.columns).select(
             *test.columns, F.col("probability").alias("probability_before")
@@ -163,11 +169,13 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_concurrently(spark, tasks))
 
 
-def published_model_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_model_classes(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Publish one model per algorithm as weight and node tables; classify new forms from those."""
     training, _ = census_sets(spark, data_dir, OnInvalid.KEEP, folds=None)
     models = fit_each(training, [algorithm.candidate() for algorithm in ALGORITHMS])
-    tables = ModelTables(spark, new_folder(spark, "model-tables"))
+    tables = ModelTables(spark, output_folder(spark, output, "model-tables"))
     tables.publish({algorithm.name: model for algorithm, model in zip(ALGORITHMS, models)})
     forms = scorable_forms(load(spark, data_dir, "census_arrivals"), ARRIVALS)
     return tables.classify(forms, ARRIVALS).withColumnRenamed("run_id", "algorithm")

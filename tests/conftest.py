@@ -8,7 +8,9 @@ from functools import partial
 import pytest
 
 from foldwise.frames import local_frame
+from foldwise.plans.common_sql import RECORDS
 from foldwise.session import get_session
+from tests.support import run_sql, without_unseen
 
 
 @pytest.fixture(scope="session")
@@ -31,16 +33,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir():
     """Sample tables with enough rows to measure a model's quality."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture
@@ -56,3 +64,25 @@ def many_slices(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="session")
+def run(spark, larger_data_dir):
+    """Runs a job on the larger sample tables and returns its rows in pandas."""
+    return lambda job, **options: job(spark, larger_data_dir, **options).toPandas()
+
+
+@pytest.fixture(scope="session")
+def usable(larger_data_dir):
+    """The usable census records with their label, split and fold, by SQL."""
+    return run_sql(f"WITH {RECORDS} SELECT * FROM usable", larger_data_dir).to_pandas()
+
+
+@pytest.fixture(scope="session")
+def train(usable):
+    return usable[usable.split == "train"]
+
+
+@pytest.fixture(scope="session")
+def holdout(usable, train):
+    return without_unseen(usable[usable.split == "test"], train)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -11,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foldwise.plans.common_sql import CATEGORICALS, NUMERICS
+
 TOLERANCE = 1e-9
 
 
@@ -66,3 +69,29 @@ def pairwise_auc(labels: Iterable[float], scores: Iterable[float]) -> float | No
         return None
     higher, tied = positives[:, None] > negatives, positives[:, None] == negatives
     return float(higher.mean() + tied.mean() / 2)
+
+
+def without_unseen(rows, fitting, categoricals=CATEGORICALS):
+    """The rows whose categories all occur in the fitting rows."""
+    return rows[np.all([rows[name].isin(fitting[name]) for name in categoricals], axis=0)]
+
+
+def inputs_of(rows, categoricals=CATEGORICALS, numerics=NUMERICS):
+    """The ``(column, category)`` of every slot that these training rows give."""
+    counts = {name: Counter(rows[name]) for name in categoricals}
+    ordered = {name: sorted(c, key=lambda value: (-c[value], value)) for name, c in counts.items()}
+    indicators = [(name, value) for name in ordered for value in ordered[name][:-1]]
+    return indicators + [(name, None) for name in numerics]
+
+
+def design(rows, inputs):
+    """The rows' feature matrix."""
+    columns = [rows[name] if value is None else rows[name] == value for name, value in inputs]
+    return np.column_stack(columns).astype(float)
+
+
+def multinomial_terms(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both classes' log priors and log likelihoods under naive Bayes with smoothing 1."""
+    sums = np.array([x[y == label].sum(axis=0) + 1 for label in (0, 1)])
+    priors = np.array([(y == label).sum() + 1 for label in (0, 1)]) / (len(y) + 2)
+    return np.log(priors), np.log(sums / sums.sum(axis=1, keepdims=True))

@@ -1,35 +1,14 @@
 """The learning jobs that SQL cannot state, checked by brute force and on held-out rows."""
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from foldwise.plans import experiments, loading, loading_sql, orders, training, tuning
-from foldwise.plans.common_sql import CATEGORICALS, NUMERICS, RECORDS
+from foldwise.plans.common_sql import CATEGORICALS, NUMERICS
 from foldwise.plans.preparation_sql import SCORABLE_FORMS
-from tests.support import assert_rows, pairwise_auc, run_sql
-
-
-@pytest.fixture(scope="module")
-def run(spark, larger_data_dir):
-    return lambda job: job(spark, larger_data_dir).toPandas()
-
-
-@pytest.fixture(scope="module")
-def usable(larger_data_dir):
-    return run_sql(f"WITH {RECORDS} SELECT * FROM usable", larger_data_dir).to_pandas()
-
-
-@pytest.fixture(scope="module")
-def train(usable):
-    return usable[usable.split == "train"]
-
-
-@pytest.fixture(scope="module")
-def holdout(usable, train):
-    return without_unseen(usable[usable.split == "test"], train)
+from foldwise.sources.tables import read_replaced
+from tests.support import assert_rows, design, inputs_of, pairwise_auc, run_sql, without_unseen
 
 
 @pytest.fixture(scope="module")
@@ -38,22 +17,6 @@ def forms(larger_data_dir):
     return run_sql(sql, larger_data_dir).to_pandas()
 
 
-def without_unseen(rows, fitting):
-    return rows[np.all([rows[name].isin(fitting[name]) for name in CATEGORICALS], axis=0)]
-
-
-def inputs_of(rows):
-    counts = {name: Counter(rows[name]) for name in CATEGORICALS}
-    ordered = {name: sorted(c, key=lambda value: (-c[value], value)) for name, c in counts.items()}
-    indicators = [(name, value) for name in ordered for value in ordered[name][:-1]]
-    return indicators + [(name, None) for name in NUMERICS]
-
-
-def design(rows, inputs):
-    columns = [rows[name] if value is None else rows[name] == value for name, value in inputs]
-    return np.column_stack(columns).astype(float)
-
-
 def objective(x, y, intercept, coefficients, reg, mix):
     margin, v = intercept + x @ coefficients, coefficients * x.std(axis=0, ddof=1)
     penalty = reg * (mix * np.abs(v).sum() + (1 - mix) / 2 * (v**2).sum())
@@ -108,6 +71,17 @@ def test_the_random_split_is_whole_proportional_and_repeatable(spark, larger_dat
     assert_rows(loading.census_train_test_split(spark, larger_data_dir), split.collect())
 
 
+def test_a_rerun_into_the_same_folder_replaces_the_rows_and_their_counts(
+    spark, data_dir, larger_data_dir, tmp_path
+):
+    for tables in (larger_data_dir, data_dir):
+        split = loading.census_train_test_split(spark, tables, output=str(tmp_path))
+    assert split.count() == run_sql(loading_sql.CENSUS_TABLE_LOAD, data_dir).num_rows
+    assert_rows(read_replaced(spark, f"{tmp_path}/rows"), split.collect())
+    sizes = read_replaced(spark, f"{tmp_path}/set_sizes")
+    assert_rows(sizes, split.groupBy("split").count().collect())
+
+
 def test_logistic_coefficients_reach_the_minimum(run, train):
     fitted = {(c, v): w for c, v, w in run(training.logistic_regression_fit).to_numpy()}
     inputs, intercept = inputs_of(train), fitted.pop(("intercept", None))
@@ -220,11 +194,14 @@ def test_tuned_models_hold_up_on_the_test_rows(run, train, holdout, job, score,
 
 
 @pytest.mark.slow
-def test_the_suite_ranks_four_finished_runs(run, larger_data_dir):
+def test_the_suite_ranks_four_finished_runs(spark, run, larger_data_dir, tmp_path):
     loaded = run_sql(loading_sql.CENSUS_TABLE_LOAD, larger_data_dir).to_pandas()
     sound = (loaded[NUMERICS] >= 0).all(axis=1) & loaded[CATEGORICALS].notna().all(axis=1)
     n_usable = (sound & loaded.income.str.strip(" ").isin(["<=50K", ">50K"])).sum()
-    runs = run(experiments.experiment_suite).sort_values("place").set_index("algorithm")
+    runs = run(experiments.experiment_suite, output=str(tmp_path))
+    runs = runs.sort_values("place").set_index("algorithm")
+    sizes = dict(read_replaced(spark, f"{tmp_path}/set_sizes").collect())
+    assert (sizes["unusable"], sizes["train"]) == (len(loaded) - n_usable, runs.n_train.iloc[0])
     assert list(runs.place) == [1, 2, 3, 4] and runs.auc.is_monotonic_decreasing
     assert list(runs.n_trials.sort_index()) == [36, 81, 21, 36]
     assert set(runs.status) == {"FINISHED"} and set(runs.n_usable) == {n_usable}
