@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from foldwise.llm.arrays import cut_bytes, flat_bytes, owners_of
 from foldwise.llm.words import lower_words
 
-STEM_LENGTH = 4
+STEM_LENGTHS = (4, 5, 6, 7)
 
 _WIDE_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7F]"
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -36,19 +36,22 @@ class Sentences(NamedTuple):
     def terms(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Every occurrence of a term as (sentence, number of the term), and the distinct terms.
 
-        A word gives two terms: itself, and its first letters with a ``*``, which stand for all its
-        inflected forms.
+        The terms of a word are itself and its beginnings of ``STEM_LENGTHS`` letters with a ``*``
+        for the rest, through which inflected forms share what is learned.
         """
         words = self.words.flatten().cast(pa.string()).dictionary_encode()
-        stems = pc.utf8_slice_codeunits(words.dictionary, 0, STEM_LENGTH)
-        stems = pc.binary_join_element_wise(stems, "*", "").dictionary_encode()
-        word_numbers = words.indices.to_numpy()
-        stem_numbers = len(words.dictionary) + stems.indices.to_numpy()[word_numbers]
-        return (
-            np.tile(owners_of(np.diff(self.words.offsets)), 2),
-            np.concatenate([word_numbers, stem_numbers]),
-            pa.concat_arrays([words.dictionary, stems.dictionary]),
-        )
+        word_numbers, lengths = words.indices.to_numpy(), pc.utf8_length(words.dictionary)
+        owners = owners_of(np.diff(self.words.offsets))
+        found_in, numbers, terms = [owners], [word_numbers], [words.dictionary]
+        for length in STEM_LENGTHS:
+            longer = pc.if_else(pc.greater(lengths, length), words.dictionary, None)
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "*", "")
+            stems = stems.dictionary_encode()
+            stem_numbers = stems.indices.fill_null(-1).to_numpy()[word_numbers]
+            found_in.append(owners[stem_numbers >= 0])
+            numbers.append(sum(map(len, terms)) + stem_numbers[stem_numbers >= 0])
+            terms.append(stems.dictionary)
+        return np.concatenate(found_in), np.concatenate(numbers), pa.concat_arrays(terms)
 
 
 def split_sentences(texts: pa.Array) -> Sentences:

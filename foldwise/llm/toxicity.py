@@ -27,20 +27,29 @@ _SCORE_SCHEMA = """
     doc_id BIGINT, score DOUBLE, n_sentences BIGINT,
     offending ARRAY<STRUCT<start: BIGINT, text: STRING, score: DOUBLE>>
 """
-_BAG_SCHEMA = "label INT, n_plain BIGINT, sentences ARRAY<ARRAY<INT>>"
+_BAG_SCHEMA = "label INT, sentences ARRAY<ARRAY<INT>>"
 
 _SLICE_BYTES = 2**21
 _STEPS = 400
 _LEARNING_RATE = 0.2
+# Each step hides this share of the terms, or one insult in a document would excuse all others.
+_DROPOUT = 0.2
+# The chance of a toxic label that no sentence explains, which then need not be pinned on a word.
+_LABEL_NOISE = 0.005
 # A term is a candidate if the odds of a toxic label are this many times higher with it.
 _MIN_ODDS_RATIO = 3.0
-# The log-odds of a sentence when there is no toxic example to learn from.
-_CLEAN_BIAS = -30.0
+# The toxic documents times the log odds ratio of a term whose penalty is just ``sparsity``.
+_FAIR_EVIDENCE = 10.0
+# The log-odds that a sentence's terms have to overcome.
+_BIAS = -9.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds: ``bias`` plus the ``weights`` of the distinct terms in it."""
+    """A sentence's log-odds: ``bias`` plus the ``weights`` of the distinct terms in it.
+
+    A sentence without any such term is clean, so length alone never makes a text toxic.
+    """
 
     bias: float
     weights: dict[str, float]
@@ -51,28 +60,29 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = 20_000,
-    sparsity: float = 0.05,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` whole documents whose ``label`` is 1 if they are toxic.
 
     Spark picks the ``max_terms`` terms that lean most towards toxic documents and reduces every
     sentence to them; only these short lists are collected. Weights cannot be negative, so polite
-    words excuse nothing, and ``sparsity`` is their L1 penalty. Copies of a text count once.
+    words excuse nothing. ``sparsity`` scales their L1 penalty, which is the lower the more clearly
+    a term leans. Copies of a text count once.
 
-    See ``labelled_sample`` for odd labels. Without a toxic example every text scores about 0.
+    See ``labelled_sample`` for odd labels. Without a toxic example every text scores 0.
     """
     sample = labelled_sample(docs, labels, max_examples)
     texts = sample.select(F.make_valid_utf8("text").alias("text"), "label").distinct()
     with stored_for_block(texts) as examples:
         n_examples, n_toxic = examples.agg(F.count("*"), F.sum("label")).first()
         if not n_toxic:
-            return ToxicityModel(_CLEAN_BIAS, {})
-        terms = _leaning_terms(examples, n_toxic, n_examples - n_toxic, max_terms)
+            return ToxicityModel(_BIAS, {})
+        terms, evidence = _leaning_terms(examples, n_toxic, n_examples - n_toxic, max_terms)
         bags = examples.mapInArrow(partial(_bags, terms=terms), _BAG_SCHEMA)
         collected = bags.withColumn("order", F.xxhash64(*bags.columns)).toArrow().sort_by("order")
-    bias, weights = _maximise_likelihood(collected, len(terms), sparsity)
+    weights = _maximise_likelihood(collected, sparsity * (_FAIR_EVIDENCE / evidence) ** 2)
     learned = zip(terms.to_pylist(), weights.tolist(), strict=True)
-    return ToxicityModel(bias, {term: weight for term, weight in learned if weight})
+    return ToxicityModel(_BIAS, {term: weight for term, weight in learned if weight})
 
 
 def score_toxicity(
@@ -93,7 +103,10 @@ def score_toxicity(
     return texts.mapInArrow(score, _SCORE_SCHEMA)
 
 
-def _leaning_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> pa.Array:
+def _leaning_terms(
+    examples: DataFrame, n_toxic: int, n_clean: int, limit: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The terms that go with toxic labels, and the evidence for each."""
     toxic, clean = F.sum("toxic"), F.sum("n") - F.sum("toxic")
     odds_ratio = (toxic + 0.5) * (n_clean - clean + 0.5) / ((clean + 0.5) * (n_toxic - toxic + 0.5))
     leaning = (
@@ -101,9 +114,12 @@ def _leaning_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
         .groupBy("term")
         .agg(toxic.alias("toxic"), odds_ratio.alias("odds_ratio"))
         .where((F.col("toxic") >= min(2, n_toxic)) & (F.col("odds_ratio") >= _MIN_ODDS_RATIO))
-        .orderBy(F.desc(F.col("toxic") * F.log("odds_ratio")), "term")
+        .withColumn("evidence", F.col("toxic") * F.log("odds_ratio"))
+        .orderBy(F.desc("evidence"), "term")
+        .take(limit)
     )
-    return pa.array([row.term for row in leaning.take(limit)], pa.string())
+    terms = pa.array([row.term for row in leaning], pa.string())
+    return terms, np.array([row.evidence for row in leaning])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,47 +145,43 @@ def _known_terms(sentences: Sentences, known: pa.Array) -> tuple[np.ndarray, np.
 
 
 def _bags(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Each document as its sentences' lists of terms, and the number of sentences without one."""
+    """Each document as the lists of terms of those sentences that have any."""
     for batch in small_batches(batches, _SLICE_BYTES):
         sentences = split_sentences(batch["text"])
         found_in, positions = _known_terms(sentences, terms)
         firsts = np.flatnonzero(changes(found_in))
         lists = cut_list(positions.astype(np.int32), np.append(firsts, len(positions)))
         cuts = np.searchsorted(sentences.owner[found_in[firsts]], np.arange(len(batch) + 1))
-        n_plain = np.bincount(sentences.owner, minlength=len(batch)) - np.diff(cuts)
-        yield pa.record_batch(
-            {"label": batch["label"], "n_plain": n_plain, "sentences": cut_list(lists, cuts)}
-        )
+        yield pa.record_batch({"label": batch["label"], "sentences": cut_list(lists, cuts)})
 
 
-def _maximise_likelihood(bags: pa.Table, n_terms: int, sparsity: float) -> tuple[float, np.ndarray]:
-    """Projected Adam steps on the noisy-or likelihood. The last parameter is the bias."""
-    is_toxic, n_plain = bags["label"].to_numpy() == 1, bags["n_plain"].to_numpy()
-    per_bag = bags["sentences"].combine_chunks()
+def _maximise_likelihood(bags: pa.Table, penalties: np.ndarray) -> np.ndarray:
+    """The terms' weights, by projected Adam steps on the noisy-or likelihood."""
+    is_toxic, per_bag = bags["label"].to_numpy() == 1, bags["sentences"].combine_chunks()
     per_sentence = per_bag.flatten()
     bag_of, sentence_of = (owners_of(np.diff(lists.offsets)) for lists in (per_bag, per_sentence))
-    terms = per_sentence.flatten().to_numpy()
+    terms, n_terms = per_sentence.flatten().to_numpy(), len(penalties)
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        log_odds = bias + np.bincount(sentence_of, weights[terms], len(bag_of))
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        log_odds = _BIAS + np.bincount(sentence_of, weights[terms], len(bag_of))
         # A bag's hazard is minus the logarithm of the chance that all its sentences are clean.
-        hazard = n_plain * np.logaddexp(0, bias)
-        hazard += np.bincount(bag_of, np.logaddexp(0, log_odds), len(bags))
-        by_bag = np.where(is_toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)
-        by_sentence = by_bag[bag_of] * sigmoid(log_odds)
-        by_bias = by_sentence.sum() + sigmoid(bias) * (by_bag * n_plain).sum()
-        return np.append(np.bincount(terms, by_sentence[sentence_of], n_terms) + sparsity, by_bias)
-
-    point, drift, spread = np.zeros((3, n_terms + 1))
-    point[-1] = np.log(is_toxic.sum() / (n_plain.sum() + len(bag_of) + 1))
+        hazard = _LABEL_NOISE + np.bincount(bag_of, np.logaddexp(0, log_odds), len(bags))
+        by_bag = np.where(is_toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)
+        return np.bincount(terms, (by_bag[bag_of] * sigmoid(log_odds))[sentence_of], n_terms)
+
+    draws = np.random.default_rng(0)
+    weights, drift, spread = np.zeros((3, n_terms))
     for step in range(1, _STEPS + 1):
-        slope = gradient(point[:-1], point[-1])
+        shown = draws.random(n_terms) >= _DROPOUT
+        slope = gradient(weights * shown) * shown / (1 - _DROPOUT)
+        # The penalty sets in slowly, because at first it would outweigh every term's slope.
+        slope += penalties * min(1, 4 * step / _STEPS)
         drift += 0.1 * (slope - drift)
         spread += 0.05 * (slope**2 - spread)
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-8)
-        point -= _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS) * direction
-        point[:-1] = np.maximum(point[:-1], 0)
-    return float(point[-1]), point[:-1]
+        rate = _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS)
+        weights = np.maximum(weights - rate * direction, 0)
+    return weights
 
 
 def _score_batches(
@@ -180,7 +192,8 @@ def _score_batches(
     for batch in small_batches(batches, _SLICE_BYTES):
         sentences = split_sentences(batch["text"])
         found_in, positions = _known_terms(sentences, terms)
-        log_odds = model.bias + np.bincount(found_in, weights[positions], len(sentences.owner))
+        evidence = np.bincount(found_in, weights[positions], len(sentences.owner))
+        log_odds = np.where(evidence > 0, model.bias + evidence, -np.inf)
         hazard = np.bincount(sentences.owner, np.logaddexp(0, log_odds), len(batch))
         scores = sigmoid(log_odds)
         blamed = np.flatnonzero(scores >= threshold)

@@ -16,10 +16,10 @@ def test_a_document_s_score_is_the_noisy_or_of_its_sentences(frame):
     model = ToxicityModel(-4.0, {"zork": 5.0, "blég*": 2.0})
     text = "Café 3.5 first. You «ZORK», zork BLÉGS!\n\n...\nbléggy end"
     (row,) = score_toxicity(frame([(1, text)], DOCS), model).collect()
-    chances = [1 / (1 + math.exp(-log_odds)) for log_odds in (-4, 3, -2)]
+    chances = [1 / (1 + math.exp(-log_odds)) for log_odds in (3, -2)]
     assert row.n_sentences == 3
     assert row.score == pytest.approx(1 - math.prod(1 - chance for chance in chances))
-    assert row.offending == [(17, "You «ZORK», zork BLÉGS!\n", pytest.approx(chances[1]))]
+    assert row.offending == [(17, "You «ZORK», zork BLÉGS!\n", pytest.approx(chances[0]))]
 
 
 def test_document_labels_are_enough_to_locate_the_sentences(frame):
