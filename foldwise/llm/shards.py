@@ -17,16 +17,15 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.arrays import changes, cut_list, flat_bytes, scramble
 from foldwise.sources.filesystem import absolute, list_names
+from foldwise.sources.task_files import locate
 from foldwise.workspace import releasing_shuffles
 
 INDEX_SCHEMA = """
@@ -138,7 +137,7 @@ def write_shards(
 
 def read_manifest(folder: str) -> Manifest:
     """The manifest of a finished folder."""
-    filesystem, path = _locate(folder)
+    filesystem, path = locate(folder)
     with filesystem.open_input_stream(f"{path}/{_MANIFEST}") as stream:
         return Manifest(**json.loads(stream.read()))
 
@@ -146,7 +145,7 @@ def read_manifest(folder: str) -> Manifest:
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The padded sequences in training order, from ``first_slot`` on. This needs no session."""
     manifest = read_manifest(folder)
-    filesystem, path = _locate(folder)
+    filesystem, path = locate(folder)
     first_shard, skipped = divmod(min(first_slot, manifest.n_sequences), manifest.shard_sequences)
     for shard in range(first_shard, manifest.n_shards):
         with filesystem.open_input_file(f"{path}/{shard_name(shard)}") as file:
@@ -184,15 +183,8 @@ def _write(pieces: pa.Table, folder: str, manifest: Manifest) -> pa.Table:
 
 
 def _publish(folder: str, name: str, content: bytes | np.ndarray) -> None:
-    filesystem, path = _locate(folder)
+    filesystem, path = locate(folder)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft) as stream:
         stream.write(content)
     filesystem.move(draft, f"{path}/{name}")
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("/"):
-        return FileSystem.from_uri(folder)
-    # Hadoop leaves URIs unescaped, and has its own scheme for S3.
-    return FileSystem.from_uri(quote(folder, safe="/:@").replace("s3a://", "s3://", 1))

@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.joins import salted_join
+from foldwise.operators.joins import in_large_group, salted_join
 
-# Any key beyond the most frequent thousand has less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
 _MIN_HOT_ROWS = 1_000
 
 
@@ -21,12 +19,10 @@ def spread_join(
 
     ``rows`` is read once to find those keys, so it should be cheap to read again.
     """
-    key_hash = F.xxhash64(on)
-    sizes = rows.groupBy(key_hash.alias("key")).count().where(F.col("count") >= _MIN_HOT_ROWS)
-    hot = [row.key for row in sizes.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS)]
-    if not hot:
+    is_hot = in_large_group(rows, [on], _MIN_HOT_ROWS)
+    if is_hot is None:
         return rows.join(table, on, how)
-    return salted_join(rows, table, [on], how, spread_by=spread_by, only=key_hash.isin(hot))
+    return salted_join(rows, table, [on], how, spread_by=spread_by, only=is_hot)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
