@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,6 +86,8 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _tokenize_batches(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, and every further thread would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = None
     for batch in small_batches(batches, _SLICE_BYTES):
         encode = encode or vocabulary.encoder()
@@ -108,6 +110,9 @@ def _tokenize_batches(
                 "breaks": cut_list(breaks.astype(np.int32), cuts),
             }
         )
+    # The worker lives on through stages in which the executor needs that memory itself.
+    del encode
+    pa.default_memory_pool().release_unused()
 
 
 def _encode(tokenizer: Tokenizer, id_type: np.dtype, texts: pa.Array) -> pa.ListArray:
