@@ -7,6 +7,8 @@ fingerprint, so joining fingerprints finds every repeat although only some posit
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,30 +67,30 @@ def dedup_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataF
 def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     """One row per selected gram, with the lines on both sides that a run through it can reach."""
     window = min_run - gram_lines + 1
-    lines, grams, at = F.col("lines"), F.col("grams"), F.col("at")
 
     def hashed(line: Column, index: Column) -> Column:
         content = F.btrim(line, F.lit(WHITESPACE))
         entry = F.struct(F.xxhash64(content).alias("hash"), (index + 1).alias("number"))
         return F.when(content != "", entry)
 
-    def minimum_at(start: Column) -> Column:
-        hashes = F.slice(grams, start, window)
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    def winnow(lines: Column, grams: Column) -> Column:
+        def minimum_at(start: Column) -> Column:
+            hashes = F.slice(grams, start, window)
+            return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
-    content_lines = F.filter(F.transform(F.split(text_or_empty(), "\n"), hashed), F.isnotnull)
-    minima = F.array_distinct(F.transform(window_starts(grams, window), minimum_at))
-    first = F.greatest(at - window + 1, F.lit(1))
-    return (
-        keyed(docs, content_lines.alias("lines"))
-        .withColumn("grams", window_hashes(lines["hash"], gram_lines))
-        .withColumn("at", F.explode(minima))
-        .select(
-            *KEY,
-            F.element_at(grams, at).alias("fingerprint"),
-            F.slice(lines, first, at + min_run - first).alias("context"),
-        )
+        def with_context(at: Column) -> Column:
+            first = F.greatest(at - window + 1, F.lit(1))
+            context = F.slice(lines, first, at + min_run - first)
+            return F.struct(F.element_at(grams, at).alias("fingerprint"), context.alias("context"))
+
+        minima = F.array_distinct(F.transform(window_starts(grams, window), minimum_at))
+        return F.transform(minima, with_context)
+
+    selected = bind(
+        F.filter(F.transform(F.split(text_or_empty(), "\n"), hashed), F.isnotnull),
+        lambda lines: bind(window_hashes(lines["hash"], gram_lines), partial(winnow, lines)),
     )
+    return keyed(docs, selected.alias("selected")).select(*KEY, F.inline_outer("selected")).dropna()
 
 
 def _extend(matches: DataFrame, min_run: int) -> DataFrame:
