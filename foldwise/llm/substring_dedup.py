@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.anchors import Segments, find_segments
 from foldwise.llm.arrays import changes, flat_bytes, owners_of, ranges, whole_groups
 from foldwise.llm.bwt import sort_suffixes, suffix_rows
-from foldwise.llm.documents import KEY, KEY_SCHEMA, keyed, text_or_empty
+from foldwise.llm.documents import KEY, KEY_SCHEMA, bind, keyed, text_or_empty
 from foldwise.llm.skew import spread_join
 from foldwise.sources.filesystem import absolute
 from foldwise.workspace import materialize, releasing_shuffles, shared_folder
@@ -41,6 +41,7 @@ _ANCHOR_SCHEMA = f"{KEY_SCHEMA}, anchor BIGINT, n INT, repeats BOOLEAN, leads BO
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start BIGINT, end BIGINT"
 _SEGMENT_SCHEMA = f"{_SPAN_SCHEMA}, anchor BIGINT, content BINARY"
 _SPAN_COLUMNS = [*KEY, "start", "end"]
+_SEGMENT_COLUMNS = [*_SPAN_COLUMNS, "anchor", "content"]
 
 _MAX_TEXT_BYTES = 2**31
 _ANCHORS_AT_ONCE = 500_000
@@ -103,11 +104,12 @@ def dedup_substrings(
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_repeated_spans, settings=settings), _SPAN_SCHEMA)
     )
+    text = F.col("text")
     return texts.join(_merge_spans(spans), KEY, "left").select(
         "doc_id",
-        F.octet_length("text").cast("bigint").alias("n_bytes"),
+        F.octet_length(text).cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("removed"),
-        F.when(F.isnull("spans"), F.col("text")).otherwise(_outside_spans()).alias("kept"),
+        F.when(F.isnull("spans"), text).otherwise(bind(text, _outside_spans)).alias("kept"),
     )
 
 
@@ -159,57 +161,83 @@ def _count_anchors(
 def _cut_segments(
     batches: Iterator[pa.RecordBatch], settings: _Settings
 ) -> Iterator[pa.RecordBatch]:
-    """The segments of shared anchors. Those of crowded ones become single windows without one."""
+    """The distinct segments of shared anchors, and the spans of their copies without content."""
     for batch in batches:
-        data, bounds = flat_bytes(batch["text"])
-        shared, crowded = batch["shared"].flatten(), batch["crowded"].flatten()
-        for found in settings.segments(data, bounds):
-            found = found.select(np.asarray(pc.is_in(found.anchor, shared)))
-            for part in _split_crowded(found, crowded, settings.min_bytes):
-                ends = part.start + part.n_windows + settings.min_bytes - 1
-                stretches = zip(part.start.tolist(), ends.tolist(), strict=True)
-                columns = {
-                    **{name: batch[name].take(part.text) for name in KEY},
-                    "start": part.start - bounds[part.text],
-                    "end": ends - bounds[part.text],
-                    "anchor": pc.if_else(pc.is_in(part.anchor, crowded), None, part.anchor),
-                    "content": pa.array([data[a:b].tobytes() for a, b in stretches], pa.binary()),
-                }
-                yield from _fold_copies(pa.table(columns)).to_batches()
-
-
-def _split_crowded(found: Segments, crowded: pa.Array, min_bytes: int) -> Iterator[Segments]:
-    is_crowded = np.asarray(pc.is_in(found.anchor, crowded))
-    whole, split = found.select(~is_crowded), found.select(is_crowded)
-    for first in range(0, len(whole.start), _SEGMENTS_AT_ONCE):
-        yield whole.select(slice(first, first + _SEGMENTS_AT_ONCE))
-    step = max(1, _SEGMENTS_AT_ONCE // min_bytes)
-    for first in range(0, len(split.start), step):
-        part = split.select(slice(first, first + step))
-        starts, owners = ranges(part.start, part.n_windows), owners_of(part.n_windows)
-        yield Segments(part.text[owners], starts, np.ones_like(starts), part.anchor[owners])
-
-
-def _fold_copies(segments: pa.Table) -> pa.Table:
-    """Sort segments into corpus order, and blank the ``content`` of all but the first copy."""
+        for segments in _shared_segments(batch, settings):
+            originals, copies = _fold_copies(segments)
+            is_crowded = pc.is_in(originals["anchor"], batch["crowded"].flatten())
+            yield from (*copies.to_batches(), *originals.filter(pc.invert(is_crowded)).to_batches())
+            at_once = max(1, _SEGMENTS_AT_ONCE // settings.min_bytes)
+            for crowded in originals.filter(is_crowded).to_batches(at_once):
+                for part in _fold_copies(_single_windows(crowded, settings.min_bytes)):
+                    yield from part.to_batches()
+
+
+def _shared_segments(batch: pa.RecordBatch, settings: _Settings) -> Iterator[pa.Table]:
+    data, bounds = flat_bytes(batch["text"])
+    for found in settings.segments(data, bounds):
+        found = found.select(np.asarray(pc.is_in(found.anchor, batch["shared"].flatten())))
+        for first in range(0, len(found.start), _SEGMENTS_AT_ONCE):
+            part = found.select(slice(first, first + _SEGMENTS_AT_ONCE))
+            content = _stretches(data, part.start, part.n_windows + settings.min_bytes - 1)
+            keys = batch.select(KEY).take(part.text)
+            yield _segment_table(keys, part.start - bounds[part.text], part.anchor, content)
+
+
+def _single_windows(segments: pa.RecordBatch, min_bytes: int) -> pa.Table:
+    """Every window as a segment of its own. It has no anchor, and is routed by its content."""
+    data, bounds = flat_bytes(segments["content"])
+    n_windows = np.diff(bounds) - min_bytes + 1
+    content = _stretches(data, ranges(bounds[:-1], n_windows), min_bytes)
+    keys = segments.select(KEY).take(owners_of(n_windows))
+    starts = ranges(segments["start"].to_numpy(), n_windows)
+    return _segment_table(keys, starts, pa.nulls(len(starts), pa.int64()), content)
+
+
+def _stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
+    edges = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
+    return pa.array([data[start:end].tobytes() for start, end in edges], pa.binary())
+
+
+def _segment_table(
+    keys: pa.RecordBatch, starts: np.ndarray, anchors: np.ndarray | pa.Array, content: pa.Array
+) -> pa.Table:
+    ends = starts + pc.binary_length(content).to_numpy()
+    return pa.table([*keys.columns, starts, ends, anchors, content], _SEGMENT_COLUMNS)
+
+
+def _fold_copies(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The first segment of every content, in corpus order, and the joined spans of all others."""
     segments = segments.sort_by([(name, "ascending") for name in _SPAN_COLUMNS])
     segments = segments.filter(changes(*(segments[name].to_numpy() for name in _SPAN_COLUMNS)))
     content = segments["content"].combine_chunks()
-    is_first = pc.equal(pc.index_in(content, content), np.arange(len(content)))
-    blanked = pc.if_else(is_first, content, None)
-    return segments.drop_columns("content").append_column("content", blanked)
+    first_seen = pc.index_in(content, content, skip_nulls=True).fill_null(-1).to_numpy()
+    is_first = first_seen == np.arange(len(content))
+
+    copies = segments.filter(~is_first)
+    starts, reach = _places(copies, "start"), np.maximum.accumulate(_places(copies, "end"))
+    opens = starts > np.concatenate([[-1], reach])[:-1]
+    keys = copies.select(KEY).filter(opens)
+    spans = [starts[opens] % _MAX_TEXT_BYTES, reach[np.roll(opens, -1)] % _MAX_TEXT_BYTES]
+    blanks = [pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.binary())]
+    return segments.filter(is_first), pa.table([*keys.columns, *spans, *blanks], _SEGMENT_COLUMNS)
+
+
+def _places(segments: pa.Table, column: str) -> np.ndarray:
+    """Byte positions as numbers that also order the documents, for segments in corpus order."""
+    documents = np.cumsum(changes(*(segments[name].to_numpy() for name in KEY)))
+    return documents * _MAX_TEXT_BYTES + segments[column].to_numpy()
 
 
 def _repeated_spans(
     batches: Iterator[pa.RecordBatch], settings: _Settings
 ) -> Iterator[pa.RecordBatch]:
     for segments in whole_groups(batches, "anchor", settings.collection_size):
-        leads = changes(segments["anchor"].to_numpy())
-        is_alone = leads & np.roll(leads, -1) & np.asarray(segments["content"].is_valid())
-        segments = _fold_copies(segments.filter(~is_alone))
-        copies = segments.filter(segments["content"].is_null())
+        originals, copies = _fold_copies(segments)
         yield from copies.select(_SPAN_COLUMNS).to_batches()
-        if len(collection := segments.drop_null()):
+        # The windows of one segment all differ, so it needs a second one to repeat anything.
+        _, anchors, sizes = np.unique(originals["anchor"], return_inverse=True, return_counts=True)
+        if len(collection := originals.filter(sizes[anchors] > 1)):
             yield from _later_occurrences(collection, settings).to_batches()
 
 
@@ -221,8 +249,7 @@ def _later_occurrences(collection: pa.Table, settings: _Settings) -> pa.Table:
 
     n_windows = np.diff(bounds) - settings.min_bytes + 1
     runs = np.cumsum(order.lcp < settings.min_bytes, dtype=np.int32)[suffix_rows(order, n_windows)]
-    documents = np.cumsum(changes(*(collection[name].to_numpy() for name in KEY)))
-    places = ranges(documents * _MAX_TEXT_BYTES + collection["start"].to_numpy(), n_windows)
+    places = ranges(_places(collection, "start"), n_windows)
     earliest = np.full(runs.max() + 1, places.max())
     np.minimum.at(earliest, runs, places)
     later = np.flatnonzero(earliest[runs] < places)
@@ -248,8 +275,8 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _outside_spans() -> Column:
-    text, spans = F.col("text"), F.col("spans")
+def _outside_spans(text: Column) -> Column:
+    spans = F.col("spans")
     gaps = F.zip_with(
         F.array_prepend(spans["end"].cast("array<int>"), 0),
         F.array_append(spans["start"].cast("array<int>"), F.octet_length(text)),
