@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,20 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldwise.llm.arrays import bounds_of, cut_bytes, cut_list, flat_bytes, small_batches
+from foldwise.llm.arrays import bounds_of, cut_bytes, cut_list, small_batches
+from foldwise.llm.byte_pairs import WordEncoder, merge_ranks
 from foldwise.llm.documents import KEY, KEY_SCHEMA, keyed, text_or_empty
 
 _TOKEN_SCHEMA = f"{KEY_SCHEMA}, doc_id BIGINT, doc_tokens BIGINT, ids BINARY, breaks ARRAY<INT>"
 
 _SLICE_BYTES = 2**22
-_MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_STRING = 128
-_STRINGS_PER_CALL = 256
 _SENTENCE_MARKS = (".", "!", "?")
 # Marks that end a sentence even if no space follows: a line break and the full-width stops.
 _CLOSING_MARKS = ("\n", "。", "！", "？")
-# The first UTF-8 bytes of all white-space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 @dataclass(frozen=True)
@@ -42,7 +36,7 @@ class Vocabulary:
     ends_with_stop: np.ndarray
     closes_sentence: np.ndarray
     starts_with_space: np.ndarray
-    token_bytes: np.ndarray | None
+    ranks: dict[bytes, int] | None
 
     @classmethod
     def from_file(cls, path: str | Path, end_id: int) -> Vocabulary:
@@ -51,7 +45,6 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(definition)
         ids = range(max(tokenizer.get_vocab_size(), end_id + 1))
         texts = [tokenizer.decode([token]) for token in ids]
-        token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in ids], np.int32)
         return cls(
             definition,
             end_id,
@@ -59,7 +52,7 @@ class Vocabulary:
             np.array([text.endswith(_SENTENCE_MARKS) for text in texts]),
             np.array([text.endswith(_CLOSING_MARKS) for text in texts]),
             np.array([text.startswith(" ") for text in texts]),
-            token_bytes if _encodes_words_apart(json.loads(definition)) else None,
+            merge_ranks(tokenizer),
         )
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
@@ -68,8 +61,13 @@ class Vocabulary:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = partial(_encode, tokenizer, self.id_type)
-        return encode if self.token_bytes is None else _WordEncoder(encode, self.token_bytes)
+
+        def encode_text(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        if self.ranks:
+            return WordEncoder(self.ranks, encode_text, self.id_type)
+        return partial(_encode_each, encode_text, self.id_type)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -115,70 +113,7 @@ def _tokenize_batches(
     pa.default_memory_pool().release_unused()
 
 
-def _encode(tokenizer: Tokenizer, id_type: np.dtype, texts: pa.Array) -> pa.ListArray:
-    parts, sizes = [np.empty(0, id_type)], []
-    for first in range(0, len(texts), _STRINGS_PER_CALL):
-        strings = texts[first : first + _STRINGS_PER_CALL].to_pylist()
-        ids = [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        parts.append(np.fromiter(chain.from_iterable(ids), id_type))
-        sizes.extend(map(len, ids))
-    return cut_list(np.concatenate(parts), bounds_of(sizes))
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, in which a space before a word always cuts."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["model"].get("end_of_word_suffix")
-        and not definition["model"].get("continuing_subword_prefix")
-        and all(token["special"] for token in definition["added_tokens"])
-    )
-
-
-class _WordEncoder:
-    """Gives the tokenizer each distinct word once, which is about a tenth of the text."""
-
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], token_bytes: np.ndarray) -> None:
-        self.encode, self.token_bytes = encode, token_bytes
-        self.forget()
-
-    def forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.word_ids = self.encode(self.words)
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if len(self.words) > _MAX_REMEMBERED_WORDS:
-            self.forget()
-        data, bounds = flat_bytes(texts)
-        is_cut = _word_starts(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        n_known = len(self.words)
-        words = pa.concat_arrays([self.words, cut_bytes(data, cuts, pa.string())])
-        numbered = words.dictionary_encode()
-        self.words = numbered.dictionary
-        self.word_ids = pa.concat_arrays([self.word_ids, self.encode_words(self.words[n_known:])])
-        ids = self.word_ids.take(numbered.indices[n_known:])
-        return cut_list(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
-
-    def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode words many to a string, and part the ids again by their lengths in bytes."""
-        data, bounds = flat_bytes(words)
-        starts_string = ~(_word_starts(data)[bounds] & (np.diff(bounds, append=0) > 1))
-        starts_string[::_WORDS_PER_STRING] = True
-        ids = self.encode(cut_bytes(data, bounds[starts_string], pa.string())).values
-        return cut_list(ids, np.searchsorted(bounds_of(self.token_bytes[ids.to_numpy()]), bounds))
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """A mask, one longer than ``data``, of the spaces that are surely not followed by another."""
-    is_solid = np.arange(256) > 0x20
-    is_solid[_WIDE_SPACE_LEADS] = False
-    starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    starts[spaces] = is_solid[data[spaces + 1]]
-    return starts
+def _encode_each(
+    encode_text: Callable[[str], list[int]], id_type: np.dtype, texts: pa.Array
+) -> pa.ListArray:
+    return pa.array(map(encode_text, texts.to_pylist()), pa.list_(pa.from_numpy_dtype(id_type)))

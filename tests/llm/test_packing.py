@@ -4,7 +4,7 @@ import os
 import random
 import zlib
 from functools import cache
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +51,13 @@ def assert_round_trip(docs, vocabulary, rule):
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_tokenizer_s_ids(file):
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(file):
     vocabulary = Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file), 1)
+    assert bool(vocabulary.ranks) == file.startswith("byte")
     draws, encode = random.Random(5), vocabulary.encoder()
-    parts = [*"    \n\t\r\x00\x1c\x85  　'.!a1é😀«", "'s", "the", "<|endoftext|>"]
-    for size in (0, 1, 600, 600):
+    settled = [*"    \n\t\r\x00\x1c\x85\xa0\u2003\u2028'.!a1é«", "'s", "the", "<|endoftext|>"]
+    alphabets = [settled, [*settled, "\u3000", "😀"], [*settled, *map(chr, range(0x500))]]
+    for size, parts in product((0, 1, 600), alphabets):
         texts = ["".join(draws.choices(parts, k=draws.randrange(25))) for _ in range(size)]
         assert encode(pa.array(texts, pa.string())).to_pylist() == plain_ids(vocabulary, texts)
 
