@@ -121,9 +121,11 @@ def write_shards(
     def slot_of(sequence_ids: pa.Array) -> pa.Array:
         return pa.array(permute(sequence_ids.to_numpy(), size, key))
 
-    slotted = pieces.select(
-        "sequence_id", "offset", "doc_id", "ids", slot_of("sequence_id").alias("slot")
-    ).withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int"))
+    # Otherwise Spark would copy the function into each pass's filter and call it twice.
+    slot = slot_of.asNondeterministic()("sequence_id").alias("slot")
+    slotted = pieces.select("sequence_id", "offset", "doc_id", "ids", slot).withColumn(
+        "shard", F.expr(f"slot div {shard_sequences}").cast("int")
+    )
     edges = sorted({manifest.n_shards * step // passes for step in range(passes + 1)})
     with releasing_shuffles(spark):
         for first, end in pairwise(edges if size else [0, 1]):
