@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -91,3 +93,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
         waiting.append(batch)
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker lives on through stages in which the executor needs it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

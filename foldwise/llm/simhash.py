@@ -19,7 +19,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.arrays import bounds_of, flat_bytes, owners_of, ranges, text_slices
+from foldwise.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    owners_of,
+    ranges,
+    release_memory,
+    text_slices,
+)
 from foldwise.llm.components import LINK_SCHEMA, component_roots, star_links
 from foldwise.llm.documents import KEY, keyed, keyed_rows, text_or_empty
 from foldwise.llm.skew import spread_join
@@ -28,7 +35,7 @@ from foldwise.workspace import materialize
 
 _HASH_SEED = 42
 _SLICE_BYTES = 2**19
-_PAIRS_IN_MEMORY = 500_000
+_PAIRS_IN_MEMORY = 100_000
 
 
 def near_duplicate_groups(
@@ -160,3 +167,4 @@ def _close_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterat
             if n_pairs > _PAIRS_IN_MEMORY:
                 pairs, n_pairs = [np.stack(star_links(*np.hstack(pairs)))], 0
         yield pa.record_batch(list(star_links(*np.hstack(pairs))), names=["node", "parent"])
+    release_memory()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldwise.llm.arrays import bounds_of, cut_bytes, cut_list, small_batches
+from foldwise.llm.arrays import bounds_of, cut_bytes, cut_list, release_memory, small_batches
 from foldwise.llm.byte_pairs import WordEncoder, merge_ranks
 from foldwise.llm.documents import KEY, KEY_SCHEMA, keyed, text_or_empty
 
 _TOKEN_SCHEMA = f"{KEY_SCHEMA}, doc_id BIGINT, doc_tokens BIGINT, ids BINARY, breaks ARRAY<INT>"
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 _SENTENCE_MARKS = (".", "!", "?")
 # Marks that end a sentence even if no space follows: a line break and the full-width stops.
 _CLOSING_MARKS = ("\n", "。", "！", "？")
@@ -57,13 +57,17 @@ class Vocabulary:
 
     def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to their ids, in which special tokens are ordinary text."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+
+        @cache
+        def loaded() -> Tokenizer:
+            tokenizer = Tokenizer.from_str(self.definition)
+            tokenizer.encode_special_tokens = True
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            return tokenizer
 
         def encode_text(text: str) -> list[int]:
-            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            return loaded().encode_batch_fast([text], add_special_tokens=False)[0].ids
 
         if self.ranks:
             return WordEncoder(self.ranks, encode_text, self.id_type)
@@ -108,9 +112,8 @@ def _tokenize_batches(
                 "breaks": cut_list(breaks.astype(np.int32), cuts),
             }
         )
-    # The worker lives on through stages in which the executor needs that memory itself.
     del encode
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _encode_each(
