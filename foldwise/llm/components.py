@@ -16,6 +16,7 @@ from foldwise.workspace import materialize
 LINK_SCHEMA = "node BIGINT, parent BIGINT"
 
 _LINKS_IN_MEMORY = 500_000
+_ROUNDS_PER_CHECKPOINT = 3
 
 
 def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +51,10 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _merge_into_forest(links: DataFrame) -> DataFrame:
     while True:
-        by_child = links.select("node", "parent").repartition("node").sortWithinPartitions("node")
-        links = materialize(by_child.mapInArrow(_merge_parents, f"{LINK_SCHEMA}, merged BOOLEAN"))
+        for _ in range(_ROUNDS_PER_CHECKPOINT):
+            by_child = links.drop("merged").repartition("node").sortWithinPartitions("node")
+            links = by_child.mapInArrow(_merge_parents, f"{LINK_SCHEMA}, merged BOOLEAN")
+        links = materialize(links)
         if links.where("merged").isEmpty():
             return links.drop("merged")
 
@@ -67,7 +70,8 @@ def _merge_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _flatten(forest: DataFrame) -> DataFrame:
     while True:
         above = forest.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        jumped = materialize(spread_join(forest, above, "parent", "left", spread_by=["node"]))
-        if jumped.where(F.col("grandparent").isNotNull()).isEmpty():
+        if above.join(forest.select("parent").distinct(), "parent").isEmpty():
             return forest
-        forest = jumped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        jumped = spread_join(forest, above, "parent", "left", spread_by=["node"])
+        ancestor = F.coalesce("grandparent", "parent").alias("parent")
+        forest = materialize(jumped.select("node", ancestor))

@@ -135,17 +135,22 @@ def _block_masks(max_distance: int, key_blocks: int) -> list[int]:
 
 
 def _bucket_tiles(prints: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
-    """Lists of bounded length, such that any two fingerprints of a bucket share a list."""
+    """Lists of bounded length, such that any two fingerprints of a bucket share a list.
+
+    They are sorted, so that a repeated task reduces the same batches to the same links.
+    """
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     n_parts = F.ceil(F.col("count") / tile_size)
     return (
         spread_join(entries, shared, "bucket", spread_by=["fingerprint"])
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), n_parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .groupBy("bucket", "low", "high")
         .agg(F.collect_list("fingerprint").alias("members"))
+        .sortWithinPartitions("bucket", "low", "high")
         .select("members")
     )
 
