@@ -92,7 +92,7 @@ def dedup_substrings(
 
     # Both joins take all columns of ``texts``, so that Spark shuffles them only once.
     texts = keyed(docs, "doc_id", text_or_empty().cast("binary").alias("text"))
-    segments = texts.join(_shared_anchors(texts, settings), KEY).mapInArrow(
+    segments = _in_fixed_order(texts.join(_shared_anchors(texts, settings), KEY)).mapInArrow(
         partial(_cut_segments, settings=settings), _SEGMENT_SCHEMA
     )
     route = F.when(F.isnull("content"), F.xxhash64(*_SPAN_COLUMNS)).otherwise(
@@ -113,9 +113,15 @@ def dedup_substrings(
     )
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a row is sent depends on its batch, so a repeated task must form the same batches."""
+    return texts.sortWithinPartitions(KEY)
+
+
 def _shared_anchors(texts: DataFrame, settings: _Settings) -> DataFrame:
     """Per document, its ``shared`` anchors and those among them that are ``crowded``."""
-    anchors = texts.mapInArrow(partial(_count_anchors, settings=settings), _ANCHOR_SCHEMA)
+    count = partial(_count_anchors, settings=settings)
+    anchors = _in_fixed_order(texts).mapInArrow(count, _ANCHOR_SCHEMA)
     # One row per anchor and batch meets the other batches'. The rest already know they repeat.
     meeting = Window.partitionBy("anchor", F.when(~F.col("leads"), F.col("doc_digest")))
     with releasing_shuffles(texts.sparkSession):
