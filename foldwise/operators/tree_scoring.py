@@ -9,20 +9,24 @@ null, or where the chosen child is missing.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldwise.frames import collect_at_most
+from foldwise.frames import collect_at_most, union_all
 from foldwise.functions.literals import nested_literal
 from foldwise.functions.vectors import category_code
 from foldwise.operators.copies import IDENTITY, fold_copies, unfold_copies
-from foldwise.operators.joins import salted_join
+from foldwise.operators.ordering import position, scan_groups
 from foldwise.spec import FeatureSpec
+from foldwise.workspace import materialize
 
 MAX_INLINE_NODES = 50_000
 
+# A batch of nodes borrows at most one ancestor and one child on each of 64 levels.
+_MAX_BORROWED_NODES = 128
+
 # The least probability that exceeds one half at 12 decimals; summation order never breaks a tie.
 _LEAST_POSITIVE = 0.500_000_000_000_5
 
@@ -39,25 +43,30 @@ def score_node_table(
     """One ``(run_id, <key>, *keep, probability, prediction)`` row per row and model.
 
     The probability is the mean over the model's trees of the positive share where the row
-    stops. Up to ``max_inline`` nodes travel with the plan; a larger table is joined to the
-    rows level by level instead. Rows that share a key are scored apart.
+    stops. Up to ``max_inline`` nodes travel with the plan; a larger table is applied in batches
+    of about that size, whose votes are added up. Rows that share a key are scored apart.
     """
     rows, keep = fold_copies(rows, [spec.key, *keep], spec.features), [spec.key, *keep, *IDENTITY]
     positives = F.col("count_1").cast("double")
     share = F.coalesce(F.try_divide(positives, positives + F.col("count_0")), F.lit(0.0))
     nodes = nodes.where("node_no > 0").withColumn("share", share).drop("count_0", "count_1")
+
+    def vote(voters: DataFrame, batch: list[Row]) -> DataFrame:
+        stops = _walk(voters, spec, batch, keep).groupBy("run_id", *keep)
+        return stops.agg(F.sum("share").alias("_total"), F.count("share").alias("_n_trees"))
+
     few = collect_at_most(nodes, max_inline)
     if few is None:
-        stops = _walk_by_join(rows, spec, nodes, keep)
+        rows, batches = materialize(rows), _batches(nodes, max(max_inline, _MAX_BORROWED_NODES))
+        votes = union_all(materialize(vote(rows, batch)) for batch in batches)
     else:
-        stops = _walk_inline(rows, spec, few, keep)
-    scores = unfold_copies(stops.groupBy("run_id", *keep).agg(F.avg("share").alias("probability")))
+        votes = vote(rows, few)
+    probability = (F.sum("_total") / F.sum("_n_trees")).alias("probability")
+    scores = unfold_copies(votes.groupBy("run_id", *keep).agg(probability))
     return scores.withColumn("prediction", (F.col("probability") >= _LEAST_POSITIVE).cast("double"))
 
 
-def _walk_inline(
-    rows: DataFrame, spec: FeatureSpec, nodes: list[Row], keep: Sequence[str]
-) -> DataFrame:
+def _walk(rows: DataFrame, spec: FeatureSpec, nodes: list[Row], keep: Sequence[str]) -> DataFrame:
     """Walk every tree through one constant array of steps, level by level."""
     known = {
         column: sorted({node.category for node in nodes if node.input_column == column} - {None})
@@ -101,27 +110,26 @@ def _steps(nodes: list[Row], spec: FeatureSpec, known: dict[str, list[str]]) ->
     return steps
 
 
-def _walk_by_join(
-    rows: DataFrame, spec: FeatureSpec, nodes: DataFrame, keep: Sequence[str]
-) -> DataFrame:
-    """Walk every tree with one salted join per level; every row of a tree meets its root."""
-    rows = rows.select(*keep, F.struct(*spec.features).alias("_inputs"))
-    column, node_no, inputs = F.col("input_column"), F.col("node_no"), F.col("_inputs")
-    tests = {name: inputs[name] > F.col("threshold") for name in spec.numeric}
-    tests |= {name: inputs[name].cast("string") == F.col("category") for name in spec.categorical}
-    passed = F.coalesce(*(F.when(column == name, test) for name, test in tests.items()))
-    child = F.try_multiply(node_no, F.lit(2)) + F.when(passed, 1).otherwise(0)
-
-    roots = nodes.where(node_no == 1).select("run_id", "tree_no", "node_no", "share")
-    walk = salted_join(rows, roots, [], spread_by=keep)
-    nodes = nodes.withColumnRenamed("share", "_node_share")
-    for level in range(nodes.agg(F.max(node_no)).first()[0].bit_length()):
-        at_level = nodes.where(node_no.between(2**level, 2 ** (level + 1) - 1))
-        on = ["run_id", "tree_no", "node_no"]
-        moves = {
-            "share": F.coalesce("_node_share", "share"),
-            "node_no": F.when(column.isNotNull(), child),
-        }
-        met = salted_join(walk, at_level, on, "left", spread_by=keep)
-        walk = met.withColumns(moves).select(walk.columns)
-    return walk
+def _batches(nodes: DataFrame, size: int) -> Iterator[list[Row]]:
+    """Cut the nodes, in depth-first order, into batches that can each be walked on their own.
+
+    A batch borrows the ancestors and children of its ``size`` nodes, without their shares. So a
+    row gets a tree's vote only from the batch that owns the node where it really stops.
+    """
+    # A node's number in binary spells the way to it, so these paths sort depth first.
+    paths = nodes.withColumns({"_tree": F.struct("run_id", "tree_no"), "_path": F.bin("node_no")})
+    numbered = scan_groups(paths, [], ["run_id", "tree_no", "_path"], _place=position())
+    owned = materialize(numbered.withColumn("_owner", F.floor((F.col("_place") - 1) / size)))
+    path = F.col("_path")
+    way = F.transform(F.sequence(F.lit(1), F.length(path)), lambda depth: F.left(path, depth))
+    children = F.array(*(F.concat(path, F.lit(side)) for side in "01"))
+    needed = owned.select(
+        F.col("_owner").alias("_batch"), "_tree", F.explode(F.concat(way, children)).alias("_path")
+    )
+    batched = materialize(
+        needed.distinct()
+        .join(owned, ["_tree", "_path"])
+        .withColumn("share", F.when(F.col("_batch") == F.col("_owner"), F.col("share")))
+    )
+    for batch in range(math.ceil(owned.count() / size)):
+        yield batched.where(F.col("_batch") == batch).select(nodes.columns).collect()

@@ -1,4 +1,7 @@
-"""Model tables that are too large to travel with the plan are joined, with the same result."""
+"""Model tables give the same result whether or not they are too large to travel with the plan."""
+
+import random
+from statistics import mean
 
 import pytest
 
@@ -49,6 +52,50 @@ def test_rows_that_share_a_key_are_scored_apart_either_way(frame, max_inline):
     assert_rows(trees.select("probability"), [(0.25,), (0.25,), (0.75,)])
 
 
+def random_tree(draws, node_no=1, low=0.0, high=1.0):
+    """Nodes by number that halve the range of x, with a few early leaves and missing children."""
+    middle, is_leaf = (low + high) / 2, node_no >= 256 or (node_no >= 16 and draws.random() < 0.1)
+    tree = {node_no: (None if is_leaf else "x", middle, None, draws.randint(1, 9), node_no)}
+    for child, bounds in ((2 * node_no, (low, middle)), (2 * node_no + 1, (middle, high))):
+        if not is_leaf and (node_no < 16 or draws.random() < 0.9):
+            tree |= random_tree(draws, child, *bounds)
+    return tree
+
+
+def share_at_stop(tree, x, node_no=1):
+    column, threshold, _, negatives, positives = tree[node_no]
+    child = 2 * node_no + (x > threshold)
+    if column and child in tree:
+        return share_at_stop(tree, x, child)
+    return positives / (negatives + positives)
+
+
+def test_a_tree_that_spans_several_batches_votes_once(frame):
+    draws = random.Random(3)
+    models = {"forest": [random_tree(draws), random_tree(draws)], "tree": [random_tree(draws)]}
+    assert all(len(tree) > 128 for trees in models.values() for tree in trees)
+    nodes = [
+        (run_id, tree_no, node_no, *node)
+        for run_id, trees in models.items()
+        for tree_no, tree in enumerate(trees)
+        for node_no, node in tree.items()
+    ]
+    values = [(n, n / 256) for n in range(257)]
+    scored = score_node_table(
+        frame(values, "id INT, x DOUBLE"),
+        FeatureSpec(None, ("x",), (), "id"),
+        frame(nodes, SCHEMAS["model_nodes"]),
+        max_inline=128,
+    ).collect()
+    expected = {
+        (run_id, n): mean(share_at_stop(tree, x) for tree in trees)
+        for run_id, trees in models.items()
+        for n, x in values
+    }
+    assert len(scored) == len(expected)
+    assert {(row.run_id, row.id): row.probability for row in scored} == pytest.approx(expected)
+
+
 def test_the_deepest_tree_that_node_numbers_allow(frame):
     chain = [("m", 0, 2**n - 1, "x", float(n), None, 63 - n, n) for n in range(64)]
     rows = frame([(1, 5.0), (2, 40.5), (3, 99.0)], "id INT, x DOUBLE")
