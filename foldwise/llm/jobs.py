@@ -39,12 +39,12 @@ END_ID = 1
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains benchmark items, and which."""
-    return flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return flag_contaminated(load_documents(spark, data_dir), load(spark, data_dir, "benchmark"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred before."""
-    return dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return dedup_lines(load_documents(spark, data_dir).select("doc_id", "text")).select(
         "row.doc_id", "n_lines", F.size("removed_lines").alias("n_removed_lines"), "row.text"
     )
 
@@ -52,14 +52,14 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id among its near duplicates."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    groups = near_duplicate_groups(load(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(load_documents(spark, data_dir))
     return groups.select("doc_id", fingerprint, "component_id")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 100 earlier bytes, and a digest of what is left."""
     n_kept = F.octet_length("kept")
-    return dedup_substrings(load(spark, data_dir, "documents")).select(
+    return dedup_substrings(load_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - n_kept).alias("n_removed"),
@@ -71,13 +71,13 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens."""
     vocabulary = default_vocabulary()
-    pieces = pack_documents(load(spark, data_dir, "documents"), vocabulary)
+    pieces = pack_documents(load_documents(spark, data_dir), vocabulary)
     return describe_pieces(pieces, vocabulary.id_type)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending sentences, learned from two thirds of the labels."""
-    docs = load(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     model = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
     return score_toxicity(docs, model).select(*_verdict(MIN_TOXICITY), "n_sentences", "offending")
 
@@ -90,14 +90,14 @@ def training_shards(
     The shards go to the empty folder ``output``, by default a new one in the shared folder.
     """
     vocabulary = default_vocabulary()
-    pieces = pack_documents(load(spark, data_dir, "documents"), vocabulary)
+    pieces = pack_documents(load_documents(spark, data_dir), vocabulary)
     folder = output or new_folder(spark, "shards")
     return write_shards(pieces, folder, key, window=DEFAULT_RULE.window, id_type=vocabulary.id_type)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a byte model and a word model of six sevenths of them."""
-    docs = load(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     held_out = _in_fold(2, of=7)
     training = docs.where(~held_out)
     return (
@@ -110,7 +110,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by an additive model, learned from two thirds of the labels."""
-    docs = load(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     model = fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
     scores = score_quality(docs.select("doc_id", "text"), model).select("row.doc_id", "score")
     return scores.select(_verdict(MIN_QUALITY))
@@ -118,12 +118,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the fixed checks and learned rules keep it."""
-    docs = load(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     rules = learn_rules(docs, training_labels(spark, data_dir, "quality"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return apply_rules(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan all documents, and deal them over the cores if they lie in too few files to use half.
+
+    Spark cannot split a Parquet row group, so one task might otherwise do all the work on the
+    texts. No result depends on this, and a corpus of many files is not shuffled.
+    """
+    docs, cores = load(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if 2 * len(docs.inputFiles()) < cores else docs
+
+
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The column ``name`` of the labels as ``label``, without the held-out third of the ids."""
     labels = load(spark, data_dir, "labels")
