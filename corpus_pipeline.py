@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.decontamination import drop_contaminated
 from foldwise.llm.documents import WORD
-from foldwise.llm.jobs import MIN_QUALITY, default_vocabulary, describe_pieces, training_labels
+from foldwise.llm.jobs import (
+    MIN_QUALITY,
+    default_vocabulary,
+    describe_pieces,
+    load_documents,
+    training_labels,
+)
 from foldwise.llm.line_dedup import dedup_lines
 from foldwise.llm.packing import pack_documents
 from foldwise.llm.quality_model import fit_quality_model, score_quality
@@ -76,7 +82,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the documents. Each result is written as Parquet and read again."""
-    docs = load(spark, sf_dir, "documents")
+    docs = load_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
