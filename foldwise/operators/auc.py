@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numbers import is_finite
 from foldwise.operators.ordering import EARLIER_ROWS, SLICE, one_task_per_slice, ordered_slices
+from foldwise.operators.vocabulary import CATEGORY_KEY
 
 COUNTS = ["n_positive", "n_negative", "n_dropped"]
 
@@ -89,9 +90,51 @@ def auc_per_score(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return roc_auc(stacked, [*by, "_column"]).groupBy(*by).agg(*side_by_side)
 
 
-def _with_tied_pairs(counts: DataFrame) -> DataFrame:
+def auc_per_category(
+    scores: DataFrame, values: str, names: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``roc_auc`` by ``(*by, column_name, category)``, for several categoricals at once.
+
+    ``values`` is an array column with a row's category under each of the ``names``; null is a
+    category too. Rows are sliced first and repeated per name only then, so no shuffle carries the
+    repeats. Slices stay even if all scores are equal, because a tie may span several of them.
+    """
+    counts = score_counts(scores, [*by, values])
+    sliced = one_task_per_slice(ordered_slices(counts, by, ["score", values]))
+    group = [*by, "_column", "category"]
+    steps = (
+        sliced.select("*", F.posexplode(values).alias("_column", "category"))
+        .groupBy(*group, SLICE, "score")
+        .agg(*_totals(COUNTS))
+    )
+    # Only a slice's lowest and highest score can occur in another slice, so those two stay apart.
+    rising = Window.partitionBy(*group, SLICE).orderBy("score")
+    is_edge = F.lag("score").over(rising).isNull() | F.lead("score").over(rising).isNull()
+    marked = _with_tied_pairs(steps).withColumn("_edge", F.when(is_edge, F.col("score")))
+    parts = _merge_steps(marked, [*group, SLICE, "_edge"], "score").repartition(*group)
+    groups = _merge_steps(_merge_ties(parts, group), group, "score")
+    named = groups.withColumn("column_name", F.lit(list(names))[F.col("_column")])
+    return _share_of_pairs(named, [*by, *CATEGORY_KEY])
+
+
+def _totals(columns: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]
+
+
+def _half_of_pairs() -> Column:
     # Pairs are counted in doubles: with billions of rows per class they overflow 64 bits.
-    return counts.withColumn("_pairs_won", F.col("n_positive") * (F.col("n_negative") / 2))
+    return F.col("n_positive") * (F.col("n_negative") / 2)
+
+
+def _with_tied_pairs(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("_pairs_won", _half_of_pairs())
+
+
+def _merge_ties(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge a group's steps of equal score: the pairs between them count half."""
+    lead = F.sum(F.col("_pairs_won") - _half_of_pairs()).alias("_lead")
+    merged = steps.groupBy(*by, "score").agg(*_totals(COUNTS), lead)
+    return merged.withColumn("_pairs_won", _half_of_pairs() + F.col("_lead"))
 
 
 def _merge_steps(steps: DataFrame, by: Sequence[str], rising: str) -> DataFrame:
@@ -101,7 +144,7 @@ def _merge_steps(steps: DataFrame, by: Sequence[str], rising: str) -> DataFrame:
     return (
         steps.withColumn("_pairs_won", F.col("_pairs_won") + F.col("n_positive") * beaten)
         .groupBy(*by)
-        .agg(*(F.sum(name).alias(name) for name in [*COUNTS, "_pairs_won"]))
+        .agg(F.min(rising).alias(rising), *_totals([*COUNTS, "_pairs_won"]))
     )
 
 

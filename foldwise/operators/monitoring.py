@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from foldwise.operators.auc import auc_per_score, is_valid, roc_auc
+from foldwise.operators.auc import auc_per_category, auc_per_score, is_valid, roc_auc
 from foldwise.operators.joins import Lookup, has_hot_key, salted_join
 from foldwise.operators.roc import roc_curve
 from foldwise.operators.runs import best_run_id, finished_runs, scored_runs
-from foldwise.operators.vocabulary import CATEGORY_KEY, categories
 from foldwise.workspace import materialize
 
 # A loss of AUC is compared with the tolerance at this many decimals.
@@ -23,16 +22,16 @@ _LOSS_DECIMALS = 9
 
 def auc_by_group(scores: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every run's AUC within each value of each of the records' ``columns``, null included."""
+    values = F.array(*(F.col(name).cast("string") for name in columns)).alias("_values")
     described = salted_join(
         scores.where(is_valid()).withColumn("_source", F.spark_partition_id()),
-        records.select("record_id", *columns),
+        records.select("record_id", values),
         ["record_id"],
         # Copies of one prediction differ in nothing but where they were read.
         spread_by=["run_id", "_source"],
         only=has_hot_key(scores, ["record_id"]),
     )
-    cells = categories(described, columns, keep=["run_id", "label", "score"])
-    return roc_auc(cells, ["run_id", *CATEGORY_KEY]).drop("n_dropped")
+    return auc_per_category(described, "_values", columns, ["run_id"]).drop("n_dropped")
 
 
 def auc_against_logged(scores: DataFrame, runs: DataFrame, tolerance: float = 0.02) -> DataFrame:

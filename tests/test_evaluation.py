@@ -9,7 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from foldwise.operators import sketches
-from foldwise.operators.auc import auc_per_score, histogram_auc, label_scores, roc_auc
+from foldwise.operators.auc import (
+    auc_per_category,
+    auc_per_score,
+    histogram_auc,
+    label_scores,
+    roc_auc,
+)
 from foldwise.operators.monitoring import most_used_run
 from foldwise.operators.roc import best_operating_point, roc_curve
 from foldwise.operators.sketches import approximate_auc, sketch_curve
@@ -54,6 +60,24 @@ def test_only_the_order_of_the_scores_matters(noisy, many_slices):
     assert rising.auc == plain.auc == pytest.approx(1 - negated.auc)
 
 
+@pytest.mark.parametrize("n_scores", [1, 3, 200])
+def test_auc_per_category_counts_the_ties_that_span_slices(spark, many_slices, n_scores):
+    scores = spark.range(1_200).selectExpr(
+        "double(pmod(hash(id, 1), 3) = 0) AS label",
+        f"if(id % 50 = 0, NULL, double(pmod(hash(id), {n_scores}))) AS score",
+        "array(string(id % 2), string(nullif(id % 11, 0))) AS values",
+    )
+    names, rows = ["parity", "rest"], scores.collect()
+    found = auc_per_category(scores, "values", names).collect()
+    assert len(found) == 2 + 11
+    for group in found:
+        members = [r for r in rows if r["values"][names.index(group.column_name)] == group.category]
+        labels, ranks = zip(*((r.label, r.score) for r in members if r.score is not None))
+        assert (group.n_positive, group.n_negative) == (labels.count(1), labels.count(0))
+        assert group.n_dropped == len(members) - len(labels)
+        assert group.auc == pytest.approx(pairwise_auc(labels, ranks), abs=1e-12)
+
+
 def test_trillions_of_rows_do_not_overflow(frame):
     counts = frame(
         [(0.0, 10**12, 3 * 10**12, 0), (1.0, 3 * 10**12, 10**12, 0)],
