@@ -58,6 +58,10 @@ class Manifest:
         """The number of shard files; only the last may be short."""
         return -(-self.n_sequences // self.shard_sequences)
 
+    def n_slots(self, shard: int) -> int:
+        """The number of sequences in a shard."""
+        return min(self.shard_sequences, self.n_sequences - shard * self.shard_sequences)
+
 
 def shard_name(shard: int) -> str:
     """The file name of a shard."""
@@ -145,12 +149,20 @@ def read_manifest(folder: str) -> Manifest:
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The padded sequences in training order, from ``first_slot`` on. This needs no session."""
+    """The padded sequences in training order, from ``first_slot`` on. This needs no session.
+
+    A shard of the wrong size raises ``OSError``, since it would shift every later slot.
+    """
+    if first_slot < 0:
+        raise ValueError("first_slot must not be negative")
     manifest = read_manifest(folder)
     filesystem, path = locate(folder)
     first_shard, skipped = divmod(min(first_slot, manifest.n_sequences), manifest.shard_sequences)
     for shard in range(first_shard, manifest.n_shards):
-        with filesystem.open_input_file(f"{path}/{shard_name(shard)}") as file:
+        name, n_bytes = shard_name(shard), manifest.n_slots(shard) * manifest.stride
+        with filesystem.open_input_file(f"{path}/{name}") as file:
+            if file.size() != n_bytes:
+                raise OSError(f"{name} has {file.size()} bytes instead of {n_bytes}")
             file.seek(skipped * manifest.stride if shard == first_shard else 0)
             yield from np.frombuffer(file.read(), manifest.id_type).reshape(-1, manifest.window)
 
@@ -159,8 +171,7 @@ def _write(pieces: pa.Table, folder: str, manifest: Manifest) -> pa.Table:
     """Write the shard that ``pieces`` make up, and return its rows of the index."""
     pieces = pieces.sort_by([("slot", "ascending"), ("offset", "ascending")])
     shard = pieces["shard"][0].as_py()
-    first_slot = shard * manifest.shard_sequences
-    n_slots = min(manifest.shard_sequences, manifest.n_sequences - first_slot)
+    first_slot, n_slots = shard * manifest.shard_sequences, manifest.n_slots(shard)
     data, bounds = flat_bytes(pieces["ids"].combine_chunks())
     ids = data.view(manifest.id_type)
 

@@ -62,6 +62,11 @@ def test_shards_hold_every_sequence_and_reading_resumes_anywhere(frame, vocabula
     with pytest.raises(ValueError, match="does not fit"):
         write_shards(pieces, str(tmp_path / "narrow"), "key", window=8, id_type=vocabulary.id_type)
 
+    # The test cuts a shard short on purpose, as an interrupted copy would.
+    (folder / shard_name(1)).write_bytes((folder / shard_name(1)).read_bytes()[: -manifest.stride])
+    with pytest.raises(OSError, match="bytes instead of"):
+        list(read_sequences(str(folder)))
+
 
 def test_odd_rows(odd_docs, no_docs, vocabulary, tmp_path):
     for name, docs in {"odd": odd_docs, "none": no_docs}.items():
