@@ -30,6 +30,8 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 _MAX_REMEMBERED_WORDS = 500_000
 _WORDS_PER_STRING = 32
+# ``tiktoken`` overflows its stack on a million spaces, so long strings go to the tokenizer itself.
+_MAX_MERGED_CHARACTERS = 100_000
 
 
 def merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
@@ -104,8 +106,8 @@ class WordEncoder:
         starts_string[::_WORDS_PER_STRING] = True
         found: list[int] = []
         for string in cut_bytes(data, bounds[starts_string], pa.string()).to_pylist():
-            is_unsettled = _UNSETTLED_CHARACTER.search(string)
-            found += self.encode_text(string) if is_unsettled else self.merge(string)
+            is_risky = len(string) > _MAX_MERGED_CHARACTERS or _UNSETTLED_CHARACTER.search(string)
+            found += self.encode_text(string) if is_risky else self.merge(string)
         ids = np.array(found, self.id_type)
         return cut_list(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
 

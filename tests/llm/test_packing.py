@@ -50,6 +50,11 @@ def assert_round_trip(docs, vocabulary, rule):
     return pieces
 
 
+def test_over_a_million_white_space_characters_in_a_row_are_encoded(vocabulary):
+    texts = ["before", "one" + " \n" * 550_000 + "two words", "after"]
+    assert vocabulary.encoder()(pa.array(texts)).to_pylist() == plain_ids(vocabulary, texts)
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(file):
     vocabulary = Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file), 1)
