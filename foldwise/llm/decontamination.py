@@ -22,6 +22,7 @@ from foldwise.frames import union_all
 from foldwise.llm.bit_votes import with_majority
 from foldwise.llm.documents import (
     KEY,
+    bind,
     keyed,
     keyed_rows,
     text_or_empty,
@@ -50,13 +51,17 @@ class MatchRule:
             from a question template count for little.
         radius: Windows are verified if their fingerprint is within this many bits of the item's.
             Verbatim copies are always found; edited ones if some window stays within the radius.
-        max_index_rows: The bound on a broadcast, exceeded by at most one item. A benchmark with
+        passage_shingles: A longer item, such as a book, is cut into even passages of at most this
+            many shingles. Each is searched like an item, and a copy of any of them counts. All of
+            the item's shingles lie in some passage, so none goes unsearched.
+        max_index_rows: The bound on a broadcast, exceeded by at most one passage. A benchmark with
             a larger index is searched share by share, with the same result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
+    passage_shingles: int = 1_000
     max_index_rows: int = 2_000_000
 
 
@@ -69,8 +74,8 @@ def benchmark_matches(
     """One row per document and ``(item_id, text)`` item that it contains.
 
     Returns ``KEY``, ``doc_id``, ``item_id``, ``similarity`` and ``first_word``, where the best
-    match starts, from 1. Words are runs of letters and digits in lower case, so changes of case,
-    punctuation and spacing hide nothing.
+    match's first shared shingle starts, from 1. Words are runs of letters and digits in lower
+    case, so changes of case, punctuation and spacing hide nothing.
 
     Null and empty texts match nothing on either side, and texts of any length are searched whole.
     Null ids are ids like any other. Repeated documents and repeated items count once.
@@ -136,12 +141,26 @@ def _stride(width: Column) -> Column:
     return 1 + F.shiftright(width, 3)
 
 
+def _passages(words: Column, rule: MatchRule) -> Column:
+    """An item's passages. They overlap just enough that every shingle lies in exactly one."""
+    overlap = rule.shingle_words - 1
+    n_shingles = F.size(words) - overlap
+    n_passages = F.greatest(F.ceil(n_shingles / rule.passage_shingles), F.lit(1))
+
+    def passage(number: Column) -> Column:
+        first, end = ((edge * n_shingles / n_passages).cast("int") for edge in (number, number + 1))
+        return F.slice(words, first + 1, end - first + overlap)
+
+    return F.transform(F.sequence(F.lit(0), n_passages - 1), passage)
+
+
 def _prepare_items(benchmark: DataFrame, rule: MatchRule, rows_per_window: int) -> DataFrame:
-    """Number the items, size their windows and deal them into shares of bounded index size."""
+    """Number the passages, size their windows and deal them into shares of bounded index size."""
+    passages = bind(_word_hashes(), lambda words: _passages(words, rule))
     n_words = F.size("words")
     fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _stride(size) - 1 <= n_words)
     items = (
-        benchmark.select("item_id", _word_hashes().alias("words"))
+        benchmark.select("item_id", F.explode(passages).alias("words"))
         .distinct()
         .where(n_words >= rule.shingle_words)
         .withColumn("width", F.array_max(fitting))
@@ -198,7 +217,10 @@ def _block_index(items: DataFrame, flips: list[int]) -> DataFrame:
 def _candidate_stretches(
     words: DataFrame, widths: list[int], index: DataFrame, radius: int
 ) -> DataFrame:
-    """The words where an item would lie, with a tenth more on both sides for insertions."""
+    """The words where an item would lie, with a tenth more on both sides for insertions.
+
+    Equal stretches of a repetitive document are folded into the first before they are shuffled.
+    """
     sized = words.withColumn("width", F.explode(F.lit(widths)))
     aligned = F.col("start") - F.col("item_start") + 1
     margin = (F.col("item_words") / 10).cast("int")
@@ -208,24 +230,22 @@ def _candidate_stretches(
         _window_blocks(sized, _stride(F.col("width")))
         .join(F.broadcast(index), "block")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-        .select(
-            *KEY,
-            "doc_id",
-            "item",
-            F.greatest(aligned, F.lit(1)).alias("first_word"),
-            stretch.alias("stretch"),
-        )
-        .distinct()
+        .groupBy(*KEY, "doc_id", "item", stretch.alias("stretch"))
+        .agg(F.min(first).alias("stretch_start"))
     )
 
 
 def _verify(stretches: DataFrame, weights: DataFrame, rule: MatchRule) -> DataFrame:
-    shingles = F.array_distinct(window_hashes(F.col("stretch"), rule.shingle_words))
+    shingle_start = F.col("stretch_start") + F.array_position("shingles", F.col("shingle")) - 1
     return (
-        stretches.withColumn("stretch_hash", F.xxhash64("stretch"))
-        .withColumn("shingle", F.explode(shingles))
+        stretches.withColumn("stretch_words", F.size("stretch"))
+        .withColumn("shingles", window_hashes(F.col("stretch"), rule.shingle_words))
+        .withColumn("shingle", F.explode(F.array_distinct("shingles")))
         .join(F.broadcast(weights), ["item", "shingle"])
-        .groupBy(*KEY, "doc_id", "item", "item_id", "first_word", "stretch_hash")
-        .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
+        .groupBy(*KEY, "doc_id", "item", "item_id", "stretch_start", "stretch_words")
+        .agg(
+            (F.sum("weight") / F.max("item_weight")).alias("similarity"),
+            F.min(shingle_start).cast("int").alias("first_word"),
+        )
         .where(F.col("similarity") >= rule.min_similarity)
     )

@@ -107,6 +107,16 @@ def test_case_punctuation_and_spacing_hide_nothing(frame):
     assert (match.doc_id, match.item_id, match.similarity, match.first_word) == (7, 1, 1.0, 3)
 
 
+def test_a_very_long_item_is_found_whole_and_by_any_of_its_passages(frame):
+    draws = random.Random(6)
+    book, other = words(draws, 20_004), words(draws, 30)
+    texts = [other + book, other + book[7_000:8_004] + other, book[-1_004:], book[:300] + other]
+    docs = frame([(n, " ".join(text)) for n, text in enumerate(texts)], DOCS)
+    matches = benchmark_matches(docs, frame([(9, " ".join(book))], ITEMS)).collect()
+    found = sorted((row.doc_id, row.item_id, row.similarity, row.first_word) for row in matches)
+    assert found == [(0, 9, 1.0, 31), (1, 9, 1.0, 31), (2, 9, 1.0, 1)]
+
+
 def test_odd_rows(frame, odd_docs):
     texts = dict(odd_rows())
     copied, far_in = " ".join(texts[6].split()[10:40]), " ".join(texts[-9].split()[-25:])
