@@ -43,7 +43,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without the long or common lines and runs of lines that occurred before."""
     return dedup_lines(load_documents(spark, data_dir).select("doc_id", "text")).select(
         "row.doc_id", "n_lines", F.size("removed_lines").alias("n_removed_lines"), "row.text"
     )

@@ -3,6 +3,8 @@
 Lines are hashed, and so is every gram of ``gram_lines`` lines. A run of ``min_run`` lines holds a
 window of such grams, and the window's smallest hash is its fingerprint. Equal runs choose the same
 fingerprint, so joining fingerprints finds every repeat although only some positions are shuffled.
+
+Shorter runs hold no such window, so each of them is hashed and counted.
 """
 
 from __future__ import annotations
@@ -26,8 +28,19 @@ from foldwise.llm.skew import spread_join
 from foldwise.workspace import materialize
 
 
-def dedup_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete every run of at least ``min_run`` lines that also starts earlier in the corpus.
+def dedup_lines(
+    docs: DataFrame,
+    min_run: int = 3,
+    gram_lines: int = 2,
+    *,
+    min_bytes: int = 100,
+    min_docs: int = 5,
+) -> DataFrame:
+    """Delete every copied or boilerplate run of lines that also starts earlier in the corpus.
+
+    A run, even of one line, counts if it has at least ``min_run`` lines or ``min_bytes`` bytes, or
+    occurs in at least ``min_docs`` documents. Over 50 words always make 100 bytes. What stays is
+    both brief and rare, like a "Yes." that two texts share by chance.
 
     Earlier means in a document with a smaller ``doc_id`` or higher up in the same one. Lines are
     compared without surrounding white space. Blank lines neither count nor break a run, and those
@@ -43,11 +56,14 @@ def dedup_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataF
     if not 1 <= gram_lines <= min_run:
         raise ValueError("gram_lines must lie between 1 and min_run")
     prints = materialize(_fingerprints(docs, min_run, gram_lines))
-    shared = prints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    matches = spread_join(prints, shared, "fingerprint", "left_semi", spread_by=[*KEY, "context"])
+    matches = _repeated(prints, "fingerprint", spread_by=[*KEY, "context"])
+    later = _later_runs(materialize(_extend(matches, min_run)), F.lit(True))
+    if min_run > 1:
+        short = _repeated(_short_runs(docs, min_run), "run", spread_by=[*KEY, "first_line"])
+        is_long, is_common = F.max("n_bytes") >= min_bytes, F.count_distinct(*KEY) >= min_docs
+        later = later.unionByName(_later_runs(materialize(short), is_long | is_common))
     removed = (
-        _later_runs(materialize(_extend(matches, min_run)))
-        .select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
+        later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
     )
@@ -64,15 +80,25 @@ def dedup_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataF
     )
 
 
-def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
-    """One row per selected gram, with the lines on both sides that a run through it can reach."""
-    window = min_run - gram_lines + 1
+def _hashed_lines() -> Column:
+    """The ``hash``, ``number`` and ``n_bytes`` of each of a text's non-blank lines."""
 
     def hashed(line: Column, index: Column) -> Column:
         content = F.btrim(line, F.lit(WHITESPACE))
-        entry = F.struct(F.xxhash64(content).alias("hash"), (index + 1).alias("number"))
+        entry = F.struct(
+            F.xxhash64(content).alias("hash"),
+            (index + 1).alias("number"),
+            F.octet_length(content).alias("n_bytes"),
+        )
         return F.when(content != "", entry)
 
+    return F.filter(F.transform(F.split(text_or_empty(), "\n"), hashed), F.isnotnull)
+
+
+def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
+    """One row per selected gram, with the lines on both sides that a run through it can reach."""
+    window = min_run - gram_lines + 1
+
     def winnow(lines: Column, grams: Column) -> Column:
         def minimum_at(start: Column) -> Column:
             hashes = F.slice(grams, start, window)
@@ -87,7 +113,7 @@ def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
         return F.transform(minima, with_context)
 
     selected = bind(
-        F.filter(F.transform(F.split(text_or_empty(), "\n"), hashed), F.isnotnull),
+        F.transform(_hashed_lines(), lambda line: line.dropFields("n_bytes")),
         lambda lines: bind(window_hashes(lines["hash"], gram_lines), partial(winnow, lines)),
     )
     return keyed(docs, selected.alias("selected")).select(*KEY, F.inline_outer("selected")).dropna()
@@ -109,11 +135,40 @@ def _extend(matches: DataFrame, min_run: int) -> DataFrame:
     )
 
 
-def _later_runs(runs: DataFrame) -> DataFrame:
+def _short_runs(docs: DataFrame, min_run: int) -> DataFrame:
+    """One row per run of fewer than ``min_run`` lines, with the ``n_bytes`` of its lines."""
+
+    def describe(run: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("run"),
+            run[0]["number"].alias("first_line"),
+            F.element_at(run, -1)["number"].alias("last_line"),
+            F.aggregate(run["n_bytes"], F.lit(0), lambda total, n: total + n).alias("n_bytes"),
+        )
+
+    def runs_of(lines: Column, length: int) -> Column:
+        starts = window_starts(lines, length)
+        return F.transform(starts, lambda start: describe(F.slice(lines, start, length)))
+
+    runs = bind(_hashed_lines(), lambda x: F.concat(*(runs_of(x, n) for n in range(1, min_run))))
+    return keyed(docs, runs.alias("runs")).select(*KEY, F.inline_outer("runs")).dropna()
+
+
+def _repeated(rows: DataFrame, on: str, *, spread_by: list[str]) -> DataFrame:
+    shared = rows.groupBy(on).count().where(F.col("count") > 1)
+    return spread_join(rows, shared, on, "left_semi", spread_by=spread_by)
+
+
+def _later_runs(runs: DataFrame, qualifies: Column) -> DataFrame:
+    """All but the earliest occurrence of each run for which the aggregate ``qualifies`` holds."""
     place = [*KEY, "first_line"]
-    earliest = runs.groupBy("run").agg(F.min(F.struct(*place)).alias("earliest"))
+    earliest = (
+        runs.groupBy("run")
+        .agg(F.min(F.struct(*place)).alias("earliest"), qualifies.alias("qualifies"))
+        .where("qualifies")
+    )
     joined = spread_join(runs, earliest, "run", spread_by=place)
-    return joined.where(F.struct(*place) != F.col("earliest"))
+    return joined.where(F.struct(*place) != F.col("earliest")).select(*place, "last_line")
 
 
 def _without_removed(lines: Column) -> Column:

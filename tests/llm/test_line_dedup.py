@@ -1,7 +1,8 @@
 """Winnowed line deduplication against a search of every run."""
 
 import random
-from collections import Counter
+import sys
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -10,16 +11,26 @@ from foldwise.llm.line_dedup import dedup_lines
 from tests.llm.corpus import DOCS, in_corpus_order, keeps_clashing_columns, runs_python
 
 
-def expected_texts(docs, min_run=3):
-    rows, seen, cleaned = in_corpus_order(docs), set(), {}
+def runs_in(text, max_lines):
+    lines = [line.strip(WHITESPACE) for line in (text or "").split("\n")]
+    content = [at for at, line in enumerate(lines) if line]
+    for length in range(1, max_lines + 1):
+        for start in range(len(content) - length + 1):
+            places = content[start : start + length]
+            yield places, tuple(lines[at] for at in places)
+
+
+def expected_texts(docs, min_run=3, min_bytes=100, min_docs=5):
+    rows, seen, cleaned, holders = in_corpus_order(docs), set(), {}, defaultdict(set)
+    for doc_id, text in rows:
+        for _, run in runs_in(text, min_run):
+            holders[run].add((doc_id, text))
     for doc_id, text in dict.fromkeys(rows):
         lines = (text or "").split("\n")
-        content = [at for at, line in enumerate(lines) if line.strip(WHITESPACE)]
         removed = set()
-        for start in range(len(content) - min_run + 1):
-            places = content[start : start + min_run]
-            run = tuple(lines[at].strip(WHITESPACE) for at in places)
-            if run in seen:
+        for places, run in runs_in(text, min_run):
+            is_long = len(run) == min_run or len("".join(run).encode()) >= min_bytes
+            if run in seen and (is_long or len(holders[run]) >= min_docs):
                 removed.update(range(places[0], places[-1] + 1))
             seen.add(run)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in removed)
@@ -41,6 +52,32 @@ def test_every_later_run_is_deleted(frame, min_run, gram_lines):
     assert any(n_removed for _, _, n_removed in expected)
     assert found_texts(dedup_lines(docs, min_run, gram_lines)) == expected
 
+    # All of these lines are common, which would hide a run that winnowing missed.
+    by_lines_alone = {"min_bytes": sys.maxsize, "min_docs": sys.maxsize}
+    winnowed = dedup_lines(docs, min_run, gram_lines, **by_lines_alone)
+    assert found_texts(winnowed) == expected_texts(docs, min_run, **by_lines_alone)
+
+
+def test_long_repeats_of_one_or_two_lines_are_deleted(frame):
+    line, upper, lower, unspaced = " ".join("a" * 51), " ".join("b" * 25), "c " * 26, "字" * 40
+    rows = [
+        (1, f"{line}\nx\n{upper}\n{lower}"),
+        (2, f"p\n{line}\nq"),
+        (3, f"r\n{upper}\n\n{lower}\ns"),
+        (4, f"{upper}\nt"),
+        (5, f"{unspaced}\nu\n{unspaced}"),
+    ]
+    texts = dict(dedup_lines(frame(rows, DOCS)).select("row.*").collect())
+    assert texts == {**dict(rows), 2: "p\nq", 3: "r\ns", 5: f"{unspaced}\nu"}
+
+
+def test_brief_lines_are_deleted_if_many_documents_share_them(frame):
+    common = [(n, f"menu\nbody {n}\nhome\n\nabout") for n in range(5)]
+    rare = [(n, f"Yes.\nbody {n}\nYes.") for n in range(5, 9)] * 2
+    found = dedup_lines(frame(common + rare, DOCS)).select("row.*").collect()
+    expected = [common[0], *((n, f"body {n}") for n in range(1, 5)), *rare]
+    assert Counter(map(tuple, found)) == Counter(expected)
+
 
 def test_a_match_extends_both_ways_and_shorter_ones_stay(frame):
     rows = [(1, "x\na\nb\nc\nd\ne\ny"), (2, "p\na\nb\n\nc\nd\ne\nq"), (3, "r\nb\nc\ns")]
