@@ -1,25 +1,21 @@
-"""Find benchmark items inside documents by SimHash windows. Uses only built-in functions.
+"""Find benchmark items inside documents by weighted shingles. Uses only built-in functions.
 
-1. Every item gets a window size: its length, rounded down to a ladder of sizes. Documents are
-   fingerprinted in windows of each size in use, a few words apart, and items at every offset. The
-   rounding leaves room for that stride, so a verbatim copy always yields an equal fingerprint.
-2. Fingerprints are cut into four blocks. Two that lie within ``radius`` bits differ by at most
-   ``radius // 4`` bits in one of the blocks, and the index lists all such variants of every item
-   block. Looking up a window's four blocks therefore finds all fingerprints within the radius.
-3. The words around each hit are compared with the whole item by exact weighted shingles.
+1. An item's rarest shingles are its anchors: so many that the others together weigh too little for
+   a match. Every match therefore holds an anchor, however the copy was edited.
+2. The shingle at every word of every document is looked up among the anchors.
+3. Every stretch around a hit is compared with the whole item by exact weighted shingles.
 
-Only the hits are shuffled; texts and windows never leave the task that read them.
+Only the words around hits are shuffled; texts never leave the task that read them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.frames import union_all
-from foldwise.llm.bit_votes import with_majority
 from foldwise.llm.documents import (
     KEY,
     bind,
@@ -33,12 +29,6 @@ from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import position, running_sum, scan_groups
 from foldwise.workspace import materialize
 
-# Window sizes in words, each up to a quarter above the last. Longer items use the largest.
-WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 63)
-
-_BLOCKS = 4
-_BLOCK_BITS = 16
-
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -48,9 +38,8 @@ class MatchRule:
         shingle_words: Words per shingle. Items with fewer words match nothing.
         min_similarity: The share of the item's shingle weight that the stretch must hold. A
             shingle weighs its count in the item times its rarity among all items, so phrases
-            from a question template count for little.
-        radius: Windows are verified if their fingerprint is within this many bits of the item's.
-            Verbatim copies are always found; edited ones if some window stays within the radius.
+            from a question template count for little. A stretch may start at any word, and is as
+            long as the item with a tenth more on both sides for insertions.
         passage_shingles: A longer item, such as a book, is cut into even passages of at most this
             many shingles. Each is searched like an item, and a copy of any of them counts. All of
             the item's shingles lie in some passage, so none goes unsearched.
@@ -60,7 +49,6 @@ class MatchRule:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
     passage_shingles: int = 1_000
     max_index_rows: int = 2_000_000
 
@@ -80,17 +68,14 @@ def benchmark_matches(
     Null and empty texts match nothing on either side, and texts of any length are searched whole.
     Null ids are ids like any other. Repeated documents and repeated items count once.
     """
-    flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= rule.radius // _BLOCKS]
-    items = _prepare_items(benchmark, rule, _BLOCKS * len(flips))
-    weights = materialize(_shingle_weights(items, rule.shingle_words))
-    shares = items.groupBy("share").agg(F.collect_set("width")).collect() or [(0, WINDOW_SIZES[:1])]
+    items = _prepare_items(benchmark, rule)
+    weights = materialize(_shingle_weights(items, rule))
+    shares = items.groupBy("share").agg(F.collect_set("width")).collect() or [(0, [1])]
     words = keyed(docs, "doc_id", _word_hashes().alias("words"))
 
     def search(share: int, widths: list[int]) -> DataFrame:
-        in_share = F.col("share") == share
-        index = _block_index(items.where(in_share), flips)
-        stretches = _candidate_stretches(words, sorted(widths), index, rule.radius)
-        return _verify(stretches, weights.where(in_share), rule)
+        index = weights.where(F.col("share") == share)
+        return _verify(_candidate_regions(words, sorted(widths), index), index, rule)
 
     best_first = F.struct(-F.col("similarity"), "first_word")
     return (
@@ -137,10 +122,6 @@ def _word_hashes() -> Column:
     return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
 
-def _stride(width: Column) -> Column:
-    return 1 + F.shiftright(width, 3)
-
-
 def _passages(words: Column, rule: MatchRule) -> Column:
     """An item's passages. They overlap just enough that every shingle lies in exactly one."""
     overlap = rule.shingle_words - 1
@@ -154,18 +135,22 @@ def _passages(words: Column, rule: MatchRule) -> Column:
     return F.transform(F.sequence(F.lit(0), n_passages - 1), passage)
 
 
-def _prepare_items(benchmark: DataFrame, rule: MatchRule, rows_per_window: int) -> DataFrame:
-    """Number the passages, size their windows and deal them into shares of bounded index size."""
+def _prepare_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """Number the passages and deal them into shares of bounded index size.
+
+    ``width`` is the number of words in a shingle, and ``span`` that of shingles in a stretch.
+    """
     passages = bind(_word_hashes(), lambda words: _passages(words, rule))
     n_words = F.size("words")
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _stride(size) - 1 <= n_words)
+    n_shingles = n_words - F.col("width") + 1
     items = (
         benchmark.select("item_id", F.explode(passages).alias("words"))
         .distinct()
         .where(n_words >= rule.shingle_words)
-        .withColumn("width", F.array_max(fitting))
+        .withColumn("width", F.lit(rule.shingle_words))
+        .withColumn("span", n_shingles + 2 * (n_words / 10).cast("int"))
     )
-    index_rows = running_sum((n_words - F.col("width") + 1).cast("bigint") * rows_per_window)
+    index_rows = running_sum(n_shingles.cast("bigint"))
     numbered = scan_groups(
         items, [], ["width", "item_id", "words"], item=position(), index_rows=index_rows
     )
@@ -173,79 +158,71 @@ def _prepare_items(benchmark: DataFrame, rule: MatchRule, rows_per_window: int)
     return materialize(numbered.withColumn("share", share))
 
 
-def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Every item's shingles with whole-number weights, which add up exactly in any order."""
-    shingle = F.explode(window_hashes(F.col("words"), shingle_words)).alias("shingle")
-    occurrences = items.select("share", "item", "item_id", shingle)
-    counts = occurrences.groupBy(occurrences.columns).count()
-    rarity = F.ceil(1_000 * F.log1p(items.count() / F.count("*"))).alias("rarity")
-    weights = counts.join(counts.groupBy("shingle").agg(rarity), "shingle").select(
-        *occurrences.columns, (F.col("count") * F.col("rarity")).alias("weight")
-    )
-    return weights.join(weights.groupBy("item").agg(F.sum("weight").alias("item_weight")), "item")
+def _shingles(texts: DataFrame) -> DataFrame:
+    """One row per ``shingle`` of ``width`` of the ``words``, with its ``start`` from 1."""
+    words, width = F.col("words"), F.col("width")
+    starts = texts.withColumn("start", F.explode(window_starts(words, width)))
+    return starts.withColumn("shingle", F.xxhash64(F.slice(words, F.col("start"), width)))
 
 
-def _window_blocks(texts: DataFrame, step: Column | int) -> DataFrame:
-    """One row per block of the ``fingerprint`` of each window of ``width`` of the ``words``."""
-    words, width = F.col("words"), F.col("width")
-    windows = texts.withColumn("start", F.explode(window_starts(words, width, step)))
-    votes = windows.withColumn("votes", F.slice(words, F.col("start"), width))
-    blocks = [
-        F.shiftleft(width.cast("bigint"), 2 * _BLOCK_BITS)
-        .bitwiseOR(block << _BLOCK_BITS)
-        .bitwiseOR(F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1))
-        for block in range(_BLOCKS)
-    ]
-    prints = with_majority(votes, "votes", "fingerprint")
-    return prints.withColumn("block", F.explode(F.array(*blocks)))
-
-
-def _block_index(items: DataFrame, flips: list[int]) -> DataFrame:
+def _shingle_weights(items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Every item's shingles with whole-number weights, which add up exactly in any order."""
+    counts = _shingles(items).groupBy("share", "item", "item_id", "span", "shingle").count()
+    rarity = F.ceil(1_000 * F.log1p(items.count() / F.count("*"))).alias("rarity")
+    in_item = Window.partitionBy("item")
+    without_rarer = F.sum("weight").over(in_item.orderBy("rarity", "shingle"))
     return (
-        _window_blocks(items.select("item", "words", "width"), 1)
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .select(
-            F.col("block").bitwiseXOR(F.col("flip")).alias("block"),
-            F.col("fingerprint").alias("item_fingerprint"),
-            F.col("start").alias("item_start"),
-            F.size("words").alias("item_words"),
-            "item",
-        )
+        counts.join(counts.groupBy("shingle").agg(rarity), "shingle")
+        .withColumn("weight", F.col("count") * F.col("rarity"))
+        .withColumn("item_weight", F.sum("weight").over(in_item))
+        .withColumn("is_anchor", without_rarer / F.col("item_weight") >= rule.min_similarity)
+        .drop("count", "rarity")
     )
 
 
-def _candidate_stretches(
-    words: DataFrame, widths: list[int], index: DataFrame, radius: int
-) -> DataFrame:
-    """The words where an item would lie, with a tenth more on both sides for insertions.
+def _candidate_regions(words: DataFrame, widths: list[int], index: DataFrame) -> DataFrame:
+    """The ``words`` of all stretches that reach into a tile of ``span`` shingles with an anchor.
 
-    Equal stretches of a repetitive document are folded into the first before they are shuffled.
+    Equal regions of a repetitive document are folded into the first before they are shuffled.
     """
-    sized = words.withColumn("width", F.explode(F.lit(widths)))
-    aligned = F.col("start") - F.col("item_start") + 1
-    margin = (F.col("item_words") / 10).cast("int")
-    first = F.greatest(aligned - margin, F.lit(1))
-    stretch = F.slice("words", first, aligned + F.col("item_words") + margin - first)
+    anchors = index.where("is_anchor").select("shingle", "item", "span")
+    start, span = F.col("start"), F.col("span")
+    tile_start = start - (start - 1) % span
+    first = F.greatest(tile_start - span + 1, F.lit(1))
+    last = tile_start + 2 * (span - 1)
+    region = F.slice("words", first, last - first + F.col("width"))
     return (
-        _window_blocks(sized, _stride(F.col("width")))
-        .join(F.broadcast(index), "block")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-        .groupBy(*KEY, "doc_id", "item", stretch.alias("stretch"))
-        .agg(F.min(first).alias("stretch_start"))
+        _shingles(words.withColumn("width", F.explode(F.lit(widths))))
+        .join(F.broadcast(anchors), "shingle")
+        .groupBy(*KEY, "doc_id", "item", "width", "span", region.alias("words"))
+        .agg(F.min(first).alias("region_start"))
     )
 
 
-def _verify(stretches: DataFrame, weights: DataFrame, rule: MatchRule) -> DataFrame:
-    shingle_start = F.col("stretch_start") + F.array_position("shingles", F.col("shingle")) - 1
+def _verify(regions: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
+    """Slide a stretch over each region, and weigh it wherever it starts with a shared shingle.
+
+    A shingle's weight enters once the stretch reaches it and has passed its previous occurrence,
+    and leaves when the stretch passes it, so that a repeated shingle counts once.
+    """
+    weights = index.select("item", "shingle", "item_id", "weight", "item_weight")
+    start, weight = F.col("start"), F.col("weight")
+    in_region = Window.partitionBy(*KEY, "item", "region_start")
+    by_shingle = in_region.orderBy("shingle", "start")
+    is_repeat = F.lag("shingle").over(by_shingle) == F.col("shingle")
+    previous = F.when(is_repeat, F.lag(start).over(by_shingle))
+    steps = F.array(
+        F.struct(F.col("enters").alias("at"), weight.alias("change")),
+        F.struct(start.alias("at"), (-weight).alias("change")),
+    )
+    before = in_region.orderBy("at", F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    first_word = (F.col("region_start") + F.col("at") - 1).alias("first_word")
     return (
-        stretches.withColumn("stretch_words", F.size("stretch"))
-        .withColumn("shingles", window_hashes(F.col("stretch"), rule.shingle_words))
-        .withColumn("shingle", F.explode(F.array_distinct("shingles")))
+        _shingles(regions)
         .join(F.broadcast(weights), ["item", "shingle"])
-        .groupBy(*KEY, "doc_id", "item", "item_id", "stretch_start", "stretch_words")
-        .agg(
-            (F.sum("weight") / F.max("item_weight")).alias("similarity"),
-            F.min(shingle_start).cast("int").alias("first_word"),
-        )
-        .where(F.col("similarity") >= rule.min_similarity)
+        .withColumn("enters", F.greatest(previous, start - F.col("span")) + 1)
+        .select("*", F.inline(steps))
+        .withColumn("similarity", F.sum("change").over(before) / F.col("item_weight"))
+        .where((F.col("change") < 0) & (F.col("similarity") >= rule.min_similarity))
+        .select(*KEY, "doc_id", "item_id", "similarity", first_word)
     )

@@ -1,18 +1,15 @@
-"""Benchmark search against a scan of every window, and on planted copies."""
+"""Benchmark search against a scan of every stretch, and on planted copies."""
 
 import math
 import random
 import re
 from collections import Counter
-from functools import cache
 
 import numpy as np
 import pytest
-import xxhash
 
 from foldwise.llm.bit_votes import MAX_VOTES, with_majority
 from foldwise.llm.decontamination import (
-    WINDOW_SIZES,
     MatchRule,
     benchmark_matches,
     drop_contaminated,
@@ -28,19 +25,12 @@ def majority(hashes):
     return int.from_bytes(np.packbits(2 * bits.sum(axis=0) > len(hashes)).tobytes())
 
 
-@cache
-def window_prints(tokens, width, step):
-    hashes = [xxhash.xxh64_intdigest(token.encode(), 42) for token in tokens]
-    starts = range(0, len(tokens) - width + 1, step)
-    return [(at, majority(hashes[at : at + width])) for at in starts]
-
-
 def shingles(tokens):
     return Counter(tokens[at : at + 5] for at in range(len(tokens) - 4))
 
 
-def expected_matches(docs, items, radius):
-    """Verify the stretch of every pair of windows whose fingerprints lie within the radius."""
+def expected_matches(docs, items):
+    """Weigh the shingles that each item shares with the stretch at every word of each document."""
     docs, items = ({n: tuple(re.findall(r"\w+", t.lower())) for n, t in x} for x in (docs, items))
     n_items_with = Counter(shingle for item in items.values() for shingle in shingles(item))
     best = {}
@@ -49,16 +39,10 @@ def expected_matches(docs, items, radius):
             shingle: count * math.ceil(1_000 * math.log1p(len(items) / n_items_with[shingle]))
             for shingle, count in shingles(item).items()
         }
-        width = max(size for size in WINDOW_SIZES if size + size // 8 <= len(item))
-        margin = len(item) // 10
+        length = len(item) + 2 * (len(item) // 10)
         for doc_id, doc in docs.items():
-            for aligned in {
-                start - item_start
-                for start, one in window_prints(doc, width, 1 + width // 8)
-                for item_start, other in window_prints(item, width, 1)
-                if (one ^ other).bit_count() <= radius
-            }:
-                stretch = doc[max(aligned - margin, 0) : aligned + len(item) + margin]
+            for start in range(len(doc)):
+                stretch = doc[start : start + length]
                 share = sum(weights.get(s, 0) for s in shingles(stretch)) / sum(weights.values())
                 if share >= 0.8:
                     best[doc_id, item_id] = max(share, best.get((doc_id, item_id), 0))
@@ -74,9 +58,9 @@ def test_the_vote_equals_counting_bits(frame):
 
 
 @pytest.mark.parametrize(
-    "rule", [MatchRule(), MatchRule(radius=3, max_index_rows=300)], ids=["default", "in_shares"]
+    "rule", [MatchRule(), MatchRule(max_index_rows=300)], ids=["default", "in_shares"]
 )
-def test_the_index_finds_all_windows_within_the_radius(frame, rule):
+def test_the_index_finds_all_similar_stretches(frame, rule):
     draws = random.Random(4)
     template = "which of the following is the best answer".split()
     items = [words(draws, n) for n in (5, 9, 14, 23, 37, 58, 150)]
@@ -94,12 +78,32 @@ def test_the_index_finds_all_windows_within_the_radius(frame, rule):
 
     matches = benchmark_matches(frame(docs, DOCS), frame(items, ITEMS), rule)
     found = {(row.doc_id, row.item_id): row.similarity for row in matches.collect()}
-    assert found == pytest.approx(expected_matches(docs, items, rule.radius))
+    assert found == pytest.approx(expected_matches(docs, items))
     assert all(found[pair] == 1 for pair in verbatim)
     assert min(found.values()) < 1
     assert not runs_python(matches)
 
 
+@pytest.mark.parametrize("vocabulary_size", [3, 500], ids=["repetitive", "varied"])
+def test_no_shortened_or_edited_copy_is_missed(frame, vocabulary_size):
+    # The items and their damaged copies are made up for the test.
+    draws = random.Random(8)
+    pool = [f"w{n}" for n in range(vocabulary_size)]
+    items, texts = [draws.choices(pool, k=n) for n in (15, 28, 36, 44, 52, 59)], []
+    for item in items * 6:
+        at, kept = draws.randrange(len(item)), math.ceil(0.8 * (len(item) - 4)) + 4
+        edits = [item[:at] + ["x"] * n + item[at + cut :] for n, cut in [(3, 0), (3, 3), (5, 5)]]
+        scattered = item[: at + 4] + ["x"] * len(item) + item[at:]
+        for copy in (item[:kept], item[-kept:], item[:10] * 5, scattered, *edits):
+            texts.append(draws.choices(pool, k=draws.randrange(90)) + copy + ["end"] * (at % 9))
+    docs, items = ([(n, " ".join(t)) for n, t in enumerate(x)] for x in (texts, items))
+
+    matches = benchmark_matches(frame(docs, DOCS), frame(items, ITEMS)).collect()
+    expected = expected_matches(docs, items)
+    assert len(expected) > 100
+    assert {(r.doc_id, r.item_id): r.similarity for r in matches} == pytest.approx(expected)
+
+
 def test_case_punctuation_and_spacing_hide_nothing(frame):
     items = frame([(1, "What is the capital city of Öland, and why?")], ITEMS)
     docs = frame([(7, "Quiz time:WHAT  is the\ncapital-city of ÖLAND and why (ten points)")], DOCS)
