@@ -29,13 +29,21 @@ from foldwise.operators.joins import Lookup
 from foldwise.operators.ordering import position, running_sum, scan_groups
 from foldwise.workspace import materialize
 
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so each character is a word.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{31FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+# Naming a-z first spares the commonest letters the test against those ranges.
+_WORD = r"[a-z[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{M}\p{N}]"
+
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a stretch of a document counts as a copy of a benchmark item.
 
     Attributes:
-        shingle_words: Words per shingle. Items with fewer words match nothing.
+        shingle_words: Words per shingle. An item with fewer is one shingle, matched whole.
         min_similarity: The share of the item's shingle weight that the stretch must hold. A
             shingle weighs its count in the item times its rarity among all items, so phrases
             from a question template count for little. A stretch may start at any word, and is as
@@ -45,12 +53,15 @@ class MatchRule:
             the item's shingles lie in some passage, so none goes unsearched.
         max_index_rows: The bound on a broadcast, exceeded by at most one passage. A benchmark with
             a larger index is searched share by share, with the same result.
+        min_short_bytes: An item of fewer than ``shingle_words`` words matches only if they have
+            this many UTF-8 bytes, so that an answer like "Yes" flags nothing. 0 searches them all.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     passage_shingles: int = 1_000
     max_index_rows: int = 2_000_000
+    min_short_bytes: int = 10
 
 
 DEFAULT_RULE = MatchRule()
@@ -63,7 +74,8 @@ def benchmark_matches(
 
     Returns ``KEY``, ``doc_id``, ``item_id``, ``similarity`` and ``first_word``, where the best
     match's first shared shingle starts, from 1. Words are runs of letters and digits in lower
-    case, so changes of case, punctuation and spacing hide nothing.
+    case, so changes of case, punctuation and spacing hide nothing. In scripts without spaces, each
+    character is a word.
 
     Null and empty texts match nothing on either side, and texts of any length are searched whole.
     Null ids are ids like any other. Repeated documents and repeated items count once.
@@ -117,9 +129,12 @@ def drop_contaminated(
     return found.join_to(keyed_rows(docs), "left_anti", spread_by=KEY).select("row.*")
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0)
+
+
 def _word_hashes() -> Column:
-    words = F.regexp_extract_all(text_or_empty(), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+    return F.transform(_words(), lambda word: F.xxhash64(F.lower(word)))
 
 
 def _passages(words: Column, rule: MatchRule) -> Column:
@@ -143,11 +158,14 @@ def _prepare_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     passages = bind(_word_hashes(), lambda words: _passages(words, rule))
     n_words = F.size("words")
     n_shingles = n_words - F.col("width") + 1
+    is_short = F.size(_words()) < rule.shingle_words
+    is_trivial = is_short & (F.octet_length(F.array_join(_words(), "")) < rule.min_short_bytes)
     items = (
-        benchmark.select("item_id", F.explode(passages).alias("words"))
+        benchmark.where(~is_trivial)
+        .select("item_id", F.explode(passages).alias("words"))
         .distinct()
-        .where(n_words >= rule.shingle_words)
-        .withColumn("width", F.lit(rule.shingle_words))
+        .where(n_words > 0)
+        .withColumn("width", F.least(n_words, F.lit(rule.shingle_words)))
         .withColumn("span", n_shingles + 2 * (n_words / 10).cast("int"))
     )
     index_rows = running_sum(n_shingles.cast("bigint"))

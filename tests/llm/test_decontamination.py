@@ -111,6 +111,25 @@ def test_case_punctuation_and_spacing_hide_nothing(frame):
     assert (match.doc_id, match.item_id, match.similarity, match.first_word) == (7, 1, 1.0, 3)
 
 
+@pytest.mark.parametrize(
+    ("rule", "trivial"), [(MatchRule(), []), (MatchRule(min_short_bytes=0), [(3, 3, 1.0, 1)])]
+)
+def test_short_and_unspaced_items_are_found(frame, rule, trivial):
+    # The questions are made up for the test.
+    items = ["Who wrote Hamlet?", "Photosynthesis", "中国的首都是哪里", "Yes", "?!", "a b c d e"]
+    texts = [
+        "Quiz: who WROTE hamlet",
+        "photosynthesis",
+        "他问中国的首都是哪里呢",
+        "Yes, who wrote about Hamlet in 中国的首都?",
+        "a b c d e",
+    ]
+    docs, items = frame(list(enumerate(texts)), DOCS), frame(list(enumerate(items)), ITEMS)
+    matches = benchmark_matches(docs, items, rule).collect()
+    found = sorted((row.doc_id, row.item_id, row.similarity, row.first_word) for row in matches)
+    assert found == [(0, 0, 1.0, 2), (1, 1, 1.0, 1), (2, 2, 1.0, 3), *trivial, (4, 5, 1.0, 1)]
+
+
 def test_a_very_long_item_is_found_whole_and_by_any_of_its_passages(frame):
     draws = random.Random(6)
     book, other = words(draws, 20_004), words(draws, 30)
