@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# How many rows a task should sort or group at most, where their number is known beforehand.
+ROWS_PER_TASK = 500_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow avoids starting Python workers."""
@@ -24,6 +28,14 @@ def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     return taken if len(taken) <= limit else None
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core and to give none more than ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by the bytes that they read, and so misses rows that multiply inside them.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append one or more frames by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -6,16 +6,19 @@ group columns. A row is valid if its label is 0 or 1 and its score is finite.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.frames import ROWS_PER_TASK
 from foldwise.functions.numbers import is_finite
 from foldwise.operators.ordering import EARLIER_ROWS, SLICE, one_task_per_slice, ordered_slices
+from foldwise.operators.score_blocks import count_pairs, pack_scores, slice_blocks
 from foldwise.operators.vocabulary import CATEGORY_KEY
+from foldwise.workspace import materialize, materialized_for_block
 
 COUNTS = ["n_positive", "n_negative", "n_dropped"]
 
@@ -68,26 +71,48 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _share_of_pairs(_merge_steps(slices, by, SLICE), by)
 
 
+def packed_auc(scores: DataFrame, by: Sequence[str], size: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows of ``roc_auc``, for large groups such as models that have each scored a whole table.
+
+    Scores are read once, sorted where they arise and shuffled once, as arrays. A task sorts about
+    ``size`` of them at a time. ``by`` must not be empty. The rows are computed when this is called.
+    """
+    by = list(by)
+    rows = scores.select(
+        *by,
+        F.col("label").eqNullSafe(1).alias("is_positive"),
+        F.when(is_valid(), F.col("score").cast("double")).alias("score"),
+    )
+    with materialized_for_block(pack_scores(rows, by, size)) as blocks:
+        slices = count_pairs(slice_blocks(blocks, by, size), by)
+        return materialize(_share_of_pairs(_merge_steps(slices, by, SLICE), by))
+
+
 def histogram_auc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``roc_auc``, from ``score_counts`` rows with a bounded number of scores per group."""
     return _share_of_pairs(_merge_steps(_with_tied_pairs(counts), by, "score"), by)
 
 
-def auc_per_score(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def auc_per_score(
+    rows: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    measure: Callable[[DataFrame, Sequence[str]], DataFrame] = roc_auc,
+) -> DataFrame:
     """Measure several score columns against ``label`` in one pass.
 
     Returns one row per group and, under each score column's name, a struct of the counts and
-    the ``auc`` that ``roc_auc`` gives.
+    the ``auc`` that ``measure`` gives, which is ``roc_auc`` or ``packed_auc``.
     """
     figures = F.struct(*COUNTS, "auc")
     if len(columns) == 1:
-        single = roc_auc(rows.select(*by, "label", F.col(columns[0]).alias("score")), by)
+        single = measure(rows.select(*by, "label", F.col(columns[0]).alias("score")), by)
         return single.select(*by, figures.alias(columns[0]))
     stacked = rows.select(*by, "label", F.posexplode(F.array(*columns)).alias("_column", "score"))
     side_by_side = [
         F.max(F.when(F.col("_column") == i, figures)).alias(name) for i, name in enumerate(columns)
     ]
-    return roc_auc(stacked, [*by, "_column"]).groupBy(*by).agg(*side_by_side)
+    return measure(stacked, [*by, "_column"]).groupBy(*by).agg(*side_by_side)
 
 
 def auc_per_category(

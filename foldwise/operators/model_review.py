@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.frames import tasks_for
 from foldwise.functions.literals import nested_literal
-from foldwise.operators.auc import roc_auc
+from foldwise.operators.auc import packed_auc
 from foldwise.operators.linear_scoring import score_weight_table
 from foldwise.operators.ordering import next_value, scan_groups
 from foldwise.operators.sampling import SEED
@@ -30,10 +31,15 @@ def saved_model_ids(weights: DataFrame, nodes: DataFrame) -> DataFrame:
     return weights.select("run_id").union(nodes.where("node_no = 1").select("run_id")).distinct()
 
 
+def spread_for_scoring(rows: DataFrame, spec: FeatureSpec, scores_per_row: int) -> DataFrame:
+    """Deal rows by key over so many tasks that each has a bounded number of scores to add up."""
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count() * scores_per_row), spec.key)
+
+
 def saved_model_aucs(
     rows: DataFrame, spec: FeatureSpec, weights: DataFrame, nodes: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``roc_auc`` per model and group, ranking rows by log-odds or by the trees' probability."""
+    """The exact AUC per model and group, ranking rows by log-odds or by the trees' probability."""
     labelled = rows.withColumn("_label", pinned_label(spec.label, spec.classes))
     trees = nodes.join(weights.select("run_id").distinct(), "run_id", "left_anti")
     keep = [*by, "_label"]
@@ -43,7 +49,7 @@ def saved_model_aucs(
         by_trees.select("run_id", *keep, "probability")
     )
     named = scores.toDF("run_id", *by, "label", "score")
-    return roc_auc(named.withColumn("score", F.round("score", SCORE_DECIMALS)), ["run_id", *by])
+    return packed_auc(named.withColumn("score", F.round("score", SCORE_DECIMALS)), ["run_id", *by])
 
 
 def champion_of(measured: DataFrame) -> DataFrame:
@@ -79,7 +85,9 @@ def permutation_importance(
         for position, name in enumerate(spec.features)
     }
     numbers = F.explode(F.sequence(F.lit(-1), F.lit(len(spec.features) - 1)))
-    variants = ring.repartition(spec.key).withColumn("_variant", numbers).withColumns(swapped)
+    models = saved_model_ids(weights, nodes)
+    spread = spread_for_scoring(ring, spec, models.count() * (len(spec.features) + 1))
+    variants = spread.withColumn("_variant", numbers).withColumns(swapped)
     aucs = (
         saved_model_aucs(variants, spec, weights, nodes, ["_variant"])
         .groupBy("run_id")
@@ -87,8 +95,7 @@ def permutation_importance(
     )
     features = F.posexplode(nested_literal(spec.features, "ARRAY<STRING>"))
     return (
-        saved_model_ids(weights, nodes)
-        .join(aucs, "run_id", "left")
+        models.join(aucs, "run_id", "left")
         .select("*", features.alias("_variant", "column_name"))
         .select(
             "run_id",

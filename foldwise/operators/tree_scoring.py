@@ -58,11 +58,13 @@ def score_node_table(
     few = collect_at_most(nodes, max_inline)
     if few is None:
         rows, batches = materialize(rows), _batches(nodes, max(max_inline, _MAX_BORROWED_NODES))
-        votes = union_all(materialize(vote(rows, batch)) for batch in batches)
+        parts = union_all(materialize(vote(rows, batch)) for batch in batches)
+        sums = [F.sum(name).alias(name) for name in ("_total", "_n_trees")]
+        votes = parts.groupBy("run_id", *keep).agg(*sums)
     else:
         votes = vote(rows, few)
-    probability = (F.sum("_total") / F.sum("_n_trees")).alias("probability")
-    scores = unfold_copies(votes.groupBy("run_id", *keep).agg(probability))
+    probability = (F.col("_total") / F.col("_n_trees")).alias("probability")
+    scores = unfold_copies(votes.select("run_id", *keep, probability))
     return scores.withColumn("prediction", (F.col("probability") >= _LEAST_POSITIVE).cast("double"))
 
 
