@@ -13,7 +13,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.frames import ROWS_PER_TASK
+from foldwise.frames import ROWS_PER_TASK, tasks_for
 from foldwise.functions.numbers import is_finite
 from foldwise.operators.ordering import EARLIER_ROWS, SLICE, one_task_per_slice, ordered_slices
 from foldwise.operators.score_blocks import count_pairs, pack_scores, slice_blocks
@@ -116,16 +116,22 @@ def auc_per_score(
 
 
 def auc_per_category(
-    scores: DataFrame, values: str, names: Sequence[str], by: Sequence[str] = ()
+    scores: DataFrame,
+    values: str,
+    names: Sequence[str],
+    by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Like ``roc_auc`` by ``(*by, column_name, category)``, for several categoricals at once.
 
     ``values`` is an array column with a row's category under each of the ``names``; null is a
     category too. Rows are sliced first and repeated per name only then, so no shuffle carries the
     repeats. Slices stay even if all scores are equal, because a tie may span several of them.
+    Their number grows with the repeated rows; an estimate of ``n_rows`` saves counting ``scores``.
     """
+    n_slices = tasks_for(scores.sparkSession, len(names) * (n_rows or scores.count()))
     counts = score_counts(scores, [*by, values])
-    sliced = one_task_per_slice(ordered_slices(counts, by, ["score", values]))
+    sliced = one_task_per_slice(ordered_slices(counts, by, ["score", values], n_slices), n_slices)
     group = [*by, "_column", "category"]
     steps = (
         sliced.select("*", F.posexplode(values).alias("_column", "category"))

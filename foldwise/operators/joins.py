@@ -70,11 +70,13 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     only: Column | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join that deals a key's rows over all tasks by a hash of ``spread_by``.
 
     The key's ``lookup`` rows are repeated for every task, so ``how`` must not keep unmatched
     ones. ``only`` is a condition on the key columns that limits this to some keys.
+    Without ``n_tasks``, Spark chooses how many tasks join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
@@ -83,5 +85,7 @@ def salted_join(
         salts = F.when(only, salts).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if n_tasks:
+        salted, repeated = (side.repartition(n_tasks, *on, _SALT) for side in (salted, repeated))
     # Spark's size estimate does not see the repetition, so rule out a broadcast.
     return salted.join(repeated.hint("merge"), [*on, _SALT], how).drop(_SALT)

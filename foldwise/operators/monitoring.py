@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from foldwise.frames import tasks_for
 from foldwise.operators.auc import auc_per_category, auc_per_score, is_valid, roc_auc
 from foldwise.operators.joins import Lookup, has_hot_key, salted_join
 from foldwise.operators.roc import roc_curve
@@ -23,6 +24,7 @@ _LOSS_DECIMALS = 9
 def auc_by_group(scores: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every run's AUC within each value of each of the records' ``columns``, null included."""
     values = F.array(*(F.col(name).cast("string") for name in columns)).alias("_values")
+    n_rows = scores.count()
     described = salted_join(
         scores.where(is_valid()).withColumn("_source", F.spark_partition_id()),
         records.select("record_id", values),
@@ -30,8 +32,9 @@ def auc_by_group(scores: DataFrame, records: DataFrame, columns: Sequence[str])
         # Copies of one prediction differ in nothing but where they were read.
         spread_by=["run_id", "_source"],
         only=has_hot_key(scores, ["record_id"]),
+        n_tasks=tasks_for(scores.sparkSession, n_rows + records.count()),
     )
-    return auc_per_category(described, "_values", columns, ["run_id"]).drop("n_dropped")
+    return auc_per_category(described, "_values", columns, ["run_id"], n_rows).drop("n_dropped")
 
 
 def auc_against_logged(scores: DataFrame, runs: DataFrame, tolerance: float = 0.02) -> DataFrame:

@@ -24,18 +24,22 @@ ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _MAX_PUSHED_TOP = 1_000
 
 
-def ordered_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def ordered_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n_slices: int | None = None
+) -> DataFrame:
     """Add a ``SLICE`` number that never falls along ``(by, order)``.
 
     The cuts come from a sample and differ between evaluations, so a result that is read more
     than once must be materialized. Slices are even if ``order`` has no ties within a group.
+    Without ``n_slices``, Spark chooses their number.
     """
-    return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+    count = [n_slices] if n_slices else []
+    return rows.repartitionByRange(*count, *by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+def one_task_per_slice(sliced: DataFrame, n_slices: int | None = None) -> DataFrame:
     """Lay slices out for a window over them. Hashing them instead would make some collide."""
-    n_tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = n_slices or int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sliced.repartitionById(n_tasks, SLICE)
 
 
