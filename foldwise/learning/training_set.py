@@ -29,6 +29,10 @@ _MAX_PARTITION_ROWS = 2_000_000
 
 _MAX_CONCURRENT_FITS = 12
 
+# Every solver step ends in a part-filled wave of tasks and a pause before the next. Fits overlap
+# until they have about this many waves between them; a larger fit has the cache to itself.
+_WAVES = 6
+
 # Tells Spark ML that there are two classes, even if the rows at hand have only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -86,8 +90,8 @@ class TrainingSet:
                 raise TrainingDataError(f"{spec.label} has {n_classes} classes instead of two")
             spec = replace(spec, classes=tuple(by_frequency(profile.class_counts)))
         if workers is None:
-            waves = 4 * rows.sparkSession.sparkContext.defaultParallelism
-            workers = max(1, min(_MAX_CONCURRENT_FITS, waves // _partitions_for(profile.n_rows)))
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            workers = _workers_for(profile.n_rows, cores)
         return cls(usable_rows(rows, spec), spec, profile, on_invalid, folds, seed, workers)
 
     @property
@@ -208,6 +212,10 @@ class TrainingSet:
         return self.memo.get((what, self.profile, self.spec, self.on_invalid), make)
 
 
+def _workers_for(n_rows: int, cores: int) -> int:
+    return max(1, min(_MAX_CONCURRENT_FITS, round(_WAVES * cores / _partitions_for(n_rows))))
+
+
 def _partitions_for(n_rows: int) -> int:
     growing = math.ceil(math.sqrt(n_rows / _MIN_PARTITION_ROWS))
     return max(1, growing, math.ceil(n_rows / _MAX_PARTITION_ROWS))

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from foldwise.concurrency import run_concurrently
+from foldwise.learning.training_set import _workers_for
 
 
 def test_results_keep_their_order_and_threads_inherit_job_properties(spark):
@@ -18,3 +19,8 @@ def test_results_keep_their_order_and_threads_inherit_job_properties(spark):
 def test_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, [spark.range(3).count, lambda: 1 / 0])
+
+
+def test_fits_of_a_few_waves_overlap_and_larger_ones_run_alone():
+    assert _workers_for(7_000_000, cores=12) == 3
+    assert _workers_for(42_000_000, cores=12) == 1
