@@ -17,7 +17,7 @@ from foldwise.learning.algorithms import (
 from foldwise.learning.comparisons import compare_bayes_types, compare_tuning_scores
 from foldwise.learning.experiment import run_experiments
 from foldwise.operators import model_review
-from foldwise.operators.auc import COUNTS, label_scores, positive_score, roc_auc
+from foldwise.operators.auc import COUNTS, label_scores, packed_auc, positive_score
 from foldwise.operators.joins import Lookup
 from foldwise.operators.roc import best_operating_point
 from foldwise.operators.runs import metric
@@ -75,11 +75,12 @@ def retrain_and_promote(
     new = label_scores(store.predictions.read().where(is_new), "raw_prediction", keep=["run_id"])
     new = new.withColumn("score", F.round("score", model_review.SCORE_DECIMALS))
     saved = load(spark, data_dir, "model_weights"), load(spark, data_dir, "model_nodes")
-    aucs = model_review.saved_model_aucs(test.where(training.can_score()), CENSUS, *saved)
+    models = model_review.saved_model_ids(*saved)
+    rows = model_review.spread_for_scoring(test.where(training.can_score()), CENSUS, models.count())
+    aucs = model_review.saved_model_aucs(rows, CENSUS, *saved)
     measured = materialize(
-        model_review.saved_model_ids(*saved)
-        .union(spark.range(1).select(F.lit(run.run_id)))
-        .join(aucs.union(roc_auc(new, ["run_id"])), "run_id", "left")
+        models.union(spark.range(1).select(F.lit(run.run_id)))
+        .join(aucs.union(packed_auc(new, ["run_id"])), "run_id", "left")
         .fillna(0, COUNTS)
         .withColumns({"model_id": F.col("run_id"), "is_new": is_new})
     )
