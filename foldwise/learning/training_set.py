@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from foldwise.concurrency import Memo, T
 from foldwise.functions.vectors import category_code
+from foldwise.learning.batches import assemble_vectors
 from foldwise.learning.encoding import OnInvalid, Vocabulary, build_encoder, slot_layout
 from foldwise.learning.profile import Profile, TrainingDataError, by_frequency, vocabulary_of
 from foldwise.operators.sampling import FOLDS, SEED, assign_folds, select_features
@@ -202,8 +203,10 @@ class TrainingSet:
 
     @contextmanager
     def _stored_vectors(self, reused: bool = True) -> Iterator[DataFrame]:
+        rows = self._arranged_rows()
+        encoded = assemble_vectors(rows, self.spec, self.slots, self.encode(rows).schema)
         with (
-            materialized_for_block(self.encode(self._arranged_rows())) as vectors,
+            materialized_for_block(encoded) as vectors,
             persisted(vectors) if reused else nullcontext(),
         ):
             yield vectors
