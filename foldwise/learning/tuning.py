@@ -27,7 +27,7 @@ from foldwise.learning.algorithms.base import (
     solver_runs,
 )
 from foldwise.learning.training_set import TrainingSet
-from foldwise.operators.auc import COUNTS, auc_per_score
+from foldwise.operators.auc import COUNTS, auc_per_score, packed_auc
 from foldwise.operators.runs import ALGORITHM_PARAM
 from foldwise.operators.trials import grid_points, standing
 from foldwise.sources.datasets import TEXT_ENTRIES
@@ -94,7 +94,7 @@ def _fold_trials(
         score = partial(_score, fitting=fitting, vectors=vectors, rows=validation)
         tasks = [partial(score, *search) for search in by_algorithm.items()]
         scored = union_all(run_concurrently(training.spark, tasks, training.workers))
-    one_row_per_point = auc_per_score(scored, scores, ["param_index"]).collect()
+    one_row_per_point = auc_per_score(scored, scores, ["param_index"], packed_auc).collect()
     measured = {index: figures for index, *figures in one_row_per_point}
 
     def trial(index: int) -> tuple:

@@ -17,6 +17,7 @@ from foldwise.learning.prediction import predict
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.tuning import cross_validate, rank_candidates
+from foldwise.operators.score_blocks import count_pairs
 from tests.support import assert_rows, pairwise_auc
 from tests.toy_problem import SPEC, UNUSABLE, toy_frame
 
@@ -112,3 +113,15 @@ def test_without_both_classes_every_trial_is_kept_with_a_null_auc(spark, kept):
     trials = cross_validate(training, [algorithm.candidate() for algorithm in ALGORITHMS]).collect()
     assert [trial.auc for trial in trials] == [None] * 12
     assert sum(trial.n_scored for trial in trials) == 4 * training.profile.n_rows
+
+
+def test_a_folds_scores_are_shuffled_as_one_block_per_point_and_task(training, monkeypatch):
+    blocks = []
+
+    def watched(pieces, by):
+        blocks.append(pieces.count())
+        return count_pairs(pieces, by)
+
+    monkeypatch.setattr("foldwise.operators.auc.count_pairs", watched)
+    cross_validate(training, LOGISTIC_REGRESSION.grid(maxIter=[1, 2]), only_folds=[0])
+    assert blocks == [2]
