@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from foldwise.concurrency import run_concurrently
-from foldwise.functions.literals import nested_literal
 from foldwise.learning.algorithms.base import PROBABILITY, RAW, Algorithm, Params, Points
+from foldwise.learning.batches import coded_rows
 from foldwise.learning.nodes import Counts, Node, TreeModel, read_trees
 from foldwise.learning.training_set import TrainingSet
+from foldwise.spec import FeatureSpec, Slot
 
-# One grid point's model: the counts of every leaf, by the tree's number among all grown trees.
-_LeafCounts = Mapping[int, Sequence[Counts]]
+# A leaf's number from the left, or a test on a column of ``coded_rows``:
+# ``(column, lowest, highest, where to go within those bounds, where to go otherwise)``.
+_Route = int | tuple
+
+# One grid point's model: each leaf's raw score and share, by the tree's number among all grown.
+_LeafValues = dict[int, np.ndarray]
 
 
 class TreeAlgorithm(Algorithm):
@@ -32,10 +38,6 @@ class TreeAlgorithm(Algorithm):
     def _raw_score(self, counts: Counts) -> float:
         """What a leaf adds to the raw score of class 1."""
 
-    @abstractmethod
-    def _leaf_per_tree(self, leaf: Column) -> Column:
-        """The classifier's leaf column as an array."""
-
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> TreeModel:
         return self.classifier(**{"seed": fitting.seed, **params}).fit(vectors)
 
@@ -46,27 +48,20 @@ class TreeAlgorithm(Algorithm):
         tasks = [partial(self._grow_deepest, family, fitting, vectors) for family in families]
         grown = run_concurrently(fitting.spark, tasks, fitting.workers)
 
-        reached = fitting.encode(rows).withColumn("_leaves", F.array())
-        new_leaves = self._leaf_per_tree(F.col("_leaf")).cast("array<int>")
-        leaves = F.concat("_leaves", new_leaves).alias("_leaves")
-        models: dict[int, _LeafCounts] = {}
-        first_tree = 0
-        for family, (classifier, roots) in zip(families, grown):
-            reached = classifier.transform(reached).select("label", "features", leaves)
+        spec, slots = fitting.spec, fitting.slots
+        routes: list[_Route] = []
+        models: dict[int, _LeafValues] = {}
+        for family, roots in zip(families, grown):
             for index, params in family.items():
-                used = enumerate(roots, start=first_tree)
-                models[index] = {no: root.leaf_counts(params["maxDepth"]) for no, root in used}
-            first_tree += len(roots)
-
-        each_point = F.posexplode(nested_literal(list(models), "ARRAY<INT>"))
-        raw_scores = _leaf_values(models.values(), self._raw_score)[F.col("_point")]
-        shares = _leaf_values(models.values(), _positive_share)[F.col("_point")]
-        return reached.select("label", "_leaves", each_point.alias("_point", "param_index")).select(
-            "param_index",
-            "label",
-            _sum_of_reached(raw_scores).alias(RAW),
-            (_sum_of_reached(shares) / F.size(shares)).alias(PROBABILITY),
-        )
+                used = enumerate(roots, start=len(routes))
+                models[index] = {no: self._leaf_values(root, params) for no, root in used}
+            routes += [_route(root, spec, slots, count()) for root in roots]
+        coded = coded_rows(rows.where(fitting.can_score()), spec, slots)
+        return _score_leaves(coded, routes, models)
+
+    def _leaf_values(self, root: Node, params: Params) -> np.ndarray:
+        leaves = root.leaf_counts(params["maxDepth"])
+        return np.array([(self._raw_score(leaf), _positive_share(leaf)) for leaf in leaves], float)
 
     def _families(self, points: Points) -> list[Points]:
         default_depth = self.classifier().getMaxDepth()
@@ -76,28 +71,54 @@ class TreeAlgorithm(Algorithm):
             families[repr(shared)][index] = {"maxDepth": default_depth, **params}
         return list(families.values())
 
-    def _grow_deepest(
-        self, family: Points, fitting: TrainingSet, vectors: DataFrame
-    ) -> tuple[TreeModel, list[Node]]:
+    def _grow_deepest(self, family: Points, fitting: TrainingSet, vectors: DataFrame) -> list[Node]:
         deepest = max(family.values(), key=lambda params: params["maxDepth"])
-        classifier = self.fit({**deepest, "leafCol": "_leaf"}, fitting, vectors)
-        return classifier, read_trees(fitting.spark, classifier)
-
-
-def _leaf_values(models: Iterable[_LeafCounts], value: Callable[[Counts], float]) -> Column:
-    """A constant with one array of trees per model, and one value per leaf in each tree."""
-    trees = [
-        [{"no": no, "by_leaf": list(map(value, leaves))} for no, leaves in model.items()]
-        for model in models
-    ]
-    return nested_literal(trees, "ARRAY<ARRAY<STRUCT<no: INT, by_leaf: ARRAY<DOUBLE>>>>")
-
-
-def _sum_of_reached(trees: Column) -> Column:
-    leaves = F.col("_leaves")
-    return F.aggregate(
-        trees, F.lit(0.0), lambda total, tree: total + tree["by_leaf"][leaves[tree["no"]]]
-    )
+        return read_trees(fitting.spark, self.fit(deepest, fitting, vectors))
+
+
+def _route(node: Node, spec: FeatureSpec, slots: Sequence[Slot], leaves: Iterator[int]) -> _Route:
+    if not node.children:
+        return next(leaves)
+    left, right = (_route(child, spec, slots, leaves) for child in node.children)
+    name, category = slots[node.slot]
+    column = spec.features.index(name)
+    if category is None:
+        return column, -np.inf, node.left_value, left, right
+    matching, other = (left, right) if node.left_value == 1 else (right, left)
+    return column, node.slot, node.slot, matching, other
+
+
+def _score_leaves(
+    coded: DataFrame, routes: Sequence[_Route], models: dict[int, _LeafValues]
+) -> DataFrame:
+    """Send each batch of rows down every tree once, and add up its leaves for every model."""
+
+    def leaves_reached(root: _Route, inputs: list[np.ndarray]) -> np.ndarray:
+        leaves = np.empty(len(inputs[0]), np.int32)
+        pending = [(root, np.arange(len(leaves)))]
+        while pending:
+            route, rows = pending.pop()
+            if isinstance(route, int):
+                leaves[rows] = route
+            elif len(rows):
+                column, lowest, highest, within, outside = route
+                values = inputs[column].take(rows)
+                passes = (values >= lowest) & (values <= highest)
+                pending += [(within, rows.compress(passes)), (outside, rows.compress(~passes))]
+        return leaves
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = [column.to_numpy() for column in batch.columns[:-1]]
+            reached = [leaves_reached(route, inputs) for route in routes]
+            for index, trees in models.items():
+                totals = sum(by_leaf.take(reached[no], axis=0) for no, by_leaf in trees.items())
+                scores = {RAW: totals[:, 0], PROBABILITY: totals[:, 1] / len(trees)}
+                point = np.full(batch.num_rows, index, np.int32)
+                yield pa.record_batch({"param_index": point, "label": batch["label"], **scores})
+
+    schema = f"param_index INT, label DOUBLE, {RAW} DOUBLE, {PROBABILITY} DOUBLE"
+    return coded.mapInArrow(score, schema)
 
 
 def _positive_share(counts: Counts) -> float:
@@ -110,15 +131,9 @@ class DecisionTreeAlgorithm(TreeAlgorithm):
     def _raw_score(self, counts: Counts) -> float:
         return counts[1]
 
-    def _leaf_per_tree(self, leaf: Column) -> Column:
-        return F.array(leaf)
-
 
 class RandomForestAlgorithm(TreeAlgorithm):
     """Bootstrapped trees. The raw score is the sum of the leaves' shares of positives."""
 
     def _raw_score(self, counts: Counts) -> float:
         return _positive_share(counts)
-
-    def _leaf_per_tree(self, leaf: Column) -> Column:
-        return vector_to_array(leaf)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from foldwise.learning.algorithms import NAIVE_BAYES, RANDOM_FOREST
+from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.arrivals import scorable_forms
 from foldwise.operators.linear_scoring import score_weight_table
 from foldwise.operators.runs import leaderboard
@@ -12,6 +13,7 @@ from foldwise.operators.tree_scoring import score_node_table
 from foldwise.plans import evaluation, preparation, scoring, tracking, tuning
 from foldwise.sources.census import ARRIVALS
 from foldwise.sources.datasets import load
+from tests.toy_problem import SPEC, toy_frame
 
 # The JVM never compiles a method with more bytecode than this.
 JIT_LIMIT = 8_000
@@ -111,3 +113,10 @@ def test_grid_scoring_code_can_be_compiled(static_session, data_dir, plan_of, ca
     with training.vectors(fits=1) as vectors:
         scores = candidate.algorithm.score_grid({0: candidate.params}, training, vectors, test)
     assert longest_method(plan_of(scores, "codegen")) < JIT_LIMIT
+
+
+def test_a_forest_grid_is_scored_without_building_vectors(spark, plan_of):
+    training = TrainingSet.from_rows(toy_frame(spark), SPEC)
+    with training.vectors(fits=1) as vectors:
+        scores = RANDOM_FOREST.score_grid({0: {"numTrees": 3}}, training, vectors, training.rows)
+    assert "UDF(" not in plan_of(scores) and scores.count() == training.profile.n_rows
