@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from abc import abstractmethod
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -67,7 +68,11 @@ class LinearAlgorithm(Algorithm):
 
 
 class LogisticAlgorithm(LinearAlgorithm):
-    """One solver run per grid point, except where the penalty is sure to leave no feature."""
+    """One solver run per grid point, unless its result is known without one.
+
+    That is so where the penalty is sure to leave no feature, and where a run with a higher
+    iteration limit has converged within the point's own.
+    """
 
     def can_fit(self, fitting: TrainingSet) -> bool:
         # With one class the loss has no minimum, and Spark's stand-in always predicts class 1.
@@ -79,15 +84,31 @@ class LogisticAlgorithm(LinearAlgorithm):
     def _fit_weights(
         self, points: Sequence[Params], fitting: TrainingSet, vectors: DataFrame | None
     ) -> list[LinearModel]:
-        def fit_point(params: Params) -> LinearModel:
+        default_limit = self.classifier().getMaxIter()
+        families: dict[str, dict[int, Params]] = defaultdict(dict)
+        for index, params in enumerate(points):
+            shared = sorted(item for item in params.items() if item[0] != "maxIter")
+            families[repr(shared)][index] = {"maxIter": default_limit, **params}
+        tasks = [partial(self._fit_family, own, fitting, vectors) for own in families.values()]
+        models = ChainMap(*run_concurrently(fitting.spark, tasks, fitting.workers))
+        return [models[index] for index in range(len(points))]
+
+    def _fit_family(
+        self, family: Points, fitting: TrainingSet, vectors: DataFrame | None
+    ) -> dict[int, LinearModel]:
+        """Fit points that differ in nothing but their iteration limit, the highest first."""
+        models, iterations = {}, math.inf
+        for index, params in sorted(family.items(), key=lambda point: -point[1]["maxIter"]):
             if _zeroes_every_coefficient(params):
                 negatives, positives = class_sums(fitting)[:, 0]
                 log_odds = math.log(positives / negatives)
-                return {CONSTANT: (-log_odds, log_odds)}
-            return classifier_weights(self.fit(params, fitting, vectors), fitting.slots)
-
-        tasks = [partial(fit_point, params) for params in points]
-        return run_concurrently(fitting.spark, tasks, fitting.workers)
+                weights = {CONSTANT: (-log_odds, log_odds)}
+            elif params["maxIter"] < iterations:
+                classifier = self.fit(params, fitting, vectors)
+                weights = classifier_weights(classifier, fitting.slots)
+                iterations = classifier.summary.totalIterations
+            models[index] = weights
+        return models
 
     def _log_odds(self) -> Column:
         return F.col("raw_1")

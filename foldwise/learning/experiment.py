@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
@@ -19,7 +19,7 @@ from foldwise.learning.fitting import fit
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.tuning import cross_validate, rank_candidates
-from foldwise.operators.auc import COUNTS, auc_per_score
+from foldwise.operators.auc import COUNTS, auc_per_score, packed_auc
 from foldwise.operators.roc import roc_curve
 from foldwise.operators.runs import ALGORITHM_PARAM, DEFAULT_EXPERIMENT, FINISHED
 from foldwise.sources.run_store import Run, RunStore
@@ -230,10 +230,13 @@ def _save_and_evaluate(
 ) -> dict[str, float | None]:
     """Save the model, store the curve and predictions and measure the holdout, side by side."""
 
+    def measure() -> Row:
+        return auc_per_score(scores, [RAW, PROBABILITY], measure=packed_auc).first()
+
     def log_curve() -> None:
         run.log_curve(roc_curve(scores.withColumnRenamed(settings.score, "score")))
 
-    tasks = [auc_per_score(scores, [RAW, PROBABILITY]).first, partial(run.log_model, model)]
+    tasks = [measure, partial(run.log_model, model)]
     if not settings.auc_only:
         tasks.append(log_curve)
     if settings.keep_predictions:
