@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame
 
+from foldwise.learning.grid_scores import blocks_from_rows
 from foldwise.learning.prediction import predict
 from foldwise.learning.training_set import TrainingSet
 
@@ -76,6 +77,17 @@ class Algorithm(ABC):
     ) -> DataFrame:
         """Fit all the points and score ``rows`` as ``(param_index, label, raw, probability)``."""
 
+    def pack_grid(
+        self,
+        points: Points,
+        fitting: TrainingSet,
+        vectors: DataFrame | None,
+        rows: DataFrame,
+        scores: Sequence[str],
+    ) -> DataFrame:
+        """Some ``scores`` of ``score_grid`` as sorted blocks, for rows that pass ``can_score``."""
+        return blocks_from_rows(self.score_grid(points, fitting, vectors, rows), scores)
+
     def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
         """Score labelled ``rows`` with a pipeline fitted on ``fitting``.
 

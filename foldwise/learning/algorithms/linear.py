@@ -6,18 +6,20 @@ import math
 import sys
 from abc import abstractmethod
 from collections import ChainMap, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_concurrently
 from foldwise.frames import local_frame, union_all
 from foldwise.functions.literals import nested_literal
 from foldwise.learning.algorithms.base import PROBABILITY, RAW, Algorithm, Params, Points
+from foldwise.learning.grid_scores import GridScorer, blocks_from_scorer
 from foldwise.learning.profile import TrainingDataError
 from foldwise.learning.training_set import TrainingSet
 from foldwise.learning.weights import class_sums, classifier_weights, naive_bayes_weights
@@ -30,16 +32,15 @@ from foldwise.spec import CONSTANT, FeatureSpec
 class LinearAlgorithm(Algorithm):
     """An algorithm whose models score unencoded rows through ``score_linear``."""
 
+    # Whether class 1's raw score is its log-odds. Otherwise they are its lead over class 0's.
+    _raw_is_log_odds = False
+
     @abstractmethod
     def _fit_weights(
         self, points: Sequence[Params], fitting: TrainingSet, vectors: DataFrame | None
     ) -> list[LinearModel]:
         """One model per point."""
 
-    @abstractmethod
-    def _log_odds(self) -> Column:
-        """The log-odds of class 1, from ``raw_0`` and ``raw_1``."""
-
     def score_grid(
         self, points: Points, fitting: TrainingSet, vectors: DataFrame | None, rows: DataFrame
     ) -> DataFrame:
@@ -48,6 +49,18 @@ class LinearAlgorithm(Algorithm):
         scored = self.score_weights(models, fitting.spec, rows)
         return scored.select(param_index.alias("param_index"), "label", RAW, PROBABILITY)
 
+    def pack_grid(
+        self,
+        points: Points,
+        fitting: TrainingSet,
+        vectors: DataFrame | None,
+        rows: DataFrame,
+        scores: Sequence[str],
+    ) -> DataFrame:
+        models = dict(zip(points, self._fit_weights(list(points.values()), fitting, vectors)))
+        scorer = _weight_scorer(models, fitting, self._raw_is_log_odds, scores)
+        return blocks_from_scorer(fitting.coded(rows), scorer, scores)
+
     def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
         weights = classifier_weights(model.stages[-1], fitting.slots)
         return self.score_weights([weights], fitting.spec, rows).drop("model")
@@ -58,15 +71,53 @@ class LinearAlgorithm(Algorithm):
         """The columns of ``score_model`` for each ``model``, by its position."""
         kept = {"_key": F.col(spec.key)} if spec.key in rows.columns else {}
         kept["_label"] = pinned_label(spec.label, spec.classes)
+        log_odds = F.col("raw_1") if self._raw_is_log_odds else F.col("raw_1") - F.col("raw_0")
         return score_linear(rows.withColumns(kept), spec, models, keep=list(kept)).select(
             "model",
             *(F.col(name).alias(name.lstrip("_")) for name in kept),
             "raw_0",
             F.col("raw_1").alias(RAW),
-            (1 / (1 + F.exp(-self._log_odds()))).alias(PROBABILITY),
+            (1 / (1 + F.exp(-log_odds))).alias(PROBABILITY),
         )
 
 
+def _weight_scorer(
+    models: Mapping[int, LinearModel],
+    fitting: TrainingSet,
+    raw_is_log_odds: bool,
+    scores: Sequence[str],
+) -> GridScorer:
+    """Add up a batch's terms in the order of ``score_linear``, so that the same rows tie."""
+    n_numeric, n_slots = len(fitting.spec.numeric), len(fitting.slots)
+    # A category without a slot is coded as -1, and so finds the last weight, which is zero.
+    layout = [*fitting.slots, CONSTANT, None]
+    tables = {
+        index: np.array([model.get(slot, (0.0, 0.0)) for slot in layout]).T
+        for index, model in models.items()
+    }
+
+    def raw_score(weights: np.ndarray, inputs: list[np.ndarray]) -> np.ndarray:
+        total = np.full(len(inputs[0]), weights[n_slots])
+        for slots in inputs[n_numeric:]:
+            total += weights.take(slots)
+        for values, weight in zip(inputs, weights[n_slots - n_numeric : n_slots]):
+            total += np.where(values == 0, 0.0, values * weight)
+        return total
+
+    def score(inputs: list[np.ndarray]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+        for index, (weights_0, weights_1) in tables.items():
+            # Unsmoothed naive Bayes has infinite weights, and large margins overflow ``exp``.
+            with np.errstate(invalid="ignore", over="ignore"):
+                raw = raw_score(weights_1, inputs)
+                named = {RAW: raw}
+                if PROBABILITY in scores:
+                    log_odds = raw if raw_is_log_odds else raw - raw_score(weights_0, inputs)
+                    named[PROBABILITY] = 1 / (1 + np.exp(-log_odds))
+            yield index, named
+
+    return score
+
+
 class LogisticAlgorithm(LinearAlgorithm):
     """One solver run per grid point, unless its result is known without one.
 
@@ -74,12 +125,14 @@ class LogisticAlgorithm(LinearAlgorithm):
     iteration limit has converged within the point's own.
     """
 
+    _raw_is_log_odds = True
+
     def can_fit(self, fitting: TrainingSet) -> bool:
         # With one class the loss has no minimum, and Spark's stand-in always predicts class 1.
         return fitting.has_both_classes
 
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
-        return self.classifier(**params).fit(vectors)
+        return fitting.solve(self.classifier(**params), vectors)
 
     def _fit_weights(
         self, points: Sequence[Params], fitting: TrainingSet, vectors: DataFrame | None
@@ -110,9 +163,6 @@ class LogisticAlgorithm(LinearAlgorithm):
             models[index] = weights
         return models
 
-    def _log_odds(self) -> Column:
-        return F.col("raw_1")
-
 
 def _zeroes_every_coefficient(params: Params) -> bool:
     """Whether the fit is sure to end with an intercept only.
@@ -153,6 +203,17 @@ class NaiveBayesAlgorithm(LinearAlgorithm):
             tasks.append(partial(super().score_grid, summed, fitting, vectors, rows))
         return union_all(run_concurrently(fitting.spark, tasks, fitting.workers))
 
+    def pack_grid(
+        self,
+        points: Points,
+        fitting: TrainingSet,
+        vectors: DataFrame | None,
+        rows: DataFrame,
+        scores: Sequence[str],
+    ) -> DataFrame:
+        packer = Algorithm if any(map(self.needs_vectors, points.values())) else LinearAlgorithm
+        return packer.pack_grid(self, points, fitting, vectors, rows, scores)
+
     def score_model(self, model: PipelineModel, fitting: TrainingSet, rows: DataFrame) -> DataFrame:
         is_linear = model.stages[-1].getModelType() == "multinomial"
         scorer = LinearAlgorithm if is_linear else Algorithm
@@ -160,7 +221,7 @@ class NaiveBayesAlgorithm(LinearAlgorithm):
 
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> Model:
         if self.needs_vectors(params):
-            return self.classifier(**params).fit(vectors)
+            return fitting.solve(self.classifier(**params), vectors)
         estimator = self.classifier(smoothing=_checked_smoothing(params, fitting), weightCol="n")
         # Spark wants a positive weight, so a class without rows gets the smallest there is.
         means = [
@@ -175,9 +236,6 @@ class NaiveBayesAlgorithm(LinearAlgorithm):
     ) -> list[LinearModel]:
         return [naive_bayes_weights(fitting, _checked_smoothing(p, fitting)) for p in points]
 
-    def _log_odds(self) -> Column:
-        return F.col("raw_1") - F.col("raw_0")
-
 
 def _checked_smoothing(params: Params, fitting: TrainingSet) -> float:
     smoothing = params.get("smoothing", 1.0)

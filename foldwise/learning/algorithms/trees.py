@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.concurrency import run_concurrently
 from foldwise.learning.algorithms.base import PROBABILITY, RAW, Algorithm, Params, Points
-from foldwise.learning.batches import coded_rows
+from foldwise.learning.grid_scores import GridScorer, blocks_from_scorer
 from foldwise.learning.nodes import Counts, Node, TreeModel, read_trees
 from foldwise.learning.training_set import TrainingSet
 from foldwise.spec import FeatureSpec, Slot
@@ -39,11 +39,26 @@ class TreeAlgorithm(Algorithm):
         """What a leaf adds to the raw score of class 1."""
 
     def fit(self, params: Params, fitting: TrainingSet, vectors: DataFrame | None) -> TreeModel:
-        return self.classifier(**{"seed": fitting.seed, **params}).fit(vectors)
+        return fitting.solve(self.classifier(**{"seed": fitting.seed, **params}), vectors)
 
     def score_grid(
         self, points: Points, fitting: TrainingSet, vectors: DataFrame | None, rows: DataFrame
     ) -> DataFrame:
+        coded = fitting.coded(rows.where(fitting.can_score()))
+        return _score_rows(coded, self._grow_grid(points, fitting, vectors))
+
+    def pack_grid(
+        self,
+        points: Points,
+        fitting: TrainingSet,
+        vectors: DataFrame | None,
+        rows: DataFrame,
+        scores: Sequence[str],
+    ) -> DataFrame:
+        scorer = self._grow_grid(points, fitting, vectors)
+        return blocks_from_scorer(fitting.coded(rows), scorer, scores)
+
+    def _grow_grid(self, points: Points, fitting: TrainingSet, vectors: DataFrame) -> GridScorer:
         families = self._families(points)
         tasks = [partial(self._grow_deepest, family, fitting, vectors) for family in families]
         grown = run_concurrently(fitting.spark, tasks, fitting.workers)
@@ -56,8 +71,7 @@ class TreeAlgorithm(Algorithm):
                 used = enumerate(roots, start=len(routes))
                 models[index] = {no: self._leaf_values(root, params) for no, root in used}
             routes += [_route(root, spec, slots, count()) for root in roots]
-        coded = coded_rows(rows.where(fitting.can_score()), spec, slots)
-        return _score_leaves(coded, routes, models)
+        return _leaf_scorer(routes, models)
 
     def _leaf_values(self, root: Node, params: Params) -> np.ndarray:
         leaves = root.leaf_counts(params["maxDepth"])
@@ -88,9 +102,7 @@ def _route(node: Node, spec: FeatureSpec, slots: Sequence[Slot], leaves: Iterato
     return column, node.slot, node.slot, matching, other
 
 
-def _score_leaves(
-    coded: DataFrame, routes: Sequence[_Route], models: dict[int, _LeafValues]
-) -> DataFrame:
+def _leaf_scorer(routes: Sequence[_Route], models: dict[int, _LeafValues]) -> GridScorer:
     """Send each batch of rows down every tree once, and add up its leaves for every model."""
 
     def leaves_reached(root: _Route, inputs: list[np.ndarray]) -> np.ndarray:
@@ -107,13 +119,19 @@ def _score_leaves(
                 pending += [(within, rows.compress(passes)), (outside, rows.compress(~passes))]
         return leaves
 
+    def score(inputs: list[np.ndarray]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+        reached = [leaves_reached(route, inputs) for route in routes]
+        for index, trees in models.items():
+            totals = sum(by_leaf.take(reached[no], axis=0) for no, by_leaf in trees.items())
+            yield index, {RAW: totals[:, 0], PROBABILITY: totals[:, 1] / len(trees)}
+
+    return score
+
+
+def _score_rows(coded: DataFrame, scorer: GridScorer) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = [column.to_numpy() for column in batch.columns[:-1]]
-            reached = [leaves_reached(route, inputs) for route in routes]
-            for index, trees in models.items():
-                totals = sum(by_leaf.take(reached[no], axis=0) for no, by_leaf in trees.items())
-                scores = {RAW: totals[:, 0], PROBABILITY: totals[:, 1] / len(trees)}
+            for index, scores in scorer([column.to_numpy() for column in batch.columns[:-1]]):
                 point = np.full(batch.num_rows, index, np.int32)
                 yield pa.record_batch({"param_index": point, "label": batch["label"], **scores})
 

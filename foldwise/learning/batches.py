@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from foldwise.functions.literals import nested_literal
 from foldwise.functions.vectors import category_code
 from foldwise.operators.vocabulary import pinned_label
 from foldwise.spec import FeatureSpec, Slot
 
+# By categorical: the column that holds its ``category_code``, and the values that it numbers.
+Numbering = Mapping[str, tuple[str, Sequence[str]]]
 
-def coded_rows(rows: DataFrame, spec: FeatureSpec, slots: Sequence[Slot]) -> DataFrame:
+
+def coded_rows(
+    rows: DataFrame, spec: FeatureSpec, slots: Sequence[Slot], numbering: Numbering | None = None
+) -> DataFrame:
     """One column per feature, in the spec's order, and then the ``label`` as 0 or 1.
 
     A numeric becomes a double, and a categorical the number of the slot that it sets, or -1.
+    Rows that carry the columns of a ``numbering`` find their slots without comparing text.
     """
 
     def slot_of(name: str) -> Column:
         own = {no: slot.category for no, slot in enumerate(slots) if slot.column == name}
+        if numbering and numbering[name][0] in rows.columns:
+            column, values = numbering[name]
+            slot_by_value = {value: no for no, value in own.items()}
+            lookup = [-1, *(slot_by_value.get(value, -1) for value in values)]
+            return nested_literal(lookup, "ARRAY<INT>")[F.col(column)]
         code = category_code(name, list(own.values()))
         return F.when(code > 0, code + (min(own, default=0) - 1)).otherwise(-1)
 
@@ -36,7 +48,11 @@ def coded_rows(rows: DataFrame, spec: FeatureSpec, slots: Sequence[Slot]) -> Dat
 
 
 def assemble_vectors(
-    rows: DataFrame, spec: FeatureSpec, slots: Sequence[Slot], schema: StructType
+    rows: DataFrame,
+    spec: FeatureSpec,
+    slots: Sequence[Slot],
+    schema: StructType,
+    numbering: Numbering | None = None,
 ) -> DataFrame:
     """Usable rows as the ``(label, features)`` that the encoder with this ``schema`` gives them.
 
@@ -65,4 +81,4 @@ def assemble_vectors(
             sparse = pa.StructArray.from_arrays(typed, fields=fields)
             yield pa.record_batch({"label": batch["label"], "features": sparse})
 
-    return coded_rows(rows, spec, slots).mapInArrow(assemble, schema)
+    return coded_rows(rows, spec, slots, numbering).mapInArrow(assemble, schema)

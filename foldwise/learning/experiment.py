@@ -119,12 +119,12 @@ def run_experiment(
 def run_experiments(
     store: RunStore, training: TrainingSet, test: DataFrame | None, runs: Sequence[RunSettings]
 ) -> list[Run]:
-    """Carry out several runs on one split, sharing its profile and cache.
+    """Carry out several runs on one split, sharing its profile, cache and workers.
 
     A run that fails because of the data is recorded as failed, and the others go on.
     """
     with training.cached(sum(solver_runs(settings.grid) for settings in runs) > 1) as cached:
-        start = partial(run_experiment, store, cached.shared_by(len(runs)), test)
+        start = partial(run_experiment, store, cached, test)
         tasks = [partial(start, settings, tolerate_bad_data=True) for settings in runs]
         return run_concurrently(training.spark, tasks, training.workers)
 
@@ -156,7 +156,7 @@ def _check_rows(
     run: Run, training: TrainingSet, test: DataFrame | None, settings: RunSettings
 ) -> None:
     """Count the rows that will be left out, and fail if the rows do not allow a run."""
-    n_unscorable = 0 if test is None else test.where(~training.can_score()).count()
+    n_unscorable = 0 if test is None else training.count_unscorable(test)
     if not settings.auc_only:
         run.tags["n_invalid"] = training.profile.n_unusable + n_unscorable
     training.check_policy()

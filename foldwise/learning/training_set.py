@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import Memo, T
 from foldwise.functions.vectors import category_code
-from foldwise.learning.batches import assemble_vectors
+from foldwise.learning.batches import Numbering, assemble_vectors, coded_rows
 from foldwise.learning.encoding import OnInvalid, Vocabulary, build_encoder, slot_layout
 from foldwise.learning.profile import Profile, TrainingDataError, by_frequency, vocabulary_of
 from foldwise.operators.sampling import FOLDS, SEED, assign_folds, select_features
@@ -45,9 +46,10 @@ class TrainingSet:
     Attributes:
         spec: The column roles, with the key and both classes settled.
         folds: The number of validation folds, or ``None`` if the set is not to be tuned on.
-        workers: How many fits may run at the same time.
+        workers: How many fits may run at the same time, over all runs and folds of this set.
         block: Inside ``cached``, what is to be released at its end.
-        memo: The encoders and vectors that this set shares with those derived from it.
+        memo: The encoders, vectors and workers that this set shares with those derived from it.
+        numbering: Inside ``cached``, the numbers that the rows carry for their categories.
     """
 
     rows: DataFrame
@@ -59,6 +61,7 @@ class TrainingSet:
     workers: int
     block: ExitStack | None = None
     memo: Memo = field(default_factory=Memo)
+    numbering: Numbering | None = None
 
     @classmethod
     def from_rows(
@@ -124,6 +127,10 @@ class TrainingSet:
             F.col(self.spec.output_name("features")).alias("features"),
         )
 
+    def coded(self, rows: DataFrame) -> DataFrame:
+        """Labelled rows as the ``coded_rows`` for this set's slots."""
+        return coded_rows(rows, self.spec, self.slots, self.numbering)
+
     @property
     def has_both_classes(self) -> bool:
         """Whether there is anything to tell apart."""
@@ -146,6 +153,14 @@ class TrainingSet:
         known = [category_code(name, values) > 0 for name, values in self.vocabulary.items()]
         return reduce(and_, known, is_usable(self.spec))
 
+    def count_unscorable(self, rows: DataFrame) -> int:
+        """How many rows fail ``can_score``. Inside ``cached``, they are counted only once."""
+
+        def count() -> int:
+            return rows.where(~self.can_score()).count()
+
+        return self._once(("unscorable", rows), count) if self.block else count()
+
     def split_fold(self, fold: int) -> tuple[TrainingSet, DataFrame]:
         """The set to fit on when ``fold`` is validated, and the fold's rows that it can score."""
         in_fold = F.col(self.spec.output_name("fold")) == fold
@@ -160,9 +175,13 @@ class TrainingSet:
                 validation = validation.where(~F.col(name).cast("string").isin(unseen))
         return fitting, validation
 
-    def shared_by(self, jobs: int) -> TrainingSet:
-        """This set for one of several concurrent jobs, with its share of the workers."""
-        return replace(self, workers=math.ceil(self.workers / jobs))
+    def solve(self, estimator: Estimator, vectors: DataFrame) -> Model:
+        """Fit ``estimator`` as soon as one of the workers is free.
+
+        No run or fold has a fixed share of them, so a long grid takes over what short ones leave.
+        """
+        with self.memo.get(("workers", self.workers), lambda: threading.Semaphore(self.workers)):
+            return estimator.fit(vectors)
 
     @contextmanager
     def vectors(self, fits: int) -> Iterator[DataFrame | None]:
@@ -182,13 +201,21 @@ class TrainingSet:
 
     @contextmanager
     def cached(self, worthwhile: bool = True) -> Iterator[TrainingSet]:
-        """This set, arranged and cached for a ``with`` block. Nested blocks share the cache."""
+        """This set, arranged and cached for a ``with`` block. Nested blocks share the cache.
+
+        Its categories are looked up here, once for all folds and runs.
+        """
         if self.block or not worthwhile:
             yield self
             return
+        numbering = {
+            name: (self.spec.output_name(f"_number_{position}"), values)
+            for position, (name, values) in enumerate(self.vocabulary.items())
+        }
+        codes = {column: category_code(name, known) for name, (column, known) in numbering.items()}
         with ExitStack() as block:
-            rows = block.enter_context(persisted(self._arranged_rows()))
-            yield replace(self, rows=rows, block=block, memo=Memo())
+            rows = block.enter_context(persisted(self._arranged_rows().withColumns(codes)))
+            yield replace(self, rows=rows, block=block, memo=Memo(), numbering=numbering)
 
     def _arranged_rows(self) -> DataFrame:
         """The rows in even partitions whose content and order depend only on the rows' keys.
@@ -204,14 +231,15 @@ class TrainingSet:
     @contextmanager
     def _stored_vectors(self, reused: bool = True) -> Iterator[DataFrame]:
         rows = self._arranged_rows()
-        encoded = assemble_vectors(rows, self.spec, self.slots, self.encode(rows).schema)
+        schema = self.encode(rows).schema
+        encoded = assemble_vectors(rows, self.spec, self.slots, schema, self.numbering)
         with (
             materialized_for_block(encoded) as vectors,
             persisted(vectors) if reused else nullcontext(),
         ):
             yield vectors
 
-    def _once(self, what: str, make: Callable[[], T]) -> T:
+    def _once(self, what: Hashable, make: Callable[[], T]) -> T:
         return self.memo.get((what, self.profile, self.spec, self.on_invalid), make)
 
 

@@ -26,8 +26,9 @@ from foldwise.learning.algorithms.base import (
     Points,
     solver_runs,
 )
+from foldwise.learning.grid_scores import BLOCK_KEY, blocks_from_rows
 from foldwise.learning.training_set import TrainingSet
-from foldwise.operators.auc import COUNTS, auc_per_score, packed_auc
+from foldwise.operators.auc import COUNTS, block_auc
 from foldwise.operators.runs import ALGORITHM_PARAM
 from foldwise.operators.trials import grid_points, standing
 from foldwise.sources.datasets import TEXT_ENTRIES
@@ -70,7 +71,7 @@ def cross_validate(
         return trials
 
     with training.cached(solver_runs(grid) > 0) as cached:
-        tasks = [partial(validate, cached.shared_by(len(folds)), fold) for fold in folds]
+        tasks = [partial(validate, cached, fold) for fold in folds]
         return union_all(run_concurrently(training.spark, tasks, training.workers))
 
 
@@ -90,15 +91,16 @@ def _fold_trials(
     by_algorithm: dict[Algorithm, dict[int, Params]] = defaultdict(dict)
     for index, (algorithm, params) in enumerate(grid):
         by_algorithm[algorithm][index] = params
+    names = list(dict.fromkeys(scores))
     with fitting.vectors(solver_runs(grid)) as vectors:
-        score = partial(_score, fitting=fitting, vectors=vectors, rows=validation)
+        score = partial(_score, fitting=fitting, vectors=vectors, rows=validation, scores=names)
         tasks = [partial(score, *search) for search in by_algorithm.items()]
-        scored = union_all(run_concurrently(training.spark, tasks, training.workers))
-    one_row_per_point = auc_per_score(scored, scores, ["param_index"], packed_auc).collect()
-    measured = {index: figures for index, *figures in one_row_per_point}
+        blocks = union_all(run_concurrently(training.spark, tasks, training.workers))
+    one_row_per_score = block_auc(blocks, BLOCK_KEY.names).collect()
+    measured = {(row.param_index, row.score_name): row for row in one_row_per_score}
 
     def trial(index: int) -> tuple:
-        main, *others = measured.get(index, [_NOTHING_SCORED] * len(scores))
+        main, *others = (measured.get((index, name), _NOTHING_SCORED) for name in scores)
         counts = fitting.profile.n_rows, sum(main[name] for name in COUNTS)
         results = [figures[name] for figures in (main, *others) for name in ("n_dropped", "auc")]
         algorithm, params = grid[index]
@@ -117,9 +119,11 @@ def _score(
     fitting: TrainingSet,
     vectors: DataFrame | None,
     rows: DataFrame,
+    scores: Sequence[str],
 ) -> DataFrame:
-    """The points' scores; all missing if the fitting rows are too few for a model."""
+    """The points' scores as blocks; all dropped if the fitting rows are too few for a model."""
     if algorithm.can_fit(fitting):
-        return algorithm.score_grid(points, fitting, vectors, rows)
+        return algorithm.pack_grid(points, fitting, vectors, rows, scores)
     missing = [F.lit(None).cast("double").alias(name) for name in ("label", RAW, PROBABILITY)]
-    return rows.select(F.explode(F.lit(list(points))).alias("param_index"), *missing)
+    unscored = rows.select(F.explode(F.lit(list(points))).alias("param_index"), *missing)
+    return blocks_from_rows(unscored, scores)

@@ -77,14 +77,24 @@ def packed_auc(scores: DataFrame, by: Sequence[str], size: int = ROWS_PER_TASK)
     Scores are read once, sorted where they arise and shuffled once, as arrays. A task sorts about
     ``size`` of them at a time. ``by`` must not be empty. The rows are computed when this is called.
     """
-    by = list(by)
+    return block_auc(as_blocks(scores, by, size), by, size)
+
+
+def as_blocks(scores: DataFrame, by: Sequence[str], size: int = ROWS_PER_TASK) -> DataFrame:
+    """Every group's scores as sorted blocks; no shuffle."""
     rows = scores.select(
         *by,
         F.col("label").eqNullSafe(1).alias("is_positive"),
         F.when(is_valid(), F.col("score").cast("double")).alias("score"),
     )
-    with materialized_for_block(pack_scores(rows, by, size)) as blocks:
-        slices = count_pairs(slice_blocks(blocks, by, size), by)
+    return pack_scores(rows, list(by), size)
+
+
+def block_auc(blocks: DataFrame, by: Sequence[str], size: int = ROWS_PER_TASK) -> DataFrame:
+    """Like ``packed_auc``, from the blocks of ``as_blocks`` or ``score_and_pack``."""
+    by = list(by)
+    with materialized_for_block(blocks) as kept:
+        slices = count_pairs(slice_blocks(kept, by, size), by)
         return materialize(_share_of_pairs(_merge_steps(slices, by, SLICE), by))
 
 

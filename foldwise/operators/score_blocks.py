@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 import sys
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +32,9 @@ _TOTALS = pa.schema([*_COUNTS, ("_pairs_won", pa.float64())])
 
 _SAMPLES_PER_SLICE = 500
 
+# Enough rows to make long blocks, and few enough for a scorer to keep an array per tree.
+_SCORED_AT_ONCE = 100_000
+
 
 def pack_scores(scores: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """Pack ``(*by, is_positive, score)`` rows, ``size`` at a time; null scores count as dropped."""
@@ -48,6 +51,31 @@ def pack_scores(scores: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     return scores.mapInArrow(pack, _keyed(scores, by, _BLOCK))
 
 
+def score_and_pack(
+    rows: DataFrame,
+    score: Callable[[list[np.ndarray]], Iterable[tuple[dict, np.ndarray]]],
+    keys: pa.Schema,
+    size: int,
+) -> DataFrame:
+    """Like ``pack_scores``, for scores that are computed on the spot and never become rows.
+
+    ``score`` gets the inputs of some ``(*inputs, label)`` rows, and gives every group's ``keys``
+    with a score for each row. Scores that are not finite or lack a 0 or 1 label count as dropped.
+    """
+    step = max(1, size // _SAMPLES_PER_SLICE)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, min(size, _SCORED_AT_ONCE)):
+            *inputs, labels = (column.to_numpy() for column in chunk.columns)
+            is_positive, is_labelled = labels == 1, np.isin(labels, (0, 1))
+            for key, values in score(inputs):
+                valid = np.where(is_labelled & np.isfinite(values), values, np.nan)
+                block = _block(valid, is_positive, step)
+                yield from _beside(pa.Table.from_pylist([key], keys), [block], _BLOCK).to_batches()
+
+    return rows.mapInArrow(pack, from_arrow_schema(pa.schema([*keys, *_BLOCK])))
+
+
 def slice_blocks(blocks: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """Cut a group's blocks at the same scores, into rising slices of at most about ``size``."""
     (largest,) = blocks.groupBy(*by).agg(F.sum("_size").alias("_size")).agg(F.max("_size")).first()
